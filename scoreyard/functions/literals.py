@@ -1,0 +1,46 @@
+"""Python values written as Spark SQL."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Mapping
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def text_literal(text: str) -> str:
+    """A string literal with exactly these characters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def double_literal(value: float) -> str:
+    """A double literal that reads back to exactly this value."""
+    value = float(value)
+    return f"{value!r}D" if math.isfinite(value) else f"double('{value}')"
+
+
+def double_array(values: Iterable[float]) -> str:
+    """A constant `array<double>`."""
+    return f"array({', '.join(map(double_literal, values))})"
+
+
+def named_struct(fields: Mapping[str, str]) -> str:
+    """A struct with the given expression under each name, in order."""
+    return f"named_struct({_pairs(fields)})"
+
+
+def named_map(entries: Mapping[str, str]) -> str:
+    """A map with the given expression under each key."""
+    return f"map({_pairs(entries)})"
+
+
+def options_map(**options: str) -> str:
+    """The options argument of Spark's CSV and JSON functions."""
+    return named_map({name: text_literal(value) for name, value in options.items()})
+
+
+def _pairs(expressions: Mapping[str, str]) -> str:
+    return ", ".join(f"{text_literal(name)}, {value}" for name, value in expressions.items())

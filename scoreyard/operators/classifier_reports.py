@@ -1,0 +1,94 @@
+"""How well binary classifiers do on rows with finite features and a 0/1 label column."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from scoreyard.functions.numbers import softplus
+from scoreyard.layouts import Layout
+from scoreyard.models import Model
+from scoreyard.operators.comparison import model_name_column, score_with_each
+from scoreyard.operators.ordering import running_totals
+from scoreyard.operators.shaping import aggregate, with_every_number
+
+
+def classifier_quality(
+    rows: DataFrame, models: Sequence[Model], layout: Layout, label: str
+) -> DataFrame:
+    """Per `model_name`: the confusion counts, `accuracy`, `log_loss` and the exact `auc`.
+
+    The area under the curve comes from counting, for each distinct margin, the negatives below it.
+    That is a running total, so it needs neither pairs of rows nor binned scores.
+    """
+    by_margin = aggregate(
+        score_with_each(rows, models, layout, ["margin"]),
+        ["model_no", "margin"],
+        positives=f"count_if({label} = 1)",
+        negatives=f"count_if({label} = 0)",
+    )
+    totals = aggregate(
+        running_totals(by_margin, ["model_no"], ["margin"], ["negatives"]),
+        ["model_no"],
+        true_pos="sum(if(margin > 0, positives, 0))",
+        false_pos="sum(if(margin > 0, negatives, 0))",
+        true_neg="sum(if(margin > 0, 0, negatives))",
+        false_neg="sum(if(margin > 0, 0, positives))",
+        n_rows="sum(positives + negatives)",
+        loss=f"sum(positives * {softplus('-margin')} + negatives * {softplus('margin')})",
+        pairs_won="sum(positives * (negatives_so_far - negatives / 2))",
+        pairs="double(sum(positives)) * sum(negatives)",
+    )
+    return with_every_number(totals, "model_no", len(models)).selectExpr(
+        model_name_column(models),
+        *(f"coalesce({n}, 0L) AS {n}" for n in ("true_pos", "false_pos", "true_neg", "false_neg")),
+        "(true_pos + true_neg) / n_rows AS accuracy",
+        "loss / n_rows AS log_loss",
+        "try_divide(pairs_won, pairs) AS auc",
+    )
+
+
+def roc_curve(scored: DataFrame, label: str) -> DataFrame:
+    """Counts and rates of the rows whose `probability` exceeds each `threshold_pct` from 1 to 99.
+
+    Rows are first counted by the highest threshold that they exceed, which leaves about a hundred.
+    """
+    nearest = "int(probability * 100 + 0.5D)"
+    steps = aggregate(
+        scored,
+        [f"{nearest} - if(probability > {nearest} / 100, 0, 1) AS highest_pct"],
+        positives=f"count_if({label} = 1)",
+        negatives=f"count_if({label} = 0)",
+    )
+    no_rows = scored.sparkSession.sql("SELECT 0 AS highest_pct, 0L AS positives, 0L AS negatives")
+    curve = aggregate(
+        steps.unionByName(no_rows).selectExpr("*", "explode(sequence(1, 99)) AS threshold_pct"),
+        ["threshold_pct"],
+        true_pos="sum(if(highest_pct >= threshold_pct, positives, 0))",
+        false_pos="sum(if(highest_pct >= threshold_pct, negatives, 0))",
+        positives="sum(positives)",
+        negatives="sum(negatives)",
+    )
+    return curve.selectExpr(
+        "threshold_pct",
+        "true_pos",
+        "false_pos",
+        "try_divide(true_pos, positives) AS true_pos_rate",
+        "try_divide(false_pos, negatives) AS false_pos_rate",
+        "try_divide(true_pos, true_pos + false_pos) AS flagged_precision",
+    )
+
+
+def calibration(
+    rows: DataFrame, models: Sequence[Model], layout: Layout, label: str, n_bands: int = 10
+) -> DataFrame:
+    """Per `model_name` and probability `band`: `n_rows`, `mean_probability`, `positive_share`."""
+    bands = aggregate(
+        score_with_each(rows, models, layout, ["probability"]),
+        ["model_no", f"least(int(floor(probability * {n_bands})), {n_bands - 1}) AS band"],
+        n_rows="count(*)",
+        mean_probability="avg(probability)",
+        positive_share=f"avg({label})",
+    )
+    return bands.selectExpr(model_name_column(models), "* EXCEPT (model_no)")

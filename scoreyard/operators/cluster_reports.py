@@ -1,0 +1,164 @@
+"""How well clusterings fit their points. The points' features must be finite.
+
+Every shuffle here carries partial aggregates per cluster, never the points of a cluster.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from scoreyard.functions.literals import double_array, double_literal
+from scoreyard.functions.numbers import smallest, squared_distance
+from scoreyard.layouts import Layout
+from scoreyard.models import ClusterModel
+from scoreyard.operators.comparison import model_name_column, score_side_by_side, score_with_each
+from scoreyard.operators.ordering import top_per_group
+from scoreyard.operators.shaping import aggregate, rows_of, union_all
+
+# A percentile's rank is off by at most the row count divided by this.
+_PERCENTILE_ACCURACY = 2000
+
+
+def cluster_profile(points: DataFrame, models: Sequence[ClusterModel], layout: Layout) -> DataFrame:
+    """One row per centre of each model, also for centres that attract no point.
+
+    Gives `model_no`, `model_name`, `cluster_no`, `centre_<feature>`, `n_points`, `mean_<feature>`
+    and `cost`, the points' summed squared distance to the centre.
+    """
+    means = {f"mean_{column}": f"avg({column})" for column in layout.feature_columns}
+    totals = aggregate(
+        score_with_each(points, models, layout, ["cluster_no", "squared_distance"]),
+        ["model_no", "cluster_no"],
+        n_points="count(*)",
+        cost="sum(squared_distance)",
+        **means,
+    )
+    centres = union_all(
+        model.centre_table(points.sparkSession).selectExpr(f"{model_no} AS model_no", "*")
+        for model_no, model in enumerate(models)
+    )
+    # The totals have at most one row per centre.
+    return centres.join(F.broadcast(totals), ["model_no", "cluster_no"], "left").selectExpr(
+        "model_no",
+        model_name_column(models),
+        "cluster_no",
+        *(f"centre_{feature}" for feature in layout.features),
+        "coalesce(n_points, 0L) AS n_points",
+        *means,
+        "coalesce(cost, 0D) AS cost",
+    )
+
+
+def mean_silhouette(points: DataFrame, models: Sequence[ClusterModel], layout: Layout) -> DataFrame:
+    """Per `model_name`, its non-empty `n_clusters` and exact mean `silhouette` by squared distance.
+
+    A point's mean squared distance to a cluster's points is its squared distance to their mean plus
+    their variance. So two scans do, and no pair of points is ever formed.
+    """
+    columns = layout.feature_columns
+    clusters = aggregate(
+        score_with_each(points, models, layout, ["cluster_no"]),
+        ["model_no", "cluster_no"],
+        size="count(*)",
+        mean=f"array({', '.join(f'avg({column})' for column in columns)})",
+        variance=" + ".join(f"var_pop({column})" for column in columns),
+    ).collect()
+    by_model = [[c for c in clusters if c.model_no == number] for number in range(len(models))]
+    assigned = score_side_by_side(points, models, layout, ["cluster_no"])
+    means = aggregate(
+        assigned,
+        [],
+        **{
+            f"silhouette_{number}": f"avg({_silhouette(columns, f'cluster_no_{number}', found)})"
+            for number, found in enumerate(by_model)
+        },
+    )
+    per_model = rows_of(
+        {"model_no": str(no), "n_clusters": str(len(found)), "silhouette": f"silhouette_{no}"}
+        for no, found in enumerate(by_model)
+    )
+    return means.selectExpr(per_model).selectExpr(
+        model_name_column(models), "n_clusters", "silhouette"
+    )
+
+
+def _silhouette(columns: Sequence[str], cluster_no: str, clusters: Sequence[Row]) -> str:
+    """One point's silhouette, given the size, mean and variance of each non-empty cluster."""
+    if len(clusters) < 2:
+        return "double(NULL)"
+    to_own, to_others = [], []
+    for cluster in clusters:
+        mean_gap = f"({squared_distance(columns, cluster.mean)} + {double_literal(cluster.variance)})"
+        to_others.append(f"if({cluster_no} = {cluster.cluster_no}, NULL, {mean_gap})")
+        without_itself = double_literal(cluster.size / (cluster.size - 1)) if cluster.size > 1 else "NULL"
+        to_own.append(f"WHEN {cluster.cluster_no} THEN {mean_gap} * {without_itself}")
+    ratio = f"try_divide(CASE {cluster_no} {' '.join(to_own)} END, {smallest(to_others)})"
+    return f"coalesce((1 - {ratio}) / greatest({ratio}, 1D), 0D)"
+
+
+def cluster_migration(
+    points: DataFrame, old: ClusterModel, new: ClusterModel, layout: Layout
+) -> DataFrame:
+    """How points move from each `old_cluster` to each `new_cluster`.
+
+    Gives `n_points`, their `share` of the old cluster, and `is_successor` for its largest move.
+    """
+    moves = aggregate(
+        score_side_by_side(points, [old, new], layout, ["cluster_no"]),
+        ["cluster_no_0 AS old_cluster", "cluster_no_1 AS new_cluster"],
+        n_points="count(*)",
+    )
+    rank = "row_number() OVER (PARTITION BY old_cluster ORDER BY n_points DESC, new_cluster)"
+    return moves.selectExpr(
+        "*",
+        "n_points / sum(n_points) OVER (PARTITION BY old_cluster) AS share",
+        f"{rank} = 1 AS is_successor",
+    )
+
+
+def radius_percentiles(
+    points: DataFrame, model: ClusterModel, layout: Layout, percents: Sequence[int]
+) -> DataFrame:
+    """Per `cluster_no` and `pct`, `n_points` and the `radius` that holds that share, from a sketch."""
+    shares = double_array(percent / 100 for percent in percents)
+    sketched = aggregate(
+        model.score(points, layout),
+        ["cluster_no"],
+        n_points="count(*)",
+        radii=f"percentile_approx(sqrt(squared_distance), {shares}, {_PERCENTILE_ACCURACY})",
+    )
+    per_percent = rows_of(
+        {"pct": str(percent), "n_points": "n_points", "radius": f"radii[{position}]"}
+        for position, percent in enumerate(percents)
+    )
+    return sketched.selectExpr("cluster_no", per_percent)
+
+
+def farthest_places(points: DataFrame, model: ClusterModel, layout: Layout, n: int) -> DataFrame:
+    """Each cluster's `n` distinct places farthest from its centre; ties go by the coordinates.
+
+    Gives `cluster_no`, `rank_no`, the feature columns, `distance` and `n_points`.
+
+    Counting every distinct place would shuffle most of the table. A first scan hashes the places
+    into a few lanes and finds each lane's greatest distance. The n-th greatest of these is reached
+    by n different places, so nothing nearer can be in the result, and the second scan drops it.
+    """
+    place = ", ".join(layout.feature_columns)
+    placed = model.score(points, layout).selectExpr("*", "sqrt(squared_distance) AS distance")
+    lanes = aggregate(
+        placed, ["cluster_no", f"pmod(xxhash64({place}), {4 * n}) AS lane"], reach="max(distance)"
+    )
+    reaches = [[0.0] * n for _ in model.centres]
+    for lane in lanes.collect():
+        reaches[lane.cluster_no].append(lane.reach)
+    floors = double_array(sorted(found)[-n] for found in reaches)
+    candidates = aggregate(
+        placed.where(f"distance >= {floors}[cluster_no]"),
+        ["cluster_no", *layout.feature_columns, "distance"],
+        n_points="count(*)",
+    )
+    ranked = top_per_group(candidates, "cluster_no", f"distance DESC, {place}", n, "rank_no")
+    return ranked.selectExpr("cluster_no", "rank_no", "* EXCEPT (cluster_no, rank_no)")

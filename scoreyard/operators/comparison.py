@@ -1,0 +1,43 @@
+"""Scoring the same rows with several models in a single scan."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from scoreyard.functions.literals import quoted
+from scoreyard.layouts import Layout
+from scoreyard.models import Model, ModelError
+from scoreyard.operators.shaping import name_of, rows_of
+
+
+def score_side_by_side(
+    rows: DataFrame, models: Sequence[Model], layout: Layout, outputs: Sequence[str]
+) -> DataFrame:
+    """Add the chosen outputs of each model as `<output>_<position of the model>`."""
+    if not models:
+        raise ModelError("there are no models to compare")
+    kept = [quoted(name) for name in rows.columns]
+    for model_no, model in enumerate(models):
+        renamed = [f"{output} AS {output}_{model_no}" for output in outputs]
+        rows = model.score(rows, layout).selectExpr(*kept, *renamed)
+        kept += [f"{output}_{model_no}" for output in outputs]
+    return rows
+
+
+def score_with_each(
+    rows: DataFrame, models: Sequence[Model], layout: Layout, outputs: Sequence[str]
+) -> DataFrame:
+    """One row per row and model, with the model's position `model_no` and its chosen outputs."""
+    per_model = rows_of(
+        {"model_no": str(model_no)} | {output: f"{output}_{model_no}" for output in outputs}
+        for model_no in range(len(models))
+    )
+    scored = score_side_by_side(rows, models, layout, outputs)
+    return scored.selectExpr(*map(quoted, rows.columns), per_model)
+
+
+def model_name_column(models: Sequence[Model]) -> str:
+    """A select item that turns `model_no` into `model_name`."""
+    return f"{name_of('model_no', [model.model_name for model in models])} AS model_name"

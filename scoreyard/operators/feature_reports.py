@@ -1,0 +1,86 @@
+"""Statistics of numeric feature columns."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from scoreyard.functions.literals import double_array
+from scoreyard.functions.numbers import finite
+from scoreyard.operators.ordering import running_totals
+from scoreyard.operators.shaping import aggregate, name_of, stacked, with_every_number
+
+# A boundary's rank is off by at most this share of a bin.
+_BIN_TOLERANCE = 1 / 32
+
+
+def feature_moments(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
+    """Per finite `feature`: its count, mean, sample deviation, range and correlation with the label.
+
+    The correlation is null if either is constant.
+    """
+    both_vary = f"min(value) < max(value) AND min({label}) < max({label})"
+    spreads = f"stddev_samp(value) * stddev_samp({label})"
+    totals = aggregate(
+        rows.selectExpr(label, stacked(columns)),
+        ["feature_no"],
+        n_rows="count(*)",
+        mean="avg(value)",
+        std_dev="stddev_samp(value)",
+        min_value="min(value)",
+        max_value="max(value)",
+        correlation=f"if({both_vary}, try_divide(covar_samp(value, {label}), {spreads}), NULL)",
+    )
+    return with_every_number(totals, "feature_no", len(columns)).selectExpr(
+        f"{name_of('feature_no', columns)} AS feature",
+        "coalesce(n_rows, 0L) AS n_rows",
+        "* EXCEPT (feature_no, n_rows)",
+    )
+
+
+def quantile_bins(rows: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:
+    """Boundaries that cut each column's finite values into about equally filled bins.
+
+    Gives `feature`, `boundary_no` from 1 and `boundary`, from one scan with a sketch per column.
+    """
+    shares = double_array(number / n_bins for number in range(1, n_bins))
+    sketched = aggregate(
+        rows.selectExpr(stacked(columns)).where(finite("value")),
+        ["feature_no"],
+        boundaries=f"percentile_approx(double(value), {shares}, {round(n_bins / _BIN_TOLERANCE)})",
+    )
+    return sketched.selectExpr("feature_no", "posexplode(boundaries)").selectExpr(
+        f"{name_of('feature_no', columns)} AS feature", "pos + 1 AS boundary_no", "col AS boundary"
+    )
+
+
+def distribution_drift(history: DataFrame, live: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per finite `feature`: both sets' sizes and means, and the `largest_gap` between them.
+
+    The gap is the exact Kolmogorov-Smirnov statistic, from running counts over the distinct values.
+    """
+    tagged = history.selectExpr("false AS is_live", stacked(columns)).unionByName(
+        live.selectExpr("true AS is_live", stacked(columns))
+    )
+    by_value = aggregate(
+        tagged, ["feature_no", "value"], history="count_if(NOT is_live)", live="count_if(is_live)"
+    )
+    gap = "try_divide(history_so_far, history_total) - try_divide(live_so_far, live_total)"
+    totals = aggregate(
+        running_totals(by_value, ["feature_no"], ["value"], ["history", "live"]),
+        ["feature_no"],
+        n_history="sum(history)",
+        n_live="sum(live)",
+        history_mean="try_divide(sum(value * history), sum(history))",
+        live_mean="try_divide(sum(value * live), sum(live))",
+        largest_gap=f"max(abs({gap}))",
+    )
+    return with_every_number(totals, "feature_no", len(columns)).selectExpr(
+        f"{name_of('feature_no', columns)} AS feature",
+        "coalesce(n_history, 0L) AS n_history",
+        "coalesce(n_live, 0L) AS n_live",
+        "history_mean",
+        "live_mean",
+        "largest_gap",
+    )

@@ -1,0 +1,117 @@
+"""How well tree models predict, on rows whose features and label are finite."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from scoreyard.functions.literals import double_array, quoted, text_literal
+from scoreyard.layouts import Layout
+from scoreyard.models import TreeModel
+from scoreyard.operators.comparison import model_name_column, score_with_each
+from scoreyard.operators.shaping import aggregate, rows_of, with_every_number
+
+# How many equally likely values stand for a feature's distribution when it is shuffled.
+_N_DONOR_VALUES = 1000
+
+
+def regression_quality(
+    rows: DataFrame, models: Sequence[TreeModel], layout: Layout, label: str
+) -> DataFrame:
+    """Per `model_name`: `n_rows`, `rmse`, `mae`, `bias` and `r2`, null for a constant label."""
+    scored = score_with_each(rows, models, layout, ["prediction"])
+    totals = aggregate(
+        scored.selectExpr("*", f"prediction - {label} AS _error"),
+        ["model_no"],
+        n_rows="count(*)",
+        mse="avg(_error * _error)",
+        mae="avg(abs(_error))",
+        bias="avg(_error)",
+        variance=f"if(min({label}) < max({label}), var_pop({label}), NULL)",
+    )
+    return with_every_number(totals, "model_no", len(models)).selectExpr(
+        model_name_column(models),
+        "coalesce(n_rows, 0L) AS n_rows",
+        "sqrt(mse) AS rmse",
+        "mae",
+        "bias",
+        "1 - try_divide(mse, variance) AS r2",
+    )
+
+
+def error_by_tree_count(rows: DataFrame, model: TreeModel, layout: Layout, label: str) -> DataFrame:
+    """`rmse` and `mae` of the model's first `n_trees` trees, for every count, from one scan.
+
+    Each task adds up its own errors, so a row's many partial predictions never leave it.
+    """
+    look_up, last_terms = model.leaf_lookup(), model.last_terms
+    n_trees = len(last_terms)
+
+    def summed_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_rows, squared, absolute = 0, np.zeros(n_trees), np.zeros(n_trees)
+        for batch in batches:
+            labels = batch.column(0).to_numpy()
+            for terms in look_up(batch.columns[1:]):
+                actual, labels = np.split(labels, [len(terms)])
+                errors = terms.cumsum(axis=1)[:, last_terms] - actual[:, None]
+                squared += np.square(errors).sum(axis=0)
+                absolute += np.abs(errors).sum(axis=0)
+            n_rows += batch.num_rows
+        sums = [np.arange(n_trees, dtype="int32"), np.full(n_trees, n_rows), squared, absolute]
+        yield pa.record_batch(sums, names=["tree_no", "n_rows", "squared", "absolute"])
+
+    per_task = rows.selectExpr(label, *model.inputs(layout)).mapInArrow(
+        summed_errors, "tree_no int, n_rows bigint, squared double, absolute double"
+    )
+    totals = aggregate(
+        per_task,
+        ["tree_no"],
+        rmse="sqrt(try_divide(sum(squared), sum(n_rows)))",
+        mae="try_divide(sum(absolute), sum(n_rows))",
+    )
+    every_count = with_every_number(totals, "tree_no", n_trees)
+    return every_count.selectExpr("tree_no + 1 AS n_trees", "rmse", "mae")
+
+
+def permutation_importance(
+    rows: DataFrame, model: TreeModel, layout: Layout, label: str, seed: int
+) -> DataFrame:
+    """Per `feature`: `n_rows`, the model's `rmse`, and `shuffled_rmse` with that feature shuffled.
+
+    Permuting a column would shuffle the whole table once per feature. Each row instead draws its
+    replacement from the feature's quantiles, which has the same distribution and moves no rows.
+    """
+    columns = layout.feature_columns
+    shares = double_array((n + 0.5) / _N_DONOR_VALUES for n in range(_N_DONOR_VALUES))
+    donors = aggregate(rows, [], **{c: f"percentile_approx({c}, {shares})" for c in columns}).first()
+    drawn = rows.selectExpr(
+        "*",
+        *(
+            f"get({double_array(values or [0])}, int(rand({seed + no}) * {_N_DONOR_VALUES})) AS _drawn{no}"
+            for no, values in enumerate(donors)
+        ),
+    )
+    predict, inputs = model.predictor(), model.inputs(layout)
+    variants = {"_intact": predict(*inputs)} | {
+        f"_shuffled{no}": predict(*(f"_drawn{no}" if c == quoted(column) else c for c in inputs))
+        for no, column in enumerate(columns)
+    }
+    totals = aggregate(
+        drawn.withColumns(variants),
+        [],
+        n_rows="count(*)",
+        **{name: f"sqrt(avg(({name} - {label}) * ({name} - {label})))" for name in variants},
+    )
+    per_feature = rows_of(
+        {
+            "feature": text_literal(column),
+            "n_rows": "n_rows",
+            "rmse": "_intact",
+            "shuffled_rmse": f"_shuffled{no}",
+        }
+        for no, column in enumerate(columns)
+    )
+    return totals.selectExpr(per_feature)

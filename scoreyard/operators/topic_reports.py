@@ -1,0 +1,71 @@
+"""Health reports over a stored message log."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+
+from scoreyard.functions.literals import text_literal
+from scoreyard.layouts import Layout
+from scoreyard.operators.shaping import aggregate
+from scoreyard.sources.json_records import json_keys
+
+
+def field_usage(messages: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+    """Per `topic` and top-level JSON key: whether its layout knows the key, and when it was used."""
+    known = " ".join(
+        f"WHEN {text_literal(topic)} THEN field_name IN ({', '.join(map(text_literal, layout.columns))})"
+        for topic, layout in layouts.items()
+    )
+    usage = aggregate(
+        messages.selectExpr("topic", "sent_at", f"explode({json_keys()}) AS field_name"),
+        ["topic", "field_name"],
+        n_messages="count(*)",
+        first_sent="min(sent_at)",
+        last_sent="max(sent_at)",
+    )
+    return usage.selectExpr(
+        "topic",
+        "field_name",
+        f"CASE topic {known} ELSE false END AS in_schema",
+        "* EXCEPT (topic, field_name)",
+    )
+
+
+def offset_progress(
+    messages: DataFrame, late_after: timedelta = timedelta(hours=1), block_bits: int = 20
+) -> DataFrame:
+    """Per `topic` and `partition_no`: its offsets, the gaps in them, and its late messages.
+
+    A message is late if one at a lower offset was sent more than `late_after` later. One partition
+    may hold much of the log, so that running maximum is taken in blocks of `2 ** block_bits`
+    offsets, and only one row per block goes through the window over the whole partition.
+    """
+    block = ["topic", "partition_no", "block_no"]
+    positions = messages.selectExpr(
+        "topic",
+        "partition_no",
+        f"shiftright(msg_offset, {block_bits}) AS block_no",
+        "msg_offset",
+        "unix_micros(sent_at) AS sent",
+    )
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    carried = aggregate(positions, block, sent="max(sent)").selectExpr(
+        *block,
+        f"max(sent) OVER (PARTITION BY topic, partition_no ORDER BY block_no {earlier}) AS carried",
+    )
+    in_block = f"max(sent) OVER (PARTITION BY {', '.join(block)} ORDER BY msg_offset {earlier})"
+    delays = positions.join(carried, block).selectExpr(
+        "*", f"greatest(carried, {in_block}) - sent AS delay"
+    )
+    return aggregate(
+        delays,
+        ["topic", "partition_no"],
+        n_messages="count(*)",
+        first_offset="min(msg_offset)",
+        next_offset="max(msg_offset) + 1",
+        n_skipped="max(msg_offset) + 1 - min(msg_offset) - count(*)",
+        n_late=f"count_if(delay > {late_after // timedelta(microseconds=1)})",
+    )

@@ -1,0 +1,101 @@
+"""Small files and folder listings on any file system that the session can reach.
+
+PySpark has no API for these, so this is the one module that calls Hadoop's `FileSystem`.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from typing import Any, NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class Usage(NamedTuple):
+    """How much a folder holds, with everything below it."""
+
+    n_files: int
+    n_bytes: int
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder and its parents where they are missing."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a new name under `parent`; it goes away when the application ends."""
+    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, sorted; none if the folder is missing."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    children = _hadoop(spark, "fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    if not children:
+        return []
+    # Fetched as one text, "{path,path}", because each entry on its own takes several JVM calls.
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(children)
+    parent = children[0].getParent().toString().rstrip("/")
+    return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
+
+
+def usage(spark: SparkSession, folder: str) -> Usage:
+    """The number and size of the files below a folder."""
+    file_system, location = _locate(spark, folder)
+    summary = file_system.getContentSummary(location)
+    return Usage(summary.getFileCount(), summary.getLength())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a new JSON file, which readers see either whole or not at all."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    draft = _hadoop(spark, "fs.Path")(location.getParent(), f".draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(json.dumps(content).encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, location):
+        raise OSError(f"could not create {path}")
+
+
+def _hadoop(spark: SparkSession, class_name: str) -> Any:
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = _hadoop(spark, "fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

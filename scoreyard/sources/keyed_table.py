@@ -1,0 +1,75 @@
+"""A Parquet table with one current row per key, which can be queried while a stream updates it."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scoreyard.operators.ordering import latest_per_key
+from scoreyard.sources import files
+from scoreyard.sources.tables import SUCCESS_MARKER, write_new_folder
+from scoreyard.sources.versions import latest_version, next_version
+
+# Opening a file costs about as much as reading this many bytes; Spark plans its scans with it too.
+_FILE_OPEN_BYTES = 4 << 20
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Per `key`, the row that is highest by the `precedence` columns counts.
+
+    An upsert only appends, so it costs the size of the change and not of the table, and neither
+    the order of upserts nor a repeated one can alter the outcome. Reading resolves the keys. Once
+    the changes cost more to read than the base they sit on, they are folded into a new base.
+
+    There may be one writer at a time, and any number of readers.
+    """
+
+    spark: SparkSession
+    path: str
+    key: Sequence[str]
+    precedence: Sequence[str]
+    min_files_to_compact: int = 64
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add the rows; each replaces the stored row of its key unless that one takes precedence."""
+        version = self._current_version()
+        if version is None:
+            self._write_base(rows)
+            return
+        rows.write.mode("append").parquet(f"{version}/changes")
+        if self._has_outgrown_base(version):
+            self.compact()
+
+    def read(self) -> DataFrame:
+        """The current rows, as of this call. Filters on the key reach the Parquet scan."""
+        return latest_per_key(self.stored_rows(), self.key, self.precedence)
+
+    def stored_rows(self) -> DataFrame:
+        """The current rows together with those that were superseded since the last compaction."""
+        version = self._current_version()
+        if version is None:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(version)
+
+    def compact(self) -> None:
+        """Start a new version that holds only the current rows."""
+        self._write_base(self.read())
+
+    def _write_base(self, rows: DataFrame) -> None:
+        write_new_folder(rows, f"{next_version(self.spark, self.path)}/base")
+
+    def _current_version(self) -> str | None:
+        return latest_version(self.spark, self.path, f"base/{SUCCESS_MARKER}")
+
+    def _has_outgrown_base(self, version: str) -> bool:
+        changes = files.usage(self.spark, f"{version}/changes")
+        if changes.n_files < self.min_files_to_compact:
+            return False
+        return _read_cost(changes) > _read_cost(files.usage(self.spark, f"{version}/base"))
+
+
+def _read_cost(usage: files.Usage) -> int:
+    return usage.n_bytes + usage.n_files * _FILE_OPEN_BYTES

@@ -1,0 +1,34 @@
+"""Working space that outlives any executor: the folder named in `spark.checkpoint.dir`."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from scoreyard.sources import files
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    active = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or active
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = files.make_temporary_folder(spark, tempfile.gettempdir(), "scoreyard")
+    if active is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_run_folder(spark: SparkSession) -> str:
+    """An empty shared folder for one run's outputs, kept until the application ends."""
+    return files.make_temporary_folder(spark, shared_folder(spark), "scoreyard-run")
+
+
+def pinned(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and store them, so that a lost executor can't change them."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

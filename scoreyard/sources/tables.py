@@ -1,0 +1,66 @@
+"""Output tables: Parquet in version folders, replaced as a whole or partition by partition."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
+
+from scoreyard.sources import files
+from scoreyard.sources.versions import complete_versions, latest_version, next_version
+
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def write_new_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write Parquet to a folder that must not exist yet, and finish with the success marker."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(folder, partitionBy=list(partition_by) or None)
+
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make the rows the table's new version, and return them as read from it.
+
+    Partition columns come last in the result.
+    """
+    spark = rows.sparkSession
+    version = next_version(spark, path)
+    write_new_folder(rows, version, partition_by)
+    return spark.read.schema(rows.schema).parquet(version)
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """The newest complete version of a table."""
+    version = latest_version(spark, path, SUCCESS_MARKER)
+    if version is None:
+        raise FileNotFoundError(f"no table has been written to {path}")
+    return _reader(spark, schema).parquet(version)
+
+
+def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Replace those partitions of a table that the rows fall in, all at once, and return them.
+
+    The other partitions are neither read nor rewritten. Read the table with `read_partitions`.
+    """
+    return write_table(rows, path, [column])
+
+
+def read_partitions(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Every partition that `replace_partitions` wrote, each from the last version that has it."""
+    seen: set[str] = set()
+    parts = []
+    for version in complete_versions(spark, path, SUCCESS_MARKER):
+        fresh = {name for name in files.list_names(spark, version) if "=" in name} - seen
+        seen |= fresh
+        if fresh or not parts:
+            folders = [f"{version}/{name}" for name in sorted(fresh)] or [version]
+            parts.append(_reader(spark, schema).option("basePath", version).parquet(*folders))
+    if not parts:
+        raise FileNotFoundError(f"no table has been written to {path}")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _reader(spark: SparkSession, schema: StructType | str | None) -> DataFrameReader:
+    return spark.read if schema is None else spark.read.schema(schema)

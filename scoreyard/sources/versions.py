@@ -1,0 +1,47 @@
+"""Numbered version folders, which let a job replace its output without deleting anything.
+
+Every write goes to a new `v000001`, `v000002`, ... and counts once its marker file is there. So a
+failed write changes nothing, and a running reader keeps the files it started with.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+
+from pyspark.sql import SparkSession
+
+from scoreyard.sources import files
+
+_VERSION_NAME = re.compile(r"v\d{6,}")
+
+
+def is_version_name(name: str) -> bool:
+    """Whether a folder with this name is a version folder."""
+    return _VERSION_NAME.fullmatch(name) is not None
+
+
+def next_version(spark: SparkSession, root: str) -> str:
+    """The path for the next write, beyond any that a failed write left behind."""
+    return _version_path(root, max(_version_numbers(spark, root), default=0) + 1)
+
+
+def complete_versions(spark: SparkSession, root: str, marker: str) -> Iterator[str]:
+    """The paths of the versions that hold the marker file, newest first."""
+    for number in sorted(_version_numbers(spark, root), reverse=True):
+        path = _version_path(root, number)
+        if files.exists(spark, f"{path}/{marker}"):
+            yield path
+
+
+def latest_version(spark: SparkSession, root: str, marker: str) -> str | None:
+    """The path of the newest complete version, if there is one."""
+    return next(complete_versions(spark, root, marker), None)
+
+
+def _version_numbers(spark: SparkSession, root: str) -> list[int]:
+    return [int(name[1:]) for name in files.list_names(spark, root) if is_version_name(name)]
+
+
+def _version_path(root: str, number: int) -> str:
+    return f"{root.rstrip('/')}/v{number:06d}"
