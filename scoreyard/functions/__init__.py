@@ -1,5 +1 @@
-"""Scalar building blocks, each from Spark SQL expression text to Spark SQL expression text.
-
-Use them with `selectExpr`, `where` and `expr`. A model or a record layout expands to hundreds of
-terms; as text they reach the JVM in one call, where `Column` arithmetic takes several per term.
-"""
+"""Column functions. All are built from Spark's own, so they run in the JVM."""

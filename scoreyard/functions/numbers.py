@@ -1,72 +1,52 @@
-"""Reading numbers from text, testing them, and the arithmetic that the models share."""
+"""Reading numbers from text, testing them, and the arithmetic that classifiers share."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from functools import reduce
+from operator import and_
 
-from scoreyard.functions.literals import double_literal, text_literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # A plain cast also takes "1d", "0x1p3" and "inf", and pays for an exception on every junk cell.
 _NUMBER = r"^ *+(?:[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|Infinity)|NaN) *+\z"
 _WHOLE_NUMBER = r"^[+-]?+\d++\z"
 
 
-def is_number(text: str) -> str:
+def is_number(text: Column) -> Column:
     """Whether text is a decimal, `NaN` or `Infinity`, with any spaces around it."""
-    return f"{text} RLIKE {text_literal(_NUMBER)}"
+    return text.rlike(_NUMBER)
 
 
-def to_number(text: str) -> str:
+def to_number(text: Column) -> Column:
     """Text as a double, or null if it isn't a number."""
-    return f"if({is_number(text)}, try_cast({text} AS double), NULL)"
+    return F.when(is_number(text), text.try_cast("double"))
 
 
-def to_whole_number(text: str) -> str:
+def to_whole_number(text: Column) -> Column:
     """Digits with an optional sign as a bigint; null for other text and beyond 64 bits."""
-    return f"if({text} RLIKE {text_literal(_WHOLE_NUMBER)}, try_cast({text} AS bigint), NULL)"
+    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
 
 
-def finite(*values: str) -> str:
-    """True if no value is null, NaN or infinite; otherwise false or null.
+def is_finite(*columns: str) -> Column:
+    """True if no column is null, NaN or infinite; otherwise false or null.
 
-    Spark orders NaN above infinity, so two comparisons do it, and both reach a Parquet scan.
+    Spark orders NaN above infinity, so one comparison per column does it.
     """
-    tests = (f"{value} > double('-inf') AND {value} < double('inf')" for value in values)
-    return f"({' AND '.join(tests)})"
+    return reduce(and_, (F.abs(F.col(name).cast("double")) < math.inf for name in columns))
 
 
-def weighted_sum(values: Sequence[str], weights: Sequence[float], bias: float) -> str:
-    """`bias` plus each value times its weight, added from left to right."""
-    terms = (f"{double_literal(w)} * {value}" for value, w in zip(values, weights, strict=True))
-    return f"({' + '.join([double_literal(bias), *terms])})"
-
-
-def squared_distance(values: Sequence[str], point: Sequence[float]) -> str:
-    """The squared Euclidean distance from the values to a fixed point."""
-    gaps = (f"({value} - {double_literal(at)})" for value, at in zip(values, point, strict=True))
-    return f"({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
-
-
-def smallest(values: Sequence[str]) -> str:
-    """The least non-null of one or more values."""
-    return values[0] if len(values) == 1 else f"least({', '.join(values)})"
-
-
-def sigmoid(value: str) -> str:
+def sigmoid(value: Column) -> Column:
     """1 / (1 + exp(-value))."""
-    return f"1D / (1D + exp(-({value})))"
+    return 1 / (1 + F.exp(-value))
 
 
-def softplus(value: str) -> str:
+def softplus(value: Column) -> Column:
     """ln(1 + exp(value)), in a form that doesn't overflow."""
-    return f"(greatest({value}, 0D) + log1p(exp(-abs({value}))))"
+    return F.greatest(value, F.lit(0.0)) + F.log1p(F.exp(-F.abs(value)))
 
 
-def bin_number(value: str, boundaries: Sequence[float], first: int = 0) -> str:
-    """`first` plus the number of ascending boundaries below the value, by binary search."""
-    if not boundaries:
-        return str(first)
-    middle = len(boundaries) // 2
-    lower = bin_number(value, boundaries[:middle], first)
-    upper = bin_number(value, boundaries[middle + 1 :], first + middle + 1)
-    return f"if({value} <= {double_literal(boundaries[middle])}, {lower}, {upper})"
+def root_mean_square(value: Column) -> Column:
+    """The aggregate: the root of the mean square of the non-null values."""
+    return F.sqrt(F.avg(value * value))

@@ -3,41 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from string import ascii_lowercase, ascii_uppercase
 
-from scoreyard.functions.literals import named_struct
-from scoreyard.functions.times import ISO_OPTIONS
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from scoreyard.functions.rows import struct_of
 
-def words(text: str) -> str:
+# How times are written in published messages.
+_JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "timeZone": "UTC"}
+
+
+def words(text: Column) -> Column:
     """The longest runs of ASCII letters, in lower case.
 
-    `lower` would also turn some other characters, such as the Kelvin sign, into ASCII letters.
+    Other characters go first, because `lower` turns some, such as the Kelvin sign, into ASCII.
     """
-    lowered = f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
-    return f"regexp_extract_all({lowered}, '[a-z]+', 0)"
+    letters = F.lower(F.regexp_replace(text, "[^A-Za-z ]+", " "))
+    return F.array_remove(F.split(letters, " "), "")
 
 
-def town_name(text: str) -> str:
+def town_name(text: Column) -> Column:
     """A town without the spaces around it, in lower case; empty for null."""
-    return f"lower(trim(coalesce({text}, '')))"
+    return F.lower(F.trim(F.coalesce(text, F.lit(""))))
 
 
-def location(lat: str, lon: str) -> str:
+def location(lat: Column, lon: Column) -> Column:
     """`lat,lon` as text, or null if either is null."""
-    return f"concat(string({lat}), ',', string({lon}))"
+    return F.concat(lat.cast("string"), F.lit(","), lon.cast("string"))
 
 
-def json_object(fields: Mapping[str, str]) -> str:
-    """One line of JSON with the given expression under each key; null fields are left out."""
-    return f"to_json({named_struct(fields)}, {ISO_OPTIONS})"
+def json_object(fields: Mapping[str, Column]) -> Column:
+    """One line of JSON with the given column under each key.
 
-
-def json_array(*values: str) -> str:
-    """Numbers that `json_object` writes as a plain array."""
-    return f"array({', '.join(values)})"
+    Null fields are left out, and timestamps are written in UTC to the millisecond.
+    """
+    return F.to_json(struct_of(fields), _JSON_TIMES)
 
 
-def json_vector(*values: str) -> str:
+def json_vector(*values: Column) -> Column:
     """Numbers that `json_object` writes like a dense MLlib vector: `{"type":1,"values":[...]}`."""
-    return named_struct({"type": "1", "values": json_array(*values)})
+    return struct_of({"type": F.lit(1), "values": F.array(*values)})

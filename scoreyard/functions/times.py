@@ -2,56 +2,53 @@
 
 from __future__ import annotations
 
-from scoreyard.functions.literals import options_map, text_literal
-
-# How times are written in published messages.
-ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
-ISO_OPTIONS = options_map(timeZone="UTC", timestampFormat=ISO_FORMAT)
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _LOCAL_TIME = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
-_WITHOUT_ZONE = text_literal(_LOCAL_TIME + r"\z")
-_WITH_ZONE = text_literal(_LOCAL_TIME + r"(?:Z|[+-]\d\d(?::?\d\d)?)\z")
-_DAY_MONTH_YEAR = text_literal(r"^\d\d([-/])\d\d\1\d\d\z")
+_WITHOUT_ZONE = _LOCAL_TIME + r"\z"
+_WITH_ZONE = _LOCAL_TIME + r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+_DAY_MONTH_YEAR = r"^\d\d([-/])\d\d\1\d\d\z"
+
+_HOUR_SECONDS = 3600
+_DAY_SECONDS = 24 * _HOUR_SECONDS
 
 
-def to_instant(text: str) -> str:
+def to_instant(text: Column) -> Column:
     """A real `yyyy-MM-dd HH:mm:ss` as a timestamp, else null.
 
     `T` may stand for the space, and a fraction and a zone may follow; without a zone it is UTC.
     """
-    return (
-        f"try_cast(CASE WHEN {text} RLIKE {_WITHOUT_ZONE} THEN concat({text}, 'Z')"
-        f" WHEN {text} RLIKE {_WITH_ZONE} THEN {text} END AS timestamp)"
-    )
+    in_utc = F.when(text.rlike(_WITHOUT_ZONE), F.concat(text, F.lit("Z")))
+    return in_utc.when(text.rlike(_WITH_ZONE), text).try_cast("timestamp")
 
 
-def to_meter_date(text: str) -> str:
+def to_meter_date(text: Column) -> Column:
     """A real `dd-MM-yy` or `dd/MM/yy` of this century as a date, else null."""
-    day, month, year = (f"substr({text}, {position}, 2)" for position in (1, 4, 7))
-    iso_date = f"concat('20', {year}, '-', {month}, '-', {day})"
-    return f"if({text} RLIKE {_DAY_MONTH_YEAR}, try_cast({iso_date} AS date), NULL)"
-
+    day, month, year = (text.substr(position, 2) for position in (1, 4, 7))
+    iso_date = F.concat(F.lit("20"), F.concat_ws("-", year, month, day))
+    return F.when(text.rlike(_DAY_MONTH_YEAR), iso_date.try_cast("date"))
 
-def iso_text(instant: str) -> str:
-    """A timestamp in `ISO_FORMAT`. Unlike `date_format`, `to_csv` can be told the zone."""
-    return f"nullif(to_csv(struct({instant}), {ISO_OPTIONS}), '')"
 
-
-def utc_day(instant: str) -> str:
+def utc_day(instant: Column) -> Column:
     """The date of a timestamp."""
-    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
+    return F.date_from_unix_date(_since_epoch(instant, _DAY_SECONDS).cast("int"))
 
 
-def utc_weekday(instant: str) -> str:
+def utc_weekday(instant: Column) -> Column:
     """The day of the week, from 1 for Monday to 7 for Sunday."""
-    return f"(weekday({utc_day(instant)}) + 1)"
+    return F.weekday(utc_day(instant)) + 1
 
 
-def utc_hour(instant: str) -> str:
+def utc_hour(instant: Column) -> Column:
     """The hour of the day, from 0 to 23."""
-    return f"int(pmod(unix_seconds({instant}), 86400) DIV 3600)"
+    return F.pmod(_since_epoch(instant, _HOUR_SECONDS), 24).cast("int")
 
 
-def utc_hour_start(instant: str) -> str:
+def utc_hour_start(instant: Column) -> Column:
     """A timestamp cut to the hour."""
-    return f"timestamp_seconds(floor(unix_seconds({instant}) / 3600) * 3600)"
+    return F.timestamp_seconds(_since_epoch(instant, _HOUR_SECONDS) * _HOUR_SECONDS)
+
+
+def _since_epoch(instant: Column, unit_seconds: int) -> Column:
+    return F.floor(F.unix_seconds(instant) / unit_seconds)

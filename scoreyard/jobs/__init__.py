@@ -1 +1 @@
-"""The jobs of each subject. They take DataFrames, models and output paths, and name no location."""
+"""The jobs of each subject. They take DataFrames, models and paths, and name no location."""

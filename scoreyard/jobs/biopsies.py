@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from scoreyard.functions.literals import double_literal
 from scoreyard.jobs.records import split_usable_records
 from scoreyard.layouts import BIOPSY
 from scoreyard.models import LinearModel, Model, NetworkModel
@@ -23,8 +23,8 @@ from scoreyard.operators.preparation import (
 )
 from scoreyard.operators.splitting import split_at_random, train_test, training_rows
 from scoreyard.session import side_by_side
-from scoreyard.sources.csv_records import parse_csv
-from scoreyard.sources.tables import write_table
+from scoreyard.sources.csv_records import infer_layout, parse_csv
+from scoreyard.storage.tables import write_table
 from scoreyard.training.classifiers import fit_logistic, fit_network
 
 # How the laboratory writes a missing measure and a benign diagnosis.
@@ -46,6 +46,14 @@ def load_biopsies(lines: DataFrame, table: str) -> DataFrame:
     return write_table(parse_csv(lines, BIOPSY, header=True).drop("line_text"), table)
 
 
+def load_by_header(lines: DataFrame, table: str) -> DataFrame:
+    """Store CSV lines under their headers' names, each column in the narrowest type that fits it.
+
+    No cell is lost, so this suits a first look at the files of a new laboratory.
+    """
+    return write_table(parse_csv(lines, infer_layout(lines), header=True).drop("line_text"), table)
+
+
 def diagnosed(biopsies: DataFrame) -> DataFrame:
     """The biopsies with nine finite measures, as doubles, and `malignant` unless coded benign."""
     if dict(biopsies.dtypes)["bnuc"] == "string":
@@ -59,11 +67,12 @@ def prepare_training_set(biopsies: DataFrame, output: str) -> DataFrame:
 
     `label` is `malignant` indexed by frequency: 0.0 for the commoner diagnosis.
     """
-    rows = diagnosed(biopsies).selectExpr(*BIOPSY.feature_columns, "malignant")
-    label = _label_column(commoner_class(rows, "malignant"))
-    diagnoses = biopsies.sparkSession.sql("SELECT explode(array(0D, 1D)) AS malignant")
-    write_table(diagnoses.selectExpr("malignant", label), f"{output}/labels")
-    training_set = rows.selectExpr("*", label).select("*", feature_vector(BIOPSY.feature_columns))
+    rows = diagnosed(biopsies).select(*BIOPSY.feature_columns, "malignant")
+    label = _label_by_frequency(commoner_class(rows, "malignant"))
+    zero_and_one = biopsies.sparkSession.range(2, numPartitions=1)
+    diagnoses = zero_and_one.select(F.col("id").cast("double").alias("malignant"))
+    write_table(diagnoses.select("malignant", label), f"{output}/labels")
+    training_set = rows.select("*", label, feature_vector(BIOPSY.feature_columns))
     return write_table(training_set, f"{output}/training_set")
 
 
@@ -87,7 +96,7 @@ FITS: dict[str, Callable[[DataFrame], Model]] = {
 }
 
 
-def train_diagnosis(lines: DataFrame, kind: str, slot: str, output: str) -> DataFrame:
+def train_diagnosis(lines: DataFrame, slot: str, output: str, kind: str) -> DataFrame:
     """Fit the `logistic` or `network` model to biopsy CSV lines, and save it in `slot`.
 
     Writes the table `records` under `output`. Returns every usable record with its `split`, its
@@ -101,9 +110,10 @@ def train_diagnosis(lines: DataFrame, kind: str, slot: str, output: str) -> Data
     model = FITS[kind](training_rows(rows))
     save_model(lines.sparkSession, model, slot)
     commoner = commoner_class(rows, "malignant")
-    label_margin = "-margin AS margin" if commoner else "margin"
-    scored = model.score(rows, BIOPSY)
-    return with_verdict(scored.selectExpr("line_id", _label_column(commoner), "split", label_margin))
+    label_margin = -F.col("margin") if commoner else F.col("margin")
+    return with_verdict(model.score(rows, BIOPSY), label_margin).select(
+        "line_id", _label_by_frequency(commoner), "split", "probability", "prediction"
+    )
 
 
 def retrain_diagnosis(biopsies: DataFrame, slots: Mapping[str, str]) -> None:
@@ -117,11 +127,11 @@ def retrain_diagnosis(biopsies: DataFrame, slots: Mapping[str, str]) -> None:
 
 def score_biopsies(biopsies: DataFrame, model: Model, table: str) -> DataFrame:
     """Store the scores of all usable biopsies under a logistic or network model."""
-    scored = model.score(diagnosed(biopsies), BIOPSY).selectExpr(
+    scored = model.score(diagnosed(biopsies), BIOPSY).select(
         "sample_id", "class_code", "raw_0", "raw_1", "margin", "probability", "prediction"
     )
     return write_table(scored, table)
 
 
-def _label_column(commoner: float) -> str:
-    return f"if(malignant = {double_literal(commoner)}, 0D, 1D) AS label"
+def _label_by_frequency(commoner: float) -> Column:
+    return (F.col("malignant") != commoner).cast("double").alias("label")

@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scoreyard.functions.literals import text_literal
-from scoreyard.functions.numbers import finite
+from scoreyard.functions.numbers import is_finite, root_mean_square
+from scoreyard.functions.rows import evaluated_once
 from scoreyard.functions.times import to_meter_date, utc_day
 from scoreyard.jobs.records import split_usable_records
 from scoreyard.layouts import ENERGY
 from scoreyard.models import TreeModel
-from scoreyard.models.store import save_model
-from scoreyard.operators.comparison import score_side_by_side
+from scoreyard.models.comparison import score_side_by_side
+from scoreyard.models.store import load_model, save_model
 from scoreyard.operators.ordering import latest_per_key
 from scoreyard.operators.preparation import finite_rows, require_schema
-from scoreyard.operators.shaping import aggregate
-from scoreyard.operators.splitting import split_at_random, train_test, training_rows
+from scoreyard.operators.shaping import small_table
+from scoreyard.operators.splitting import held_out_rows, split_at_random, train_test, training_rows
 from scoreyard.sources.csv_records import parse_csv
-from scoreyard.sources.keyed_table import KeyedTable
-from scoreyard.sources.tables import read_partitions, replace_partitions, write_table
 from scoreyard.sources.warehouse import SCHEMAS
+from scoreyard.storage.tables import read_partitions, replace_partitions, write_table
+from scoreyard.streaming.keyed_table import KeyedTable
 from scoreyard.streaming.live_tables import keep_totals
 from scoreyard.streaming.serving import usable_messages
 from scoreyard.streaming.subscriptions import Subscription
@@ -48,7 +49,7 @@ def labelled(readings: DataFrame) -> DataFrame:
 
 def load_readings(lines: DataFrame, table: str) -> DataFrame:
     """Store CSV lines as typed readings, after checking that they fit the history's schema."""
-    readings = parse_csv(lines, ENERGY).selectExpr("line_id", *ENERGY.columns.values())
+    readings = parse_csv(lines, ENERGY).select("line_id", *ENERGY.columns.values())
     declared = f"line_id bigint, {SCHEMAS['energy_readings']}"
     return write_table(require_schema(readings, declared), table)
 
@@ -62,14 +63,39 @@ def train_use_model(
     `prediction`.
     """
     records = parse_csv(lines, ENERGY)
-    records.selectExpr(*ENERGY.columns.values()).show(5)
+    records.select(*ENERGY.columns.values()).show(5)
     rows = split_usable_records(records, ENERGY, output, TRAIN_SHARE, SEED, ["Energy_consomme"])
-    return _fit_and_save(rows, slot, boosting).score(rows, ENERGY)
+    model = _fit(rows, boosting)
+    save_model(lines.sparkSession, model, slot)
+    return model.score(rows, ENERGY)
 
 
-def retrain_use_model(readings: DataFrame, slot: str, boosting: Boosting = NEW_MODEL) -> TreeModel:
+def retrain_use_model(readings: DataFrame, slot: str, boosting: Boosting = NEW_MODEL) -> None:
     """Fit the trees to the training part of a history with a `row_id`, and save them in `slot`."""
-    return _fit_and_save(_split_history(readings), slot, boosting)
+    save_model(readings.sparkSession, _fit(_split_history(readings), boosting), slot)
+
+
+def challenge_use_model(
+    readings: DataFrame, slot: str, boosting: Boosting = NEW_MODEL
+) -> DataFrame:
+    """Retrain on a history with a `row_id`, but replace the slot's model only by a better one.
+
+    Returns a row for each `role`, `incumbent` and `challenger`: the `n_test` held-out readings, the
+    model's `rmse` on them, and whether it `is_served` from now on.
+    """
+    spark, rows = readings.sparkSession, _split_history(readings)
+    incumbent, challenger = load_model(spark, slot, TreeModel), _fit(rows, boosting)
+    both = score_side_by_side(held_out_rows(rows), [incumbent, challenger], ENERGY, ["prediction"])
+    n_test, old_rmse, new_rmse = both.agg(
+        F.count("*"),
+        root_mean_square(F.col("prediction_0") - F.col(LABEL)),
+        root_mean_square(F.col("prediction_1") - F.col(LABEL)),
+    ).first()
+    wins = n_test > 0 and new_rmse < old_rmse
+    if wins:
+        save_model(spark, challenger, slot, {"n_test": n_test, "rmse": new_rmse})
+    verdict = [("incumbent", n_test, old_rmse, not wins), ("challenger", n_test, new_rmse, wins)]
+    return small_table(spark, verdict, "role string, n_test bigint, rmse double, is_served boolean")
 
 
 def update_use_model(
@@ -102,14 +128,14 @@ def score_days(
 ) -> None:
     """Score the messages sent on these days, both included, and replace those days in the table."""
     if first_day is not None:
-        messages = messages.where(f"sent_at >= timestamp'{first_day}T00:00:00Z'")
+        messages = messages.where(F.col("sent_at") >= _start_of(first_day))
     if last_day is not None:
-        messages = messages.where(f"sent_at < timestamp'{last_day + timedelta(days=1)}T00:00:00Z'")
-    scored = model.score(usable_messages(messages, ENERGY.features_and()), ENERGY).selectExpr(
+        messages = messages.where(F.col("sent_at") < _start_of(last_day + timedelta(days=1)))
+    scored = model.score(usable_messages(messages, ENERGY.features_and()), ENERGY).select(
         "msg_id",
-        f"{text_literal(model.model_name)} AS model_name",
+        F.lit(model.model_name).alias("model_name"),
         "prediction",
-        f"{utc_day('sent_at')} AS sent_day",
+        utc_day(F.col("sent_at")).alias("sent_day"),
     )
     # Late messages would otherwise make every task write a small file for every day.
     replace_partitions(scored.hint("rebalance", "sent_day"), table, "sent_day")
@@ -123,16 +149,20 @@ def read_scored_days(spark: SparkSession, table: str) -> DataFrame:
 def monthly_use(readings: DataFrame, model: TreeModel) -> DataFrame:
     """Real and predicted use per site and month, over the distinct readings with a valid date.
 
-    A month's days fit in one bit set, so they are counted without a second shuffle.
+    A month's days fit in one bit set, so they are counted without a further shuffle.
     """
-    dated = labelled(readings).selectExpr("*", f"{to_meter_date('date_text')} AS day")
-    return aggregate(
-        model.score(dated.where("day IS NOT NULL").distinct(), ENERGY),
-        ["lat", "lon", "trunc(day, 'month') AS month_start"],
-        n_readings="count(*)",
-        n_days="bigint(bit_count(bit_or(shiftleft(1L, dayofmonth(day)))))",
-        actual_kwh=f"sum({LABEL})",
-        predicted_kwh="sum(prediction)",
+    day = evaluated_once({"day": to_meter_date(F.col("date_text"))})
+    dated = labelled(readings).select("*", day).where(F.isnotnull("day"))
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth("day"))
+    return (
+        model.score(dated.distinct(), ENERGY)
+        .groupBy("lat", "lon", F.trunc("day", "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.bit_count(F.bit_or(day_bit)).cast("bigint").alias("n_days"),
+            F.sum(LABEL).alias("actual_kwh"),
+            F.sum("prediction").alias("predicted_kwh"),
+        )
     )
 
 
@@ -144,15 +174,15 @@ def forecast_table(spark: SparkSession, path: str) -> KeyedTable:
 def keep_site_forecasts(
     spark: SparkSession, subscription: Subscription, model: TreeModel, path: str
 ) -> StreamingQuery:
-    """Start keeping each site's latest credit, predicted use and `days_left` in `forecast_table`."""
-    table = forecast_table(spark, path)
+    """Start keeping each site's latest credit, predicted use and `days_left` in a keyed table."""
+    table, use = forecast_table(spark, path), F.col("prediction")
+    days_left = F.when(use > 0, F.col("energy_restante") / use)
 
     def upsert(readings: DataFrame, _batch_no: int) -> None:
-        scored = model.score(latest_per_key(readings, table.key, table.precedence), ENERGY)
-        days_left = "if(prediction > 0, energy_restante / prediction, NULL) AS days_left"
-        table.upsert(scored.selectExpr("*", days_left))
+        latest = latest_per_key(readings, table.key, table.precedence)
+        table.upsert(model.score(latest, ENERGY).withColumn("days_left", days_left))
 
-    readings = usable_messages(subscription.messages(spark), ENERGY.features_and()).selectExpr(
+    readings = usable_messages(subscription.messages(spark), ENERGY.features_and()).select(
         "lat", "lon", "msg_id", "sent_at", "energy_restante"
     )
     return subscription.run(readings.writeStream.foreachBatch(upsert))
@@ -161,16 +191,18 @@ def keep_site_forecasts(
 def keep_daily_errors(
     spark: SparkSession, subscription: Subscription, model: TreeModel, table: str
 ) -> StreamingQuery:
-    """Start tracking each day's error on the messages that carry the real use; see `read_totals`."""
+    """Start tracking each day's error on the messages with a real use; see `read_totals`."""
     readings = usable_messages(subscription.messages(spark), ENERGY.features_and("Energy_consomme"))
-    error = f"if({finite(LABEL)}, prediction - {LABEL}, NULL) AS error"
-    errors = aggregate(
-        model.score(readings, ENERGY).selectExpr("sent_at", error),
-        [f"{utc_day('sent_at')} AS sent_day"],
-        n_scored="count(*)",
-        n_labelled="count(error)",
-        rmse="sqrt(avg(error * error))",
-        bias="avg(error)",
+    errors = (
+        model.score(readings, ENERGY)
+        .withColumn("error", F.when(is_finite(LABEL), F.col("prediction") - F.col(LABEL)))
+        .groupBy(utc_day(F.col("sent_at")).alias("sent_day"))
+        .agg(
+            F.count("*").alias("n_scored"),
+            F.count("error").alias("n_labelled"),
+            root_mean_square(F.col("error")).alias("rmse"),
+            F.avg("error").alias("bias"),
+        )
     )
     return keep_totals(errors, subscription, table, DAILY_ERRORS_KEY)
 
@@ -179,7 +211,9 @@ def _split_history(readings: DataFrame) -> DataFrame:
     return split_at_random(labelled(readings), train_test(TRAIN_SHARE), SEED, row_key="row_id")
 
 
-def _fit_and_save(rows: DataFrame, slot: str, boosting: Boosting) -> TreeModel:
-    model = fit_boosted_trees(training_rows(rows), ENERGY, LABEL, "energy_trees", boosting, SEED)
-    save_model(rows.sparkSession, model, slot)
-    return model
+def _fit(rows: DataFrame, boosting: Boosting) -> TreeModel:
+    return fit_boosted_trees(training_rows(rows), ENERGY, LABEL, "energy_trees", boosting, SEED)
+
+
+def _start_of(day: date) -> datetime:
+    return datetime.combine(day, time(), UTC)

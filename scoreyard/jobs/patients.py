@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scoreyard.functions.literals import text_literal
+from scoreyard.functions.rows import evaluated_once
 from scoreyard.functions.text import town_name
 from scoreyard.functions.times import utc_day
 from scoreyard.layouts import SCREENING
 from scoreyard.models import Model
-from scoreyard.operators.comparison import score_side_by_side
-from scoreyard.operators.shaping import aggregate
+from scoreyard.models.comparison import score_side_by_side
 from scoreyard.streaming.live_tables import keep_totals
 from scoreyard.streaming.serving import usable_messages
 from scoreyard.streaming.subscriptions import Subscription
@@ -20,25 +20,24 @@ from scoreyard.streaming.subscriptions import Subscription
 MEASURES_ONLY = SCREENING.features_and()
 POSITIVE_RATES_KEY = ("town", "sent_day")
 
+_PATIENT_FIELDS = ("nom", "prenom", "dateNaiss")
 # A sketch of 2 ** 14 hashes is exact up to that many patients, and has 0.8% standard error beyond.
 _SKETCH_BITS = 14
 
 
 def second_opinions(messages: DataFrame, first: Model, second: Model) -> DataFrame:
     """The screenings and consults on which two models disagree, and which model `flagged_by`."""
-    scored = score_side_by_side(
-        usable_messages(messages, MEASURES_ONLY),
-        [first, second],
-        MEASURES_ONLY,
-        ["probability", "prediction"],
-    )
-    names = f"{text_literal(first.model_name)}, {text_literal(second.model_name)}"
-    return scored.where("prediction_0 != prediction_1").selectExpr(
-        "msg_id",
-        "topic",
-        "probability_0 AS first_probability",
-        "probability_1 AS second_probability",
-        f"if(prediction_0 = 1, {names}) AS flagged_by",
+    measured, outputs = usable_messages(messages, MEASURES_ONLY), ["probability", "prediction"]
+    lead = F.col("prediction_0") - F.col("prediction_1")
+    opinions = {
+        "first_probability": F.col("probability_0"),
+        "second_probability": F.col("probability_1"),
+        "flagged_by": F.when(lead > 0, first.model_name).when(lead < 0, second.model_name),
+    }
+    return (
+        score_side_by_side(measured, [first, second], MEASURES_ONLY, outputs)
+        .select("msg_id", "topic", evaluated_once(opinions))
+        .where(F.isnotnull("flagged_by"))
     )
 
 
@@ -48,20 +47,17 @@ def patients_by_town(screenings: DataFrame, model: Model) -> DataFrame:
     A theta sketch keeps the smallest hashes that it has seen, so its estimate depends on the set of
     patients alone, and not on repeats or order. Only sketches are shuffled, however large the town.
     """
-    layout = SCREENING.features_and("ville", "nom", "prenom", "dateNaiss")
-    identified = usable_messages(screenings, layout).where(
-        "nom IS NOT NULL AND prenom IS NOT NULL AND birth_date IS NOT NULL"
-    )
-
-    def distinct(value: str) -> str:
-        return f"theta_sketch_estimate(theta_sketch_agg({value}, {_SKETCH_BITS}))"
-
-    return aggregate(
-        model.score(identified, layout).selectExpr("*", "xxhash64(nom, prenom, birth_date) AS patient"),
-        [f"{town_name('ville')} AS town"],
-        n_screenings="count(*)",
-        n_patients=distinct("patient"),
-        n_flagged=distinct("if(prediction = 1, patient, NULL)"),
+    layout = SCREENING.features_and("ville", *_PATIENT_FIELDS)
+    identity = [layout.columns[name] for name in _PATIENT_FIELDS]
+    patient = F.xxhash64(*identity)
+    return (
+        model.score(usable_messages(screenings, layout).dropna(subset=identity), layout)
+        .groupBy(_town())
+        .agg(
+            F.count("*").alias("n_screenings"),
+            _distinct_estimate(patient).alias("n_patients"),
+            _distinct_estimate(F.when(F.col("prediction") == 1, patient)).alias("n_flagged"),
+        )
     )
 
 
@@ -70,12 +66,22 @@ def keep_positive_rates(
 ) -> StreamingQuery:
     """Start counting screenings and predicted cancers per town and day; see `read_totals`."""
     layout = SCREENING.features_and("ville")
-    rates = aggregate(
-        model.score(usable_messages(subscription.messages(spark), layout), layout),
-        [f"{town_name('ville')} AS town", f"{utc_day('sent_at')} AS sent_day"],
-        n_screenings="count(*)",
-        n_positive="count_if(prediction = 1)",
-        positive_rate="avg(prediction)",
-        mean_probability="avg(probability)",
+    rates = (
+        model.score(usable_messages(subscription.messages(spark), layout), layout)
+        .groupBy(_town(), utc_day(F.col("sent_at")).alias("sent_day"))
+        .agg(
+            F.count("*").alias("n_screenings"),
+            F.count_if(F.col("prediction") == 1).alias("n_positive"),
+            F.avg("prediction").alias("positive_rate"),
+            F.avg("probability").alias("mean_probability"),
+        )
     )
     return keep_totals(rates, subscription, table, POSITIVE_RATES_KEY)
+
+
+def _town() -> Column:
+    return town_name(F.col("ville")).alias("town")
+
+
+def _distinct_estimate(value: Column) -> Column:
+    return F.theta_sketch_estimate(F.theta_sketch_agg(value, _SKETCH_BITS))

@@ -19,6 +19,6 @@ def split_usable_records(
     seed: int,
     required: Sequence[str] = (),
 ) -> DataFrame:
-    """Store parsed lines in `<output>/records`, unusable ones apart; return the rest with a `split`."""
+    """Store parsed lines in `<output>/records`, unusable ones apart; split and return the rest."""
     usable = quarantine_lines(mark_faults(records, layout, required), f"{output}/records")
     return split_at_random(usable, train_test(train_share), seed, row_key="line_id")

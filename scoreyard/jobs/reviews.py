@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scoreyard.functions.literals import text_literal
-from scoreyard.functions.numbers import finite
+from scoreyard.functions.numbers import is_finite
 from scoreyard.jobs.records import split_usable_records
 from scoreyard.layouts import REVIEW
 from scoreyard.models import WordModel
 from scoreyard.models.store import save_model
 from scoreyard.operators.lookup import find
 from scoreyard.operators.ordering import latest_per_key
-from scoreyard.operators.quarantine import mark_faults
-from scoreyard.operators.shaping import aggregate
+from scoreyard.operators.quarantine import is_accepted, mark_faults, with_outcome
 from scoreyard.operators.splitting import training_rows
 from scoreyard.sources.json_records import parse_json
-from scoreyard.sources.keyed_table import KeyedTable
 from scoreyard.streaming.brokers import Broker
+from scoreyard.streaming.keyed_table import KeyedTable
 from scoreyard.streaming.serving import REJECTED_SUFFIX
 from scoreyard.streaming.subscriptions import Subscription
 from scoreyard.training.classifiers import fit_word_model
@@ -27,9 +26,18 @@ FAVOURABLE_STARS = 4
 TRAIN_SHARE = 0.7
 SEED = 5043
 
-_LABEL = f"if({finite('overall')}, if(overall >= {FAVOURABLE_STARS}, 1D, 0D), NULL) AS label"
 _VERSION = ("sent_at", "msg_id")
-_REJECT_COLUMNS = ("topic", "partition_no", "msg_offset", *_VERSION, "payload", "reason")
+_LOG_POSITION = ("topic", "partition_no", "msg_offset")
+
+
+def with_label(reviews: DataFrame) -> DataFrame:
+    """Add the `label` that the stars give: 1.0 if favourable, 0.0 if not, and null if unrated."""
+    return reviews.withColumn("label", (_stars() >= FAVOURABLE_STARS).cast("double"))
+
+
+def score_reviews(reviews: DataFrame, model: WordModel) -> DataFrame:
+    """Add the `label` that the stars give, and the model's `probability` and `prediction`."""
+    return model.score(with_label(reviews), REVIEW).drop("margin")
 
 
 def train_sentiment(lines: DataFrame, slot: str, output: str) -> DataFrame:
@@ -40,24 +48,15 @@ def train_sentiment(lines: DataFrame, slot: str, output: str) -> DataFrame:
     """
     records = parse_json(lines, REVIEW, "line_text")
     rows = split_usable_records(records, REVIEW, output, TRAIN_SHARE, SEED, ["overall"])
-    examples = training_rows(rows).selectExpr("*", _LABEL)
-    model = fit_word_model(examples, REVIEW, "label", "review_sentiment")
+    model = fit_word_model(with_label(training_rows(rows)), REVIEW, "label", "review_sentiment")
     save_model(lines.sparkSession, model, slot)
     return score_reviews(rows, model)
 
 
 def publish_lines(lines: DataFrame, broker: Broker, topic: str) -> None:
     """Publish every line as one message, byte for byte."""
-    broker.publish(
-        lines.selectExpr(
-            "line_id AS msg_id", f"{text_literal(topic)} AS topic", "line_text AS payload"
-        )
-    )
-
-
-def score_reviews(reviews: DataFrame, model: WordModel) -> DataFrame:
-    """Add the model's `probability` and `prediction`, and the `label` that the stars give."""
-    return model.score(reviews.selectExpr("*", _LABEL), REVIEW).drop("margin")
+    messages = lines.select(F.col("line_id").alias("msg_id"), F.col("line_text").alias("payload"))
+    broker.publish(messages.withColumn("topic", F.lit(topic)))
 
 
 def review_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -67,13 +66,15 @@ def review_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def rejected_reviews(spark: SparkSession, path: str) -> KeyedTable:
     """The messages without a key that were sent to the `review_table` at this path."""
-    return KeyedTable(spark, path.rstrip("/") + REJECTED_SUFFIX, ["topic", "msg_id"], ["sent_at"])
+    return KeyedTable(spark, path.rstrip("/") + REJECTED_SUFFIX, _LOG_POSITION, _VERSION)
 
 
 def store_reviews(reviews: DataFrame, model: WordModel, table: KeyedTable) -> None:
     """Score stored reviews into the table, as versions that any message supersedes."""
-    unsent = reviews.selectExpr(
-        *REVIEW.columns.values(), "timestamp(NULL) AS sent_at", "bigint(NULL) AS msg_id"
+    unsent = reviews.select(
+        *REVIEW.columns.values(),
+        F.lit(None).cast("timestamp").alias("sent_at"),
+        F.lit(None).cast("bigint").alias("msg_id"),
     )
     table.upsert(score_reviews(unsent, model))
 
@@ -92,22 +93,25 @@ def serve_reviews(
         marked.persist()
         try:
             _upsert_latest(marked, model, review_table(spark, path))
-            rejects = marked.where("reason IS NOT NULL").selectExpr(*_REJECT_COLUMNS)
-            rejected_reviews(spark, path).upsert(rejects)
+            rejected_reviews(spark, path).upsert(
+                marked.where(~is_accepted()).select(*_LOG_POSITION, *_VERSION, "payload", "reason")
+            )
         finally:
             marked.unpersist()
 
     marked = mark_faults(parse_json(subscription.messages(spark), REVIEW), REVIEW, ["_id"])
-    marked = marked.selectExpr("* EXCEPT (payload)", "if(reason IS NULL, NULL, payload) AS payload")
-    return subscription.run(marked.writeStream.foreachBatch(upsert))
+    return subscription.run(with_outcome(marked, "payload").writeStream.foreachBatch(upsert))
 
 
 def with_origin(merged: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to a table's rows whether messages `kept`, `updated` or `inserted` the stored reviews."""
-    origin = "CASE WHEN msg_id IS NULL THEN 'kept' WHEN was_stored THEN 'updated' ELSE 'inserted' END"
-    return merged.join(
-        stored.selectExpr("review_key", "true AS was_stored"), "review_key", "left"
-    ).selectExpr("* EXCEPT (was_stored)", f"{origin} AS origin")
+    keys = stored.select("review_key", F.lit(True).alias("was_stored"))
+    origin = (
+        F.when(F.isnull("msg_id"), "kept")
+        .when(F.col("was_stored"), "updated")
+        .otherwise("inserted")
+    )
+    return merged.join(keys, "review_key", "left").withColumn("origin", origin).drop("was_stored")
 
 
 def five_star_reviews(scored: DataFrame, product: str, limit: int = 5) -> DataFrame:
@@ -135,31 +139,31 @@ def true_negatives(scored: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def sentiment_by_product(scored: DataFrame) -> DataFrame:
-    """Per product: how favourable its reviews are, and how often the model agrees with the stars."""
-    return aggregate(
-        scored,
-        ["substring_index(review_key, '_', 1) AS product"],
-        n_reviews="count(*)",
-        n_favourable="count_if(prediction = 1)",
-        n_rated="count(label)",
-        mean_stars="avg(if(label IS NULL, NULL, overall))",
-        n_agreeing="count_if(prediction = label)",
+    """Per product: how favourable its reviews are, and how often model and stars agree."""
+    return scored.groupBy(F.substring_index("review_key", "_", 1).alias("product")).agg(
+        F.count("*").alias("n_reviews"),
+        F.count_if(F.col("prediction") == 1).alias("n_favourable"),
+        F.count("label").alias("n_rated"),
+        F.avg(_stars()).alias("mean_stars"),
+        F.count_if(F.col("prediction") == F.col("label")).alias("n_agreeing"),
     )
 
 
 def sentiment_by_stars(scored: DataFrame) -> DataFrame:
-    """Per star rating, null for unrated: how the model judges its reviews, and how fresh they are."""
-    return aggregate(
-        scored,
-        ["if(label IS NULL, NULL, overall) AS stars"],
-        n_reviews="count(*)",
-        n_favourable="count_if(prediction = 1)",
-        n_agreeing="count_if(prediction = label)",
-        mean_probability="avg(probability)",
-        last_sent="max(sent_at)",
+    """Per star rating, null if unrated: how the model judges its reviews, and how new they are."""
+    return scored.groupBy(_stars().alias("stars")).agg(
+        F.count("*").alias("n_reviews"),
+        F.count_if(F.col("prediction") == 1).alias("n_favourable"),
+        F.count_if(F.col("prediction") == F.col("label")).alias("n_agreeing"),
+        F.avg("probability").alias("mean_probability"),
+        F.max("sent_at").alias("last_sent"),
     )
 
 
+def _stars() -> Column:
+    return F.when(is_finite("overall"), F.col("overall"))
+
+
 def _upsert_latest(parsed: DataFrame, model: WordModel, table: KeyedTable) -> None:
-    keyed = parsed.where("review_key IS NOT NULL").selectExpr(*REVIEW.columns.values(), *_VERSION)
+    keyed = parsed.where(F.isnotnull("review_key")).select(*REVIEW.columns.values(), *_VERSION)
     table.upsert(score_reviews(latest_per_key(keyed, table.key, table.precedence), model))

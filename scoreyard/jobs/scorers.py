@@ -1,87 +1,111 @@
-"""What each topic's scorer publishes, and running several scorers in one application."""
+"""What each topic's scorer publishes, and running one or several scorers in an application."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import Any
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from scoreyard.functions.text import json_array, json_vector, location
-from scoreyard.functions.times import iso_text
-from scoreyard.layouts import CONSULT, ENERGY, SCREENING, TRIP, Layout
+from scoreyard.functions.text import json_vector, location
+from scoreyard.layouts import ENERGY, TOPIC_LAYOUTS, TRIP
 from scoreyard.models.store import load_model
 from scoreyard.operators.quarantine import OnInvalid
-from scoreyard.streaming.brokers import open_broker
+from scoreyard.streaming.brokers import open_broker, parse_start
 from scoreyard.streaming.serving import Scorer, field_values, serve
 from scoreyard.streaming.subscriptions import Subscription, await_all, stopping_together
 
+PATIENT_KINDS = ("screenings", "consults")
+SCORER_KINDS = ("trips", "energy", *PATIENT_KINDS)
+
 # The fields of a consult that identify its patient.
 PATIENT_IDENTITY = ("nom_patient", "prenom_patient", "telephone_patient")
 
-_TIME_AND_PLACE = {
-    "agent_timestamp": iso_text("current_timestamp()"),
-    "location": location("lat", "lon"),
-}
 
+def topic_scorer(kind: str, plain_arrays: bool = False) -> Scorer:
+    """The scorer for a kind of message. Vectors look like MLlib's unless `plain_arrays` is set."""
+    vector = F.array if plain_arrays else json_vector
+    if kind == "trips":
+        zone = {"features": vector(F.col("lat"), F.col("lon")), "prediction": F.col("cluster_no")}
+        return Scorer(TRIP, field_values(TRIP) | zone, start="earliest")
+    if kind == "energy":
+        fields = field_values(ENERGY, without=["lat", "lon", "Energy_consomme"])
+        return Scorer(ENERGY, fields | {"prediction": F.col("prediction")} | _time_and_place())
+    if kind in PATIENT_KINDS:
+        layout = TOPIC_LAYOUTS[kind]
+        verdict = {
+            "rawPrediction": vector(F.col("raw_0"), F.col("raw_1")),
+            "probability": vector(1 - F.col("probability"), F.col("probability")),
+            "prediction": F.col("prediction"),
+        }
+        return Scorer(layout, field_values(layout) | verdict | _time_and_place())
+    raise ValueError(f"the kind of scorer must be one of {SCORER_KINDS}, not {kind!r}")
 
-def topic_scorers(plain_arrays: bool = False) -> dict[str, Scorer]:
-    """The scorer for each kind of topic. Vectors look like MLlib's unless `plain_arrays` is set."""
-    vector = json_array if plain_arrays else json_vector
-    trip_result = {"features": vector("lat", "lon"), "prediction": "cluster_no"}
-    energy_fields = field_values(ENERGY, without=["lat", "lon", "Energy_consomme"])
-    return {
-        "trips": Scorer(TRIP, field_values(TRIP) | trip_result, start="earliest"),
-        "energy": Scorer(ENERGY, energy_fields | {"prediction": "prediction"} | _TIME_AND_PLACE),
-        "screenings": _diagnosis_scorer(SCREENING, vector),
-        "consults": _diagnosis_scorer(CONSULT, vector),
-    }
 
-
-def redacted_scorer(layout: Layout = CONSULT, withheld: Sequence[str] = PATIENT_IDENTITY) -> Scorer:
-    """A diagnosis scorer none of whose outputs holds the withheld fields."""
-    verdict = {"probability": "probability", "prediction": "prediction"}
+def redacted_scorer(kind: str = "consults", withheld: Sequence[str] = PATIENT_IDENTITY) -> Scorer:
+    """A scorer for patient messages none of whose outputs holds the withheld fields."""
+    if kind not in PATIENT_KINDS:
+        raise ValueError(f"fields can be withheld from {PATIENT_KINDS}, not from {kind!r}")
+    layout = TOPIC_LAYOUTS[kind]
+    verdict = {"probability": F.col("probability"), "prediction": F.col("prediction")}
     return Scorer(layout, field_values(layout, without=withheld) | verdict, confidential=True)
 
 
+@dataclass(frozen=True)
+class Deployment:
+    """One scorer with its topic, model slot, output and checkpoint, as a user configures it."""
+
+    kind: str
+    broker: str
+    topic: str
+    model: str
+    output_broker: str
+    output_topic: str
+    checkpoint: str
+    group: str | None = None
+    start: str | None = None
+    interval: str | None = None
+    on_invalid: OnInvalid = OnInvalid.KEEP
+    withhold: Sequence[str] = ()
+    plain_arrays: bool = False
+    broker_options: Mapping[str, str] = field(default_factory=dict)
+
+    def launch(self, spark: SparkSession, stop_when_caught_up: bool = False) -> StreamingQuery:
+        """Load the model and start scoring."""
+        if self.withhold:
+            scorer = redacted_scorer(self.kind, self.withhold)
+        else:
+            scorer = topic_scorer(self.kind, self.plain_arrays)
+        subscription = Subscription(
+            open_broker(self.broker, self.group, self.broker_options),
+            [self.topic],
+            self.checkpoint,
+            parse_start(self.start) if self.start else scorer.start,
+            stop_when_caught_up,
+            self.interval,
+        )
+        model = load_model(spark, self.model)
+        output = open_broker(self.output_broker, options=self.broker_options)
+        return serve(spark, subscription, scorer, model, output, self.output_topic, self.on_invalid)
+
+
 def run_scorers(
-    spark: SparkSession, configuration: Sequence[Mapping[str, Any]], stop_when_caught_up: bool = False
+    spark: SparkSession, deployments: Sequence[Deployment], stop_when_caught_up: bool = False
 ) -> None:
-    """Run one scorer per entry until all have ended. If one fails, stop the rest and raise.
-
-    An entry names its `scorer` (a key of `topic_scorers`), `broker`, `topic`, `model` slot,
-    `output_broker`, `output_topic` and `checkpoint`; `group`, `start` and `on_invalid` are optional.
-    """
-    checkpoints = [entry["checkpoint"].rstrip("/") for entry in configuration]
-    if len(set(checkpoints)) < len(checkpoints):
+    """Run the scorers side by side until all have ended. If one fails, stop the rest and raise."""
+    checkpoints = {deployment.checkpoint.rstrip("/") for deployment in deployments}
+    if len(checkpoints) < len(deployments):
         raise ValueError("each scorer needs a checkpoint of its own")
     with stopping_together() as queries:
-        for entry in configuration:
-            scorer = topic_scorers()[entry["scorer"]]
-            subscription = Subscription(
-                open_broker(entry["broker"], entry.get("group")),
-                [entry["topic"]],
-                entry["checkpoint"],
-                entry.get("start", scorer.start),
-                stop_when_caught_up,
-            )
-            query = serve(
-                spark,
-                subscription,
-                scorer,
-                load_model(spark, entry["model"]),
-                open_broker(entry["output_broker"]),
-                entry["output_topic"],
-                entry.get("on_invalid", OnInvalid.KEEP),
-            )
-            queries.append(query)
+        for deployment in deployments:
+            queries.append(deployment.launch(spark, stop_when_caught_up))
         await_all(queries)
 
 
-def _diagnosis_scorer(layout: Layout, vector: Callable[..., str]) -> Scorer:
-    verdict = {
-        "rawPrediction": vector("raw_0", "raw_1"),
-        "probability": vector("1 - probability", "probability"),
-        "prediction": "prediction",
+def _time_and_place() -> dict[str, Column]:
+    return {
+        "agent_timestamp": F.current_timestamp(),
+        "location": location(F.col("lat"), F.col("lon")),
     }
-    return Scorer(layout, field_values(layout) | verdict | _TIME_AND_PLACE)

@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scoreyard.functions.numbers import finite
+from scoreyard.functions.formulas import constant_array
+from scoreyard.functions.numbers import is_finite
+from scoreyard.functions.rows import evaluated_once, item_at
 from scoreyard.functions.times import utc_hour, utc_hour_start, utc_weekday
 from scoreyard.jobs.records import split_usable_records
-from scoreyard.jobs.scorers import topic_scorers
+from scoreyard.jobs.scorers import topic_scorer
 from scoreyard.layouts import TRIP
 from scoreyard.models import ClusterModel
 from scoreyard.models.store import load_model, save_model
 from scoreyard.operators.ordering import top_per_group
 from scoreyard.operators.preparation import finite_rows
-from scoreyard.operators.quarantine import mark_faults
-from scoreyard.operators.shaping import aggregate
+from scoreyard.operators.quarantine import is_accepted, mark_faults
+from scoreyard.operators.shaping import spread
 from scoreyard.operators.splitting import training_rows
+from scoreyard.reports.clusters import cluster_profile, radius_percentiles
 from scoreyard.sources.csv_records import parse_csv
 from scoreyard.sources.json_records import parse_json
-from scoreyard.sources.tables import write_table
+from scoreyard.storage.tables import write_table
 from scoreyard.streaming.brokers import Broker
 from scoreyard.streaming.live_tables import append_by_outcome, keep_totals
-from scoreyard.streaming.serving import serve, usable_messages
+from scoreyard.streaming.serving import as_messages, field_values, replies, serve, usable_messages
 from scoreyard.streaming.subscriptions import Subscription
-from scoreyard.training.clusters import fit_kmeans, refine_centres
+from scoreyard.training.clusters import fit_kmeans, fit_kmeans_for_each, refine_centres
 
 # The recipe of the zone models: zones for reports and for live tagging, iterations, and the split.
 REPORT_ZONES = 20
@@ -44,15 +49,14 @@ def located(trips: DataFrame) -> DataFrame:
 
 def load_trips(lines: DataFrame, table: str) -> DataFrame:
     """Store CSV lines as typed trips. Damaged ones are `malformed` and keep their `raw_text`."""
-    trips = parse_csv(lines, TRIP).selectExpr(
-        "* EXCEPT (line_text)", "if(malformed, line_text, NULL) AS raw_text"
-    )
+    raw_text = F.when(F.col("malformed"), F.col("line_text"))
+    trips = parse_csv(lines, TRIP).withColumn("raw_text", raw_text).drop("line_text")
     return write_table(trips, table)
 
 
-def fit_zones(trips: DataFrame, k: int) -> ClusterModel:
-    """Cluster located trips into at most `k` zones."""
-    return fit_kmeans(trips, TRIP, f"trips_k{k}", k, SEED, ITERATIONS)
+def publish_trips(trips: DataFrame, broker: Broker, topic: str) -> None:
+    """Publish each trip as one JSON message."""
+    broker.publish(as_messages(spread(trips), TRIP, topic))
 
 
 def train_zones(lines: DataFrame, slot: str, output: str, k: int = REPORT_ZONES) -> DataFrame:
@@ -62,10 +66,10 @@ def train_zones(lines: DataFrame, slot: str, output: str, k: int = REPORT_ZONES)
     `split`, its `cluster_no` and that zone's centre.
     """
     records = split_usable_records(parse_csv(lines, TRIP), TRIP, output, TRAIN_SHARE, SEED)
-    model = fit_zones(training_rows(records), k)
+    model = fit_kmeans(training_rows(records), TRIP, f"trips_k{k}", k, SEED, ITERATIONS)
     save_model(lines.sparkSession, model, slot)
     write_table(model.centre_table(lines.sparkSession), f"{output}/centres")
-    return model.score(records, TRIP).selectExpr("*", *model.centre_columns())
+    return model.score(records, TRIP).select("*", *model.centre_columns())
 
 
 def train_and_serve_zones(
@@ -82,26 +86,33 @@ def train_and_serve_zones(
     A restart trains anew, so zones may be renumbered; `cluster_migration` maps old to new.
     """
     spark = lines.sparkSession
-    parse_csv(lines, TRIP).selectExpr(*TRIP.columns.values()).show(20)
+    parse_csv(lines, TRIP).select(*TRIP.columns.values()).show(20)
     train_zones(lines, slot, output, k)
     model = load_model(spark, slot, ClusterModel)
-    return serve(spark, subscription, topic_scorers()["trips"], model, destination, topic)
+    return serve(spark, subscription, topic_scorer("trips"), model, destination, topic)
+
+
+def compare_zone_counts(trips: DataFrame, counts: Sequence[int]) -> DataFrame:
+    """Cluster all located trips into each count `k` of zones; returns their `cluster_profile`."""
+    points = located(trips)
+    models = fit_kmeans_for_each(points, TRIP, "trips", counts, SEED, ITERATIONS)
+    return cluster_profile(points, models, TRIP).withColumn("k", item_at(counts, "model_no"))
 
 
 def refresh_zones(trips: DataFrame, model: ClusterModel, slot: str) -> ClusterModel:
     """Move the model's zones towards the trips, keeping their numbers, and save it in `slot`."""
-    refreshed = refine_centres(located(trips), model, TRIP, ITERATIONS)
+    (refreshed,) = refine_centres(located(trips), [model], TRIP, ITERATIONS)
     save_model(trips.sparkSession, refreshed, slot)
     return refreshed
 
 
 def assign_zones(trips: DataFrame, model: ClusterModel, table: str) -> DataFrame:
     """Store all trips with their `cluster_no` and `distance` to its centre; null if not located."""
-    is_located = finite(*TRIP.feature_columns)
-    assigned = model.score(trips, TRIP).selectExpr(
-        "* EXCEPT (cluster_no, squared_distance)",
-        f"if({is_located}, cluster_no, NULL) AS cluster_no",
-        f"if({is_located}, sqrt(squared_distance), NULL) AS distance",
+    is_located = is_finite(*TRIP.feature_columns)
+    assigned = model.score(trips, TRIP).select(
+        *trips.columns,
+        F.when(is_located, F.col("cluster_no")).alias("cluster_no"),
+        F.when(is_located, F.sqrt("squared_distance")).alias("distance"),
     )
     return write_table(assigned, table)
 
@@ -111,10 +122,8 @@ def store_zoned_messages(
 ) -> StreamingQuery:
     """Start storing each trip message once, with its zone or as a reject; see `read_outcome`."""
     marked = mark_faults(parse_json(subscription.messages(spark), TRIP), TRIP)
-    zoned = model.score(marked, TRIP).selectExpr(
-        "* EXCEPT (cluster_no, squared_distance)",
-        "if(reason IS NULL, cluster_no, NULL) AS cluster_no",
-    )
+    zone = F.when(is_accepted(), F.col("cluster_no")).alias("cluster_no")
+    zoned = model.score(marked, TRIP).select(*marked.columns, zone)
     return append_by_outcome(zoned, subscription, table)
 
 
@@ -123,35 +132,60 @@ def keep_hourly_counts(
 ) -> StreamingQuery:
     """Start counting pickups per hour and zone; see `read_totals` and `HOURLY_COUNTS_KEY`."""
     trips = usable_messages(subscription.messages(spark), TRIP.features_and("dt"))
-    counts = aggregate(
-        model.score(trips.where("dt IS NOT NULL"), TRIP),
-        [f"{utc_hour_start('dt')} AS hour_start", "cluster_no"],
-        n_trips="count(*)",
-        last_pickup="max(dt)",
+    counts = (
+        model.score(trips.where(F.isnotnull("dt")), TRIP)
+        .groupBy(utc_hour_start(F.col("dt")).alias("hour_start"), "cluster_no")
+        .agg(F.count("*").alias("n_trips"), F.max("dt").alias("last_pickup"))
     )
     return keep_totals(counts, subscription, table, HOURLY_COUNTS_KEY)
 
 
+def usual_radii(trips: DataFrame, model: ClusterModel, percent: int = 99) -> list[float]:
+    """For each zone, the radius that holds this percentage of its trips; 0.0 if it has none."""
+    found = radius_percentiles(located(trips), model, TRIP, [percent])
+    radii = dict(found.select("cluster_no", "radius").collect())
+    return [radii.get(cluster_no, 0.0) for cluster_no in range(len(model.centres))]
+
+
+def unusual_pickup_alerts(
+    messages: DataFrame, model: ClusterModel, radii: Sequence[float], topic: str
+) -> DataFrame:
+    """An alert on `topic` for each trip message that lies beyond its zone's `usual_radii`."""
+    fit = {
+        "cluster_no": F.col("cluster_no"),
+        "distance": F.sqrt("squared_distance"),
+        "radius": constant_array(radii)[F.col("cluster_no")],
+    }
+    trips = usable_messages(messages, TRIP)
+    measured = model.score(trips, TRIP).select(*trips.columns, evaluated_once(fit))
+    alert = field_values(TRIP) | {name: F.col(name) for name in fit}
+    return replies(measured.where(F.col("distance") > F.col("radius")), alert, model, topic)
+
+
 def weekly_demand(trips: DataFrame, model: ClusterModel) -> DataFrame:
     """Each zone's trips by `weekday` and `hour_of_day`, with their `share` of the zone."""
-    counts = aggregate(
-        model.score(located(trips).where("dt IS NOT NULL"), TRIP),
-        ["cluster_no", f"{utc_weekday('dt')} AS weekday", f"{utc_hour('dt')} AS hour_of_day"],
-        n_trips="count(*)",
+    dt = F.col("dt")
+    zone_trips = F.sum("n_trips").over(Window.partitionBy("cluster_no"))
+    return (
+        model.score(located(trips).where(dt.isNotNull()), TRIP)
+        .groupBy("cluster_no", utc_weekday(dt).alias("weekday"), utc_hour(dt).alias("hour_of_day"))
+        .agg(F.count("*").alias("n_trips"))
+        .withColumn("share", F.col("n_trips") / zone_trips)
     )
-    return counts.selectExpr("*", "n_trips / sum(n_trips) OVER (PARTITION BY cluster_no) AS share")
 
 
 def top_bases(trips: DataFrame, model: ClusterModel, n: int = 3) -> DataFrame:
-    """The `n` bases with the most trips in each zone, with their `share` of its trips with a base."""
-    counts = aggregate(
-        model.score(located(trips).where("base IS NOT NULL"), TRIP),
-        ["cluster_no", "base"],
-        n_trips="count(*)",
+    """Each zone's `n` bases with the most trips, with their `share` of its trips with a base."""
+    counts = (
+        model.score(located(trips).where(F.isnotnull("base")), TRIP)
+        .groupBy("cluster_no", "base")
+        .agg(F.count("*").alias("n_trips"))
     )
     # One row per zone. A window would send all of a zone's bases through one task.
-    totals = F.broadcast(aggregate(counts, ["cluster_no"], zone_trips="sum(n_trips)"))
-    top = top_per_group(counts, "cluster_no", "n_trips DESC, base", n, "place")
-    return top.join(totals, "cluster_no").selectExpr(
-        "cluster_no", "place", "base", "n_trips", "n_trips / zone_trips AS share"
+    totals = counts.groupBy("cluster_no").agg(F.sum("n_trips").alias("zone_trips"))
+    return (
+        top_per_group(counts, "cluster_no", [F.desc("n_trips"), "base"], n, "place")
+        .join(F.broadcast(totals), "cluster_no")
+        .withColumn("share", F.col("n_trips") / F.col("zone_trips"))
+        .select("cluster_no", "place", "base", "n_trips", "share")
     )

@@ -8,9 +8,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, fields
 from typing import Any, ClassVar, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from scoreyard.functions.literals import quoted
 from scoreyard.functions.numbers import sigmoid
 from scoreyard.layouts import Layout
 
@@ -48,7 +48,7 @@ class Model(ABC):
         """The columns that feed the model, matched by name and in the model's own order."""
         if missing := [name for name in self.features if name not in layout.features]:
             raise ModelError(f"model {self.model_name} needs {missing}, which the data lacks")
-        return [quoted(layout.columns[name]) for name in self.features]
+        return [layout.columns[name] for name in self.features]
 
     def to_record(self) -> dict[str, Any]:
         """The model as plain data, fit for JSON."""
@@ -71,8 +71,11 @@ class Model(ABC):
         self._require(all_finite, f"{what} must be finite numbers")
 
 
-def with_verdict(rows: DataFrame) -> DataFrame:
-    """Add a binary classifier's `probability` of class 1 and `prediction`, from its `margin`."""
-    return rows.selectExpr(
-        "*", f"{sigmoid('margin')} AS probability", "if(margin > 0, 1D, 0D) AS prediction"
+def with_verdict(rows: DataFrame, margin: Column) -> DataFrame:
+    """Add a binary classifier's `margin`, and from it `probability` of class 1 and `prediction`."""
+    return rows.withColumn("margin", margin).withColumns(
+        {
+            "probability": sigmoid(F.col("margin")),
+            "prediction": (F.col("margin") > 0).cast("double"),
+        }
     )

@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scoreyard.functions.literals import double_array, quoted
-from scoreyard.functions.numbers import smallest, squared_distance
+from scoreyard.functions.formulas import constant_array, squared_distances
 from scoreyard.layouts import Layout
 from scoreyard.models.base import Model
-from scoreyard.operators.shaping import evaluated_once
 
 
 @dataclass(frozen=True)
@@ -25,34 +24,26 @@ class ClusterModel(Model):
 
     def score(self, rows: DataFrame, layout: Layout) -> DataFrame:
         """Add `cluster_no` and the `squared_distance` to that cluster's centre."""
-        inputs = self.inputs(layout)
-        distances = {
-            f"_distance{number}": squared_distance(inputs, centre)
-            for number, centre in enumerate(self.centres)
-        }
-        names = list(distances)
-        cases = " ".join(f"WHEN {name} THEN {number}" for number, name in enumerate(names))
-        outputs = {"cluster_no": f"CASE _least {cases} ELSE 0 END", "squared_distance": "_least"}
-        return (
-            rows.selectExpr("*", *(f"{value} AS {name}" for name, value in distances.items()))
-            .selectExpr("*", f"{smallest(names)} AS _least")
-            .selectExpr(f"* EXCEPT (_least, {', '.join(names)})", evaluated_once(outputs))
-        )
+        distances = squared_distances(self.inputs(layout), self.centres)
+        least = F.array_min(distances)
+        nearest = F.array_position(distances, least).cast("int") - 1
+        return rows.withColumns({"cluster_no": nearest, "squared_distance": least})
 
-    def centre_columns(self, cluster_no: str = "cluster_no") -> list[str]:
-        """Select items that look up a cluster's centre, as one `centre_<feature>` per feature."""
+    def centre_columns(self, cluster_no: str = "cluster_no") -> list[Column]:
+        """The centre of each row's cluster, as one `centre_<feature>` per feature."""
         return [
-            f"{double_array(values)}[{cluster_no}] AS {quoted(f'centre_{feature}')}"
-            for feature, values in zip(self.features, zip(*self.centres), strict=True)
+            constant_array(values)[F.col(cluster_no)].alias(f"centre_{feature}")
+            for feature, *values in zip(self.features, *self.centres, strict=True)
         ]
 
     def centre_table(self, spark: SparkSession) -> DataFrame:
         """One row per centre: `cluster_no` and the `centre_columns`."""
-        numbers = spark.range(len(self.centres), numPartitions=1)
-        return numbers.selectExpr("int(id) AS cluster_no", *self.centre_columns("id"))
+        return spark.range(len(self.centres), numPartitions=1).select(
+            F.col("id").cast("int").alias("cluster_no"), *self.centre_columns("id")
+        )
 
     def _validate(self) -> None:
-        self._require(bool(self.features) and bool(self.centres), "it has no features or centres")
+        self._require(bool(self.features and self.centres), "it has no features or centres")
         for centre in self.centres:
             self._require(len(centre) == len(self.features), "a centre doesn't match the features")
             self._require_finite(centre, "centres")

@@ -8,12 +8,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from scoreyard.functions.literals import quoted
-from scoreyard.functions.numbers import weighted_sum
+from scoreyard.functions.formulas import weighted_sum
 from scoreyard.layouts import Layout
 from scoreyard.models.base import Model, ModelError, with_verdict
 
@@ -40,11 +39,11 @@ class LinearModel(_WeightedModel):
 
     def score(self, rows: DataFrame, layout: Layout) -> DataFrame:
         """Add `margin`, `probability`, `prediction` and the classes' scores `raw_0` and `raw_1`."""
-        scored = with_verdict(rows.selectExpr("*", f"{self.margin(layout)} AS margin"))
-        return scored.selectExpr("*", "-margin AS raw_0", "margin AS raw_1")
+        scored = with_verdict(rows, self.margin(layout))
+        return scored.withColumns({"raw_0": -F.col("margin"), "raw_1": F.col("margin")})
 
-    def margin(self, layout: Layout) -> str:
-        """The log odds of class 1, as an expression."""
+    def margin(self, layout: Layout) -> Column:
+        """The log odds of class 1."""
         return weighted_sum(self.inputs(layout), self.weights, self.intercept)
 
 
@@ -79,11 +78,11 @@ class WordModel(_WeightedModel):
             sums = np.bincount(text_numbers, weights[positions.to_numpy()], len(texts))
             return pa.array(sums + intercept)
 
-        return with_verdict(rows.withColumn("margin", word_margin(F.expr(whole_text(layout)))))
+        return with_verdict(rows, word_margin(whole_text(layout)))
 
 
-def whole_text(layout: Layout) -> str:
+def whole_text(layout: Layout) -> Column:
     """The layout's free-text fields as one text, in which a null field counts as empty."""
     if not layout.texts:
         raise ModelError("a word model needs data with free text")
-    return f"concat_ws(' ', {', '.join(quoted(layout.columns[name]) for name in layout.texts)})"
+    return F.concat_ws(" ", *(layout.columns[name] for name in layout.texts))

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scoreyard.functions.numbers import sigmoid, weighted_sum
 from scoreyard.layouts import Layout
 from scoreyard.models.base import Model, with_verdict
-from scoreyard.operators.shaping import evaluated_once
-
-_Unit = tuple[Sequence[float], float]
 
 
 @dataclass(frozen=True)
@@ -31,35 +30,38 @@ class NetworkModel(Model):
     weights: Sequence[float]
 
     def score(self, rows: DataFrame, layout: Layout) -> DataFrame:
-        """Add `raw_0`, `raw_1`, their difference `margin`, `probability` and `prediction`."""
-        # Inputs that can't be null need no null checks, which keeps the generated method small
-        # enough for the JVM to compile.
-        values = [f"coalesce({column}, double('nan'))" for column in self.inputs(layout)]
-        helpers: list[str] = []
-        for depth, units in enumerate(self._units_by_layer()):
-            names = [f"_unit{depth}_{number}" for number in range(len(values))]
-            activations = map(sigmoid, values) if depth else values
-            rows = rows.selectExpr("*", *(f"{a} AS {name}" for a, name in zip(activations, names)))
-            values = [weighted_sum(names, weights, bias) for weights, bias in units]
-            helpers += names
-        raw_scores = evaluated_once({"raw_0": values[0], "raw_1": values[1]})
-        rows = rows.selectExpr(f"* EXCEPT ({', '.join(helpers)})", raw_scores)
-        return with_verdict(rows.selectExpr("*", "raw_1 - raw_0 AS margin"))
-
-    def _units_by_layer(self) -> Iterator[list[_Unit]]:
-        start = 0
-        for n_inputs, n_units in pairwise(self.layers):
-            biases = start + n_inputs * n_units
-            yield [
-                (self.weights[start + unit : biases : n_units], self.weights[biases + unit])
-                for unit in range(n_units)
-            ]
-            start = biases + n_units
+        """Add `raw_0`, `raw_1`, their difference `margin`, `probability` and `prediction`.
+
+        As a Spark expression, even 150 weights exceed the method size that the JVM compiles, and
+        run ten times slower than this vectorised function.
+        """
+        matrices = self.layer_matrices()
+
+        @F.arrow_udf("raw_0 double, raw_1 double")
+        def raw_scores(*inputs: pa.Array) -> pa.Array:
+            units = [column.to_numpy(zero_copy_only=False) for column in inputs]
+            with np.errstate(over="ignore", invalid="ignore"):
+                for *weights, biases in matrices:
+                    # A matrix product's last bits can depend on where a row lies in its batch.
+                    sums = sum(map(np.multiply.outer, weights, units)) + biases[:, None]
+                    units = 1 / (1 + np.exp(-sums))
+            return pa.StructArray.from_arrays(list(sums), ["raw_0", "raw_1"])
+
+        scored = rows.withColumn("_raw", raw_scores(*self.inputs(layout))).select("*", "_raw.*")
+        return with_verdict(scored.drop("_raw"), F.col("raw_1") - F.col("raw_0"))
+
+    def layer_matrices(self) -> list[np.ndarray]:
+        """Per layer, a row of weights for each input unit and a last row of biases."""
+        parts = np.split(np.array(self.weights, float), np.cumsum(self._layer_sizes())[:-1])
+        return [part.reshape(-1, n) for part, n in zip(parts, self.layers[1:], strict=True)]
+
+    def _layer_sizes(self) -> list[int]:
+        return [(n_inputs + 1) * n_units for n_inputs, n_units in pairwise(self.layers)]
 
     def _validate(self) -> None:
         self._require(len(self.layers) >= 2 and min(self.layers) > 0, "a layer is missing or empty")
         self._require(self.layers[0] == len(self.features), "it needs one input unit per feature")
         self._require(self.layers[-1] == 2, "it needs two output units")
-        expected = sum((n_inputs + 1) * n_units for n_inputs, n_units in pairwise(self.layers))
+        expected = sum(self._layer_sizes())
         self._require(len(self.weights) == expected, f"its layers need {expected} weights")
         self._require_finite(self.weights, "weights")

@@ -7,12 +7,13 @@ whole model per row.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from scoreyard.functions.literals import text_literal
 from scoreyard.models import (
     ClusterModel,
     LinearModel,
@@ -22,8 +23,8 @@ from scoreyard.models import (
     TreeModel,
     WordModel,
 )
-from scoreyard.sources import files
-from scoreyard.sources.versions import is_version_name, latest_version, next_version
+from scoreyard.storage import files
+from scoreyard.storage.versions import is_version_name, latest_version, next_version
 
 KINDS: dict[str, type[Model]] = {
     model_type.kind: model_type
@@ -35,6 +36,8 @@ _MODEL_FILE = "model.json"
 
 M = TypeVar("M", bound=Model)
 
+logger = logging.getLogger(__name__)
+
 
 def save_model(spark: SparkSession, model: Model, slot: str, notes: dict | None = None) -> None:
     """Make the model the slot's current one, in one step, together with any notes on it.
@@ -49,7 +52,9 @@ def save_model(spark: SparkSession, model: Model, slot: str, notes: dict | None
     if current is not None and current["kind"] != model.kind:
         raise ModelError(f"{slot} holds a {current['kind']} model, not a {model.kind} model")
     record = {"kind": model.kind, **model.to_record(), "notes": notes or {}}
-    files.write_json(spark, f"{next_version(spark, slot)}/{_MODEL_FILE}", record)
+    version = next_version(spark, slot)
+    files.write_json(spark, f"{version}/{_MODEL_FILE}", record)
+    logger.info("saved model %s as %s", model.model_name, version)
 
 
 def load_model(spark: SparkSession, slot: str, model_type: type[M] = Model) -> M:
@@ -75,8 +80,8 @@ def read_model_table(
     schema = f"model_name string, features array<string>, {model_type.parameter_schema}"
     table = spark.read.schema(schema).parquet(path)
     if names is not None:
-        table = table.where(f"model_name IN ({', '.join(map(text_literal, names))})")
-    rows = table.selectExpr("to_json(struct(*))").take(MAX_MODELS_PER_LOAD + 1)
+        table = table.where(F.col("model_name").isin(list(names)))
+    rows = table.select(F.to_json(F.struct("*"))).take(MAX_MODELS_PER_LOAD + 1)
     if len(rows) > MAX_MODELS_PER_LOAD:
         raise ModelError(f"{path} holds over {MAX_MODELS_PER_LOAD} models; name the ones to load")
     records = {record["model_name"]: record for record in (json.loads(row[0]) for row in rows)}

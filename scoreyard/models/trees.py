@@ -21,7 +21,7 @@ _WORD_BITS = 32
 # Rows looked up at a time, so that the working arrays stay in the processor's cache.
 _CHUNK_ROWS = 512
 
-LeafLookup = Callable[[Sequence[pa.Array]], Iterator[np.ndarray]]
+LeafLookup = Callable[[Sequence[np.ndarray]], Iterator[np.ndarray]]
 
 
 class _Leaf(NamedTuple):
@@ -63,13 +63,14 @@ class TreeModel(Model):
 
         @F.arrow_udf(DoubleType())
         def tree_sum(*inputs: pa.Array) -> pa.Array:
-            sums = [terms.sum(axis=1) for terms in look_up(inputs)]
+            columns = [column.to_numpy(zero_copy_only=False) for column in inputs]
+            sums = [terms.sum(axis=1) for terms in look_up(columns)]
             return pa.array(np.concatenate([np.empty(0), *sums]))
 
         return tree_sum
 
     def leaf_lookup(self) -> LeafLookup:
-        """A function from Arrow input columns to the terms of their predictions, chunk by chunk.
+        """A function from input columns to the terms of their predictions, chunk by chunk.
 
         A chunk has a row per input row and a column per word of 32 leaves; `last_terms` says where
         each tree ends. For every range between a feature's thresholds, a bit mask marks the leaves
@@ -90,13 +91,13 @@ class TreeModel(Model):
             np.packbits((low < ends[:, None]) & (ends[:, None] <= high), 1, "little").view("<u4")
             for low, high, ends in zip(above.T, at_most.T, range_ends, strict=True)
         ]
-        # A tree with several words leaves all but one empty; these find the zero after their leaves.
+        # All but one word of a tree end up empty; those find the zero after their leaves.
         term_values = np.pad(values.reshape(-1, _WORD_BITS), [(0, 0), (0, 1)]).ravel()
         word_starts = np.arange(0, len(term_values), _WORD_BITS + 1)
 
-        def look_up(inputs: Sequence[pa.Array]) -> Iterator[np.ndarray]:
+        def look_up(inputs: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
             ranges = [
-                np.searchsorted(ends[:-1], column.to_numpy(zero_copy_only=False))
+                np.searchsorted(ends[:-1], column)
                 for ends, column in zip(range_ends, inputs, strict=True)
             ]
             for start in range(0, len(inputs[0]), _CHUNK_ROWS):
@@ -137,10 +138,11 @@ class TreeModel(Model):
             self._require(-inf < threshold < inf, "thresholds must be finite numbers")
             left_end = _replaced(at_most, feature, min(at_most[feature], threshold))
             right_start = _replaced(above, feature, max(above[feature], threshold))
-            pending += [(node["left_no"], above, left_end), (node["right_no"], right_start, at_most)]
+            pending.append((node["left_no"], above, left_end))
+            pending.append((node["right_no"], right_start, at_most))
 
     def _validate(self) -> None:
-        self._require(bool(self.features) and bool(self.tree_weights), "it has no features or trees")
+        self._require(bool(self.features and self.tree_weights), "it has no features or trees")
         self._require_finite((leaf.value for tree in self._leaves for leaf in tree), "leaves")
 
 

@@ -9,9 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreyard.functions.literals import quoted
 from scoreyard.operators.ordering import running_totals
-from scoreyard.operators.shaping import aggregate
 
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -24,17 +22,22 @@ def frequency_index(rows: DataFrame, column: str) -> DataFrame:
 
     The commonest value comes first, and ties go by value.
     """
-    present = rows.where(f"{quoted(column)} IS NOT NULL")
-    counts = aggregate(present, [f"{quoted(column)} AS value"], n_rows="count(*)").selectExpr(
-        "*",
-        "-n_rows AS rarity",
-        "1L AS n_values",
-        f"bigint(octet_length(string(value))) + {_ENTRY_OVERHEAD_BYTES} AS n_bytes",
-    )
-    ranked = running_totals(counts, [], ["rarity", "value"], ["n_values", "n_bytes"])
-    return ranked.selectExpr(
-        "value", "n_rows", "double(n_values_so_far - 1) AS index", "n_bytes_so_far"
+    value_bytes = F.octet_length(F.col("value").cast("string")).cast("bigint")
+    entries = (
+        rows.where(F.isnotnull(column))
+        .groupBy(F.col(column).alias("value"))
+        .agg(F.count("*").alias("n_rows"))
+        .withColumns(
+            {
+                "rarity": -F.col("n_rows"),
+                "n_values": F.lit(1),
+                "n_bytes": value_bytes + _ENTRY_OVERHEAD_BYTES,
+            }
+        )
     )
+    ranked = running_totals(entries, [], ["rarity", "value"], ["n_values", "n_bytes"])
+    index = (F.col("n_values_so_far") - 1).cast("double")
+    return ranked.select("value", "n_rows", index.alias("index"), "n_bytes_so_far")
 
 
 def apply_index(
@@ -49,23 +52,18 @@ def apply_index(
     As many of the commonest values as fit the limit are broadcast. Only the rows with rarer values
     are shuffled, and none of those is common enough to overload a task.
     """
-
-    def entries(condition: str) -> DataFrame:
-        return index.where(condition).selectExpr(
-            f"value AS {quoted(column)}", f"index AS {quoted(output)}"
-        )
-
-    common = entries(f"n_bytes_so_far <= {max_broadcast_bytes}")
-    rare = entries(f"n_bytes_so_far > {max_broadcast_bytes}")
+    fits = F.col("n_bytes_so_far") <= max_broadcast_bytes
+    entry = [F.col("value").alias(column), F.col("index").alias(output)]
+    common, rare = index.where(fits).select(*entry), index.where(~fits).select(*entry)
     indexed = rows.join(F.broadcast(common), column, "left")
     if not rare.isEmpty():
-        settled = f"{quoted(output)} IS NOT NULL OR {quoted(column)} IS NULL"
-        rest = indexed.where(f"NOT ({settled})").drop(output).join(rare, column, "left")
+        settled = F.isnotnull(output) | F.isnull(column)
+        rest = indexed.where(~settled).drop(output).join(rare, column, "left")
         indexed = indexed.where(settled).unionByName(rest)
-    return indexed.selectExpr(*map(quoted, [*rows.columns, output]))
+    return indexed.select(*rows.columns, output)
 
 
 def commoner_class(rows: DataFrame, column: str) -> float:
     """The value of a 0/1 column that gets index 0.0: the commoner one, and 0.0 on a tie."""
-    ones, total = aggregate(rows, [], ones=f"count_if({quoted(column)} = 1)", total="count(*)").first()
+    ones, total = rows.agg(F.count_if(F.col(column) == 1), F.count("*")).first()
     return 1.0 if 2 * ones > total else 0.0

@@ -4,35 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from scoreyard.functions.literals import quoted
-from scoreyard.operators.shaping import aggregate
-from scoreyard.sources.scratch import pinned
+from scoreyard.storage.scratch import pinned
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, key: Sequence[str], precedence: Sequence[Column | str]
+) -> DataFrame:
     """Per key, the row that is highest by the `precedence` columns, where null is lowest.
 
     Each task picks its own winners before the shuffle, so a hot key sends one row per task.
     """
-    columns = rows.columns
-    others = ", ".join(quoted(name) for name in columns if name not in key)
-    winners = aggregate(
-        rows, key, _winner=f"max_by(struct({others}), struct({', '.join(precedence)}))"
-    )
-    return winners.selectExpr(
-        *(quoted(name) if name in key else f"_winner.{quoted(name)}" for name in columns)
-    )
+    others = F.struct(*(name for name in rows.columns if name not in key))
+    winners = rows.groupBy(*key).agg(F.max_by(others, F.struct(*precedence)).alias("_winner"))
+    return winners.select(*(name if name in key else f"_winner.{name}" for name in rows.columns))
 
 
-def top_per_group(rows: DataFrame, group: str, order: str, n: int, rank: str) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, group: str, order: Sequence[Column | str], n: int, rank: str
+) -> DataFrame:
     """The first `n` rows of each group in the given order, numbered from 1 in column `rank`.
 
     Spark plans this shape as a group limit: each task keeps `n` rows a group before the shuffle.
     """
-    numbered = f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS {rank}"
-    return rows.selectExpr("*", numbered).where(f"{rank} <= {n}")
+    number = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn(rank, number).where(F.col(rank) <= n)
 
 
 def running_totals(
@@ -44,19 +42,24 @@ def running_totals(
     be unique in a group. The rows are cut into ranges of similar size, each range is summed on its
     own, and only one subtotal per range passes through the window that spans the whole group.
     """
+    # Spark draws the ranges' bounds at random, so both uses of them must read the same draw.
     ranged = pinned(
-        rows.repartitionByRange(*group, *order).selectExpr("*", "spark_partition_id() AS _range")
+        rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
     )
     block = [*group, "_range"]
-    in_group = f"PARTITION BY {', '.join(group)}" if group else ""
-    in_block = f"PARTITION BY {', '.join(block)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    carried = aggregate(ranged, block, **{name: f"sum({name})" for name in amounts}).selectExpr(
+    whole_group = Window.partitionBy(*group)
+    earlier_ranges = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    in_range = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+    subtotals = ranged.groupBy(*block).agg(*(F.sum(name).alias(name) for name in amounts))
+    carried = subtotals.select(
         *block,
-        *(f"sum({a}) OVER ({in_group} ORDER BY _range) - {a} AS _{a}_before" for a in amounts),
-        *(f"sum({a}) OVER ({in_group}) AS {a}_total" for a in amounts),
-    )
-    return ranged.join(carried, block).selectExpr(
-        *map(quoted, rows.columns),
-        *(f"_{a}_before + sum({a}) OVER ({in_block}) AS {a}_so_far" for a in amounts),
-        *(f"{a}_total" for a in amounts),
+        *(F.sum(name).over(earlier_ranges).alias(f"_{name}_before") for name in amounts),
+        *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in amounts),
     )
+    so_far = {
+        f"{name}_so_far": F.zeroifnull(f"_{name}_before") + F.sum(name).over(in_range)
+        for name in amounts
+    }
+    helpers = ["_range", *(f"_{name}_before" for name in amounts)]
+    return ranged.join(carried, block).withColumns(so_far).drop(*helpers)

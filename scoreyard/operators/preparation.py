@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scoreyard.functions.literals import double_literal, quoted, text_literal
-from scoreyard.functions.numbers import finite, to_number
+from scoreyard.functions.formulas import quoted
+from scoreyard.functions.numbers import is_finite, to_number
+from scoreyard.functions.rows import evaluated_once
 from scoreyard.operators.quarantine import OnInvalid, handle_invalid
-from scoreyard.operators.shaping import evaluated_once
 
 
 class SchemaMismatch(TypeError):
@@ -38,34 +38,33 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
 
 def drop_marked(rows: DataFrame, column: str, marker: str) -> DataFrame:
     """Drop the rows whose text column is null or holds the marker for a missing value."""
-    return rows.where(f"{quoted(column)} != {text_literal(marker)}")
+    return rows.where(F.col(column) != marker)
 
 
 def cast_to_double(rows: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
     """Turn the given columns, or all, into doubles; text that isn't a number becomes null."""
-    parsed, selected = {}, []
+    parsed, doubles = {}, {}
     for name, spark_type in rows.dtypes:
-        value = quoted(name)
-        if columns is None or name in columns:
-            if spark_type == "string":
-                value = f"_number{len(parsed)}"
-                parsed[value] = to_number(quoted(name))
-            value = f"try_cast({value} AS double)"
-        selected.append(f"{value} AS {quoted(name)}")
+        if columns is not None and name not in columns:
+            continue
+        if spark_type == "string":
+            helper = f"_number{len(parsed)}"
+            parsed[helper], doubles[name] = to_number(F.col(quoted(name))), F.col(helper)
+        elif spark_type != "double":
+            doubles[name] = F.col(quoted(name)).try_cast("double")
     if parsed:
-        rows = rows.selectExpr("*", evaluated_once(parsed))
-    return rows.selectExpr(*selected)
+        rows = rows.select("*", evaluated_once(parsed))
+    return rows.withColumns(doubles).drop(*parsed)
 
 
 def recode_binary(rows: DataFrame, column: str, zero_for: float, output: str) -> DataFrame:
     """Add `output`: 0.0 where the column equals `zero_for`, and 1.0 elsewhere, also for null."""
-    recoded = f"if({quoted(column)} = {double_literal(zero_for)}, 0D, 1D)"
-    return rows.withColumn(output, F.expr(recoded))
+    return rows.withColumn(output, F.when(F.col(column) == zero_for, 0.0).otherwise(1.0))
 
 
 def finite_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows in which none of the columns is null, NaN or infinite."""
-    return rows.where(finite(*map(quoted, columns)))
+    return rows.where(is_finite(*columns))
 
 
 def feature_columns(schema: StructType, excluded: Collection[str]) -> list[str]:
@@ -77,16 +76,12 @@ def assemble(
     rows: DataFrame, columns: Sequence[str], on_invalid: OnInvalid = OnInvalid.KEEP
 ) -> DataFrame:
     """Add the columns as the `array<double>` `features`; null in a kept row that isn't finite."""
-    valid = finite(*map(quoted, columns))
-    complaint = text_literal(f"a row has no finite value for one of {', '.join(columns)}")
-    rows = handle_invalid(rows, valid, on_invalid, complaint)
-    return rows.selectExpr("*", f"if({valid}, {_doubles(columns)}, NULL) AS features")
+    valid = is_finite(*columns)
+    complaint = F.lit(f"a row has no finite value for one of {', '.join(columns)}")
+    features = F.when(valid, F.array(*columns).cast("array<double>"))
+    return handle_invalid(rows, valid, on_invalid, complaint).withColumn("features", features)
 
 
-def feature_vector(columns: Sequence[str]) -> Column:
+def feature_vector(columns: Sequence[Column | str]) -> Column:
     """Finite columns as the dense vector `features` that MLlib's estimators take."""
-    return array_to_vector(F.expr(_doubles(columns))).alias("features")
-
-
-def _doubles(columns: Sequence[str]) -> str:
-    return f"array({', '.join(f'double({quoted(name)})' for name in columns)})"
+    return array_to_vector(F.array(*columns).cast("array<double>")).alias("features")

@@ -5,14 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from scoreyard.functions.literals import quoted, text_literal
-from scoreyard.functions.numbers import finite
-from scoreyard.layouts import Layout
-from scoreyard.sources.tables import write_table
-
-OUTCOME = "if(reason IS NULL, 'accepted', 'rejected') AS outcome"
+from scoreyard.functions.numbers import is_finite
+from scoreyard.layouts import Field, Layout
+from scoreyard.storage.tables import write_table
 
 
 class OnInvalid(StrEnum):
@@ -23,33 +21,51 @@ class OnInvalid(StrEnum):
     ERROR = "error"
 
 
-def handle_invalid(rows: DataFrame, valid: str, policy: OnInvalid, complaint: str) -> DataFrame:
-    """Keep or drop the rows where `valid` isn't true, or fail with the `complaint` expression."""
+def handle_invalid(
+    rows: DataFrame, valid: Column, policy: OnInvalid, complaint: Column
+) -> DataFrame:
+    """Keep or drop the rows where `valid` isn't true, or fail with the first one's `complaint`."""
     match OnInvalid(policy):
         case OnInvalid.KEEP:
             return rows
         case OnInvalid.SKIP:
             return rows.where(valid)
         case OnInvalid.ERROR:
-            return rows.where(f"if({valid}, true, raise_error({complaint}))")
+            return rows.where(F.when(valid, True).otherwise(F.raise_error(complaint)))
 
 
 def mark_faults(records: DataFrame, layout: Layout, required: Sequence[str] = ()) -> DataFrame:
-    """Add the `reason` why a parsed record is unusable, and the first `bad_field`; null if it is fine.
+    """Add the `reason` why a parsed record is unusable and its first `bad_field`, or nulls.
 
     The reason is `unreadable`, `bad_feature` if a feature isn't finite, or `missing_value` if one
     of the other `required` fields is null or, being a number, isn't finite.
     """
+    readable = F.col("readable") if "readable" in records.columns else F.lit(True)
     fields = {field.name: field for field in layout.fields}
-    cases = ["WHEN NOT readable THEN array('unreadable', NULL)"] if "readable" in records.columns else []
-    for name in [*layout.features, *required]:
-        column = quoted(fields[name].column)
-        usable = finite(column) if fields[name].type == "double" else f"({column} IS NOT NULL)"
-        reason = "bad_feature" if name in layout.features else "missing_value"
-        cases.append(f"WHEN {usable} IS NOT TRUE THEN array('{reason}', {text_literal(name)})")
-    fault = f"CASE {' '.join(cases)} END"
-    return records.selectExpr("*", f"{fault} AS _fault").selectExpr(
-        "* EXCEPT (_fault)", "_fault[0] AS reason", "_fault[1] AS bad_field"
+    faults = [_name_if_unusable(fields[name]) for name in [*layout.features, *required]]
+    reason = (
+        F.when(~readable, "unreadable")
+        .when(F.col("bad_field").isin(list(layout.features)), "bad_feature")
+        .when(F.isnotnull("bad_field"), "missing_value")
+    )
+    first_fault = F.coalesce(*faults, F.lit(None).cast("string"))
+    return records.withColumn("bad_field", F.when(readable, first_fault)).withColumn(
+        "reason", reason
+    )
+
+
+def is_accepted() -> Column:
+    """Whether `mark_faults` found nothing wrong with a record."""
+    return F.isnull("reason")
+
+
+def with_outcome(marked: DataFrame, original: str) -> DataFrame:
+    """Add the `outcome`, `accepted` or `rejected`. Only rejects keep the `original` column."""
+    return marked.withColumns(
+        {
+            original: F.when(~is_accepted(), F.col(original)),
+            "outcome": F.when(is_accepted(), "accepted").otherwise("rejected"),
+        }
     )
 
 
@@ -58,8 +74,11 @@ def quarantine_lines(marked: DataFrame, path: str) -> DataFrame:
 
     The text is parsed in this one pass, and every later pass reads typed columns.
     """
-    raw_text = "if(reason IS NULL, NULL, line_text) AS line_text"
-    stored = write_table(
-        marked.selectExpr("* EXCEPT (line_text)", raw_text, OUTCOME), path, ["outcome"]
-    )
-    return stored.where("outcome = 'accepted'").drop("line_text", "reason", "bad_field", "outcome")
+    stored = write_table(with_outcome(marked, "line_text"), path, ["outcome"])
+    accepted = stored.where(F.col("outcome") == "accepted")
+    return accepted.drop("line_text", "reason", "bad_field", "outcome")
+
+
+def _name_if_unusable(field: Field) -> Column:
+    usable = is_finite(field.column) if field.type == "double" else F.isnotnull(field.column)
+    return F.when(usable, None).otherwise(field.name)

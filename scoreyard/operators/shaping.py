@@ -1,52 +1,43 @@
-"""Shorthands for the projections and aggregations that the other operators are made of."""
+"""Small tables, unions and partitioning, which the other operators are made of."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from scoreyard.functions.literals import named_struct, quoted, text_literal
 
-
-def aggregate(rows: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
-    """Group by columns or aliased expressions, and compute each named aggregate expression."""
-    named = [F.expr(f"{value} AS {quoted(name)}") for name, value in measures.items()]
-    return rows.groupBy(*map(F.expr, by)).agg(*named)
-
-
-def rows_of(records: Iterable[Mapping[str, str]]) -> str:
-    """A select item that turns each input row into one row per record of named expressions."""
-    return f"inline(array({', '.join(map(named_struct, records))}))"
-
-
-def evaluated_once(columns: Mapping[str, str]) -> str:
-    """A select item that adds costly columns in a way that later filters can't repeat.
-
-    Catalyst pushes a filter below a projection by copying the projected expression into every
-    condition, so testing nine parsed fields would parse nine more times. It stops at a generator.
-    """
-    return rows_of([columns])
-
-
-def stacked(columns: Iterable[str]) -> str:
-    """A select item that gives one row per column: its position `feature_no`, and its `value`."""
-    return f"posexplode(array({', '.join(map(quoted, columns))})) AS (feature_no, value)"
-
-
-def name_of(number: str, names: Sequence[str]) -> str:
-    """The name at a position. Rows are grouped by position, which is cheaper, and named after."""
-    return f"array({', '.join(map(text_literal, names))})[{number}]"
+def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
+    """A few rows, such as a model's parameters, as a table that needs no Python worker to read."""
+    declared = StructType.fromDDL(schema)
+    columns = {name: [row[n] for row in rows] for n, name in enumerate(declared.names)}
+    return spark.createDataFrame(pa.table(columns), declared)
 
 
 def with_every_number(totals: DataFrame, number: str, count: int) -> DataFrame:
-    """Fill up one-row-per-number totals with a row of nulls for each missing number below `count`."""
-    numbers = totals.sparkSession.range(count, numPartitions=1).selectExpr(f"int(id) AS {number}")
-    return numbers.join(F.broadcast(totals), number, "left")
+    """Fill up totals of at most one row per number below `count`, with nulls for those missing."""
+    numbers = totals.sparkSession.range(count, numPartitions=1)
+    return numbers.select(F.col("id").cast("int").alias(number)).join(
+        F.broadcast(totals), number, "left"
+    )
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same column names."""
     return reduce(DataFrame.unionByName, parts)
+
+
+def spread(rows: DataFrame, max_tasks: int | None = None) -> DataFrame:
+    """Ahead of costly work, share out a scan with so few splits that most cores would be idle.
+
+    A large input has more splits than there are cores, and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = cores if max_tasks is None else min(cores, max_tasks)
+    is_underused = n_tasks > 1 and 2 * rows.rdd.getNumPartitions() <= n_tasks
+    return rows.repartition(n_tasks) if is_underused else rows

@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
-
-from scoreyard.functions.literals import double_literal, quoted, text_literal
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 N_BUCKETS = 10_000
 
+_DOUBLE_BITS = 53
+
 
 def train_test(train_share: float) -> dict[str, float]:
     """The shares of a split into `train` and `test`."""
@@ -23,24 +24,32 @@ def train_test(train_share: float) -> dict[str, float]:
 
 def training_rows(rows: DataFrame) -> DataFrame:
     """The `train` part of split rows."""
-    return rows.where("split = 'train'")
+    return rows.where(F.col("split") == "train")
+
+
+def held_out_rows(rows: DataFrame) -> DataFrame:
+    """The `test` part of split rows."""
+    return rows.where(F.col("split") == "test")
 
 
 def split_at_random(
     rows: DataFrame, shares: Mapping[str, float], seed: int, row_key: str | None = None
 ) -> DataFrame:
-    """Draw each row's `split` on its own, with probabilities in proportion to the shares.
+    """Draw each row's `split` on its own, with probabilities in proportion to the shares."""
+    drawn = rows.withColumn("_draw", uniform_draw(seed, row_key))
+    return drawn.withColumn("split", _part_below("_draw", _upper_ends(shares))).drop("_draw")
+
+
+def uniform_draw(seed: int, row_key: str | None = None) -> Column:
+    """A random number from 0 to below 1 for each row.
 
     Given a unique `row_key`, the draw is a seeded hash of it and holds under any partitioning.
     Otherwise it follows the row order, which a file scan repeats but a shuffle doesn't.
     """
     if row_key is None:
-        draw = f"rand({seed:d})"
-    else:
-        draw = f"shiftrightunsigned(xxhash64({seed:d}L, {quoted(row_key)}), 11) / {2**53}"
-    return rows.selectExpr("*", f"{draw} AS _draw").selectExpr(
-        "* EXCEPT (_draw)", _part_below("_draw", _upper_ends(shares))
-    )
+        return F.rand(seed)
+    hashed = F.xxhash64(F.lit(seed).cast("bigint"), row_key)
+    return F.shiftrightunsigned(hashed, 64 - _DOUBLE_BITS) / 2**_DOUBLE_BITS
 
 
 def split_by_key(rows: DataFrame, key: str, shares: Mapping[str, float]) -> DataFrame:
@@ -49,9 +58,10 @@ def split_by_key(rows: DataFrame, key: str, shares: Mapping[str, float]) -> Data
     The bucket is the first 32 bits of the MD5 of the key's text, modulo `N_BUCKETS`, which any
     other engine can work out too.
     """
-    bucket = f"int(bigint(conv(substr(md5(string({quoted(key)})), 1, 8), 16, 10)) % {N_BUCKETS})"
+    first_bits = F.conv(F.md5(F.col(key).cast("string")).substr(1, 8), 16, 10).cast("bigint")
     ends = {name: round(end * N_BUCKETS) for name, end in _upper_ends(shares).items()}
-    return rows.selectExpr("*", f"{bucket} AS bucket").selectExpr("*", _part_below("bucket", ends))
+    bucketed = rows.withColumn("bucket", (first_bits % N_BUCKETS).cast("int"))
+    return bucketed.withColumn("split", _part_below("bucket", ends))
 
 
 def _upper_ends(shares: Mapping[str, float]) -> dict[str, float]:
@@ -61,9 +71,5 @@ def _upper_ends(shares: Mapping[str, float]) -> dict[str, float]:
     return {name: end / ends[-1] for name, end in zip(shares, ends, strict=True)}
 
 
-def _part_below(value: str, ends: Mapping[str, float]) -> str:
-    cases = (
-        f"WHEN {value} < {double_literal(end)} THEN {text_literal(name)}"
-        for name, end in ends.items()
-    )
-    return f"CASE {' '.join(cases)} END AS split"
+def _part_below(column: str, ends: Mapping[str, float]) -> Column:
+    return F.coalesce(*(F.when(F.col(column) < end, name) for name, end in ends.items()))

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreyard.jobs import biopsies as jobs
 from scoreyard.layouts import BIOPSY
 from scoreyard.models import LinearModel, Model, NetworkModel
-from scoreyard.operators import classifier_reports
-from scoreyard.operators.feature_reports import feature_moments
 from scoreyard.operators.splitting import split_by_key, train_test
 from scoreyard.plans.inputs import released_model, released_models
+from scoreyard.reports.classifiers import calibration, classifier_quality, roc_curve
+from scoreyard.reports.features import feature_moments
 from scoreyard.sources.csv_records import infer_column_types
-from scoreyard.sources.scratch import new_run_folder
-from scoreyard.sources.tables import write_table
 from scoreyard.sources.warehouse import load_feed, load_table
+from scoreyard.storage.scratch import new_run_folder
+from scoreyard.storage.tables import write_table
 from scoreyard.training.tuning import cross_validate, penalty_path
 
 PATH_PENALTIES = (0.3, 0.1, 0.03, 0.01)
@@ -26,14 +26,21 @@ def load_biopsy_csv(spark: SparkSession, tables: str) -> DataFrame:
     """The biopsy feed as a table of numbers, in which markers and junk are null."""
     lines = load_feed(spark, tables, "biopsies")
     biopsies = jobs.load_biopsies(lines, f"{new_run_folder(spark)}/biopsies")
-    return biopsies.selectExpr("line_id", *BIOPSY.columns.values())
+    return biopsies.select("line_id", *BIOPSY.columns.values())
 
 
 def infer_biopsy_csv_types(spark: SparkSession, tables: str) -> DataFrame:
-    """Each biopsy file's column names and types, which shows where junk turns numbers into text."""
+    """Each biopsy file's column names and types, to show where junk turns numbers into text."""
     return infer_column_types(load_feed(spark, tables, "biopsies"))
 
 
+def load_biopsy_csv_by_header(spark: SparkSession, tables: str) -> DataFrame:
+    """The biopsy feed under its headers' own names and in inferred types, with no cell lost."""
+    lines = load_feed(spark, tables, "biopsies")
+    biopsies = jobs.load_by_header(lines, f"{new_run_folder(spark)}/biopsies")
+    return biopsies.drop("file_name", "line_no")
+
+
 def prepare_biopsy_training_set(spark: SparkSession, tables: str) -> DataFrame:
     """Store the cleaned and labelled history that both classifiers can be fitted to."""
     biopsies = load_table(spark, tables, "biopsies")
@@ -45,7 +52,7 @@ def split_biopsies_by_sample(spark: SparkSession, tables: str) -> DataFrame:
     biopsies = load_table(spark, tables, "biopsies")
     split = split_by_key(biopsies, "sample_id", train_test(jobs.TRAIN_SHARE))
     stored = write_table(split, f"{new_run_folder(spark)}/biopsies", ["split"])
-    return stored.selectExpr("sample_id", "class_code", "bucket", "split")
+    return stored.select("sample_id", "class_code", "bucket", "split")
 
 
 def biopsy_feature_moments(spark: SparkSession, tables: str) -> DataFrame:
@@ -93,19 +100,19 @@ def score_biopsies_network(spark: SparkSession, tables: str) -> DataFrame:
 def evaluate_biopsy_models(spark: SparkSession, tables: str) -> DataFrame:
     """The released diagnosis models' confusion counts, accuracy, log loss and ranking quality."""
     rows, models = _diagnosed(spark, tables), _diagnosis_models(spark, tables)
-    return classifier_reports.classifier_quality(rows, models, BIOPSY, "malignant")
+    return classifier_quality(rows, models, BIOPSY, "malignant")
 
 
 def biopsy_roc_curve(spark: SparkSession, tables: str) -> DataFrame:
     """How missed cancers and false alarms trade off as the logistic model's threshold moves."""
     model = released_model(spark, tables, LinearModel, "biopsy_logistic")
-    return classifier_reports.roc_curve(model.score(_diagnosed(spark, tables), BIOPSY), "malignant")
+    return roc_curve(model.score(_diagnosed(spark, tables), BIOPSY), "malignant")
 
 
 def biopsy_calibration(spark: SparkSession, tables: str) -> DataFrame:
     """Whether the models' probabilities match how often samples really are malignant."""
     rows, models = _diagnosed(spark, tables), _diagnosis_models(spark, tables)
-    bands = classifier_reports.calibration(rows, models, BIOPSY, "malignant")
+    bands = calibration(rows, models, BIOPSY, "malignant")
     return bands.withColumnRenamed("positive_share", "malignant_share")
 
 
@@ -123,7 +130,7 @@ def _diagnosis_models(spark: SparkSession, tables: str) -> list[Model]:
 
 def _train(spark: SparkSession, tables: str, kind: str) -> DataFrame:
     run, lines = new_run_folder(spark), load_feed(spark, tables, "biopsies")
-    return jobs.train_diagnosis(lines, kind, f"{run}/model", run).drop("margin")
+    return jobs.train_diagnosis(lines, f"{run}/model", run, kind)
 
 
 def _score(spark: SparkSession, tables: str, model: Model) -> DataFrame:

@@ -4,6 +4,7 @@ from scoreyard.plans.inputs_sql import (
     DIAGNOSED_BIOPSIES,
     MEASURE_FIELDS,
     MEASURES,
+    classifier_quality,
     csv_lines,
     linear_scored,
     network_scored,
@@ -28,7 +29,8 @@ FROM ({csv_lines("biopsies")}) WHERE line_no != 1"""
 
 INFERRED_COLUMN_TYPES = f"""
 WITH all_cells AS (
-    SELECT file_name, line_no, generate_subscripts(cells, 1)::INT AS column_no, unnest(cells) AS cell
+    SELECT file_name, line_no, generate_subscripts(cells, 1)::INT AS column_no,
+        unnest(cells) AS cell
     FROM ({csv_lines("biopsies")})
 ), headers AS (
     SELECT file_name, column_no, cell AS column_name FROM all_cells WHERE line_no = 1
@@ -68,25 +70,9 @@ SELECT sample_id, class_code, margin, probability, prediction FROM ({_LOGISTIC})
 NETWORK_SCORES = f"""
 SELECT sample_id, class_code, raw_0, raw_1, probability, prediction FROM ({_NETWORK})"""
 
-MODEL_QUALITY = f"""
-WITH ranked AS (
-    SELECT *, rank() OVER (PARTITION BY model_name ORDER BY margin)
-        + (count(*) OVER (PARTITION BY model_name, margin) - 1) / 2 AS mid_rank
-    FROM ({_ALL_MODELS})
-), totals AS (
-    SELECT model_name,
-        count(*) FILTER (prediction = 1 AND malignant = 1) AS true_pos,
-        count(*) FILTER (prediction = 1 AND malignant = 0) AS false_pos,
-        count(*) FILTER (prediction = 0 AND malignant = 0) AS true_neg,
-        count(*) FILTER (prediction = 0 AND malignant = 1) AS false_neg,
-        avg((prediction = malignant)::DOUBLE) AS accuracy,
-        avg(ln(1 + exp(if(malignant = 1, -margin, margin)))) AS log_loss,
-        sum(mid_rank * malignant) AS rank_sum, sum(malignant) AS p, sum(1 - malignant) AS n
-    FROM (VALUES ('biopsy_logistic'), ('biopsy_logistic_prior'), ('biopsy_network')) m(model_name)
-    LEFT JOIN ranked USING (model_name) GROUP BY model_name
+MODEL_QUALITY = classifier_quality(
+    _ALL_MODELS, ["biopsy_logistic", "biopsy_logistic_prior", "biopsy_network"]
 )
-SELECT * EXCLUDE (rank_sum, p, n), (rank_sum - p * (p + 1) / 2) / nullif(p * n, 0) AS auc
-FROM totals"""
 
 ROC_CURVE = f"""
 SELECT threshold_pct::INT AS threshold_pct,

@@ -5,14 +5,14 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoreyard.jobs import energy as jobs
-from scoreyard.jobs.scorers import topic_scorers
+from scoreyard.jobs.scorers import topic_scorer
 from scoreyard.layouts import ENERGY
 from scoreyard.models import TreeModel
-from scoreyard.models.store import load_model
-from scoreyard.operators import regression_reports
-from scoreyard.operators.feature_reports import quantile_bins
+from scoreyard.models.store import load_model, save_model
+from scoreyard.operators.binning import quantile_bins
 from scoreyard.operators.preparation import assemble, feature_columns
 from scoreyard.plans.inputs import (
     as_consumed,
@@ -22,8 +22,9 @@ from scoreyard.plans.inputs import (
     replay,
     serve_stored,
 )
-from scoreyard.sources.scratch import new_run_folder
+from scoreyard.reports import regression
 from scoreyard.sources.warehouse import load_feed, load_table, with_row_id
+from scoreyard.storage.scratch import new_run_folder
 from scoreyard.streaming.live_tables import read_totals
 
 BACKFILL_DAYS = (date(2024, 7, 10), date(2024, 7, 19))
@@ -41,10 +42,10 @@ def load_energy_csv(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def assemble_energy_features(spark: SparkSession, tables: str) -> DataFrame:
-    """Each reading's feature vector: all columns but the date and the label, or null if unusable."""
+    """Each reading's feature vector: all columns but the date and label, or null if unusable."""
     readings = _readings(spark, tables)
     features = feature_columns(readings.schema, excluded=["date_text", jobs.LABEL])
-    return assemble(readings, features).selectExpr("date_text", "features", jobs.LABEL)
+    return assemble(readings, features).select("date_text", "features", jobs.LABEL)
 
 
 def energy_feature_bins(spark: SparkSession, tables: str) -> DataFrame:
@@ -56,7 +57,7 @@ def train_energy_trees(spark: SparkSession, tables: str) -> DataFrame:
     """Train and save the trees from the meter feed; returns each usable record's prediction."""
     run = new_run_folder(spark)
     scored = jobs.train_use_model(load_feed(spark, tables, "energy"), f"{run}/model", run)
-    return scored.selectExpr("line_id", jobs.LABEL, "split", "prediction")
+    return scored.select("line_id", jobs.LABEL, "split", "prediction")
 
 
 def continue_energy_boosting(spark: SparkSession, tables: str) -> DataFrame:
@@ -65,6 +66,13 @@ def continue_energy_boosting(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.update_use_model(readings, _trees(spark, tables), slot).drop("date_text", "row_id")
 
 
+def challenge_energy_trees(spark: SparkSession, tables: str) -> DataFrame:
+    """Retrain the trees, and replace the released ones only if held-out readings favour it."""
+    slot = f"{new_run_folder(spark)}/model"
+    save_model(spark, _trees(spark, tables), slot)
+    return jobs.challenge_use_model(with_row_id(_readings(spark, tables)), slot)
+
+
 def score_energy_trees(spark: SparkSession, tables: str) -> DataFrame:
     """Store the released model's prediction for every usable reading."""
     table = f"{new_run_folder(spark)}/scores"
@@ -81,17 +89,18 @@ def retrain_and_serve_energy(spark: SparkSession, tables: str) -> DataFrame:
     run = new_run_folder(spark)
     jobs.retrain_use_model(with_row_id(_readings(spark, tables)), f"{run}/model")
     results = _served(spark, tables, load_model(spark, f"{run}/model", TreeModel), run)
-    return results.selectExpr("msg_id", "energy_restante", "prediction")
+    return results.select("msg_id", "energy_restante", "prediction")
 
 
 def rescore_energy_messages(spark: SparkSession, tables: str) -> DataFrame:
-    """Score the meter topic with the previous model, then backfill ten days with the current one."""
-    previous, current = released_models(spark, tables, TreeModel, ["energy_trees_prior", "energy_trees"])
+    """Score the meter topic with the previous model, then backfill ten days with the new one."""
+    names = ["energy_trees_prior", "energy_trees"]
+    previous, current = released_models(spark, tables, TreeModel, names)
     messages, table = message_log(tables).read(spark, ["energy"]), f"{new_run_folder(spark)}/scores"
     jobs.score_days(messages, previous, table)
     jobs.score_days(messages, current, table, *BACKFILL_DAYS)
     scores = jobs.read_scored_days(spark, table)
-    return scores.selectExpr("msg_id", "sent_day", "model_name", "prediction")
+    return scores.select("msg_id", "sent_day", "model_name", "prediction")
 
 
 def stream_latest_site_forecast(spark: SparkSession, tables: str) -> DataFrame:
@@ -117,20 +126,21 @@ def energy_monthly_actual_vs_predicted(spark: SparkSession, tables: str) -> Data
 
 def evaluate_energy_trees(spark: SparkSession, tables: str) -> DataFrame:
     """The errors of every released tree model on the labelled history."""
-    rows, models = jobs.labelled(_readings(spark, tables)), released_models(spark, tables, TreeModel)
-    return regression_reports.regression_quality(rows, models, ENERGY, jobs.LABEL)
+    rows = jobs.labelled(_readings(spark, tables))
+    models = released_models(spark, tables, TreeModel)
+    return regression.regression_quality(rows, models, ENERGY, jobs.LABEL)
 
 
 def energy_error_by_round(spark: SparkSession, tables: str) -> DataFrame:
     """The released model's error after each tree, which shows how many are worth keeping."""
     rows, model = jobs.labelled(_readings(spark, tables)), _trees(spark, tables)
-    return regression_reports.error_by_tree_count(rows, model, ENERGY, jobs.LABEL)
+    return regression.error_by_tree_count(rows, model, ENERGY, jobs.LABEL)
 
 
 def energy_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
     """How much the released model relies on each feature, by its error with that one shuffled."""
     rows, model = jobs.labelled(_readings(spark, tables)), _trees(spark, tables)
-    return regression_reports.permutation_importance(rows, model, ENERGY, jobs.LABEL, jobs.SEED)
+    return regression.permutation_importance(rows, model, ENERGY, jobs.LABEL, jobs.SEED)
 
 
 def _readings(spark: SparkSession, tables: str) -> DataFrame:
@@ -142,11 +152,11 @@ def _trees(spark: SparkSession, tables: str) -> TreeModel:
 
 
 def _served(spark: SparkSession, tables: str, model: TreeModel, run: str) -> DataFrame:
-    results = serve_stored(spark, tables, "energy", topic_scorers()["energy"], model, run)
-    return as_consumed(results, _RESULT_SCHEMA).selectExpr(
+    results = serve_stored(spark, tables, "energy", topic_scorer("energy"), model, run)
+    return as_consumed(results, _RESULT_SCHEMA).select(
         "msg_id",
-        "Date AS date_text",
-        "Energy_restante AS energy_restante",
+        F.col("Date").alias("date_text"),
+        F.col("Energy_restante").alias("energy_restante"),
         "prediction",
         "location",
         "agent_timestamp",

@@ -1,13 +1,16 @@
-"""The released models and the message log of a folder of tables."""
+"""The released models and message log of a folder of tables, and the results of replaying it."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scoreyard.jobs.scorers import Deployment
 from scoreyard.models import ClusterModel, LinearModel, Model, NetworkModel, TreeModel, WordModel
 from scoreyard.models.store import M, read_model_table
+from scoreyard.operators.shaping import union_all
 from scoreyard.sources.warehouse import table_path
 from scoreyard.streaming.brokers import FolderBroker, Start, Topics
 from scoreyard.streaming.serving import Scorer, serve
@@ -21,6 +24,13 @@ MODEL_TABLES = {
     TreeModel: "tree_models",
 }
 
+# The parts of a published diagnosis that plans return.
+_DIAGNOSIS_SCHEMA = (
+    "ville string, user string, rawPrediction struct<values array<double>>,"
+    " probability struct<values array<double>>, prediction double, agent_timestamp string,"
+    " location string"
+)
+
 
 def released_models(
     spark: SparkSession, tables: str, model_type: type[M], names: Sequence[str] | None = None
@@ -55,27 +65,40 @@ def serve_stored(
     return output.read(spark, ["results"])
 
 
-def scorer_entry(tables: str, topic: str, slot: str, run: str) -> dict[str, str]:
+def replay_deployment(tables: str, topic: str, slot: str, run: str) -> Deployment:
     """The configuration with which `run_scorers` replays a topic into a folder of its own."""
-    return {
-        "scorer": topic,
-        "broker": message_log(tables).path,
-        "topic": topic,
-        "start": "earliest",
-        "model": slot,
-        "output_broker": f"{run}/output/{topic}",
-        "output_topic": f"{topic}.scored",
-        "checkpoint": f"{run}/checkpoints/{topic}",
-    }
+    return Deployment(
+        kind=topic,
+        broker=message_log(tables).path,
+        topic=topic,
+        start="earliest",
+        model=slot,
+        output_broker=f"{run}/output/{topic}",
+        output_topic=f"{topic}.scored",
+        checkpoint=f"{run}/checkpoints/{topic}",
+    )
 
 
-def published_by(spark: SparkSession, entry: dict[str, str]) -> DataFrame:
-    """The result messages of the scorer with this configuration."""
-    return FolderBroker(entry["output_broker"]).read(spark, [entry["output_topic"]])
+def published_by(spark: SparkSession, deployments: Sequence[Deployment]) -> DataFrame:
+    """The result messages of the scorers."""
+    return union_all(
+        FolderBroker(deployment.output_broker).read(spark, [deployment.output_topic])
+        for deployment in deployments
+    )
 
 
 def as_consumed(results: DataFrame, schema: str) -> DataFrame:
-    """Add what a consumer gets from each message: its text `value`, and the fields in `schema`."""
-    return results.selectExpr(
-        "msg_id", "headers", "string(payload) AS value"
-    ).selectExpr("*", f"inline(array(from_json(value, '{schema}')))")
+    """What a consumer gets from each message: its text `value`, and the fields in `schema`."""
+    texts = results.select("msg_id", "headers", F.col("payload").cast("string").alias("value"))
+    return texts.select("*", F.inline(F.array(F.from_json("value", schema))))
+
+
+def consumed_diagnoses(results: DataFrame) -> DataFrame:
+    """`as_consumed` for the patient scorers, with `margin` and `probability` as plain numbers."""
+    return as_consumed(results, _DIAGNOSIS_SCHEMA).withColumns(
+        {
+            "doctor": F.col("user"),
+            "margin": F.col("rawPrediction.values")[1],
+            "probability": F.col("probability.values")[1],
+        }
+    )

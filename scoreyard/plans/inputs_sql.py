@@ -110,8 +110,9 @@ def network_scored(rows: str) -> str:
     """Rows with the nine measures, scored by the network with layers of 9, 5, 12 and 2 units."""
 
     def layer(inputs: str, start: int, n_in: int, n_out: int) -> str:
-        weighted = f"[{inputs}[i + 1] * weights[{start} + i * {n_out} + o + 1] FOR i IN range({n_in})]"
-        return f"[list_sum({weighted}) + weights[{start + n_in * n_out} + o + 1] FOR o IN range({n_out})]"
+        term = f"{inputs}[i + 1] * weights[{start} + i * {n_out} + o + 1]"
+        bias = f"weights[{start + n_in * n_out} + o + 1]"
+        return f"[list_sum([{term} FOR i IN range({n_in})]) + {bias} FOR o IN range({n_out})]"
 
     return _with_verdict(f"""
     WITH inputs AS (
@@ -134,7 +135,7 @@ def sentiment_scored(rows: str) -> str:
     found = "regexp_extract_all(concat_ws(' ', summary, review_text), '[A-Za-z]+')"
     terms = f"[weights[list_position(features, lower(word))] FOR word IN {found}]"
     return _with_verdict(f"""
-    SELECT r.*, CASE WHEN isfinite(overall) THEN (overall >= 4)::DOUBLE END AS label,
+    SELECT r.*, model_name, CASE WHEN isfinite(overall) THEN (overall >= 4)::DOUBLE END AS label,
         intercept + coalesce(list_sum({terms}), 0) AS margin
     FROM ({rows}) r JOIN linear_models ON model_name = 'review_sentiment'""")
 
@@ -174,6 +175,29 @@ def patient_messages(*topics: str) -> str:
     return f"SELECT *, {measures} FROM ({messages(*topics)}) WHERE {finite(*MEASURE_FIELDS)}"
 
 
+def classifier_quality(scored: str, names: list[str], label: str = "malignant") -> str:
+    """The named models' confusion counts, accuracy, log loss, and rank-sum area under the curve."""
+    return f"""
+    WITH ranked AS (
+        SELECT *, {label} AS truth, rank() OVER (PARTITION BY model_name ORDER BY margin)
+            + (count(*) OVER (PARTITION BY model_name, margin) - 1) / 2 AS mid_rank
+        FROM ({scored})
+    ), totals AS (
+        SELECT model_name,
+            count(*) FILTER (prediction = 1 AND truth = 1) AS true_pos,
+            count(*) FILTER (prediction = 1 AND truth = 0) AS false_pos,
+            count(*) FILTER (prediction = 0 AND truth = 0) AS true_neg,
+            count(*) FILTER (prediction = 0 AND truth = 1) AS false_neg,
+            avg((prediction = truth)::DOUBLE) AS accuracy,
+            avg(ln(1 + exp(if(truth = 1, -margin, margin)))) AS log_loss,
+            sum(mid_rank * truth) AS rank_sum, sum(truth) AS p, sum(1 - truth) AS n
+        FROM (SELECT unnest({names}) AS model_name) LEFT JOIN ranked USING (model_name)
+        GROUP BY model_name
+    )
+    SELECT * EXCLUDE (rank_sum, p, n), (rank_sum - p * (p + 1) / 2) / nullif(p * n, 0) AS auc
+    FROM totals"""
+
+
 def _with_verdict(rows: str) -> str:
     return f"""
     SELECT *, 1 / (1 + exp(-margin)) AS probability, (margin > 0)::DOUBLE AS prediction
@@ -186,8 +210,8 @@ DIAGNOSED_BIOPSIES = f"""
 SELECT * FROM (
     SELECT sample_id, class_code, thickness::DOUBLE AS thickness, cell_size::DOUBLE AS cell_size,
         shape::DOUBLE AS shape, madh::DOUBLE AS madh, epsize::DOUBLE AS epsize,
-        {number("bnuc")} AS bnuc, bchrom::DOUBLE AS bchrom, nnuc::DOUBLE AS nnuc, mit::DOUBLE AS mit,
-        (class_code IS DISTINCT FROM 2)::DOUBLE AS malignant
+        {number("bnuc")} AS bnuc, bchrom::DOUBLE AS bchrom, nnuc::DOUBLE AS nnuc,
+        mit::DOUBLE AS mit, (class_code IS DISTINCT FROM 2)::DOUBLE AS malignant
     FROM biopsies
 ) WHERE {finite(*MEASURE_FIELDS)}"""
 

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scoreyard.functions.literals import text_literal
 from scoreyard.jobs.biopsies import diagnosed
 from scoreyard.layouts import BIOPSY, ENERGY, TRIP, Layout
 from scoreyard.models import ClusterModel, LinearModel, NetworkModel, TreeModel
@@ -12,16 +12,16 @@ from scoreyard.models.store import load_model, save_model
 from scoreyard.operators.preparation import finite_rows
 from scoreyard.operators.shaping import union_all
 from scoreyard.plans.inputs import released_model, released_models
-from scoreyard.sources.scratch import new_run_folder
 from scoreyard.sources.warehouse import load_table
+from scoreyard.storage.scratch import new_run_folder
 
 
 def model_store_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Fill a store with a model of each kind, replace one, and score with what loads back."""
     store = f"{new_run_folder(spark)}/store"
-    old_zones, zones = released_models(spark, tables, ClusterModel, ["trips_k20_prior", "trips_k20"])
+    prior, zones = released_models(spark, tables, ClusterModel, ["trips_k20_prior", "trips_k20"])
     saves = [
-        ("clusters", old_zones),
+        ("clusters", prior),
         ("logistic", released_model(spark, tables, LinearModel, "biopsy_logistic")),
         ("network", released_model(spark, tables, NetworkModel, "biopsy_network")),
         ("trees", released_model(spark, tables, TreeModel, "energy_trees")),
@@ -32,11 +32,11 @@ def model_store_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 
     def mean_score(slot: str, rows: DataFrame, layout: Layout, score: str) -> DataFrame:
         model = load_model(spark, f"{store}/{slot}")
-        return model.score(finite_rows(rows, layout.feature_columns), layout).selectExpr(
-            f"{text_literal(slot)} AS slot",
-            f"{text_literal(model.model_name)} AS model_name",
-            "count(*) AS n_rows",
-            f"avg({score}) AS mean_score",
+        return model.score(finite_rows(rows, layout.feature_columns), layout).agg(
+            F.lit(slot).alias("slot"),
+            F.lit(model.model_name).alias("model_name"),
+            F.count("*").alias("n_rows"),
+            F.avg(score).alias("mean_score"),
         )
 
     biopsies = diagnosed(load_table(spark, tables, "biopsies"))

@@ -3,87 +3,75 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoreyard.jobs import patients as jobs
 from scoreyard.jobs.biopsies import diagnosed, retrain_diagnosis
-from scoreyard.jobs.scorers import redacted_scorer, run_scorers, topic_scorers
+from scoreyard.jobs.scorers import redacted_scorer, run_scorers, topic_scorer
 from scoreyard.layouts import BIOPSY, CONSULT
 from scoreyard.models import LinearModel, NetworkModel
-from scoreyard.operators.feature_reports import distribution_drift
-from scoreyard.operators.shaping import union_all
 from scoreyard.plans.inputs import (
     as_consumed,
+    consumed_diagnoses,
     message_log,
     published_by,
     released_model,
     replay,
-    scorer_entry,
+    replay_deployment,
     serve_stored,
 )
+from scoreyard.reports.features import distribution_drift
 from scoreyard.sources.json_records import parse_json
-from scoreyard.sources.scratch import new_run_folder
-from scoreyard.sources.tables import write_table
 from scoreyard.sources.warehouse import load_table, with_row_id
+from scoreyard.storage.scratch import new_run_folder
+from scoreyard.storage.tables import write_table
 from scoreyard.streaming.live_tables import read_totals
 from scoreyard.streaming.serving import usable_messages
 
-# The parts of a published diagnosis that the plans return.
-DIAGNOSIS_SCHEMA = (
-    "ville string, user string, rawPrediction struct<values array<double>>,"
-    " probability struct<values array<double>>, prediction double, agent_timestamp string,"
-    " location string"
-)
-VERDICT = ("probability.values[1] AS probability", "prediction")
-
-_ENRICHED = ("location", "agent_timestamp", "value")
+_PUBLISHED = ("probability", "prediction", "location", "agent_timestamp", "value")
 
 
 def parse_consult_messages(spark: SparkSession, tables: str) -> DataFrame:
     """The consult topic as a typed table, in which unreadable messages stay as empty rows."""
     consults = parse_json(message_log(tables).read(spark, ["consults"]), CONSULT)
-    typed = consults.selectExpr("msg_id", "readable", *CONSULT.columns.values())
+    typed = consults.select("msg_id", "readable", *CONSULT.columns.values())
     return write_table(typed, f"{new_run_folder(spark)}/consults")
 
 
 def serve_screenings_logistic(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the screenings through the released logistic model; returns what is published."""
-    scorer, model = topic_scorers()["screenings"], _logistic(spark, tables)
+    scorer, model = topic_scorer("screenings"), _logistic(spark, tables)
     results = serve_stored(spark, tables, "screenings", scorer, model, new_run_folder(spark))
-    return as_consumed(results, DIAGNOSIS_SCHEMA).selectExpr(
-        "msg_id", "ville", "rawPrediction.values[1] AS margin", *VERDICT, *_ENRICHED
-    )
+    return consumed_diagnoses(results).select("msg_id", "ville", "margin", *_PUBLISHED)
 
 
 def serve_consults_network(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the consults through the released network; returns what is published."""
-    scorer, model = topic_scorers()["consults"], _network(spark, tables)
+    scorer, model = topic_scorer("consults"), _network(spark, tables)
     results = serve_stored(spark, tables, "consults", scorer, model, new_run_folder(spark))
-    return as_consumed(results, DIAGNOSIS_SCHEMA).selectExpr(
-        "msg_id", "`user` AS doctor", *VERDICT, *_ENRICHED
-    )
+    return consumed_diagnoses(results).select("msg_id", "doctor", *_PUBLISHED)
 
 
 def serve_consults_redacted(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the consults through the released network, withholding names and phone numbers."""
     scorer, model = redacted_scorer(), _network(spark, tables)
     results = serve_stored(spark, tables, "consults", scorer, model, new_run_folder(spark))
-    field_names = "array_join(json_object_keys(value), ',') AS field_names"
-    return as_consumed(results, "probability double, prediction double").selectExpr(
+    field_names = F.array_join(F.json_object_keys("value"), ",").alias("field_names")
+    return as_consumed(results, "probability double, prediction double").select(
         "msg_id", "probability", "prediction", field_names, "value"
     )
 
 
 def retrain_and_serve_patients(spark: SparkSession, tables: str) -> DataFrame:
-    """Retrain and save both models on the history, then serve screenings and consults with them."""
+    """Retrain and save both models on the history, then serve the two topics with them."""
     run = new_run_folder(spark)
     kinds = {"screenings": "logistic", "consults": "network"}
     slots = {kind: f"{run}/models/{kind}" for kind in kinds.values()}
     retrain_diagnosis(with_row_id(load_table(spark, tables, "biopsies")), slots)
-    configuration = [scorer_entry(tables, topic, slots[kind], run) for topic, kind in kinds.items()]
-    run_scorers(spark, configuration, stop_when_caught_up=True)
-    results = union_all(published_by(spark, entry) for entry in configuration)
-    return as_consumed(results, DIAGNOSIS_SCHEMA).selectExpr(
-        "msg_id", "headers['source_topic'] AS topic", *VERDICT
+    scorers = [replay_deployment(tables, topic, slots[kind], run) for topic, kind in kinds.items()]
+    run_scorers(spark, scorers, stop_when_caught_up=True)
+    return consumed_diagnoses(published_by(spark, scorers)).select(
+        "msg_id", F.col("headers.source_topic").alias("topic"), "probability", "prediction"
     )
 
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoreyard.jobs import reviews as jobs
+from scoreyard.layouts import REVIEW
 from scoreyard.models import WordModel
 from scoreyard.operators.lookup import find
 from scoreyard.plans.inputs import message_log, released_model, replay
-from scoreyard.sources.scratch import new_run_folder
+from scoreyard.reports.classifiers import classifier_quality
 from scoreyard.sources.warehouse import load_table
+from scoreyard.storage.scratch import new_run_folder
 from scoreyard.streaming.brokers import FolderBroker
 
 FEATURED_PRODUCT = "PX7Q4K2Z"
@@ -19,14 +22,16 @@ def train_review_sentiment(spark: SparkSession, tables: str) -> DataFrame:
     """Train and save a sentiment model from the review files; returns each rated line's score."""
     run = new_run_folder(spark)
     scored = jobs.train_sentiment(load_table(spark, tables, "review_lines"), f"{run}/model", run)
-    return scored.selectExpr("line_id", "label", "split", "probability", "prediction")
+    return scored.select("line_id", "label", "split", "probability", "prediction")
 
 
 def publish_review_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Publish each line of the review files; returns the messages as read from the topic."""
     broker = FolderBroker(f"{new_run_folder(spark)}/log")
     jobs.publish_lines(load_table(spark, tables, "review_lines"), broker, "reviews")
-    return broker.read(spark).selectExpr("msg_id AS line_id", "topic", "string(payload) AS value")
+    return broker.read(spark).select(
+        F.col("msg_id").alias("line_id"), "topic", F.col("payload").cast("string").alias("value")
+    )
 
 
 def serve_reviews_to_table(spark: SparkSession, tables: str) -> DataFrame:
@@ -34,8 +39,9 @@ def serve_reviews_to_table(spark: SparkSession, tables: str) -> DataFrame:
     run, model = new_run_folder(spark), _sentiment(spark, tables)
     path = f"{run}/reviews"
     jobs.serve_reviews(spark, replay(tables, ["reviews"], run), model, path).awaitTermination()
+    version = ("review_key", "msg_id", "overall", "summary", "review_text")
     reviews = jobs.review_table(spark, path).read()
-    return reviews.selectExpr("review_key", "msg_id", "* EXCEPT (review_key, msg_id, sent_at)")
+    return reviews.select(*version, "label", "probability", "prediction")
 
 
 def merge_review_messages(spark: SparkSession, tables: str) -> DataFrame:
@@ -45,11 +51,11 @@ def merge_review_messages(spark: SparkSession, tables: str) -> DataFrame:
     jobs.store_reviews(stored, model, table)
     jobs.merge_messages(message_log(tables).read(spark, ["reviews"]), model, table)
     merged = jobs.with_origin(table.read(), stored)
-    return merged.selectExpr("review_key", "origin", "overall", "summary", "prediction")
+    return merged.select("review_key", "origin", "overall", "summary", "prediction")
 
 
 def preview_scored_reviews(spark: SparkSession, tables: str) -> DataFrame:
-    """The first five scored reviews in key order. The order needs no score, so only they get one."""
+    """The first five scored reviews in key order. The order needs no scores, so it comes first."""
     first = find(load_table(spark, tables, "reviews"), "review_key")
     return jobs.score_reviews(first, _sentiment(spark, tables)).drop("probability")
 
@@ -69,6 +75,12 @@ def review_sentiment_by_product(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.sentiment_by_product(_scored(spark, tables))
 
 
+def evaluate_review_sentiment(spark: SparkSession, tables: str) -> DataFrame:
+    """The released model's confusion counts, log loss and ranking quality against the stars."""
+    rated = jobs.with_label(load_table(spark, tables, "reviews")).dropna(subset="label")
+    return classifier_quality(rated, [_sentiment(spark, tables)], REVIEW, "label")
+
+
 def _sentiment(spark: SparkSession, tables: str) -> WordModel:
     return released_model(spark, tables, WordModel, "review_sentiment")
 

@@ -1,6 +1,12 @@
 """The exact results of the review plans, in DuckDB SQL."""
 
-from scoreyard.plans.inputs_sql import json_number, json_text, messages, sentiment_scored
+from scoreyard.plans.inputs_sql import (
+    classifier_quality,
+    json_number,
+    json_text,
+    messages,
+    sentiment_scored,
+)
 
 _SCORED = sentiment_scored("SELECT * FROM reviews")
 
@@ -44,3 +50,7 @@ SELECT split_part(review_key, '_', 1) AS product, count(*) AS n_reviews,
     avg(overall) FILTER (label IS NOT NULL) AS mean_stars,
     count(*) FILTER (prediction = label) AS n_agreeing
 FROM ({_SCORED}) GROUP BY product"""
+
+SENTIMENT_QUALITY = classifier_quality(
+    f"SELECT * FROM ({_SCORED}) WHERE label IS NOT NULL", ["review_sentiment"], "label"
+)

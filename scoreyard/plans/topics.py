@@ -5,26 +5,26 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scoreyard.jobs.scorers import run_scorers
+from scoreyard.jobs.scorers import run_scorers, topic_scorer
 from scoreyard.layouts import ENERGY, TOPIC_LAYOUTS
 from scoreyard.models import ClusterModel, LinearModel, NetworkModel, TreeModel
 from scoreyard.models.store import save_model
-from scoreyard.operators.shaping import union_all
-from scoreyard.operators.topic_reports import field_usage, offset_progress
 from scoreyard.plans.inputs import (
     as_consumed,
     message_log,
     published_by,
     released_model,
     replay,
-    scorer_entry,
+    replay_deployment,
 )
+from scoreyard.reports.topics import delivery_audit, field_usage, offset_progress
 from scoreyard.sources.json_records import parse_json
-from scoreyard.sources.scratch import new_run_folder
+from scoreyard.storage.scratch import new_run_folder
 from scoreyard.streaming.brokers import FolderBroker
 from scoreyard.streaming.deduplication import drop_resends
-from scoreyard.streaming.serving import reject_table, validated_messages
+from scoreyard.streaming.serving import reject_table, serve, validated_messages
 
 SERVED_MODELS = {
     "trips": (ClusterModel, "trips_k4"),
@@ -36,12 +36,12 @@ NEW_SUBSCRIBER_START = datetime(2024, 7, 16, tzinfo=UTC)
 
 
 def audit_message_fields(spark: SparkSession, tables: str) -> DataFrame:
-    """The JSON keys that senders really use, which exposes those that the layouts silently drop."""
+    """The JSON keys that senders really use, to expose those that the layouts silently drop."""
     return field_usage(message_log(tables).read(spark), TOPIC_LAYOUTS)
 
 
 def topic_offset_progress(spark: SparkSession, tables: str) -> DataFrame:
-    """Where a caught-up consumer stands in each partition, and the gaps and late messages it met."""
+    """Where a caught-up consumer stands in each partition, and its gaps and late messages."""
     return offset_progress(message_log(tables).read(spark))
 
 
@@ -52,9 +52,8 @@ def route_bad_messages(spark: SparkSession, tables: str) -> DataFrame:
     subscription, output = replay(tables, list(layouts), run), FolderBroker(f"{run}/output")
     routed = validated_messages(subscription.messages(spark), layouts)
     subscription.publish(routed, output).awaitTermination()
-    return reject_table(output.read(spark)).selectExpr(
-        "msg_id", "topic", "partition_no", "msg_offset", "reason", "bad_field AS feature"
-    )
+    rejects = reject_table(output.read(spark)).withColumnRenamed("bad_field", "feature")
+    return rejects.select("msg_id", "topic", "partition_no", "msg_offset", "reason", "feature")
 
 
 def subscribe_from_latest(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,7 +62,7 @@ def subscribe_from_latest(spark: SparkSession, tables: str) -> DataFrame:
     subscription = replay(tables, ["energy"], run, start=NEW_SUBSCRIBER_START)
     output = FolderBroker(f"{run}/output")
     subscription.publish(subscription.messages(spark), output).awaitTermination()
-    return parse_json(output.read(spark), ENERGY.features_and()).selectExpr(
+    return parse_json(output.read(spark), ENERGY.features_and()).select(
         "msg_id", "partition_no", "msg_offset", "sent_at", "energy_restante"
     )
 
@@ -73,7 +72,7 @@ def drop_resent_messages(spark: SparkSession, tables: str) -> DataFrame:
     run = new_run_folder(spark)
     drop_resends(spark, replay(tables, None, run), f"{run}/log").awaitTermination()
     kept = FolderBroker(f"{run}/log").read(spark)
-    return kept.selectExpr("topic", "sent_at", "md5(payload) AS payload_md5", "msg_id")
+    return kept.select("topic", "sent_at", F.md5("payload").alias("payload_md5"), "msg_id")
 
 
 def serve_all_topics(spark: SparkSession, tables: str) -> DataFrame:
@@ -83,12 +82,16 @@ def serve_all_topics(spark: SparkSession, tables: str) -> DataFrame:
     for topic, (model_type, name) in SERVED_MODELS.items():
         slot = f"{run}/models/{topic}"
         save_model(spark, released_model(spark, tables, model_type, name), slot)
-        configuration.append(scorer_entry(tables, topic, slot, run))
+        configuration.append(replay_deployment(tables, topic, slot, run))
     run_scorers(spark, configuration, stop_when_caught_up=True)
-    results = union_all(published_by(spark, entry) for entry in configuration)
-    return as_consumed(results, "prediction double").selectExpr(
-        "msg_id",
-        "headers['source_topic'] AS topic",
-        "headers['model_name'] AS model_name",
-        "prediction",
+    return as_consumed(published_by(spark, configuration), "prediction double").select(
+        "msg_id", F.col("headers.source_topic").alias("topic"), "headers.model_name", "prediction"
     )
+
+
+def audit_scorer_delivery(spark: SparkSession, tables: str) -> DataFrame:
+    """Run the trip scorer, then check that its output answers every message of the topic once."""
+    run, model = new_run_folder(spark), released_model(spark, tables, *SERVED_MODELS["trips"])
+    subscription, output = replay(tables, ["trips"], run), FolderBroker(f"{run}/output")
+    serve(spark, subscription, topic_scorer("trips"), model, output, "zoned").awaitTermination()
+    return delivery_audit(message_log(tables).read(spark, ["trips"]), output.read(spark))

@@ -20,11 +20,12 @@ _FEATURES = {
     "screenings": list(MEASURE_FIELDS.values()),
     "consults": list(MEASURE_FIELDS.values()),
 }
+_PATIENT_FIELDS = ["nom_patient", "prenom_patient", "telephone_patient"]
 _OTHER_FIELDS = {
     "trips": ["dt", "base"],
     "energy": ["Date", "Energy_consomme"],
     "screenings": ["ville", "nom", "prenom", "dateNaiss", "lat", "lon"],
-    "consults": ["user", "nom_patient", "prenom_patient", "telephone_patient", "lat", "lon", "ville"],
+    "consults": ["user", *_PATIENT_FIELDS, "lat", "lon", "ville"],
     "reviews": ["_id", "overall", "summary", "reviewText"],
 }
 _IS_KNOWN_FIELD = " OR ".join(
@@ -81,3 +82,10 @@ PREDICTIONS_OF_ALL_TOPICS = " UNION ALL ".join(
         ("prediction", network_scored(patient_messages("consults"))),
     ]
 )
+
+COMPLETE_TRIP_DELIVERY = f"""
+SELECT topic, partition_no, count(*) AS n_received,
+    count(*) FILTER ({finite(json_number("lat"), json_number("lon"))}) AS n_answered,
+    n_received - n_answered AS n_rejected, 0::BIGINT AS n_missing, 0::BIGINT AS n_repeated,
+    NULL::BIGINT AS first_missing
+FROM ({messages("trips")}) GROUP BY topic, partition_no"""

@@ -2,35 +2,32 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoreyard.jobs import trips as jobs
 from scoreyard.layouts import TRIP
 from scoreyard.models import ClusterModel
 from scoreyard.models.store import load_model
-from scoreyard.operators import cluster_reports
 from scoreyard.operators.indexing import apply_index, frequency_index
 from scoreyard.operators.splitting import split_at_random, train_test
 from scoreyard.plans.inputs import as_consumed, released_model, released_models, replay
-from scoreyard.session import side_by_side
-from scoreyard.sources.scratch import new_run_folder
-from scoreyard.sources.tables import write_table
+from scoreyard.reports import clusters as reports
 from scoreyard.sources.warehouse import load_feed, load_table, with_row_id
+from scoreyard.storage.scratch import new_run_folder
+from scoreyard.storage.tables import write_table
 from scoreyard.streaming.brokers import FolderBroker
 from scoreyard.streaming.live_tables import read_outcome, read_totals
-from scoreyard.streaming.serving import as_messages
 
 ZONE_COUNTS_TO_TRY = (4, 8, 12, 16, 20)
 
-_CENTRE_COSTS = ("cluster_no", "centre_lat", "centre_lon", "n_points AS n_trips", "cost")
+_CENTRE_COSTS = ("cluster_no", "centre_lat", "centre_lon", "n_trips", "cost")
 
 
 def load_trip_csv(spark: SparkSession, tables: str) -> DataFrame:
     """The trip feed as a typed table, in which damaged records stay and are marked."""
     trips = jobs.load_trips(load_feed(spark, tables, "trips"), f"{new_run_folder(spark)}/trips")
-    return trips.selectExpr("line_id", "dt", "lat", "lon", "base", "malformed")
+    return trips.select("line_id", "dt", "lat", "lon", "base", "malformed")
 
 
 def index_trip_bases(spark: SparkSession, tables: str) -> DataFrame:
@@ -38,7 +35,7 @@ def index_trip_bases(spark: SparkSession, tables: str) -> DataFrame:
     run, trips = new_run_folder(spark), load_table(spark, tables, "trips")
     index = write_table(frequency_index(trips, "base"), f"{run}/index")
     write_table(apply_index(trips, "base", index, "base_index"), f"{run}/trips")
-    return index.selectExpr("value AS base", "n_rows AS n_trips", "index AS base_index")
+    return index.select("value", "n_rows", "index").toDF("base", "n_trips", "base_index")
 
 
 def split_trips_random(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,16 +48,16 @@ def split_trips_random(spark: SparkSession, tables: str) -> DataFrame:
 def publish_trips_as_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Publish each trip as a JSON message; returns what a consumer reads from the topic."""
     broker = FolderBroker(f"{new_run_folder(spark)}/log")
-    broker.publish(as_messages(load_table(spark, tables, "trips"), TRIP, "trips"))
+    jobs.publish_trips(load_table(spark, tables, "trips"), broker, "trips")
     consumed = as_consumed(broker.read(spark), "dt string, lat double, lon double, base string")
-    return consumed.selectExpr("dt AS dt_text", "lat", "lon", "base", "value")
+    return consumed.select(F.col("dt").alias("dt_text"), "lat", "lon", "base", "value")
 
 
 def train_trip_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Train and save 20 zones from the trip feed; returns each usable record's split and zone."""
     run = new_run_folder(spark)
     zoned = jobs.train_zones(load_feed(spark, tables, "trips"), f"{run}/model", run)
-    return zoned.selectExpr("line_id", "split", "cluster_no", "centre_lat", "centre_lon")
+    return zoned.select("line_id", "split", "cluster_no", "centre_lat", "centre_lon")
 
 
 def train_and_serve_trip_clusters(spark: SparkSession, tables: str) -> DataFrame:
@@ -74,24 +71,22 @@ def train_and_serve_trip_clusters(spark: SparkSession, tables: str) -> DataFrame
         "dt string, lat double, lon double, base string, prediction int",
     )
     centre = load_model(spark, slot, ClusterModel).centre_columns("prediction")
-    return consumed.selectExpr(
-        "msg_id", "timestamp(dt) AS dt", "lat", "lon", "base", "prediction", *centre, "value"
+    return consumed.withColumn("dt", F.col("dt").cast("timestamp")).select(
+        "msg_id", "dt", "lat", "lon", "base", "prediction", *centre, "value"
     )
 
 
 def choose_trip_cluster_count(spark: SparkSession, tables: str) -> DataFrame:
     """The centres and costs of clusterings with 4 to 20 zones, fitted to all trips."""
-    trips = _located_trips(spark, tables)
-    models = side_by_side(spark, [partial(jobs.fit_zones, trips, k) for k in ZONE_COUNTS_TO_TRY])
-    profile = cluster_reports.cluster_profile(trips, models, TRIP)
-    return profile.selectExpr(f"array{ZONE_COUNTS_TO_TRY}[model_no] AS k", *_CENTRE_COSTS)
+    profile = jobs.compare_zone_counts(load_table(spark, tables, "trips"), ZONE_COUNTS_TO_TRY)
+    return _in_trips(profile).select("k", *_CENTRE_COSTS)
 
 
 def refine_trip_centres(spark: SparkSession, tables: str) -> DataFrame:
     """Refresh the 20 released zones on all trips and save them; returns their centres and costs."""
     trips = _located_trips(spark, tables)
     model = jobs.refresh_zones(trips, _zones(spark, tables), f"{new_run_folder(spark)}/model")
-    return cluster_reports.cluster_profile(trips, [model], TRIP).selectExpr(*_CENTRE_COSTS)
+    return _in_trips(reports.cluster_profile(trips, [model], TRIP)).select(*_CENTRE_COSTS)
 
 
 def assign_trip_clusters(spark: SparkSession, tables: str) -> DataFrame:
@@ -103,19 +98,30 @@ def assign_trip_clusters(spark: SparkSession, tables: str) -> DataFrame:
 def serve_trip_clusters_to_table(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the trip topic into a table that has each message once, with one of four zones."""
     run, model = new_run_folder(spark), released_model(spark, tables, ClusterModel, "trips_k4")
-    table = f"{run}/trips"
-    jobs.store_zoned_messages(spark, replay(tables, ["trips"], run), model, table).awaitTermination()
-    return read_outcome(spark, table).selectExpr("msg_id", "dt", "lat", "lon", "base", "cluster_no")
+    subscription, table = replay(tables, ["trips"], run), f"{run}/trips"
+    jobs.store_zoned_messages(spark, subscription, model, table).awaitTermination()
+    return read_outcome(spark, table).select("msg_id", "dt", "lat", "lon", "base", "cluster_no")
 
 
 def stream_cluster_window_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the trip topic into a live table of pickups per hour and zone."""
     run, model = new_run_folder(spark), _zones(spark, tables)
-    table = f"{run}/counts"
-    jobs.keep_hourly_counts(spark, replay(tables, ["trips"], run), model, table).awaitTermination()
+    subscription, table = replay(tables, ["trips"], run), f"{run}/counts"
+    jobs.keep_hourly_counts(spark, subscription, model, table).awaitTermination()
     return read_totals(spark, table, jobs.HOURLY_COUNTS_KEY)
 
 
+def flag_unusual_pickups(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the trip topic, and publish an alert for each pickup beyond 99% of its zone's past."""
+    run, model = new_run_folder(spark), _zones(spark, tables)
+    radii = jobs.usual_radii(load_table(spark, tables, "trips"), model)
+    subscription, output = replay(tables, ["trips"], run), FolderBroker(f"{run}/output")
+    alerts = jobs.unusual_pickup_alerts(subscription.messages(spark), model, radii, "alerts")
+    subscription.publish(alerts, output).awaitTermination()
+    schema = "lat double, lon double, base string, cluster_no int, distance double, radius double"
+    return as_consumed(output.read(spark), schema).drop("headers", "value")
+
+
 def trip_cluster_hourly_demand(spark: SparkSession, tables: str) -> DataFrame:
     """When each zone is busy, by weekday and hour."""
     return jobs.weekly_demand(load_table(spark, tables, "trips"), _zones(spark, tables))
@@ -129,32 +135,32 @@ def top_bases_per_cluster(spark: SparkSession, tables: str) -> DataFrame:
 def farthest_places_per_cluster(spark: SparkSession, tables: str) -> DataFrame:
     """The ten pickup places that fit each zone worst: bad positions, or areas that lack a zone."""
     trips, model = _located_trips(spark, tables), _zones(spark, tables)
-    return _in_trips(cluster_reports.farthest_places(trips, model, TRIP, n=10))
+    return _in_trips(reports.farthest_places(trips, model, TRIP, n=10))
 
 
 def cluster_radius_percentiles(spark: SparkSession, tables: str) -> DataFrame:
     """The radii that hold 50%, 90% and 99% of each zone's trips, as limits for unusual pickups."""
     trips, model = _located_trips(spark, tables), _zones(spark, tables)
-    return _in_trips(cluster_reports.radius_percentiles(trips, model, TRIP, [50, 90, 99]))
+    return _in_trips(reports.radius_percentiles(trips, model, TRIP, [50, 90, 99]))
 
 
 def trip_cluster_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Every released centre with the trips that it attracts, their mean position and their cost."""
     trips, models = _located_trips(spark, tables), released_models(spark, tables, ClusterModel)
-    return _in_trips(cluster_reports.cluster_profile(trips, models, TRIP).drop("model_no"))
+    return _in_trips(reports.cluster_profile(trips, models, TRIP).drop("model_no"))
 
 
 def trip_cluster_silhouette(spark: SparkSession, tables: str) -> DataFrame:
     """How well each released clustering separates the trips."""
     trips, models = _located_trips(spark, tables), released_models(spark, tables, ClusterModel)
-    return cluster_reports.mean_silhouette(trips, models, TRIP)
+    return reports.mean_silhouette(trips, models, TRIP)
 
 
 def trip_cluster_migration(spark: SparkSession, tables: str) -> DataFrame:
     """Which current zone succeeds each zone of the previous release, by where its trips went."""
     old, new = released_models(spark, tables, ClusterModel, ["trips_k20_prior", "trips_k20"])
     trips = _located_trips(spark, tables)
-    return _in_trips(cluster_reports.cluster_migration(trips, old, new, TRIP))
+    return _in_trips(reports.cluster_migration(trips, old, new, TRIP))
 
 
 def _zones(spark: SparkSession, tables: str) -> ClusterModel:

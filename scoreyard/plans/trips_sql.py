@@ -63,7 +63,10 @@ FARTHEST_PLACES = f"""
 SELECT cluster_no,
     row_number() OVER (PARTITION BY cluster_no ORDER BY distance DESC, lat, lon)::INT AS rank_no,
     lat, lon, distance, n_trips
-FROM (SELECT cluster_no, lat, lon, sqrt(d2) AS distance, count(*) AS n_trips FROM ({_ZONED}) GROUP BY ALL)
+FROM (
+    SELECT cluster_no, lat, lon, sqrt(d2) AS distance, count(*) AS n_trips
+    FROM ({_ZONED}) GROUP BY ALL
+)
 QUALIFY rank_no <= 10"""
 
 ZONE_PROFILES = f"""
@@ -97,9 +100,8 @@ SELECT model_name, coalesce(max(n_zones), 0)::INT AS n_clusters,
     avg(coalesce((b - a) / greatest(a, b), 0)) FILTER (n_zones > 1) AS silhouette
 FROM cluster_models LEFT JOIN per_point USING (model_name) GROUP BY model_name"""
 
-_OLD_ZONES = (
-    f"SELECT lat, lon, cluster_no AS old_cluster FROM ({clustered(LOCATED_TRIPS, 'trips_k20_prior')})"
-)
+_OLD_ZONES = f"""
+SELECT lat, lon, cluster_no AS old_cluster FROM ({clustered(LOCATED_TRIPS, "trips_k20_prior")})"""
 
 ZONE_MIGRATION = f"""
 SELECT *, n_trips / sum(n_trips) OVER (PARTITION BY old_cluster) AS share,

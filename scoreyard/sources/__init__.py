@@ -1 +1 @@
-"""Reading and writing: raw lines, CSV and JSON records, and Parquet tables."""
+"""Inputs: raw lines of files, typed records from CSV and JSON, and the stored tables."""

@@ -6,27 +6,37 @@ cells are ignored. Blank lines aren't records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreyard.functions.literals import options_map
+from scoreyard.functions.formulas import quoted
 from scoreyard.functions.numbers import is_number, to_number, to_whole_number
+from scoreyard.functions.rows import evaluated_once, item_at
 from scoreyard.functions.times import to_instant
 from scoreyard.layouts import Field, Layout
-from scoreyard.operators.shaping import aggregate, evaluated_once
 
-_CONVERTERS = {
-    "string": str,
+# As many as Spark's CSV reader takes by default.
+MAX_COLUMNS = 20_480
+
+_CONVERTERS: dict[str, Callable[[Column], Column]] = {
+    "string": lambda cell: cell,
     "double": to_number,
     "bigint": to_whole_number,
-    "int": lambda cell: f"try_cast({to_whole_number(cell)} AS int)",
+    "int": lambda cell: to_whole_number(cell).try_cast("int"),
     "timestamp": to_instant,
 }
-_OPTIONS = options_map(escape='"', columnNameOfCorruptRecord="wrong_width")
-_NOT_BLANK = "trim(line_text) != ''"
+_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "wrong_width"}
+# A cell and the comma after it; then a cell's outer quotes and the first of each doubled quote.
+_CELL = '((?:"[^"]*+")++|[^,]*+),'
+_QUOTING = '^"|"("?)'
 
 # From narrowest to widest; a column takes the widest type that any of its cells needs.
 _INFERRED_TYPES = ("int", "bigint", "double", "string")
+_INT, _BIGINT, _DOUBLE, _STRING = range(len(_INFERRED_TYPES))
 
 
 def parse_csv(lines: DataFrame, layout: Layout, header: bool = False) -> DataFrame:
@@ -35,82 +45,95 @@ def parse_csv(lines: DataFrame, layout: Layout, header: bool = False) -> DataFra
     Also adds `malformed`: the line has the wrong number of cells, or a cell that is unfit.
     With `header`, line 1 of each file is not a record.
     """
-    records = lines.where(f"{_NOT_BLANK} AND line_no != 1" if header else _NOT_BLANK)
-    values = {
-        field.column: _CONVERTERS[field.type](f"_cells.c{position}")
-        for position, field in enumerate(layout.fields)
-    }
-    typed = records.selectExpr("*", f"{_cells(len(values))} AS _cells").selectExpr(
-        "*", *(f"{value} AS _value{position}" for position, value in enumerate(values.values()))
+    records = _without_blanks(lines)
+    if header:
+        records = records.where(F.col("line_no") != 1)
+    names = [f"cell{position}" for position in range(len(layout.fields))]
+    schema = ", ".join(f"{name} string" for name in [*names, "wrong_width"])
+    cells = {field: F.col(f"_cells.{n}") for field, n in zip(layout.fields, names, strict=True)}
+    values = {field.column: _CONVERTERS[field.type](cell) for field, cell in cells.items()}
+    unfit = [cell.isNotNull() & F.isnull(quoted(field.column)) for field, cell in cells.items()]
+    return (
+        records.withColumn("_cells", F.from_csv("line_text", schema, _OPTIONS))
+        .select("*", evaluated_once(values))
+        .withColumn("malformed", reduce(or_, unfit, F.isnotnull("_cells.wrong_width")))
+        .drop("_cells")
     )
-    faults = [f"_cells.c{n} IS NOT NULL AND _value{n} IS NULL" for n in range(len(values))]
-    columns = {column: f"_value{position}" for position, column in enumerate(values)}
-    columns["malformed"] = " OR ".join(["_cells.wrong_width IS NOT NULL", *faults])
-    helpers = ", ".join(["_cells", *(f"_value{n}" for n in range(len(values)))])
-    return typed.selectExpr(f"* EXCEPT ({helpers})", evaluated_once(columns))
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
-    """Name and type each file's columns from its header and all of its cells.
+    """Name and type each file's columns from its header and all of its cells, in one scan.
 
     One row per `file_name` and `column_no`, with `column_name`, `inferred_type` and `n_values`,
     the number of non-empty cells. A file without a header gives none.
     """
-    lines = lines.where(_NOT_BLANK)
-    unquoted = """regexp_replace(line_text, '(^|,)("[^"]*+")++', '$1')"""
-    headers = lines.where("line_no = 1").selectExpr(
-        "file_name", "line_text", f"regexp_count({unquoted}, ',') + 1 AS width"
-    )
-    width = headers.agg(F.max("width")).first()[0] or 1
-    names = _one_row_per_cell(headers, width).where("position < width")
-    whole = to_whole_number("cell")
-    needed_type = (
-        f"CASE WHEN whole BETWEEN {-(2**31)} AND {2**31 - 1} THEN 0 WHEN whole IS NOT NULL THEN 1"
-        f" WHEN {is_number('cell')} THEN 2 ELSE 3 END"
-    )
-    cells = _one_row_per_cell(lines.where("line_no != 1"), width).where("cell IS NOT NULL")
-    found = aggregate(
-        cells.selectExpr("*", f"{whole} AS whole"),
-        ["file_name", "position"],
-        type_no=f"max({needed_type})",
-        n_values="count(*)",
-    )
-    return names.join(found, ["file_name", "position"], "left").selectExpr(
-        "file_name",
-        "position + 1 AS column_no",
-        "cell AS column_name",
-        f"coalesce(array{_INFERRED_TYPES}[type_no], 'string') AS inferred_type",
-        "coalesce(n_values, 0L) AS n_values",
+    return (
+        _columns_by_file(lines)
+        .fillna(_STRING, "type_no")
+        .withColumn("inferred_type", item_at(_INFERRED_TYPES, "type_no"))
+        .select("file_name", "column_no", "column_name", "inferred_type", "n_values")
     )
 
 
 def infer_layout(lines: DataFrame) -> Layout:
     """One layout that fits all the files, for `parse_csv`.
 
-    Columns go by position. Each is named by the first file, in name order, that names it.
+    Columns go by position. Each is named by the first file, in name order, that names it; a name
+    that is missing or taken gets the column's number.
     """
-    type_no = f"if(n_values > 0, array_position(array{_INFERRED_TYPES}, inferred_type) - 1, NULL)"
-    columns = aggregate(
-        infer_column_types(lines),
-        ["column_no"],
-        name="min_by(column_name, file_name) FILTER (WHERE column_name IS NOT NULL)",
-        type_no=f"coalesce(max({type_no}), {_INFERRED_TYPES.index('string')})",
+    naming_file = F.when(F.isnotnull("column_name"), F.col("file_name"))
+    columns = (
+        _columns_by_file(lines)
+        .groupBy("column_no")
+        .agg(F.min_by("column_name", naming_file), F.coalesce(F.max("type_no"), F.lit(_STRING)))
+        .orderBy("column_no")
+        .take(MAX_COLUMNS + 1)
     )
-    fields: dict[str, Field] = {}
-    for column_no, name, type_no in sorted(columns.collect()):
-        if name is None or name.lower() in fields:
+    if not 0 < len(columns) <= MAX_COLUMNS:
+        raise ValueError(f"the files need a header with 1 to {MAX_COLUMNS} cells")
+    taken = {name.lower() for name in [*lines.columns, "malformed"]}
+    fields = []
+    for column_no, name, type_no in columns:
+        while name is None or name.lower() in taken:
             name = f"{name or 'column'}_{column_no}"
-        fields[name.lower()] = Field(name, _INFERRED_TYPES[type_no], name)
-    return Layout(tuple(fields.values()))
+        taken.add(name.lower())
+        fields.append(Field(name, _INFERRED_TYPES[type_no], name))
+    return Layout(tuple(fields))
 
 
-def _cells(width: int) -> str:
-    schema = "".join(f"c{position} string, " for position in range(width)) + "wrong_width string"
-    return f"from_csv(line_text, '{schema}', {_OPTIONS})"
+def _without_blanks(lines: DataFrame) -> DataFrame:
+    return lines.where(F.trim("line_text") != "")
 
 
-def _one_row_per_cell(lines: DataFrame, width: int) -> DataFrame:
-    cells = ", ".join(f"_cells.c{position}" for position in range(width))
-    return lines.selectExpr("*", f"{_cells(width)} AS _cells").selectExpr(
-        "*", f"posexplode(array({cells})) AS (position, cell)"
+def _columns_by_file(lines: DataFrame) -> DataFrame:
+    """Per header cell: `column_name`, `n_values`, and the `type_no` they need, if there are any."""
+    lines, is_header = _without_blanks(lines), F.col("line_no") == 1
+    needed_type = (
+        F.when(F.col("whole").between(-(2**31), 2**31 - 1), _INT)
+        .when(F.isnotnull("whole"), _BIGINT)
+        .when(is_number(F.col("cell")), _DOUBLE)
+        .when(F.isnotnull("cell"), _STRING)
+    )
+    needs = (
+        _one_row_per_cell(lines.where(~is_header))
+        .withColumn("whole", to_whole_number(F.col("cell")))
+        .groupBy("file_name", "column_no")
+        .agg(F.max(needed_type).alias("type_no"), F.count("cell").alias("n_values"))
+    )
+    names = _one_row_per_cell(lines.where(is_header)).withColumnRenamed("cell", "column_name")
+    return names.join(needs, ["file_name", "column_no"], "left").fillna(0, "n_values")
+
+
+def _one_row_per_cell(lines: DataFrame) -> DataFrame:
+    """Every `cell` with its `file_name` and `column_no`. Unlike `from_csv`, this needs no width."""
+    line, raw = F.col("line_text"), F.col("raw")
+    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL))
+    cells = F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
+    text = (
+        F.when(raw.isin("", '""'), None)
+        .when(raw.like('"%"'), F.regexp_replace(raw, _QUOTING, "$1"))
+        .otherwise(raw)
+    )
+    return lines.select("file_name", F.posexplode(cells).alias("position", "raw")).select(
+        "file_name", (F.col("position") + 1).alias("column_no"), text.alias("cell")
     )

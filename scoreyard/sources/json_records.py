@@ -8,54 +8,55 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from scoreyard.functions.literals import options_map, quoted, text_literal
+from scoreyard.functions.formulas import quoted
+from scoreyard.functions.rows import evaluated_once
 from scoreyard.functions.times import to_instant
 from scoreyard.layouts import Field, Layout
-from scoreyard.operators.shaping import evaluated_once
 
-PAYLOAD_TEXT = "string(payload)"
+_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_flagged"}
 
-_OPTIONS = options_map(allowSingleQuotes="false", columnNameOfCorruptRecord="_fault")
 
-
-def parse_json(rows: DataFrame, layout: Layout, text: str = PAYLOAD_TEXT) -> DataFrame:
-    """Add `readable` and the layout's columns, read from the expression `text`.
+def parse_json(rows: DataFrame, layout: Layout, column: str = "payload") -> DataFrame:
+    """Add `readable` and the layout's columns, read from a column of text or of UTF-8 bytes.
 
     Spark flags an unfit field and a broken text alike. Only flagged texts are read a second time,
     with their numbers as text, which fits any value and so tells the two apart.
     """
-    numbers = [field.name for field in layout.fields if field.type == "double"]
-    typed = _from_json(text, dict.fromkeys(layout.columns, "string") | dict.fromkeys(numbers, "double"))
-    untyped = _from_json("_typed._fault", dict.fromkeys(numbers or layout.columns, "string"))
-    columns = {"readable": "_typed IS NOT NULL AND _untyped._fault IS NULL"}
+    as_text = dict.fromkeys(layout.columns, "string")
+    typed = as_text | {field.name: "double" for field in layout.fields if field.type == "double"}
+    columns = {"readable": F.isnotnull("_record")}
     columns |= {field.column: _value(field) for field in layout.fields}
     return (
-        rows.selectExpr("*", f"{typed} AS _typed")
-        .selectExpr("*", f"{untyped} AS _untyped")
-        .selectExpr("* EXCEPT (_typed, _untyped)", evaluated_once(columns))
+        rows.withColumn("_record", _from_json(F.col(column).cast("string"), typed))
+        .withColumn("_reread", _from_json(F.col("_record._flagged"), as_text))
+        .withColumn("_record", F.when(F.isnull("_reread._flagged"), F.col("_record")))
+        .select("*", evaluated_once(columns))
+        .drop("_record", "_reread")
     )
 
 
-def json_keys(text: str = PAYLOAD_TEXT) -> str:
-    """The distinct top-level keys of a readable text, else null."""
-    return f"array_distinct(map_keys(from_json({text}, 'map<string, string>', {_OPTIONS})))"
+def json_keys(payload: Column) -> Column:
+    """The distinct top-level keys of a readable payload, else null."""
+    entries = F.from_json(payload.cast("string"), "map<string, string>", _OPTIONS)
+    return F.array_distinct(F.map_keys(entries))
 
 
-def _from_json(text: str, types: Mapping[str, str]) -> str:
-    schema = "".join(f"{quoted(name)} {type_}, " for name, type_ in types.items()) + "_fault string"
-    return f"from_json({text}, {text_literal(schema)}, {_OPTIONS})"
+def _from_json(text: Column, types: Mapping[str, str]) -> Column:
+    fields = [f"{quoted(name)} {spark_type}" for name, spark_type in types.items()]
+    return F.from_json(text, ", ".join([*fields, "_flagged string"]), _OPTIONS)
 
 
-def _value(field: Field) -> str:
-    value = f"_typed.{quoted(field.name)}"
+def _value(field: Field) -> Column:
+    value = F.col(f"_record.{quoted(field.name)}")
     if field.type == "string":
         return value
     if field.type == "timestamp":
         return to_instant(value)
     if field.type == "double":
-        # Of a repeated key Spark keeps the last value that fits, but it is the last one that counts.
-        last = f"try_cast(_untyped.{quoted(field.name)} AS double)"
-        return f"if(_untyped IS NULL OR {value} = {last}, {value}, NULL)"
+        # Of a repeated key Spark keeps the last value that fits, but the very last one counts.
+        last = F.col(f"_reread.{quoted(field.name)}").try_cast("double")
+        return F.when(F.isnull("_reread") | (value == last), value)
     raise ValueError(f"JSON field {field.name} has the unsupported type {field.type}")

@@ -2,39 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoreyard.sources.scratch import pinned
+from scoreyard.operators.ordering import running_totals
+from scoreyard.storage.scratch import pinned
 
-# At 24 bytes a split this is about 50 MB, and at 128 MB a split it covers 250 TB of text.
-MAX_BROADCAST_SPLITS = 2_000_000
+# At 32 bytes a split this is about 32 MB, and at 128 MB a split it covers 128 TB of text.
+MAX_BROADCAST_SPLITS = 1_000_000
 
 
 def read_lines(
     spark: SparkSession, path: str, max_broadcast_splits: int = MAX_BROADCAST_SPLITS
 ) -> DataFrame:
-    """Read a file, folder or glob as `line_id`, `file_name`, `line_no` (from 1) and `line_text`.
+    """Read a file, folder or glob as `line_id`, `file_name`, `line_no` and `line_text`.
+
+    `line_no` counts from 1 in each file, and `line_id` from 1 through all files in name order.
 
     Large files stay split over many tasks: a first scan counts the lines of each split, which
     tells the second where each split's numbering starts. The text is not shuffled unless there
     are too many splits to broadcast.
     """
-    lines = spark.read.text(path).selectExpr(
-        "monotonically_increasing_id() AS line_id",
-        "_metadata.file_path AS file_name",
-        "xxhash64(_metadata.file_path) AS file_hash",
-        "_metadata.file_block_start AS split_start",
-        "value AS line_text",
-    )
-    lines_before = "sum(n_lines) OVER (PARTITION BY file_hash ORDER BY split_start) - n_lines"
-    splits = pinned(
-        lines.groupBy("file_hash", "split_start")
-        .agg(F.expr("min(line_id) AS first_id"), F.expr("count(*) AS n_lines"))
-        .selectExpr("file_hash", "split_start", f"{lines_before} + 1 - first_id AS shift")
+    lines = spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("scan_no"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.xxhash64("_metadata.file_path").alias("file_hash"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
     )
+    splits = pinned(_numbering_by_split(lines))
     if splits.count() <= max_broadcast_splits:
         splits = F.broadcast(splits)
-    return lines.join(splits, ["file_hash", "split_start"], "left").selectExpr(
-        "line_id", "file_name", "line_id + shift AS line_no", "line_text"
+    line_id = F.col("scan_no") + F.col("shift")
+    return lines.join(splits, ["file_hash", "split_start"], "left").select(
+        line_id.alias("line_id"),
+        "file_name",
+        (line_id - F.col("before_file")).alias("line_no"),
+        "line_text",
+    )
+
+
+def _numbering_by_split(lines: DataFrame) -> DataFrame:
+    """Per split, the `shift` from `scan_no` to `line_id`, and the lines of all earlier files."""
+    sizes = lines.groupBy("file_name", "file_hash", "split_start").agg(
+        F.min("scan_no").alias("first_scan_no"), F.count("*").alias("n_lines")
+    )
+    before_split = F.col("n_lines_so_far") - F.col("n_lines")
+    return running_totals(sizes, [], ["file_name", "split_start"], ["n_lines"]).select(
+        "file_hash",
+        "split_start",
+        (before_split + 1 - F.col("first_scan_no")).alias("shift"),
+        F.min(before_split).over(Window.partitionBy("file_name")).alias("before_file"),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "trips": "dt timestamp, lat double, lon double, base string",
@@ -34,11 +35,10 @@ def with_row_id(table: DataFrame) -> DataFrame:
 
     Unlike a counter, it is the same however the scan is split up or repeated.
     """
-    place = "_metadata.file_name, _metadata.file_size, _metadata.row_index"
-    return table.selectExpr("*", f"xxhash64({place}) AS row_id")
+    place = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    return table.withColumn("row_id", F.xxhash64(*place))
 
 
 def load_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """The lines of one CSV feed, with the columns that `read_lines` gives for raw files."""
-    lines = load_table(spark, folder, "csv_lines")
-    return lines.where(lines.feed == feed).drop("feed")
+    return load_table(spark, folder, "csv_lines").where(F.col("feed") == feed).drop("feed")

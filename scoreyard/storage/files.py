@@ -7,18 +7,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-class Usage(NamedTuple):
-    """How much a folder holds, with everything below it."""
-
-    n_files: int
-    n_bytes: int
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
@@ -60,11 +53,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
 
 
-def usage(spark: SparkSession, folder: str) -> Usage:
-    """The number and size of the files below a folder."""
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
     file_system, location = _locate(spark, folder)
-    summary = file_system.getContentSummary(location)
-    return Usage(summary.getFileCount(), summary.getLength())
+    return file_system.getContentSummary(location).getLength()
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

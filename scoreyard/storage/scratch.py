@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreyard.sources import files
+from scoreyard.storage import files
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
-from scoreyard.sources import files
+from scoreyard.storage import files
 
 _VERSION_NAME = re.compile(r"v\d{6,}")
 

@@ -1 +1 @@
-"""Structured Streaming: brokers, subscriptions, scorers and the tables that streams keep current."""
+"""Structured Streaming: brokers, subscriptions, scorers and the tables that streams keep up."""

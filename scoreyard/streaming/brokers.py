@@ -10,14 +10,13 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from typing import Any, Literal
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from scoreyard.functions.literals import named_struct, text_literal
-from scoreyard.operators.shaping import aggregate
-from scoreyard.sources import files
+from scoreyard.functions.rows import struct_of
+from scoreyard.operators.shaping import small_table
+from scoreyard.storage import files
 
 # The topic comes last because that is where Spark puts a partition column.
 MESSAGE_SCHEMA = (
@@ -27,6 +26,9 @@ MESSAGE_SCHEMA = (
 KAFKA_PREFIX = "kafka://"
 MAX_PARTITIONS = 1 << 20
 
+# `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
+_MAX_ROWS_PER_TASK = 1 << 33
+
 # Where a first run starts: at the oldest message, after the newest, or at a time.
 Start = Literal["earliest", "latest"] | datetime
 # The names of some topics, or None for all.
@@ -35,36 +37,37 @@ Topics = Sequence[str] | None
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """A log kept as Parquet files. A stream writes to it exactly once, but needs it to itself."""
+    """A log kept as Parquet files. A stream writes to it exactly once, but needs it to itself.
+
+    `options` go to Spark's file stream source as they are, such as `maxFilesPerTrigger`.
+    """
 
     path: str
-    max_files_per_batch: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, topics: Topics = None) -> DataFrame:
         """The messages published so far, on the given topics or on all."""
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path).where(_on_topics(topics))
+        return _on_topics(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path), topics)
 
     def publish(self, messages: DataFrame) -> None:
         """Append rows with a `topic` and `payload`, and optionally a `msg_key` and `msg_id`.
 
         Each task fills a partition of its own, at offsets above all that are in the log.
         """
-        spark = messages.sparkSession
-        first_offset = 0
-        if files.exists(spark, self.path):
-            first_offset = self.read(spark).selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
-        row_in_task = f"monotonically_increasing_id() & {2**33 - 1}"
-        given = messages.columns
-        placed = messages.selectExpr(
-            "*", "spark_partition_id() AS _partition", f"{first_offset}L + ({row_in_task}) AS _offset"
+        row_in_task = F.monotonically_increasing_id() % _MAX_ROWS_PER_TASK
+        placed = messages.withColumns(
+            {
+                "partition_no": F.spark_partition_id(),
+                "msg_offset": row_in_task + self._next_offset(messages.sparkSession),
+            }
         )
-        placed.selectExpr(
-            f"{'msg_id' if 'msg_id' in given else _position_id('_partition', '_offset')} AS msg_id",
-            "_partition AS partition_no",
-            "_offset AS msg_offset",
-            "current_timestamp() AS sent_at",
-            f"string({'msg_key' if 'msg_key' in given else 'NULL'}) AS msg_key",
-            "binary(payload) AS payload",
+        placed.select(
+            _given_or(placed, "msg_id", _position_id("partition_no", "msg_offset"), "bigint"),
+            "partition_no",
+            "msg_offset",
+            F.current_timestamp().alias("sent_at"),
+            _given_or(placed, "msg_key", F.lit(None), "string"),
+            F.col("payload").cast("binary"),
             "topic",
         ).write.parquet(self.path, mode="append", partitionBy="topic")
 
@@ -72,29 +75,30 @@ class FolderBroker:
         """The first offset to deliver in each existing partition, as plain data."""
         if start == "earliest" or not files.exists(spark, self.path):
             return []
-        is_due = "false" if start == "latest" else f"unix_micros(sent_at) >= {_micros(start)}"
-        partitions = aggregate(
-            self.read(spark, topics),
-            ["topic", "partition_no"],
-            first_offset=f"coalesce(min(if({is_due}, msg_offset, NULL)), max(msg_offset) + 1)",
-        ).take(MAX_PARTITIONS + 1)
+        is_due = F.lit(False) if start == "latest" else F.unix_micros("sent_at") >= _micros(start)
+        first_due = F.min(F.when(is_due, F.col("msg_offset")))
+        partitions = (
+            self.read(spark, topics)
+            .groupBy("topic", "partition_no")
+            .agg(F.coalesce(first_due, F.max("msg_offset") + 1))
+            .take(MAX_PARTITIONS + 1)
+        )
         if len(partitions) > MAX_PARTITIONS:
             raise ValueError(f"{self.path} has more than {MAX_PARTITIONS} partitions")
-        return [partition.asDict() for partition in partitions]
+        return [list(partition) for partition in partitions]
 
     def subscribe(self, spark: SparkSession, topics: Topics, position: Any) -> DataFrame:
         """The topics as a stream from a `start_position`. Newer partitions are delivered whole."""
-        reader = spark.readStream.schema(MESSAGE_SCHEMA)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        messages = reader.parquet(self._stream_path(spark)).where(_on_topics(topics))
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options)
+        messages = _on_topics(reader.parquet(self._stream_path(spark)), topics)
         if not position:
             return messages
-        first_offsets = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(position)))
+        # `start_position` has checked that these are few enough to broadcast.
+        starts = small_table(spark, position, "topic string, partition_no int, first_offset bigint")
         return (
-            messages.join(first_offsets, ["topic", "partition_no"], "left")
-            .where("first_offset IS NULL OR msg_offset >= first_offset")
-            .selectExpr(*messages.columns)
+            messages.join(F.broadcast(starts), ["topic", "partition_no"], "left")
+            .where(F.isnull("first_offset") | (F.col("msg_offset") >= F.col("first_offset")))
+            .select(*messages.columns)
         )
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -102,8 +106,13 @@ class FolderBroker:
         writer = messages.writeStream.format("parquet").partitionBy("topic")
         return writer.option("path", self.path)
 
+    def _next_offset(self, spark: SparkSession) -> int:
+        if not files.exists(spark, self.path):
+            return 0
+        return self.read(spark).agg(F.zeroifnull(F.max("msg_offset") + 1)).first()[0]
+
     def _stream_path(self, spark: SparkSession) -> str:
-        """Spark streams from an existing folder or a pattern, so a single file becomes a pattern."""
+        """Spark streams from an existing folder or a pattern, so one file becomes a pattern."""
         if files.is_file(spark, self.path):
             folder, slash, name = self.path.rpartition("/")
             return f"{folder}{slash}{{{name}}}"
@@ -130,8 +139,11 @@ class KafkaBroker:
 
     def publish(self, messages: DataFrame) -> None:
         """Send rows with a `topic` and `payload`, and optionally a `msg_key`."""
-        key = "msg_key" if "msg_key" in messages.columns else "NULL"
-        records = messages.selectExpr("topic", f"string({key}) AS key", "binary(payload) AS value")
+        records = messages.select(
+            "topic",
+            _given_or(messages, "msg_key", F.lit(None), "string").alias("key"),
+            F.col("payload").cast("binary").alias("value"),
+        )
         records.write.format("kafka").options(**self.connection_options()).save()
 
     def start_position(self, spark: SparkSession, topics: Topics, start: Start) -> Any:
@@ -166,44 +178,62 @@ class KafkaBroker:
 Broker = FolderBroker | KafkaBroker
 
 
-def open_broker(address: str, group: str | None = None) -> Broker:
+def open_broker(
+    address: str, group: str | None = None, options: Mapping[str, str] | None = None
+) -> Broker:
     """The broker at `kafka://host:port,...`, or else the log in the folder of that name."""
     if address.startswith(KAFKA_PREFIX):
-        return KafkaBroker(address.removeprefix(KAFKA_PREFIX), group)
-    return FolderBroker(address)
+        return KafkaBroker(address.removeprefix(KAFKA_PREFIX), group, options or {})
+    return FolderBroker(address, options or {})
+
+
+def parse_start(text: str) -> Start:
+    """`earliest`, `latest` or an ISO 8601 time, as a user writes it."""
+    return text if text in ("earliest", "latest") else datetime.fromisoformat(text)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rows of the Kafka source as messages. `msg_id` is unique in a topic and stable on replay."""
     # Kafka allows a header twice and a map doesn't; the last one counts.
-    last_headers = "filter(headers, (h, i) -> NOT array_contains(slice(headers.key, i + 2, size(headers)), h.key))"
-    return records.selectExpr(
-        f"{_position_id('`partition`', '`offset`')} AS msg_id",
-        "`partition` AS partition_no",
-        "`offset` AS msg_offset",
-        "`timestamp` AS sent_at",
-        "string(key) AS msg_key",
-        "value AS payload",
-        f"map_from_entries(transform({last_headers}, h -> (h.key, string(h.value)))) AS headers",
+    newest_first = F.reverse("headers")
+    unrepeated = F.filter(
+        newest_first, lambda header, at: F.array_position(newest_first.key, header.key) == at + 1
+    )
+    return records.select(
+        _position_id("partition", "offset").alias("msg_id"),
+        F.col("partition").alias("partition_no"),
+        F.col("offset").alias("msg_offset"),
+        F.col("timestamp").alias("sent_at"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").alias("payload"),
+        F.map_from_entries(unrepeated).cast("map<string, string>").alias("headers"),
         "topic",
     )
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
     """Messages as rows for the Kafka sink. A `source_id` header lets consumers spot a repeat."""
-    headers = "map_entries(map_concat(headers, map('source_id', string(msg_id))))"
-    header = named_struct({"key": "h.key", "value": "binary(h.value)"})
-    return messages.selectExpr(
-        "topic", "msg_key AS key", "payload AS value", f"transform({headers}, h -> {header}) AS headers"
+    given = F.coalesce(F.map_entries("headers"), F.array())
+    source_id = struct_of({"key": F.lit("source_id"), "value": F.col("msg_id").cast("string")})
+    headers = F.concat(given, F.array(source_id)).cast("array<struct<key string, value binary>>")
+    return messages.select(
+        "topic",
+        F.col("msg_key").alias("key"),
+        F.col("payload").alias("value"),
+        headers.alias("headers"),
     )
 
 
-def _on_topics(topics: Topics) -> str:
-    return "true" if topics is None else f"topic IN ({', '.join(map(text_literal, topics))})"
+def _on_topics(messages: DataFrame, topics: Topics) -> DataFrame:
+    return messages if topics is None else messages.where(F.col("topic").isin(*topics))
+
+
+def _given_or(messages: DataFrame, name: str, default: Column, spark_type: str) -> Column:
+    return (F.col(name) if name in messages.columns else default).cast(spark_type).alias(name)
 
 
-def _position_id(partition: str, offset: str) -> str:
-    return f"{offset} * {MAX_PARTITIONS} + {partition}"
+def _position_id(partition: str, offset: str) -> Column:
+    return F.col(offset) * MAX_PARTITIONS + F.col(partition)
 
 
 def _micros(time: datetime) -> int:

@@ -8,14 +8,16 @@ the day a message was sent, so a batch is checked only against the digests of it
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreyard.functions.times import utc_day
 from scoreyard.operators.ordering import latest_per_key
-from scoreyard.sources import files
+from scoreyard.storage import files
 from scoreyard.streaming.subscriptions import Subscription
 
 _COPY_KEY = ["topic", "sent_at", "digest"]
+_COPY_KEY_SCHEMA = "topic string, sent_at timestamp, digest binary"
 
 
 def drop_resends(spark: SparkSession, subscription: Subscription, log: str) -> StreamingQuery:
@@ -30,26 +32,34 @@ def drop_resends(spark: SparkSession, subscription: Subscription, log: str) -> S
 def append_unseen(messages: DataFrame, log: str) -> None:
     """Append the messages that have no copy in the log yet; doing so twice adds nothing.
 
-    Of copies that arrive together the lowest `msg_id` is kept. Each task drops its own copies before
-    the shuffle, so a flood of one message doesn't end up in one task.
+    Of copies that arrive together the lowest `msg_id` is kept. Each task drops its own copies
+    before the shuffle, so a flood of one message doesn't end up in one task.
     """
-    spark = messages.sparkSession
-    keyed = messages.selectExpr(
-        "*",
-        "coalesce(unhex(sha2(payload, 256)), X'') AS digest",
-        f"{utc_day('sent_at')} AS sent_day",
-    )
-    fresh = latest_per_key(keyed, _COPY_KEY, ["~msg_id"])
-    if days := _stored_days(keyed, log):
-        seen = spark.read.schema("topic string, sent_at timestamp, digest binary").parquet(*days)
-        fresh = fresh.join(seen, _COPY_KEY, "left_anti")
-    fresh.hint("rebalance", "sent_day").write.parquet(log, mode="append", partitionBy="sent_day")
-
-
-def _stored_days(messages: DataFrame, log: str) -> list[str]:
-    """The log's folders for the days on which the messages were sent."""
-    stored = {name for name in files.list_names(messages.sparkSession, log) if "=" in name}
-    if not stored:
-        return []
-    days = messages.selectExpr("concat('sent_day=', sent_day)").distinct().collect()
-    return [f"{log}/{name}" for (name,) in days if name in stored]
+    digest = F.coalesce(F.unhex(F.sha2("payload", 256)), F.lit(b""))
+    keyed = messages.withColumns({"digest": digest, "sent_day": utc_day(F.col("sent_at"))})
+    distinct = latest_per_key(keyed, _COPY_KEY, [F.bitwise_not("msg_id")])
+    stored_days = {name for name in files.list_names(messages.sparkSession, log) if "=" in name}
+    if not stored_days:
+        _append(distinct, log)
+        return
+    distinct.persist()
+    try:
+        _append(_without_stored(distinct, log, stored_days), log)
+    finally:
+        distinct.unpersist()
+
+
+def _without_stored(batch: DataFrame, log: str, stored_days: set[str]) -> DataFrame:
+    day_folder = F.concat(F.lit("sent_day="), F.col("sent_day").cast("string"))
+    days = stored_days.intersection(row[0] for row in batch.select(day_folder).distinct().collect())
+    if not days:
+        return batch
+    seen = batch.sparkSession.read.schema(_COPY_KEY_SCHEMA).parquet(*(f"{log}/{d}" for d in days))
+    # Spark can't broadcast the left side of an anti join. With the semi join first, a batch below
+    # its broadcast threshold spares the stored digests a shuffle.
+    copies = seen.join(batch, _COPY_KEY, "left_semi")
+    return batch.join(copies, _COPY_KEY, "left_anti")
+
+
+def _append(messages: DataFrame, log: str) -> None:
+    messages.hint("rebalance", "sent_day").write.parquet(log, mode="append", partitionBy="sent_day")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from scoreyard.operators.quarantine import OUTCOME
-from scoreyard.sources import files
-from scoreyard.sources.keyed_table import KeyedTable
+from scoreyard.operators.quarantine import with_outcome
+from scoreyard.storage import files
+from scoreyard.streaming.keyed_table import KeyedTable
 from scoreyard.streaming.subscriptions import Subscription
 
 _SCHEMA_FILE = "_schema.json"
@@ -22,22 +23,19 @@ def append_by_outcome(marked: DataFrame, subscription: Subscription, path: str)
     Spark's file sink lists each batch's files in one commit, so a replayed batch adds no rows.
     """
     spark = marked.sparkSession
-    rows = marked.selectExpr(
-        "* EXCEPT (payload, headers, readable)",
-        "if(reason IS NULL, NULL, payload) AS payload",
-        OUTCOME,
-    )
+    rows = with_outcome(marked.drop("headers", "readable"), "payload")
     subscription.claim(spark, path)
     if not files.exists(spark, f"{path}/{_SCHEMA_FILE}"):
         files.write_json(spark, f"{path}/{_SCHEMA_FILE}", rows.schema.jsonValue())
-    return subscription.run(rows.writeStream.format("parquet").partitionBy("outcome").option("path", path))
+    writer = rows.writeStream.format("parquet").partitionBy("outcome").option("path", path)
+    return subscription.run(writer)
 
 
 def read_outcome(spark: SparkSession, path: str, outcome: str = "accepted") -> DataFrame:
     """The `accepted` or `rejected` rows that `append_by_outcome` has committed, if any."""
     schema = StructType.fromJson(files.read_json(spark, f"{path}/{_SCHEMA_FILE}"))
     rows = spark.read.schema(schema).parquet(path)
-    return rows.where(rows.outcome == outcome).drop("outcome")
+    return rows.where(F.col("outcome") == outcome).drop("outcome")
 
 
 def keep_totals(
@@ -52,7 +50,7 @@ def keep_totals(
     subscription.claim(table.spark, path)
 
     def upsert(changed: DataFrame, batch_no: int) -> None:
-        table.upsert(changed.selectExpr("*", f"{batch_no}L AS batch_no"))
+        table.upsert(changed.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
 
     return subscription.run(totals.writeStream.outputMode("update").foreachBatch(upsert))
 

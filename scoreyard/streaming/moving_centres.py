@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreyard.layouts import Layout
 from scoreyard.models import ClusterModel
 from scoreyard.models.store import load_model, load_notes, save_model
-from scoreyard.sources.tables import read_partitions, replace_partitions
+from scoreyard.storage.tables import read_partitions, replace_partitions
 from scoreyard.streaming.serving import usable_messages
 from scoreyard.streaming.subscriptions import Subscription
-from scoreyard.training.clusters import cluster_sums, moved_to_means
+from scoreyard.training.clusters import moved_to_means
 
 
 def follow_stream(
@@ -23,38 +24,34 @@ def follow_stream(
     A batch's messages go to their nearest current centre for good. Then each centre moves to the
     mean of all messages that it has ever received, and the model is saved.
 
-    The running sums and the batch number are saved in one step with the centres, and last. So a
+    The running totals and the batch number are saved in one step with the centres, and last. So a
     replayed batch is either recognised and skipped, or meets the same centres as the first time.
     """
     subscription.claim(spark, table)
     stream_id = subscription.identity(spark)
 
     def apply_batch(points: DataFrame, batch_no: int) -> None:
-        progress = load_notes(spark, slot)
-        if progress.get("stream") != stream_id:
-            progress = {"batch_no": -1, "counts": 0, "sums": 0.0}
-        if batch_no <= progress["batch_no"]:
-            return
-        model = load_model(spark, slot, ClusterModel)
-        assigned = model.score(points, layout).selectExpr(
-            "msg_id", *layout.feature_columns, "cluster_no", f"{batch_no}L AS batch_no"
-        )
-        counts, sums = cluster_sums(replace_partitions(assigned, table, "batch_no"), model, layout)
-        counts, sums = counts + np.array(progress["counts"]), sums + np.array(progress["sums"])
-        notes = {
-            "stream": stream_id,
-            "batch_no": batch_no,
-            "counts": counts.tolist(),
-            "sums": sums.tolist(),
-        }
-        save_model(spark, moved_to_means(model, counts, sums), slot, notes)
-
-    points = usable_messages(subscription.messages(spark), layout.features_and())
-    points = points.selectExpr("msg_id", *layout.feature_columns)
+        model, progress = load_model(spark, slot, ClusterModel), load_notes(spark, slot)
+        totals = np.zeros((len(model.centres), 1 + len(model.features)))
+        if progress.get("stream") == stream_id:
+            if batch_no <= progress["batch_no"]:
+                return
+            totals += progress["totals"]
+        assigned = model.score(points, layout).withColumn("batch_no", F.lit(batch_no))
+        stored = replace_partitions(assigned.drop("squared_distance"), table, "batch_no")
+        added = stored.groupBy("cluster_no").agg(F.count("*"), *map(F.sum, model.inputs(layout)))
+        for cluster_no, *total in added.collect():
+            totals[cluster_no] += total
+        progress = {"stream": stream_id, "batch_no": batch_no, "totals": totals.tolist()}
+        save_model(spark, moved_to_means(model, totals), slot, progress)
+
+    usable = usable_messages(subscription.messages(spark), layout.features_and())
+    points = usable.select("msg_id", *layout.feature_columns)
     return subscription.run(points.writeStream.foreachBatch(apply_batch))
 
 
 def read_assignments(spark: SparkSession, table: str, layout: Layout) -> DataFrame:
     """Each message that `follow_stream` has used: `msg_id`, features, `cluster_no`, `batch_no`."""
-    features = "".join(f"{column} double, " for column in layout.feature_columns)
-    return read_partitions(spark, table, f"msg_id bigint, {features}cluster_no int, batch_no bigint")
+    features = ", ".join(f"{column} double" for column in layout.feature_columns)
+    schema = f"msg_id bigint, {features}, cluster_no int, batch_no bigint"
+    return read_partitions(spark, table, schema)

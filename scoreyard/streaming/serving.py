@@ -10,16 +10,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scoreyard.functions.literals import named_map, quoted, text_literal
 from scoreyard.functions.text import json_object
 from scoreyard.layouts import Layout
 from scoreyard.models import Model
 from scoreyard.operators.preparation import finite_rows
-from scoreyard.operators.quarantine import OnInvalid, handle_invalid, mark_faults
-from scoreyard.sources.json_records import PAYLOAD_TEXT, parse_json
+from scoreyard.operators.quarantine import OnInvalid, handle_invalid, is_accepted, mark_faults
+from scoreyard.sources.json_records import parse_json
 from scoreyard.streaming.brokers import Broker, Start
 from scoreyard.streaming.subscriptions import Subscription
 
@@ -27,35 +27,34 @@ REJECTED_SUFFIX = ".rejected"
 VALID_SUFFIX = ".valid"
 
 _POSITION = ("msg_id", "partition_no", "msg_offset", "sent_at")
-_COMPLAINT = "concat_ws(' ', 'message', msg_id, 'of topic', topic, 'is invalid:', reason, bad_field)"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Scorer:
     """What a topic's messages look like, and what is published for each.
 
-    `result` gives the expression for each key of the published JSON, over the layout's columns and
-    the model's outputs. `start` is where a first run begins unless told otherwise. A `confidential`
+    `result` gives the column for each key of the published JSON, over the layout's columns and the
+    model's outputs. `start` is where a first run begins unless told otherwise. A `confidential`
     scorer passes on no message keys, and its dead letters say only where the original lies.
     """
 
     layout: Layout
-    result: Mapping[str, str]
+    result: Mapping[str, Column]
     start: Start = "latest"
     confidential: bool = False
 
 
-def field_values(layout: Layout, without: Sequence[str] = ()) -> dict[str, str]:
+def field_values(layout: Layout, without: Sequence[str] = ()) -> dict[str, Column]:
     """The layout's fields in order under their senders' names, for a JSON object."""
     if unknown := set(without) - layout.columns.keys():
         raise KeyError(f"the layout has no field {sorted(unknown)}")
-    return {name: quoted(column) for name, column in layout.columns.items() if name not in without}
+    return {name: F.col(column) for name, column in layout.columns.items() if name not in without}
 
 
 def as_messages(rows: DataFrame, layout: Layout, topic: str) -> DataFrame:
     """One JSON message per row of a table with the layout's columns, ready to publish."""
     payload = json_object(field_values(layout))
-    return rows.selectExpr(f"{text_literal(topic)} AS topic", f"{payload} AS payload")
+    return rows.select(F.lit(topic).alias("topic"), payload.alias("payload"))
 
 
 def usable_messages(messages: DataFrame, layout: Layout) -> DataFrame:
@@ -63,6 +62,17 @@ def usable_messages(messages: DataFrame, layout: Layout) -> DataFrame:
     return finite_rows(parse_json(messages, layout), layout.feature_columns)
 
 
+def replies(scored: DataFrame, result: Mapping[str, Column], model: Model, topic: str) -> DataFrame:
+    """For each scored message, a message on `topic` that holds the `result` as a JSON object."""
+    return scored.select(
+        *_POSITION,
+        "msg_key",
+        json_object(result).cast("binary").alias("payload"),
+        _headers(model_name=F.lit(model.model_name)).alias("headers"),
+        F.lit(topic).alias("topic"),
+    )
+
+
 def result_messages(
     messages: DataFrame,
     scorer: Scorer,
@@ -72,14 +82,17 @@ def result_messages(
 ) -> DataFrame:
     """A result on `topic` per usable message; kept unusable ones go to `<topic>.rejected`."""
     marked = mark_faults(parse_json(messages, scorer.layout), scorer.layout)
-    scored = model.score(handle_invalid(marked, "reason IS NULL", on_invalid, _COMPLAINT), scorer.layout)
-    key, original = ("string(NULL)", "NULL") if scorer.confidential else ("msg_key", "payload")
-    return scored.selectExpr(
+    scored = model.score(_under_policy(marked, on_invalid), scorer.layout)
+    key, original = F.col("msg_key"), F.col("payload")
+    if scorer.confidential:
+        key, original = F.lit(None).cast("string"), F.lit(None)
+    result = json_object(scorer.result).cast("binary")
+    return scored.select(
         *_POSITION,
-        f"{key} AS msg_key",
-        f"if(reason IS NULL, binary({json_object(scorer.result)}), {original}) AS payload",
-        _headers(model_name=text_literal(model.model_name)),
-        f"concat({text_literal(topic)}, if(reason IS NULL, '', '{REJECTED_SUFFIX}')) AS topic",
+        key.alias("msg_key"),
+        F.when(is_accepted(), result).otherwise(original).alias("payload"),
+        _outcome_headers(model_name=F.lit(model.model_name)),
+        F.when(is_accepted(), topic).otherwise(topic + REJECTED_SUFFIX).alias("topic"),
     )
 
 
@@ -100,43 +113,49 @@ def serve(
 def validated_messages(
     messages: DataFrame, layouts: Mapping[str, Layout], on_invalid: OnInvalid = OnInvalid.KEEP
 ) -> DataFrame:
-    """The messages of the layouts' topics, unchanged, on `<topic>.valid` or `<topic>.rejected`."""
+    """The messages of the layouts' topics, unchanged, on `<topic>.valid` or `<topic>.rejected`.
+
+    A branch per topic would read the stream once for each. Here every message passes each layout's
+    check in turn, and only its own topic's check is given a text to parse.
+    """
     topics_by_layout: dict[Layout, list[str]] = {}
     for topic, layout in layouts.items():
-        topics_by_layout.setdefault(layout.features_and(), []).append(text_literal(topic))
+        topics_by_layout.setdefault(layout.features_and(), []).append(topic)
     envelope = [*_POSITION, "msg_key", "payload"]
-    checked = messages.where(f"topic IN ({', '.join(map(text_literal, layouts))})").selectExpr(
-        *envelope, "topic", "string(NULL) AS _reason", "string(NULL) AS _bad_field"
-    )
+    checked = messages.where(F.col("topic").isin(*layouts)).withColumn("fault", F.lit(None))
     for layout, topics in topics_by_layout.items():
-        applies = f"topic IN ({', '.join(topics)})"
-        parsed = parse_json(checked, layout, f"if({applies}, {PAYLOAD_TEXT}, NULL)")
-        checked = mark_faults(parsed, layout).selectExpr(
-            *envelope,
-            "topic",
-            f"if({applies}, reason, _reason) AS _reason",
-            f"if({applies}, bad_field, _bad_field) AS _bad_field",
-        )
-    marked = checked.withColumnsRenamed({"_reason": "reason", "_bad_field": "bad_field"})
-    return handle_invalid(marked, "reason IS NULL", on_invalid, _COMPLAINT).selectExpr(
-        *envelope,
-        _headers(),
-        f"concat(topic, if(reason IS NULL, '{VALID_SUFFIX}', '{REJECTED_SUFFIX}')) AS topic",
+        applies = F.col("topic").isin(topics)
+        offered = checked.withColumn("text", F.when(applies, F.col("payload")))
+        fault = F.when(applies, F.struct("reason", "bad_field")).otherwise(F.col("fault"))
+        marked = mark_faults(parse_json(offered, layout, "text"), layout)
+        checked = marked.select(*envelope, "topic", fault.alias("fault"))
+    suffix = F.when(is_accepted(), VALID_SUFFIX).otherwise(REJECTED_SUFFIX)
+    return _under_policy(checked.select("*", "fault.*"), on_invalid).select(
+        *envelope, _outcome_headers(), F.concat("topic", suffix).alias("topic")
     )
 
 
 def reject_table(messages: DataFrame) -> DataFrame:
     """The dead letters among a job's output, under their original `topic`, with the reason."""
-    return messages.where(f"endswith(topic, '{REJECTED_SUFFIX}')").selectExpr(
+    return messages.where(F.col("topic").endswith(REJECTED_SUFFIX)).select(
         *_POSITION,
         "payload",
-        "headers['source_topic'] AS topic",
-        "headers['reason'] AS reason",
-        "headers['bad_field'] AS bad_field",
+        F.col("headers.source_topic").alias("topic"),
+        "headers.reason",
+        "headers.bad_field",
     )
 
 
-def _headers(**if_valid: str) -> str:
-    valid = named_map({"source_topic": "topic", **if_valid})
-    rejected = named_map({"source_topic": "topic", "reason": "reason", "bad_field": "bad_field"})
-    return f"if(reason IS NULL, {valid}, {rejected}) AS headers"
+def _under_policy(marked: DataFrame, on_invalid: OnInvalid) -> DataFrame:
+    fault = F.concat_ws(" ", "reason", "bad_field")
+    complaint = F.format_string("message %d of topic %s is invalid: %s", "msg_id", "topic", fault)
+    return handle_invalid(marked, is_accepted(), on_invalid, complaint)
+
+
+def _outcome_headers(**if_accepted: Column) -> Column:
+    rejected = _headers(reason=F.col("reason"), bad_field=F.col("bad_field"))
+    return F.when(is_accepted(), _headers(**if_accepted)).otherwise(rejected).alias("headers")
+
+
+def _headers(**entries: Column) -> Column:
+    return F.map_from_arrays(F.lit(["source_topic", *entries]), F.array("topic", *entries.values()))

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from scoreyard.sources import files
+from scoreyard.storage import files
 from scoreyard.streaming.brokers import Broker, FolderBroker, Start, Topics
 
 _SUBSCRIPTION_FILE = "subscription.json"
@@ -48,7 +48,7 @@ class Subscription:
         return self.broker.subscribe(spark, self.topics, self._registration(spark)["position"])
 
     def identity(self, spark: SparkSession) -> str:
-        """A name that stays the same over restarts from this checkpoint, and is new with a new one."""
+        """A name that lasts over restarts from this checkpoint, and is new with a new one."""
         return self._registration(spark)["id"]
 
     def run(self, writer: DataStreamWriter) -> StreamingQuery:

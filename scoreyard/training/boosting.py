@@ -16,17 +16,17 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from scoreyard.functions.literals import quoted
-from scoreyard.functions.numbers import bin_number
+from scoreyard.functions.formulas import bin_number
 from scoreyard.layouts import Layout
 from scoreyard.models import TreeModel
 from scoreyard.models.mllib import from_mllib
-from scoreyard.operators.feature_reports import quantile_bins
+from scoreyard.operators.binning import quantile_bins
 from scoreyard.operators.preparation import feature_vector
-from scoreyard.operators.shaping import aggregate
-from scoreyard.sources.scratch import shared_folder
+from scoreyard.storage.scratch import shared_folder
+from scoreyard.training.examples import NoTrainingRows, require_rows
 
 MAX_HISTOGRAM_CELLS = 1 << 18
 
@@ -60,7 +60,8 @@ def fit_boosted_trees(
     """Fit one tree to the label at full weight, and the others to the remaining error."""
     if not boosting.fits_histogram(len(layout.features)):
         return _fit_with_mllib(rows, layout, label, name, boosting, seed)
-    histogram = _histogram(rows, rows, layout.feature_columns, label, boosting.max_bins)
+    boundaries = _boundaries(rows, layout.feature_columns, boosting.max_bins, name)
+    histogram = _histogram(rows, boundaries, F.col(label))
     weights = [1.0] + [boosting.step] * (boosting.n_trees - 1)
     nodes = _boost(histogram, dict(enumerate(weights)), boosting.max_depth)
     return TreeModel(name, layout.features, weights, nodes)
@@ -72,27 +73,33 @@ def extend_boosted_trees(
     """Keep the model's trees and add more, fitted to its remaining error on the rows."""
     if not boosting.fits_histogram(len(model.features)):
         raise ValueError(f"extending a model needs at most {MAX_HISTOGRAM_CELLS} cells of bins")
-    columns = [layout.columns[feature] for feature in model.features]
-    scored = model.score(rows, layout)
-    histogram = _histogram(rows, scored, columns, f"{label} - prediction", boosting.max_bins)
+    boundaries = _boundaries(rows, model.inputs(layout), boosting.max_bins, name)
+    error = F.col(label) - F.col("prediction")
+    histogram = _histogram(model.score(rows, layout), boundaries, error)
     added = {len(model.tree_weights) + n: boosting.step for n in range(boosting.n_trees)}
     nodes = [*model.nodes, *_boost(histogram, added, boosting.max_depth)]
     return TreeModel(name, model.features, [*model.tree_weights, *added.values()], nodes)
 
 
-def _histogram(
-    rows: DataFrame, labelled: DataFrame, columns: Sequence[str], target: str, max_bins: int
-) -> _Histogram:
-    """Find the bins in one scan of `rows`, and fill the cells in one scan of `labelled`."""
+def _boundaries(
+    rows: DataFrame, columns: Sequence[str], max_bins: int, model_name: str
+) -> dict[str, list[float]]:
+    """Each column's distinct bin boundaries, from one scan."""
     cuts = quantile_bins(rows, columns, max_bins).collect()
     if not cuts:
-        raise ValueError("there are no rows to fit trees to")
-    boundaries = [sorted({cut.boundary for cut in cuts if cut.feature == c}) for c in columns]
-    bins = [f"{bin_number(quoted(c), boundaries[n])} AS bin{n}" for n, c in enumerate(columns)]
-    cells = aggregate(labelled, bins, n_rows="count(*)", mean=f"avg({target})").toArrow()
+        raise NoTrainingRows(model_name)
+    return {name: sorted({cut.boundary for cut in cuts if cut.feature == name}) for name in columns}
+
+
+def _histogram(rows: DataFrame, boundaries: dict[str, list[float]], target: Column) -> _Histogram:
+    """Fill the cells in one scan. They are sorted, so that the trees don't depend on task order."""
+    bins = [bin_number(name, cuts).alias(f"bin_{name}") for name, cuts in boundaries.items()]
+    cells = rows.groupBy(*bins).agg(F.count("*").alias("n"), F.avg(target).alias("mean")).toArrow()
     cells = cells.sort_by([(name, "ascending") for name in cells.column_names])
     *cell_bins, counts, means = (column.to_numpy() for column in cells.columns)
-    return _Histogram(boundaries, np.array(cell_bins, "intp"), counts.astype(float), means)
+    return _Histogram(
+        list(boundaries.values()), np.array(cell_bins, "intp"), counts.astype(float), means
+    )
 
 
 def _boost(histogram: _Histogram, weights: dict[int, float], max_depth: int) -> list[dict]:
@@ -148,5 +155,5 @@ def _fit_with_mllib(
         maxBins=boosting.max_bins,
         seed=seed,
     )
-    fitted = estimator.fit(rows.select(label, feature_vector(layout.feature_columns)))
-    return from_mllib(fitted, name, layout.features)
+    examples = require_rows(rows, name).select(label, feature_vector(layout.feature_columns))
+    return from_mllib(estimator.fit(examples), name, layout.features)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scoreyard.functions.text import words
 from scoreyard.layouts import Layout
@@ -15,7 +18,12 @@ from scoreyard.models import LinearModel, NetworkModel, WordModel
 from scoreyard.models.linear import whole_text
 from scoreyard.models.mllib import from_mllib, logistic_parameters
 from scoreyard.operators.preparation import feature_vector
-from scoreyard.operators.shaping import aggregate
+from scoreyard.operators.shaping import spread
+from scoreyard.training.examples import NoTrainingRows, require_rows
+
+# With fewer rows than this, starting a task takes longer than its pass through a network.
+_MIN_ROWS_PER_TASK = 10_000
+_ROWS_PER_BLOCK = 512
 
 
 def fit_logistic(
@@ -40,7 +48,8 @@ def fit_logistic(
         maxIter=max_iterations,
         tol=tolerance,
     )
-    return from_mllib(estimator.fit(_examples(rows, layout, label)), name, layout.features)
+    examples = require_rows(rows, name).select(label, feature_vector(layout.feature_columns))
+    return from_mllib(estimator.fit(examples), name, layout.features)
 
 
 def fit_network(
@@ -51,15 +60,34 @@ def fit_network(
     hidden_layers: Sequence[int],
     seed: int,
     max_iterations: int = 100,
+    tolerance: float = 1e-3,
 ) -> NetworkModel:
-    """Fit a network with sigmoid hidden layers and a softmax output, by log loss."""
+    """Fit a network with sigmoid hidden layers and a softmax output, by log loss.
+
+    Each iteration is a pass over the rows, and standardised features need far fewer of them. The
+    fit ends early once twenty iterations together gain less than `tolerance` times the first loss.
+    The model returned takes the features unscaled.
+    """
+    columns = layout.feature_columns
+    n_rows, means, spreads = rows.agg(
+        F.count("*"),
+        F.array(*map(F.avg, columns)),
+        F.array(*(F.when(F.min(c) < F.max(c), F.stddev_pop(c)).otherwise(1.0) for c in columns)),
+    ).first()
+    if not n_rows:
+        raise NoTrainingRows(name)
+    standardised = [(F.col(c) - m) / s for c, m, s in zip(columns, means, spreads, strict=True)]
+    examples = spread(rows.select(label, *columns), max_tasks=n_rows // _MIN_ROWS_PER_TASK)
     estimator = MultilayerPerceptronClassifier(
         labelCol=label,
-        layers=[len(layout.features), *hidden_layers, 2],
+        layers=[len(columns), *hidden_layers, 2],
         maxIter=max_iterations,
+        tol=tolerance,
+        blockSize=_ROWS_PER_BLOCK,
         seed=seed,
     )
-    return from_mllib(estimator.fit(_examples(rows, layout, label)), name, layout.features)
+    fitted = estimator.fit(examples.select(label, feature_vector(standardised)))
+    return _for_unscaled_inputs(from_mllib(fitted, name, layout.features), means, spreads)
 
 
 def fit_word_model(
@@ -75,18 +103,24 @@ def fit_word_model(
 
     Counts aren't standardised, so the penalty holds back rare words the most.
     """
-    texts = rows.selectExpr(label, f"{words(whole_text(layout))} AS words")
+    texts = require_rows(rows, name).select(label, words(whole_text(layout)).alias("words"))
     counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size)
     counts = counter.fit(texts)
     vocabulary = counts.vocabulary
     if not vocabulary:
-        ones, zeros = aggregate(rows, [], ones=f"count_if({label} = 1)", zeros=f"count_if({label} = 0)").first()
-        return WordModel(name, [], [], math.log((ones + 0.5) / (zeros + 0.5)))
+        ones, total = rows.agg(F.sum(label), F.count("*")).first()
+        return WordModel(name, [], [], math.log((ones + 0.5) / (total - ones + 0.5)))
     estimator = LogisticRegression(
         labelCol=label, regParam=penalty, maxIter=max_iterations, standardization=False
     )
     return WordModel(name, vocabulary, *logistic_parameters(estimator.fit(counts.transform(texts))))
 
 
-def _examples(rows: DataFrame, layout: Layout, label: str) -> DataFrame:
-    return rows.select(label, feature_vector(layout.feature_columns))
+def _for_unscaled_inputs(
+    model: NetworkModel, means: Sequence[float], spreads: Sequence[float]
+) -> NetworkModel:
+    """Fold the standardisation of the inputs into the network's first layer."""
+    first, *others = model.layer_matrices()
+    weights = first[:-1] / np.array(spreads)[:, None]
+    biases = first[-1] - np.array(means) @ weights
+    return replace(model, weights=np.concatenate([weights, biases, *others], axis=None).tolist())

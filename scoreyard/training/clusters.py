@@ -1,57 +1,132 @@
-"""Euclidean k-means, from scratch or from a saved model's centres."""
+"""Euclidean k-means: one clustering, several at once, or further iterations of saved ones.
+
+The *totals* of a clustering are an array with a row per centre: the number of its points, then
+their sum in each feature.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scoreyard.layouts import Layout
 from scoreyard.models import ClusterModel
 from scoreyard.models.mllib import from_mllib
+from scoreyard.operators.array_sums import collect_sums
 from scoreyard.operators.preparation import feature_vector
-from scoreyard.operators.shaping import aggregate
+from scoreyard.training.examples import NoTrainingRows, require_rows
+
+_CANDIDATE_DRAWS = 3
 
 
 def fit_kmeans(
     points: DataFrame, layout: Layout, name: str, k: int, seed: int, max_iterations: int = 5
 ) -> ClusterModel:
     """Fit up to `k` centres with MLlib; there are fewer if there are fewer distinct points."""
-    vectors = points.select(feature_vector(layout.feature_columns))
+    vectors = require_rows(points, name).select(feature_vector(layout.feature_columns))
     fitted = KMeans(k=k, maxIter=max_iterations, seed=seed).fit(vectors)
     return from_mllib(fitted, name, layout.features)
 
 
+def fit_kmeans_for_each(
+    points: DataFrame,
+    layout: Layout,
+    name: str,
+    counts: Sequence[int],
+    seed: int,
+    iterations: int = 5,
+) -> list[ClusterModel]:
+    """Fit a clustering `<name>_k<count>` with up to each count of centres, in shared scans.
+
+    MLlib would cache the points and scan them a dozen times for each count. Here candidates are
+    drawn once, merged down to each count, and then all clusterings iterate together.
+    """
+    candidates = _draw_candidates(points, layout, name, max(counts), seed)
+    (totals,) = _cluster_totals(points, [candidates], layout)
+    starts = [ClusterModel(f"{name}_k{k}", layout.features, _merged(totals, k)) for k in counts]
+    return refine_centres(points, starts, layout, iterations)
+
+
 def refine_centres(
-    points: DataFrame, model: ClusterModel, layout: Layout, iterations: int
-) -> ClusterModel:
+    points: DataFrame, models: Sequence[ClusterModel], layout: Layout, iterations: int
+) -> list[ClusterModel]:
     """Move each centre to the mean of its points, `iterations` times; cluster numbers are kept.
 
-    MLlib's DataFrame API can't start from given centres. An iteration is one scan and aggregation.
+    MLlib's DataFrame API can't start from given centres. An iteration is one scan for all the
+    models, which must have the same features.
     """
     for _ in range(iterations):
-        counts, sums = cluster_sums(model.score(points, layout), model, layout)
-        model = moved_to_means(model, counts, sums)
-    return model
-
+        models = list(map(moved_to_means, models, _cluster_totals(points, models, layout)))
+    return list(models)
 
-def cluster_sums(
-    assigned: DataFrame, model: ClusterModel, layout: Layout
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each of the model's centres, the number and the sum of the points assigned to it."""
-    total = f"array({', '.join(f'sum({column})' for column in model.inputs(layout))})"
-    counts, sums = np.zeros(len(model.centres), "int64"), np.zeros(np.shape(model.centres))
-    for cluster in aggregate(assigned, ["cluster_no"], size="count(*)", total=total).collect():
-        counts[cluster.cluster_no], sums[cluster.cluster_no] = cluster.size, cluster.total
-    return counts, sums
 
-
-def moved_to_means(model: ClusterModel, counts: np.ndarray, sums: np.ndarray) -> ClusterModel:
+def moved_to_means(model: ClusterModel, totals: np.ndarray) -> ClusterModel:
     """The model with each centre at its points' mean; a centre without points stays."""
     centres = [
-        (total / count).tolist() if count else centre
-        for centre, count, total in zip(model.centres, counts, sums, strict=True)
+        (total[1:] / total[0]).tolist() if total[0] else centre
+        for centre, total in zip(model.centres, totals, strict=True)
     ]
     return replace(model, centres=centres)
+
+
+def _cluster_totals(
+    points: DataFrame, models: Sequence[ClusterModel], layout: Layout
+) -> list[np.ndarray]:
+    """The totals of each model, from one scan."""
+    inputs = models[0].inputs(layout)
+    centre_sets = [model.centres for model in models]
+    ends = np.cumsum([len(centres) for centres in centre_sets])
+
+    def batch_totals(columns: list[np.ndarray]) -> np.ndarray:
+        totals = []
+        for centres in centre_sets:
+            nearest, least = np.zeros(len(columns[0]), "intp"), np.full(len(columns[0]), np.inf)
+            for number, centre in enumerate(centres):
+                distance = sum(map(np.square, map(np.subtract, columns, centre)))
+                np.putmask(nearest, distance < least, number)
+                np.minimum(least, distance, out=least)
+            totals.append([np.bincount(nearest, each, len(centres)) for each in [None, *columns]])
+        return np.hstack(totals).T
+
+    stacked = collect_sums(points.select(*inputs), batch_totals, (ends[-1], 1 + len(inputs)))
+    return np.split(stacked, ends[:-1])
+
+
+def _draw_candidates(
+    points: DataFrame, layout: Layout, name: str, per_draw: int, seed: int
+) -> ClusterModel:
+    """Draw points in proportion to their squared distance from those drawn before.
+
+    This is the oversampling of k-means|| (Bahmani et al., VLDB 2012). Taking the highest weights
+    divided by an exponential variate is a weighted draw that needs no total, and so only one scan.
+    """
+    drawn: dict[tuple[float, ...], None] = {}
+    weighted = points.withColumn("squared_distance", F.lit(1.0))
+    for draw_no in range(_CANDIDATE_DRAWS):
+        if drawn:
+            weighted = ClusterModel(name, layout.features, list(drawn)).score(points, layout)
+        priority = F.try_divide("squared_distance", -F.log(F.rand(seed + draw_no)))
+        ranked = weighted.select(*layout.feature_columns, priority.alias("_priority"))
+        drawn |= {row[:-1]: None for row in ranked.orderBy(F.desc("_priority")).take(per_draw)}
+        if not drawn:
+            raise NoTrainingRows(name)
+    return ClusterModel(name, layout.features, list(drawn))
+
+
+def _merged(totals: np.ndarray, k: int) -> list[list[float]]:
+    """At most `k` centres, by merging the two clusters that add the least cost (Ward's method)."""
+    totals = totals[totals[:, 0] > 0]
+    while True:
+        sizes, means = totals[:, :1], totals[:, 1:] / totals[:, :1]
+        if len(totals) <= k:
+            return means.tolist()
+        first, second = np.triu_indices(len(totals), 1)
+        costs = np.square(means[first] - means[second]) / (1 / sizes[first] + 1 / sizes[second])
+        cheapest = costs.sum(axis=1).argmin()
+        pair = [first[cheapest], second[cheapest]]
+        totals = np.vstack([np.delete(totals, pair, axis=0), totals[pair].sum(axis=0)])

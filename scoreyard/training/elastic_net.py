@@ -10,15 +10,15 @@ about ten passes in all (Friedman, Hastie and Tibshirani, J. Stat. Software 33,
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from scoreyard.layouts import Layout
 from scoreyard.models import LinearModel
-from scoreyard.operators.shaping import aggregate
+from scoreyard.operators.array_sums import collect_sums
 
 NO_FOLD = -1
 
@@ -39,7 +39,7 @@ def fit_candidates(
 
     There is no model where those rows hold only one class. `NO_FOLD` holds out nothing.
     """
-    examples = examples.selectExpr("label", "fold", *layout.feature_columns).persist()
+    examples = examples.select("label", "fold", *layout.feature_columns).persist()
     try:
         candidates = [
             _Candidate(fitted_rows, penalty, l1_share)
@@ -106,15 +106,17 @@ class _Candidate:
 
 def _describe(examples: DataFrame, columns: Sequence[str], folds: Sequence[int]) -> list[Row]:
     """Per held-out fold, the size and moments of the other rows, if they hold both classes."""
-    held_out = f"explode(array({', '.join(map(str, folds))})) AS held_out"
-    spreads = (f"if(min({c}) < max({c}), stddev_samp({c}), 0D)" for c in columns)
-    described = aggregate(
-        examples.selectExpr("*", held_out).where("fold != held_out"),
-        ["held_out"],
-        n_rows="count(*)",
-        positive_share="avg(label)",
-        means=f"array({', '.join(f'avg({c})' for c in columns)})",
-        spreads=f"array({', '.join(spreads)})",
+    spreads = (F.when(F.min(name) < F.max(name), F.stddev_samp(name)) for name in columns)
+    described = (
+        examples.withColumn("held_out", F.explode(F.lit(list(folds))))
+        .where(F.col("fold") != F.col("held_out"))
+        .groupBy("held_out")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg("label").alias("positive_share"),
+            F.array(*map(F.avg, columns)).alias("means"),
+            F.array(*spreads).alias("spreads"),
+        )
     )
     return [rows for rows in described.collect() if 0 < rows.positive_share < 1]
 
@@ -124,22 +126,18 @@ def _loss_sums(examples: DataFrame, candidates: Sequence[_Candidate]) -> np.ndar
     fits = [(c.held_out, c.means, c.scales, c.coefficients) for c in candidates]
     size = len(candidates[0].coefficients)
 
-    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(fits), 1 + size + size * size))
-        for batch in batches:
-            labels, folds, *columns = (column.to_numpy() for column in batch.columns)
-            features = np.array(columns)
-            inputs = np.ones((size, len(labels)))
-            for total, (held_out, means, scales, coefficients) in zip(sums, fits, strict=True):
-                inputs[1:] = (features - means[:, None]) * scales[:, None]
-                margins, counts = coefficients @ inputs, folds != held_out
-                softplus = np.logaddexp(0, margins)
-                chances = np.exp(margins - softplus)
-                total[0] += counts @ (softplus - labels * margins)
-                total[1 : 1 + size] += inputs @ (counts * (chances - labels))
-                total[1 + size :] += (inputs * (counts * chances * (1 - chances)) @ inputs.T).ravel()
-        yield pa.record_batch([np.arange(sums.size), sums.ravel()], names=["position", "value"])
-
-    per_task = examples.mapInArrow(task_sums, "position bigint, value double")
-    totals = sorted(aggregate(per_task, ["position"], value="sum(value)").collect())
-    return np.reshape([total.value for total in totals], (len(fits), -1))
+    def batch_sums(columns: list[np.ndarray]) -> np.ndarray:
+        labels, folds, features = columns[0], columns[1], np.array(columns[2:])
+        inputs, sums = np.ones((size, len(labels))), []
+        for held_out, means, scales, coefficients in fits:
+            inputs[1:] = (features - means[:, None]) * scales[:, None]
+            margins, counts = coefficients @ inputs, folds != held_out
+            softplus = np.maximum(margins, 0) + np.log1p(np.exp(-np.abs(margins)))
+            chances = np.exp(margins - softplus)
+            loss = counts @ (softplus - labels * margins)
+            gradient = inputs @ (counts * (chances - labels))
+            curvature = inputs * (counts * chances * (1 - chances)) @ inputs.T
+            sums.append(np.concatenate([loss, gradient, curvature], axis=None))
+        return np.array(sums)
+
+    return collect_sums(examples, batch_sums, (len(fits), 1 + size + size * size))

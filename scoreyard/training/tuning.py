@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from scoreyard.functions.literals import double_literal
 from scoreyard.functions.numbers import softplus
+from scoreyard.functions.rows import one_row_each
 from scoreyard.layouts import Layout
-from scoreyard.operators.shaping import aggregate, rows_of
+from scoreyard.operators.shaping import small_table
 from scoreyard.training.elastic_net import NO_FOLD, fit_candidates
 
 
@@ -18,16 +18,15 @@ def penalty_path(
     rows: DataFrame, layout: Layout, label: str, penalties: Sequence[float], l1_share: float
 ) -> DataFrame:
     """The `coefficient` of each `term` at each `penalty`; no rows unless both classes occur."""
-    examples = rows.selectExpr(*layout.feature_columns, f"{label} AS label", "0 AS fold")
+    examples = rows.withColumns({"label": F.col(label), "fold": F.lit(0)})
     models = fit_candidates(examples, layout, penalties, l1_share, [NO_FOLD])
     terms = ["intercept", *layout.feature_columns]
-    coefficients = [
-        {"penalty": penalty, "term": term, "coefficient": value}
+    path = [
+        (penalty, term, value)
         for (penalty, _), model in models.items()
         for term, value in zip(terms, [model.intercept, *model.weights], strict=True)
     ]
-    schema = pa.schema({"penalty": pa.float64(), "term": pa.string(), "coefficient": pa.float64()})
-    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(coefficients, schema))
+    return small_table(rows.sparkSession, path, "penalty double, term string, coefficient double")
 
 
 def cross_validate(
@@ -44,30 +43,32 @@ def cross_validate(
     A row's fold is its whole-number `group` modulo `n_folds`, so a group is never on both sides.
     Rows without a group are left out, and so is a fold whose other rows hold only one class.
     """
-    examples = rows.where(f"{group} IS NOT NULL").selectExpr(
-        *layout.feature_columns, f"{label} AS label", f"int(pmod({group}, {n_folds})) AS fold"
+    examples = rows.where(F.isnotnull(group)).withColumns(
+        {"label": F.col(label), "fold": F.pmod(group, n_folds).cast("int")}
     )
     models = fit_candidates(examples, layout, penalties, l1_share, range(n_folds))
 
-    def held_out_margin(penalty: float) -> str:
+    def held_out_margin(penalty: float) -> Column:
         margins = (
-            f"WHEN {fold} THEN {models[penalty, fold].margin(layout)}"
+            F.when(F.col("fold") == fold, models[penalty, fold].margin(layout))
             for fold in range(n_folds)
             if (penalty, fold) in models
         )
-        return f"CASE fold WHEN {NO_FOLD} THEN double(NULL) {' '.join(margins)} END"
+        return F.coalesce(*margins, F.lit(None).cast("double"))
 
-    per_penalty = rows_of(
-        {"penalty": double_literal(penalty), "margin": held_out_margin(penalty)}
+    per_penalty = one_row_each(
+        {"penalty": F.lit(float(penalty)), "margin": held_out_margin(penalty)}
         for penalty in penalties
     )
-    losses = aggregate(
-        examples.selectExpr("fold", "label", per_penalty).where("margin IS NOT NULL"),
-        ["penalty", "fold"],
-        n_test="count(*)",
-        log_loss=f"avg({softplus('(1 - 2 * label) * margin')})",
-    )
-    ranked = losses.selectExpr("*", "avg(log_loss) OVER (PARTITION BY penalty) AS mean_loss")
-    return ranked.selectExpr(
-        "* EXCEPT (mean_loss)", "rank() OVER (ORDER BY mean_loss, penalty DESC) = 1 AS is_best"
+    loss = softplus((1 - 2 * F.col("label")) * F.col("margin"))
+    # Both windows see one row per penalty and fold.
+    best_first = Window.orderBy("mean_loss", F.desc("penalty"))
+    return (
+        examples.select("fold", "label", per_penalty)
+        .where(F.isnotnull("margin"))
+        .groupBy("penalty", "fold")
+        .agg(F.count("*").alias("n_test"), F.avg(loss).alias("log_loss"))
+        .withColumn("mean_loss", F.avg("log_loss").over(Window.partitionBy("penalty")))
+        .withColumn("is_best", F.rank().over(best_first) == 1)
+        .drop("mean_loss")
     )
