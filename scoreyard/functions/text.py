@@ -1,4 +1,4 @@
-"""Text clean-up and the JSON forms of published messages."""
+"""Splitting and cleaning text, and the JSON forms of published messages."""
 
 from __future__ import annotations
 
@@ -12,6 +12,25 @@ from scoreyard.functions.rows import struct_of
 # How times are written in published messages.
 _JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "timeZone": "UTC"}
 
+_CELL_AND_COMMA = '((?:"[^"]*+")*+[^,]*+),'
+# A cell's outer quotes, and each doubled quote with its second half as the group.
+_QUOTING = '^"|"("?)'
+
+
+def csv_cells(line: Column) -> Column:
+    """The cells of a line of CSV, without their quoting; a cell in quotes may hold commas.
+
+    No text can upset this. `from_csv` fails the job on a line with over 20,480 cells, and a U+FFFF
+    in one line makes it misread the next.
+    """
+
+    def unquoted(cell: Column) -> Column:
+        return F.when(cell.like('"%"'), F.regexp_replace(cell, _QUOTING, "$1")).otherwise(cell)
+
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA))
+    with_quotes = F.transform(as_written, unquoted)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
 
 def words(text: Column) -> Column:
     """The longest runs of ASCII letters, in lower case.

@@ -14,8 +14,10 @@ from scoreyard.models.store import save_model
 from scoreyard.operators.lookup import find
 from scoreyard.operators.ordering import latest_per_key
 from scoreyard.operators.quarantine import is_accepted, mark_faults, with_outcome
+from scoreyard.operators.shaping import spread
 from scoreyard.operators.splitting import training_rows
 from scoreyard.sources.json_records import parse_json
+from scoreyard.storage.scratch import cached
 from scoreyard.streaming.brokers import Broker
 from scoreyard.streaming.keyed_table import KeyedTable
 from scoreyard.streaming.serving import REJECTED_SUFFIX
@@ -46,7 +48,7 @@ def train_sentiment(lines: DataFrame, slot: str, output: str) -> DataFrame:
     Writes the table `records` under `output`. Returns every rated line with its `label`, `split`,
     `probability` and `prediction`.
     """
-    records = parse_json(lines, REVIEW, "line_text")
+    records = parse_json(spread(lines), REVIEW, "line_text")
     rows = split_usable_records(records, REVIEW, output, TRAIN_SHARE, SEED, ["overall"])
     model = fit_word_model(with_label(training_rows(rows)), REVIEW, "label", "review_sentiment")
     save_model(lines.sparkSession, model, slot)
@@ -90,14 +92,11 @@ def serve_reviews(
     """Start scoring messages into `review_table`; those without a key go to `rejected_reviews`."""
 
     def upsert(marked: DataFrame, _batch_no: int) -> None:
-        marked.persist()
-        try:
+        with cached(marked):
             _upsert_latest(marked, model, review_table(spark, path))
             rejected_reviews(spark, path).upsert(
                 marked.where(~is_accepted()).select(*_LOG_POSITION, *_VERSION, "payload", "reason")
             )
-        finally:
-            marked.unpersist()
 
     marked = mark_faults(parse_json(subscription.messages(spark), REVIEW), REVIEW, ["_id"])
     return subscription.run(with_outcome(marked, "payload").writeStream.foreachBatch(upsert))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreyard.functions.text import json_vector, location
-from scoreyard.layouts import ENERGY, TOPIC_LAYOUTS, TRIP
+from scoreyard.layouts import TOPIC_LAYOUTS, Layout
+from scoreyard.models import ClusterModel, LinearModel, NetworkModel, TreeModel
 from scoreyard.models.store import load_model
 from scoreyard.operators.quarantine import OnInvalid
 from scoreyard.streaming.brokers import open_broker, parse_start
@@ -23,25 +24,33 @@ SCORER_KINDS = ("trips", "energy", *PATIENT_KINDS)
 # The fields of a consult that identify its patient.
 PATIENT_IDENTITY = ("nom_patient", "prenom_patient", "telephone_patient")
 
+_DIAGNOSIS_MODELS = (LinearModel, NetworkModel)
+
+
+def scored_layout(kind: str) -> Layout:
+    """The layout of a kind of message that has a scorer."""
+    if kind not in SCORER_KINDS:
+        raise ValueError(f"the kind of message must be one of {SCORER_KINDS}, not {kind!r}")
+    return TOPIC_LAYOUTS[kind]
+
 
 def topic_scorer(kind: str, plain_arrays: bool = False) -> Scorer:
     """The scorer for a kind of message. Vectors look like MLlib's unless `plain_arrays` is set."""
+    layout = scored_layout(kind)
     vector = F.array if plain_arrays else json_vector
     if kind == "trips":
         zone = {"features": vector(F.col("lat"), F.col("lon")), "prediction": F.col("cluster_no")}
-        return Scorer(TRIP, field_values(TRIP) | zone, start="earliest")
+        return Scorer(layout, (ClusterModel,), field_values(layout) | zone, start="earliest")
     if kind == "energy":
-        fields = field_values(ENERGY, without=["lat", "lon", "Energy_consomme"])
-        return Scorer(ENERGY, fields | {"prediction": F.col("prediction")} | _time_and_place())
-    if kind in PATIENT_KINDS:
-        layout = TOPIC_LAYOUTS[kind]
-        verdict = {
-            "rawPrediction": vector(F.col("raw_0"), F.col("raw_1")),
-            "probability": vector(1 - F.col("probability"), F.col("probability")),
-            "prediction": F.col("prediction"),
-        }
-        return Scorer(layout, field_values(layout) | verdict | _time_and_place())
-    raise ValueError(f"the kind of scorer must be one of {SCORER_KINDS}, not {kind!r}")
+        fields = field_values(layout, without=["lat", "lon", "Energy_consomme"])
+        forecast = {"prediction": F.col("prediction")}
+        return Scorer(layout, (TreeModel,), fields | forecast | _time_and_place())
+    verdict = {
+        "rawPrediction": vector(F.col("raw_0"), F.col("raw_1")),
+        "probability": vector(1 - F.col("probability"), F.col("probability")),
+        "prediction": F.col("prediction"),
+    }
+    return Scorer(layout, _DIAGNOSIS_MODELS, field_values(layout) | verdict | _time_and_place())
 
 
 def redacted_scorer(kind: str = "consults", withheld: Sequence[str] = PATIENT_IDENTITY) -> Scorer:
@@ -50,7 +59,8 @@ def redacted_scorer(kind: str = "consults", withheld: Sequence[str] = PATIENT_ID
         raise ValueError(f"fields can be withheld from {PATIENT_KINDS}, not from {kind!r}")
     layout = TOPIC_LAYOUTS[kind]
     verdict = {"probability": F.col("probability"), "prediction": F.col("prediction")}
-    return Scorer(layout, field_values(layout, without=withheld) | verdict, confidential=True)
+    result = field_values(layout, without=withheld) | verdict
+    return Scorer(layout, _DIAGNOSIS_MODELS, result, confidential=True)
 
 
 @dataclass(frozen=True)

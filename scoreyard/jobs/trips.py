@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scoreyard.functions.formulas import constant_array
 from scoreyard.functions.numbers import is_finite
-from scoreyard.functions.rows import evaluated_once, item_at
+from scoreyard.functions.rows import item_at
 from scoreyard.functions.times import utc_hour, utc_hour_start, utc_weekday
 from scoreyard.jobs.records import split_usable_records
 from scoreyard.jobs.scorers import topic_scorer
@@ -18,13 +18,14 @@ from scoreyard.layouts import TRIP
 from scoreyard.models import ClusterModel
 from scoreyard.models.store import load_model, save_model
 from scoreyard.operators.ordering import top_per_group
-from scoreyard.operators.preparation import finite_rows
+from scoreyard.operators.preparation import conform, finite_rows
 from scoreyard.operators.quarantine import is_accepted, mark_faults
 from scoreyard.operators.shaping import spread
 from scoreyard.operators.splitting import training_rows
 from scoreyard.reports.clusters import cluster_profile, radius_percentiles
 from scoreyard.sources.csv_records import parse_csv
 from scoreyard.sources.json_records import parse_json
+from scoreyard.sources.warehouse import SCHEMAS
 from scoreyard.storage.tables import write_table
 from scoreyard.streaming.brokers import Broker
 from scoreyard.streaming.live_tables import append_by_outcome, keep_totals
@@ -56,7 +57,7 @@ def load_trips(lines: DataFrame, table: str) -> DataFrame:
 
 def publish_trips(trips: DataFrame, broker: Broker, topic: str) -> None:
     """Publish each trip as one JSON message."""
-    broker.publish(as_messages(spread(trips), TRIP, topic))
+    broker.publish(as_messages(spread(conform(trips, SCHEMAS["trips"])), TRIP, topic))
 
 
 def train_zones(lines: DataFrame, slot: str, output: str, k: int = REPORT_ZONES) -> DataFrame:
@@ -151,15 +152,14 @@ def unusual_pickup_alerts(
     messages: DataFrame, model: ClusterModel, radii: Sequence[float], topic: str
 ) -> DataFrame:
     """An alert on `topic` for each trip message that lies beyond its zone's `usual_radii`."""
-    fit = {
-        "cluster_no": F.col("cluster_no"),
-        "distance": F.sqrt("squared_distance"),
-        "radius": constant_array(radii)[F.col("cluster_no")],
-    }
-    trips = usable_messages(messages, TRIP)
-    measured = model.score(trips, TRIP).select(*trips.columns, evaluated_once(fit))
-    alert = field_values(TRIP) | {name: F.col(name) for name in fit}
-    return replies(measured.where(F.col("distance") > F.col("radius")), alert, model, topic)
+    unusual = (
+        model.score(usable_messages(messages, TRIP), TRIP)
+        .withColumn("distance", F.sqrt("squared_distance"))
+        .withColumn("radius", constant_array(radii)[F.col("cluster_no")])
+        .where(F.col("distance") > F.col("radius"))
+    )
+    fit = {name: F.col(name) for name in ("cluster_no", "distance", "radius")}
+    return replies(unusual, field_values(TRIP) | fit, model, topic)
 
 
 def weekly_demand(trips: DataFrame, model: ClusterModel) -> DataFrame:

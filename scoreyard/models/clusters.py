@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreyard.functions.formulas import constant_array, squared_distances
+from scoreyard.functions.rows import evaluated_once
 from scoreyard.layouts import Layout
 from scoreyard.models.base import Model
 
@@ -27,7 +28,9 @@ class ClusterModel(Model):
         distances = squared_distances(self.inputs(layout), self.centres)
         least = F.array_min(distances)
         nearest = F.array_position(distances, least).cast("int") - 1
-        return rows.withColumns({"cluster_no": nearest, "squared_distance": least})
+        outputs = {"cluster_no": F.col("_nearest"), "squared_distance": F.col("_least")}
+        measured = rows.withColumns({"_nearest": nearest, "_least": least}).drop(*outputs)
+        return measured.select("*", evaluated_once(outputs)).drop("_nearest", "_least")
 
     def centre_columns(self, cluster_no: str = "cluster_no") -> list[Column]:
         """The centre of each row's cluster, as one `centre_<feature>` per feature."""

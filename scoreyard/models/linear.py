@@ -72,7 +72,8 @@ class WordModel(_WeightedModel):
 
         @F.arrow_udf(DoubleType())
         def word_margin(texts: pa.Array) -> pa.Array:
-            words = pc.split_pattern_regex(pc.ascii_lower(texts), "[^a-z]+")
+            letters = pc.replace_substring_regex(pc.ascii_lower(texts), "[^a-z ]+", " ")
+            words = pc.ascii_split_whitespace(letters)
             positions = pc.index_in(words.flatten(), vocabulary).fill_null(len(vocabulary))
             text_numbers = pc.list_parent_indices(words).to_numpy()
             sums = np.bincount(text_numbers, weights[positions.to_numpy()], len(texts))

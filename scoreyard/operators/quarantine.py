@@ -41,16 +41,16 @@ def mark_faults(records: DataFrame, layout: Layout, required: Sequence[str] = ()
     of the other `required` fields is null or, being a number, isn't finite.
     """
     readable = F.col("readable") if "readable" in records.columns else F.lit(True)
-    fields = {field.name: field for field in layout.fields}
-    faults = [_name_if_unusable(fields[name]) for name in [*layout.features, *required]]
-    reason = (
-        F.when(~readable, "unreadable")
-        .when(F.col("bad_field").isin(list(layout.features)), "bad_feature")
-        .when(F.isnotnull("bad_field"), "missing_value")
-    )
-    first_fault = F.coalesce(*faults, F.lit(None).cast("string"))
-    return records.withColumn("bad_field", F.when(readable, first_fault)).withColumn(
-        "reason", reason
+    fields, names = {field.name: field for field in layout.fields}, [*layout.features, *required]
+    reasons = ["bad_feature" if name in layout.features else "missing_value" for name in names]
+    checks = F.array(readable, *(_is_usable(fields[name]) for name in names))
+    # Positions count from 1, and 0 means that no check has failed.
+    failed = F.array_position(checks, False)
+    return records.withColumns(
+        {
+            "reason": F.lit([None, "unreadable", *reasons])[failed],
+            "bad_field": F.lit([None, None, *names]).cast("array<string>")[failed],
+        }
     )
 
 
@@ -79,6 +79,7 @@ def quarantine_lines(marked: DataFrame, path: str) -> DataFrame:
     return accepted.drop("line_text", "reason", "bad_field", "outcome")
 
 
-def _name_if_unusable(field: Field) -> Column:
-    usable = is_finite(field.column) if field.type == "double" else F.isnotnull(field.column)
-    return F.when(usable, None).otherwise(field.name)
+def _is_usable(field: Field) -> Column:
+    if field.type == "double":
+        return is_finite(field.column).eqNullSafe(True)
+    return F.isnotnull(field.column)

@@ -62,7 +62,7 @@ def biopsy_feature_moments(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def train_biopsy_logistic(spark: SparkSession, tables: str) -> DataFrame:
-    """Train and save the logistic model from the biopsy feed; returns each usable record's score."""
+    """Train and save the logistic model from the biopsy feed; returns the records' scores."""
     return _train(spark, tables, "logistic")
 
 
@@ -72,7 +72,7 @@ def train_biopsy_network(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def logistic_penalty_path(spark: SparkSession, tables: str) -> DataFrame:
-    """The converged coefficients at four penalties, which shows the measures that each one keeps."""
+    """The converged coefficients at four penalties, to show the measures that each one keeps."""
     rows = _diagnosed(spark, tables)
     return penalty_path(rows, BIOPSY, "malignant", PATH_PENALTIES, jobs.L1_SHARE)
 

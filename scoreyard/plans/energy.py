@@ -104,7 +104,7 @@ def rescore_energy_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_latest_site_forecast(spark: SparkSession, tables: str) -> DataFrame:
-    """Stream the meter topic into a table of each site's latest credit and how long it will last."""
+    """Stream the meter topic into a table of each site's latest credit and how long it lasts."""
     run = new_run_folder(spark)
     subscription, table = replay(tables, ["energy"], run), f"{run}/forecasts"
     jobs.keep_site_forecasts(spark, subscription, _trees(spark, tables), table).awaitTermination()

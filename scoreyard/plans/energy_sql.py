@@ -48,7 +48,8 @@ DAILY_ERRORS = f"""
 SELECT sent_day, count(*) AS n_scored, count(miss) AS n_labelled, sqrt(avg(miss * miss)) AS rmse,
     avg(miss) AS bias
 FROM (
-    SELECT sent_day, CASE WHEN isfinite(energy_consomme) THEN prediction - energy_consomme END AS miss
+    SELECT sent_day,
+        CASE WHEN isfinite(energy_consomme) THEN prediction - energy_consomme END AS miss
     FROM ({_SCORED_MESSAGES})
 ) GROUP BY sent_day"""
 

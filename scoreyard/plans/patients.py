@@ -100,9 +100,9 @@ def distinct_patients_by_town(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_positive_rate_by_town(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the screenings into a live table of predicted cancers per town and day."""
-    run = new_run_folder(spark)
+    run, model = new_run_folder(spark), _logistic(spark, tables)
     subscription, table = replay(tables, ["screenings"], run), f"{run}/rates"
-    jobs.keep_positive_rates(spark, subscription, _logistic(spark, tables), table).awaitTermination()
+    jobs.keep_positive_rates(spark, subscription, model, table).awaitTermination()
     return read_totals(spark, table, jobs.POSITIVE_RATES_KEY)
 
 

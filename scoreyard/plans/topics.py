@@ -57,7 +57,7 @@ def route_bad_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def subscribe_from_latest(spark: SparkSession, tables: str) -> DataFrame:
-    """What the meter topic delivers to a subscriber that joins in mid-July and skips the backlog."""
+    """What a meter subscriber gets if it joins in mid-July and skips the backlog."""
     run = new_run_folder(spark)
     subscription = replay(tables, ["energy"], run, start=NEW_SUBSCRIBER_START)
     output = FolderBroker(f"{run}/output")

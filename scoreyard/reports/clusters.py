@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from scoreyard.functions.formulas import constant_array, squared_distances
-from scoreyard.functions.rows import evaluated_once, item_at, one_row_each
+from scoreyard.functions.rows import item_at, one_row_each
 from scoreyard.layouts import Layout
 from scoreyard.models import ClusterModel
 from scoreyard.models.comparison import model_name_column, score_side_by_side, score_with_each
@@ -127,8 +127,7 @@ def farthest_places(points: DataFrame, model: ClusterModel, layout: Layout, n: i
     by n different places, so nothing nearer can be in the result, and the second scan drops it.
     """
     place = layout.feature_columns
-    fit = {"cluster_no": F.col("cluster_no"), "distance": F.sqrt("squared_distance")}
-    placed = model.score(points, layout).select(*place, evaluated_once(fit))
+    placed = model.score(points, layout).withColumn("distance", F.sqrt("squared_distance"))
     lane_no = F.pmod(F.xxhash64(*place), _LANES_PER_PLACE * n)
     reaches = [[0.0] * n for _ in model.centres]
     for cluster_no, _, reach in placed.groupBy("cluster_no", lane_no).max("distance").collect():

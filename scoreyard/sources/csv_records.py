@@ -16,23 +16,19 @@ from pyspark.sql import functions as F
 from scoreyard.functions.formulas import quoted
 from scoreyard.functions.numbers import is_number, to_number, to_whole_number
 from scoreyard.functions.rows import evaluated_once, item_at
+from scoreyard.functions.text import csv_cells
 from scoreyard.functions.times import to_instant
 from scoreyard.layouts import Field, Layout
 
-# As many as Spark's CSV reader takes by default.
-MAX_COLUMNS = 20_480
+MAX_INFERRED_COLUMNS = 10_000
 
 _CONVERTERS: dict[str, Callable[[Column], Column]] = {
-    "string": lambda cell: cell,
+    "string": lambda cell: F.when(cell != "", cell),
     "double": to_number,
     "bigint": to_whole_number,
     "int": lambda cell: to_whole_number(cell).try_cast("int"),
     "timestamp": to_instant,
 }
-_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "wrong_width"}
-# A cell and the comma after it; then a cell's outer quotes and the first of each doubled quote.
-_CELL = '((?:"[^"]*+")++|[^,]*+),'
-_QUOTING = '^"|"("?)'
 
 # From narrowest to widest; a column takes the widest type that any of its cells needs.
 _INFERRED_TYPES = ("int", "bigint", "double", "string")
@@ -48,21 +44,19 @@ def parse_csv(lines: DataFrame, layout: Layout, header: bool = False) -> DataFra
     records = _without_blanks(lines)
     if header:
         records = records.where(F.col("line_no") != 1)
-    names = [f"cell{position}" for position in range(len(layout.fields))]
-    schema = ", ".join(f"{name} string" for name in [*names, "wrong_width"])
-    cells = {field: F.col(f"_cells.{n}") for field, n in zip(layout.fields, names, strict=True)}
+    cells = {field: F.get("_cells", position) for position, field in enumerate(layout.fields)}
     values = {field.column: _CONVERTERS[field.type](cell) for field, cell in cells.items()}
-    unfit = [cell.isNotNull() & F.isnull(quoted(field.column)) for field, cell in cells.items()]
+    unfit = [(cell != "") & F.isnull(quoted(field.column)) for field, cell in cells.items()]
     return (
-        records.withColumn("_cells", F.from_csv("line_text", schema, _OPTIONS))
+        records.withColumn("_cells", csv_cells(F.col("line_text")))
         .select("*", evaluated_once(values))
-        .withColumn("malformed", reduce(or_, unfit, F.isnotnull("_cells.wrong_width")))
+        .withColumn("malformed", reduce(or_, unfit, F.size("_cells") != len(cells)))
         .drop("_cells")
     )
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
-    """Name and type each file's columns from its header and all of its cells, in one scan.
+    """Name and type each file's columns from its header and all of its cells.
 
     One row per `file_name` and `column_no`, with `column_name`, `inferred_type` and `n_values`,
     the number of non-empty cells. A file without a header gives none.
@@ -87,10 +81,10 @@ def infer_layout(lines: DataFrame) -> Layout:
         .groupBy("column_no")
         .agg(F.min_by("column_name", naming_file), F.coalesce(F.max("type_no"), F.lit(_STRING)))
         .orderBy("column_no")
-        .take(MAX_COLUMNS + 1)
+        .take(MAX_INFERRED_COLUMNS + 1)
     )
-    if not 0 < len(columns) <= MAX_COLUMNS:
-        raise ValueError(f"the files need a header with 1 to {MAX_COLUMNS} cells")
+    if not 0 < len(columns) <= MAX_INFERRED_COLUMNS:
+        raise ValueError(f"the files need a header with 1 to {MAX_INFERRED_COLUMNS} cells")
     taken = {name.lower() for name in [*lines.columns, "malformed"]}
     fields = []
     for column_no, name, type_no in columns:
@@ -125,15 +119,7 @@ def _columns_by_file(lines: DataFrame) -> DataFrame:
 
 
 def _one_row_per_cell(lines: DataFrame) -> DataFrame:
-    """Every `cell` with its `file_name` and `column_no`. Unlike `from_csv`, this needs no width."""
-    line, raw = F.col("line_text"), F.col("raw")
-    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL))
-    cells = F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
-    text = (
-        F.when(raw.isin("", '""'), None)
-        .when(raw.like('"%"'), F.regexp_replace(raw, _QUOTING, "$1"))
-        .otherwise(raw)
-    )
-    return lines.select("file_name", F.posexplode(cells).alias("position", "raw")).select(
-        "file_name", (F.col("position") + 1).alias("column_no"), text.alias("cell")
+    """Every `cell`, null if it is empty, with its `file_name` and `column_no`."""
+    return lines.select("file_name", F.posexplode(csv_cells(F.col("line_text")))).select(
+        "file_name", (F.col("pos") + 1).alias("column_no"), F.nullif("col", F.lit("")).alias("cell")
     )

@@ -17,6 +17,8 @@ from scoreyard.functions.times import to_instant
 from scoreyard.layouts import Field, Layout
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_flagged"}
+# Spark also takes these strings for infinity, but they are as unfit for a number as any other.
+_LAX_INFINITY = r'(?:[+-]INF|\+Infinity)"'
 
 
 def parse_json(rows: DataFrame, layout: Layout, column: str = "payload") -> DataFrame:
@@ -25,13 +27,16 @@ def parse_json(rows: DataFrame, layout: Layout, column: str = "payload") -> Data
     Spark flags an unfit field and a broken text alike. Only flagged texts are read a second time,
     with their numbers as text, which fits any value and so tells the two apart.
     """
+    text = F.col(column).cast("string")
+    is_lax = text.contains('INF"') | text.contains('"+Infinity')
+    made_strict = F.when(is_lax, F.regexp_replace(text, _LAX_INFINITY, '"'))
     as_text = dict.fromkeys(layout.columns, "string")
     typed = as_text | {field.name: "double" for field in layout.fields if field.type == "double"}
     columns = {"readable": F.isnotnull("_record")}
     columns |= {field.column: _value(field) for field in layout.fields}
     return (
-        rows.withColumn("_record", _from_json(F.col(column).cast("string"), typed))
-        .withColumn("_reread", _from_json(F.col("_record._flagged"), as_text))
+        rows.withColumn("_record", _from_json(text, typed))
+        .withColumn("_reread", _from_json(F.coalesce(made_strict, "_record._flagged"), as_text))
         .withColumn("_record", F.when(F.isnull("_reread._flagged"), F.col("_record")))
         .select("*", evaluated_once(columns))
         .drop("_record", "_reread")
@@ -57,6 +62,7 @@ def _value(field: Field) -> Column:
         return to_instant(value)
     if field.type == "double":
         # Of a repeated key Spark keeps the last value that fits, but the very last one counts.
-        last = F.col(f"_reread.{quoted(field.name)}").try_cast("double")
+        # Read as text, a bare NaN or Infinity comes in quotes.
+        last = F.btrim(f"_reread.{quoted(field.name)}", F.lit('"')).try_cast("double")
         return F.when(F.isnull("_reread") | (value == last), value)
     raise ValueError(f"JSON field {field.name} has the unsupported type {field.type}")

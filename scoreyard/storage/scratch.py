@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,3 +34,13 @@ def pinned(rows: DataFrame) -> DataFrame:
     """Compute the rows once and store them, so that a lost executor can't change them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows that a block reads more than once. Spark recomputes what a lost executor held."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -34,11 +34,8 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete version of a table that `write_table` wrote."""
-    version = latest_version(spark, path, SUCCESS_MARKER)
-    if version is None:
-        raise FileNotFoundError(f"no table has been written to {path}")
-    return spark.read.parquet(version)
+    """The newest complete version that `write_table` wrote, or else plain Parquet at the path."""
+    return spark.read.parquet(latest_version(spark, path, SUCCESS_MARKER) or path)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Where messages come from and go to: Kafka, or a folder of Parquet files that holds a log.
 
-Both present messages with the columns of `MESSAGE_SCHEMA`, so that every job runs on either.
+Both present a message as `msg_id`, `partition_no`, `msg_offset`, `sent_at`, `msg_key`, `payload`,
+`headers` and `topic`, so that every job runs on either.
 """
 
 from __future__ import annotations
@@ -18,14 +19,15 @@ from scoreyard.functions.rows import struct_of
 from scoreyard.operators.shaping import small_table
 from scoreyard.storage import files
 
-# The topic comes last because that is where Spark puts a partition column.
-MESSAGE_SCHEMA = (
-    "msg_id bigint, partition_no int, msg_offset bigint, sent_at timestamp, msg_key string,"
-    " payload binary, headers map<string, string>, topic string"
-)
 KAFKA_PREFIX = "kafka://"
 MAX_PARTITIONS = 1 << 20
 
+# A log may be partitioned by topic, or by day and topic. Spark puts partition columns last, and a
+# stream that started on an empty folder fails if they turn up elsewhere than it expects.
+_LOG_SCHEMA = (
+    "msg_id bigint, partition_no int, msg_offset bigint, sent_at timestamp, msg_key string,"
+    " payload binary, headers map<string, string>, sent_day date, topic string"
+)
 # `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
 _MAX_ROWS_PER_TASK = 1 << 33
 
@@ -47,7 +49,7 @@ class FolderBroker:
 
     def read(self, spark: SparkSession, topics: Topics = None) -> DataFrame:
         """The messages published so far, on the given topics or on all."""
-        return _on_topics(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path), topics)
+        return _messages_on(spark.read.schema(_LOG_SCHEMA).parquet(self.path), topics)
 
     def publish(self, messages: DataFrame) -> None:
         """Append rows with a `topic` and `payload`, and optionally a `msg_key` and `msg_id`.
@@ -89,8 +91,8 @@ class FolderBroker:
 
     def subscribe(self, spark: SparkSession, topics: Topics, position: Any) -> DataFrame:
         """The topics as a stream from a `start_position`. Newer partitions are delivered whole."""
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**self.options)
-        messages = _on_topics(reader.parquet(self._stream_path(spark)), topics)
+        reader = spark.readStream.schema(_LOG_SCHEMA).options(**self.options)
+        messages = _messages_on(reader.parquet(self._stream_path(spark)), topics)
         if not position:
             return messages
         # `start_position` has checked that these are few enough to broadcast.
@@ -224,7 +226,8 @@ def to_kafka(messages: DataFrame) -> DataFrame:
     )
 
 
-def _on_topics(messages: DataFrame, topics: Topics) -> DataFrame:
+def _messages_on(log: DataFrame, topics: Topics) -> DataFrame:
+    messages = log.drop("sent_day")
     return messages if topics is None else messages.where(F.col("topic").isin(*topics))
 
 

@@ -14,8 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from scoreyard.functions.times import utc_day
 from scoreyard.operators.ordering import latest_per_key
 from scoreyard.storage import files
+from scoreyard.storage.scratch import cached
 from scoreyard.streaming.subscriptions import Subscription
 
+_FOLDERS = ["sent_day", "topic"]
 _COPY_KEY = ["topic", "sent_at", "digest"]
 _COPY_KEY_SCHEMA = "topic string, sent_at timestamp, digest binary"
 
@@ -42,11 +44,8 @@ def append_unseen(messages: DataFrame, log: str) -> None:
     if not stored_days:
         _append(distinct, log)
         return
-    distinct.persist()
-    try:
+    with cached(distinct):
         _append(_without_stored(distinct, log, stored_days), log)
-    finally:
-        distinct.unpersist()
 
 
 def _without_stored(batch: DataFrame, log: str, stored_days: set[str]) -> DataFrame:
@@ -54,7 +53,8 @@ def _without_stored(batch: DataFrame, log: str, stored_days: set[str]) -> DataFr
     days = stored_days.intersection(row[0] for row in batch.select(day_folder).distinct().collect())
     if not days:
         return batch
-    seen = batch.sparkSession.read.schema(_COPY_KEY_SCHEMA).parquet(*(f"{log}/{d}" for d in days))
+    reader = batch.sparkSession.read.schema(_COPY_KEY_SCHEMA).option("basePath", log)
+    seen = reader.parquet(*(f"{log}/{day}" for day in days))
     # Spark can't broadcast the left side of an anti join. With the semi join first, a batch below
     # its broadcast threshold spares the stored digests a shuffle.
     copies = seen.join(batch, _COPY_KEY, "left_semi")
@@ -62,4 +62,4 @@ def _without_stored(batch: DataFrame, log: str, stored_days: set[str]) -> DataFr
 
 
 def _append(messages: DataFrame, log: str) -> None:
-    messages.hint("rebalance", "sent_day").write.parquet(log, mode="append", partitionBy="sent_day")
+    messages.hint("rebalance", *_FOLDERS).write.parquet(log, mode="append", partitionBy=_FOLDERS)

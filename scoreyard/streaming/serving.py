@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scoreyard.functions.text import json_object
 from scoreyard.layouts import Layout
-from scoreyard.models import Model
+from scoreyard.models import Model, ModelError
 from scoreyard.operators.preparation import finite_rows
 from scoreyard.operators.quarantine import OnInvalid, handle_invalid, is_accepted, mark_faults
 from scoreyard.sources.json_records import parse_json
@@ -31,7 +31,7 @@ _POSITION = ("msg_id", "partition_no", "msg_offset", "sent_at")
 
 @dataclass(frozen=True, eq=False)
 class Scorer:
-    """What a topic's messages look like, and what is published for each.
+    """What a topic's messages look like, which models suit them, and what is published.
 
     `result` gives the column for each key of the published JSON, over the layout's columns and the
     model's outputs. `start` is where a first run begins unless told otherwise. A `confidential`
@@ -39,6 +39,7 @@ class Scorer:
     """
 
     layout: Layout
+    model_types: tuple[type[Model], ...]
     result: Mapping[str, Column]
     start: Start = "latest"
     confidential: bool = False
@@ -81,6 +82,8 @@ def result_messages(
     on_invalid: OnInvalid = OnInvalid.KEEP,
 ) -> DataFrame:
     """A result on `topic` per usable message; kept unusable ones go to `<topic>.rejected`."""
+    if not isinstance(model, scorer.model_types):
+        raise ModelError(f"this scorer can't serve {model.model_name}, a {model.kind} model")
     marked = mark_faults(parse_json(messages, scorer.layout), scorer.layout)
     scored = model.score(_under_policy(marked, on_invalid), scorer.layout)
     key, original = F.col("msg_key"), F.col("payload")

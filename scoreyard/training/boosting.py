@@ -103,7 +103,7 @@ def _histogram(rows: DataFrame, boundaries: dict[str, list[float]], target: Colu
 
 
 def _boost(histogram: _Histogram, weights: dict[int, float], max_depth: int) -> list[dict]:
-    """The nodes of one tree per `tree_no` in `weights`, each fitted to what the earlier ones left."""
+    """The nodes of one tree per `tree_no` in `weights`, each fitted to what earlier ones left."""
     nodes: list[dict] = []
     errors = histogram.means.copy()
 

@@ -19,6 +19,7 @@ from scoreyard.models.linear import whole_text
 from scoreyard.models.mllib import from_mllib, logistic_parameters
 from scoreyard.operators.preparation import feature_vector
 from scoreyard.operators.shaping import spread
+from scoreyard.storage.scratch import cached
 from scoreyard.training.examples import NoTrainingRows, require_rows
 
 # With fewer rows than this, starting a task takes longer than its pass through a network.
@@ -113,7 +114,9 @@ def fit_word_model(
     estimator = LogisticRegression(
         labelCol=label, regParam=penalty, maxIter=max_iterations, standardization=False
     )
-    return WordModel(name, vocabulary, *logistic_parameters(estimator.fit(counts.transform(texts))))
+    # MLlib reads its input twice before it iterates, and splitting texts is the costly part.
+    with cached(counts.transform(texts).select(label, "features")) as examples:
+        return WordModel(name, vocabulary, *logistic_parameters(estimator.fit(examples)))
 
 
 def _for_unscaled_inputs(

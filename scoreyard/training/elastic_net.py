@@ -13,12 +13,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scoreyard.layouts import Layout
 from scoreyard.models import LinearModel
 from scoreyard.operators.array_sums import collect_sums
+from scoreyard.storage.scratch import pinned
 
 NO_FOLD = -1
 
@@ -39,22 +40,20 @@ def fit_candidates(
 
     There is no model where those rows hold only one class. `NO_FOLD` holds out nothing.
     """
-    examples = examples.select("label", "fold", *layout.feature_columns).persist()
-    try:
-        candidates = [
-            _Candidate(fitted_rows, penalty, l1_share)
-            for fitted_rows in _describe(examples, layout.feature_columns, held_out_folds)
-            for penalty in penalties
-        ]
-        for _ in range(_MAX_PASSES):
-            active = [candidate for candidate in candidates if not candidate.converged]
-            if not active:
-                return {(c.penalty, c.held_out): c.model(layout.features) for c in candidates}
-            for candidate, sums in zip(active, _loss_sums(examples, active), strict=True):
-                candidate.step(sums)
-        raise ArithmeticError(f"the fit has not converged after {_MAX_PASSES} passes")
-    finally:
-        examples.unpersist()
+    # Graded features repeat a lot, so all passes read the distinct examples and their `count`.
+    distinct = pinned(examples.groupBy("label", "fold", *layout.feature_columns).count())
+    candidates = [
+        _Candidate(fitted_rows, penalty, l1_share)
+        for fitted_rows in _describe(distinct, layout.feature_columns, held_out_folds)
+        for penalty in penalties
+    ]
+    for _ in range(_MAX_PASSES):
+        active = [candidate for candidate in candidates if not candidate.converged]
+        if not active:
+            return {(c.penalty, c.held_out): c.model(layout.features) for c in candidates}
+        for candidate, sums in zip(active, _loss_sums(distinct, active), strict=True):
+            candidate.step(sums)
+    raise ArithmeticError(f"the fit has not converged after {_MAX_PASSES} passes")
 
 
 class _Candidate:
@@ -106,16 +105,25 @@ class _Candidate:
 
 def _describe(examples: DataFrame, columns: Sequence[str], folds: Sequence[int]) -> list[Row]:
     """Per held-out fold, the size and moments of the other rows, if they hold both classes."""
-    spreads = (F.when(F.min(name) < F.max(name), F.stddev_samp(name)) for name in columns)
+    n_rows = F.sum("count")
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("count")) / n_rows
+
+    def spread(value: Column) -> Column:
+        variance = F.greatest(mean(value * value) - mean(value) ** 2, F.lit(0.0))
+        return F.when(F.min(value) < F.max(value), F.sqrt(variance * n_rows / (n_rows - 1)))
+
+    features = [F.col(name) for name in columns]
     described = (
         examples.withColumn("held_out", F.explode(F.lit(list(folds))))
         .where(F.col("fold") != F.col("held_out"))
         .groupBy("held_out")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.avg("label").alias("positive_share"),
-            F.array(*map(F.avg, columns)).alias("means"),
-            F.array(*spreads).alias("spreads"),
+            n_rows.alias("n_rows"),
+            mean(F.col("label")).alias("positive_share"),
+            F.array(*map(mean, features)).alias("means"),
+            F.array(*map(spread, features)).alias("spreads"),
         )
     )
     return [rows for rows in described.collect() if 0 < rows.positive_share < 1]
@@ -127,11 +135,11 @@ def _loss_sums(examples: DataFrame, candidates: Sequence[_Candidate]) -> np.ndar
     size = len(candidates[0].coefficients)
 
     def batch_sums(columns: list[np.ndarray]) -> np.ndarray:
-        labels, folds, features = columns[0], columns[1], np.array(columns[2:])
-        inputs, sums = np.ones((size, len(labels))), []
+        labels, folds, *features, repeats = columns
+        unscaled, inputs, sums = np.array(features), np.ones((size, len(labels))), []
         for held_out, means, scales, coefficients in fits:
-            inputs[1:] = (features - means[:, None]) * scales[:, None]
-            margins, counts = coefficients @ inputs, folds != held_out
+            inputs[1:] = (unscaled - means[:, None]) * scales[:, None]
+            margins, counts = coefficients @ inputs, repeats * (folds != held_out)
             softplus = np.maximum(margins, 0) + np.log1p(np.exp(-np.abs(margins)))
             chances = np.exp(margins - softplus)
             loss = counts @ (softplus - labels * margins)

@@ -15,7 +15,8 @@ def run_sql(tables: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(tables).glob("*.parquet"):
-            connection.read_parquet(str(path)).create_view(path.stem)
+            parts = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(parts)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
