@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from argparse import Namespace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from scoreyard.cli.options import (
     BROKER,
@@ -22,6 +22,7 @@ from scoreyard.cli.options import (
     optional,
     required,
 )
+from scoreyard.functions.numbers import root_mean_square
 from scoreyard.jobs import biopsies, energy, reviews, trips
 from scoreyard.models import ClusterModel, TreeModel, WordModel
 from scoreyard.models.mllib import load_mllib_model
@@ -36,12 +37,6 @@ _LOADERS = {
     "biopsies": biopsies.load_biopsies,
     "by-header": biopsies.load_by_header,
 }
-_TRAINERS = {
-    "logistic": partial(biopsies.train_diagnosis, kind="logistic"),
-    "network": partial(biopsies.train_diagnosis, kind="network"),
-    "trees": energy.train_use_model,
-    "sentiment": reviews.train_sentiment,
-}
 _MODEL_NAME = required("--name", "the model's name")
 
 
@@ -52,20 +47,29 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    kind(["zones", *_TRAINERS], "the model to train"),
+    kind(["zones", "logistic", "network", "trees", "sentiment"], "the model to train"),
     INPUT,
     MODEL,
     OUTPUT,
     optional("--zones", "number of zones", type=int, default=trips.REPORT_ZONES),
 )
 def train(spark: SparkSession, args: Namespace) -> None:
-    """Train a model from raw files, and save it."""
-    lines = read_lines(spark, args.input)
-    if args.kind == "zones":
-        trips.train_zones(lines, args.model, args.output, args.zones)
-        read_table(spark, f"{args.output}/centres").show(args.zones)
-    else:
-        _TRAINERS[args.kind](lines, args.model, args.output)
+    """Train a model from raw files, save it, and print how well it fits each split."""
+    lines, slot = read_lines(spark, args.input), args.model
+    fit = F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")
+    match args.kind:
+        case "logistic" | "network":
+            scored = biopsies.train_diagnosis(lines, slot, args.output, args.kind)
+        case "sentiment":
+            scored = reviews.train_sentiment(lines, slot, args.output)
+        case "trees":
+            scored = energy.train_use_model(lines, slot, args.output)
+            fit = root_mean_square(F.col("prediction") - F.col(energy.LABEL)).alias("rmse")
+        case "zones":
+            scored = trips.train_zones(lines, slot, args.output, args.zones)
+            fit = F.avg("squared_distance").alias("mean_squared_distance")
+            read_table(spark, f"{args.output}/centres").show(args.zones)
+    scored.groupBy("split").agg(F.count("*").alias("n_records"), fit).show()
 
 
 @command(

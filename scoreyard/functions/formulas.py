@@ -30,25 +30,10 @@ def weighted_sum(columns: Sequence[str], weights: Sequence[float], bias: float)
     return F.expr(" + ".join([_double(bias), *terms]))
 
 
-def squared_distances(
-    columns: Sequence[str], points: Sequence[Sequence[float]], plus: Sequence[float] | None = None
-) -> Column:
-    """An array of the squared Euclidean distances from the columns to each fixed point.
-
-    `plus` gives a number to add to each.
-
-    Repeat the array within one projection instead of naming it in an earlier one. Spark then gives
-    it a method of its own, and the stage stays small enough for the JVM to compile.
-    """
-
-    def to_point(point: Sequence[float]) -> str:
-        pairs = zip(columns, point, strict=True)
-        return " + ".join(f"pow({quoted(name)} - {_double(at)}, 2D)" for name, at in pairs)
-
-    items = [to_point(point) for point in points]
-    if plus is not None:
-        items = [f"{item} + {_double(added)}" for item, added in zip(items, plus, strict=True)]
-    return F.expr(f"array({', '.join(items)})")
+def squared_distance(columns: Sequence[str], point: Sequence[float]) -> Column:
+    """The squared Euclidean distance from the columns to a fixed point."""
+    pairs = zip(columns, point, strict=True)
+    return F.expr(" + ".join(f"pow({quoted(name)} - {_double(at)}, 2D)" for name, at in pairs))
 
 
 def bin_number(column: str, boundaries: Sequence[float]) -> Column:

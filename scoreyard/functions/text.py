@@ -16,6 +16,8 @@ _CELL_AND_COMMA = '((?:"[^"]*+")*+[^,]*+),'
 # A cell's outer quotes, and each doubled quote with its second half as the group.
 _QUOTING = '^"|"("?)'
 
+_ASCII_ONLY_IN_LOWER_CASE = "\N{KELVIN SIGN}\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
+
 
 def csv_cells(line: Column) -> Column:
     """The cells of a line of CSV, without their quoting; a cell in quotes may hold commas.
@@ -33,12 +35,10 @@ def csv_cells(line: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The longest runs of ASCII letters, in lower case.
-
-    Other characters go first, because `lower` turns some, such as the Kelvin sign, into ASCII.
-    """
-    letters = F.lower(F.regexp_replace(text, "[^A-Za-z ]+", " "))
-    return F.array_remove(F.split(letters, " "), "")
+    """The longest runs of ASCII letters, in lower case."""
+    for letter in _ASCII_ONLY_IN_LOWER_CASE:
+        text = F.replace(text, F.lit(letter), F.lit(" "))
+    return F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), 0)
 
 
 def town_name(text: Column) -> Column:

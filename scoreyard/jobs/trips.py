@@ -20,7 +20,7 @@ from scoreyard.models.store import load_model, save_model
 from scoreyard.operators.ordering import top_per_group
 from scoreyard.operators.preparation import conform, finite_rows
 from scoreyard.operators.quarantine import is_accepted, mark_faults
-from scoreyard.operators.shaping import spread
+from scoreyard.operators.shaping import small_table, spread
 from scoreyard.operators.splitting import training_rows
 from scoreyard.reports.clusters import cluster_profile, radius_percentiles
 from scoreyard.sources.csv_records import parse_csv
@@ -32,6 +32,7 @@ from scoreyard.streaming.live_tables import append_by_outcome, keep_totals
 from scoreyard.streaming.serving import as_messages, field_values, replies, serve, usable_messages
 from scoreyard.streaming.subscriptions import Subscription
 from scoreyard.training.clusters import fit_kmeans, fit_kmeans_for_each, refine_centres
+from scoreyard.training.examples import NoTrainingRows
 
 # The recipe of the zone models: zones for reports and for live tagging, iterations, and the split.
 REPORT_ZONES = 20
@@ -42,6 +43,10 @@ SEED = 5043
 
 HOURLY_COUNTS_KEY = ("hour_start", "cluster_no")
 
+_ZONE_COSTS_SCHEMA = (
+    "k int, cluster_no int, centre_lat double, centre_lon double, n_trips bigint, cost double"
+)
+
 
 def located(trips: DataFrame) -> DataFrame:
     """The trips that have a finite position, and so a zone."""
@@ -94,10 +99,14 @@ def train_and_serve_zones(
 
 
 def compare_zone_counts(trips: DataFrame, counts: Sequence[int]) -> DataFrame:
-    """Cluster all located trips into each count `k` of zones; returns their `cluster_profile`."""
+    """Cluster the located trips into each count `k` of zones; lists their centres and costs."""
     points = located(trips)
-    models = fit_kmeans_for_each(points, TRIP, "trips", counts, SEED, ITERATIONS)
-    return cluster_profile(points, models, TRIP).withColumn("k", item_at(counts, "model_no"))
+    try:
+        models = fit_kmeans_for_each(points, TRIP, "trips", counts, SEED, ITERATIONS)
+    except NoTrainingRows:
+        return small_table(trips.sparkSession, [], _ZONE_COSTS_SCHEMA)
+    profile = cluster_profile(points, models, TRIP).withColumnRenamed("n_points", "n_trips")
+    return conform(profile.withColumn("k", item_at(counts, "model_no")), _ZONE_COSTS_SCHEMA)
 
 
 def refresh_zones(trips: DataFrame, model: ClusterModel, slot: str) -> ClusterModel:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreyard.functions.formulas import constant_array, squared_distances
+from scoreyard.functions.formulas import constant_array, squared_distance
 from scoreyard.functions.rows import evaluated_once
 from scoreyard.layouts import Layout
 from scoreyard.models.base import Model
@@ -24,12 +24,17 @@ class ClusterModel(Model):
     centres: Sequence[Sequence[float]]
 
     def score(self, rows: DataFrame, layout: Layout) -> DataFrame:
-        """Add `cluster_no` and the `squared_distance` to that cluster's centre."""
-        distances = squared_distances(self.inputs(layout), self.centres)
+        """Add `cluster_no` and the `squared_distance` to that cluster's centre.
+
+        Because one projection repeats the distances, Spark gives them a method of their own. That
+        keeps a stage with several models small enough for the JVM to compile.
+        """
+        inputs = self.inputs(layout)
+        distances = F.array(*(squared_distance(inputs, centre) for centre in self.centres))
         least = F.array_min(distances)
         nearest = F.array_position(distances, least).cast("int") - 1
         outputs = {"cluster_no": F.col("_nearest"), "squared_distance": F.col("_least")}
-        measured = rows.withColumns({"_nearest": nearest, "_least": least}).drop(*outputs)
+        measured = rows.drop(*outputs).withColumns({"_nearest": nearest, "_least": least})
         return measured.select("*", evaluated_once(outputs)).drop("_nearest", "_least")
 
     def centre_columns(self, cluster_no: str = "cluster_no") -> list[Column]:

@@ -58,7 +58,7 @@ def save_model(spark: SparkSession, model: Model, slot: str, notes: dict | None
 
 
 def load_model(spark: SparkSession, slot: str, model_type: type[M] = Model) -> M:
-    """The slot's current model, which must be of the given type."""
+    """The current model of a slot, or that of one version folder, checked for its type."""
     record = _current_record(spark, slot)
     if record is None:
         raise ModelError(f"no model has been saved to {slot}")
@@ -93,5 +93,5 @@ def read_model_table(
 
 
 def _current_record(spark: SparkSession, slot: str) -> dict | None:
-    version = latest_version(spark, slot, _MODEL_FILE)
-    return version and files.read_json(spark, f"{version}/{_MODEL_FILE}")
+    path = f"{latest_version(spark, slot, _MODEL_FILE) or slot}/{_MODEL_FILE}"
+    return files.read_json(spark, path) if files.exists(spark, path) else None

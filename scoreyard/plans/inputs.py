@@ -59,7 +59,10 @@ def replay(tables: str, topics: Topics, run: str, start: Start = "earliest") ->
 def serve_stored(
     spark: SparkSession, tables: str, topic: str, scorer: Scorer, model: Model, run: str
 ) -> DataFrame:
-    """Replay a topic through a scorer, and return the result messages that it published."""
+    """Replay a topic through a scorer, and return the result messages that it published.
+
+    The stored messages stand for those that arrive after the start, so none is skipped as backlog.
+    """
     output = FolderBroker(f"{run}/output")
     serve(spark, replay(tables, [topic], run), scorer, model, output, "results").awaitTermination()
     return output.read(spark, ["results"])

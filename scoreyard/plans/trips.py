@@ -21,8 +21,6 @@ from scoreyard.streaming.live_tables import read_outcome, read_totals
 
 ZONE_COUNTS_TO_TRY = (4, 8, 12, 16, 20)
 
-_CENTRE_COSTS = ("cluster_no", "centre_lat", "centre_lon", "n_trips", "cost")
-
 
 def load_trip_csv(spark: SparkSession, tables: str) -> DataFrame:
     """The trip feed as a typed table, in which damaged records stay and are marked."""
@@ -78,15 +76,15 @@ def train_and_serve_trip_clusters(spark: SparkSession, tables: str) -> DataFrame
 
 def choose_trip_cluster_count(spark: SparkSession, tables: str) -> DataFrame:
     """The centres and costs of clusterings with 4 to 20 zones, fitted to all trips."""
-    profile = jobs.compare_zone_counts(load_table(spark, tables, "trips"), ZONE_COUNTS_TO_TRY)
-    return _in_trips(profile).select("k", *_CENTRE_COSTS)
+    return jobs.compare_zone_counts(load_table(spark, tables, "trips"), ZONE_COUNTS_TO_TRY)
 
 
 def refine_trip_centres(spark: SparkSession, tables: str) -> DataFrame:
     """Refresh the 20 released zones on all trips and save them; returns their centres and costs."""
     trips = _located_trips(spark, tables)
     model = jobs.refresh_zones(trips, _zones(spark, tables), f"{new_run_folder(spark)}/model")
-    return _in_trips(reports.cluster_profile(trips, [model], TRIP)).select(*_CENTRE_COSTS)
+    profile = _in_trips(reports.cluster_profile(trips, [model], TRIP))
+    return profile.select("cluster_no", "centre_lat", "centre_lon", "n_trips", "cost")
 
 
 def assign_trip_clusters(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,12 +6,12 @@ is collected is a few rows per centre.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from scoreyard.functions.formulas import constant_array, squared_distances
+from scoreyard.functions.formulas import constant_array, squared_distance
 from scoreyard.functions.rows import item_at, one_row_each
 from scoreyard.layouts import Layout
 from scoreyard.models import ClusterModel
@@ -68,19 +68,20 @@ def mean_silhouette(points: DataFrame, models: Sequence[ClusterModel], layout: L
         )
         .collect()
     )
-    rated, summaries = score_side_by_side(points, models, layout, ["cluster_no"]), []
-    for model_no in range(len(models)):
-        found = sorted(cluster for cluster in clusters if cluster.model_no == model_no)
-        output = f"silhouette_{model_no}"
-        rated = _with_silhouette(rated, columns, f"cluster_no_{model_no}", found, output)
+    silhouettes, summaries = {}, []
+    for model_no, model in enumerate(models):
+        found = {row.cluster_no: row for row in clusters if row.model_no == model_no}
+        name = f"silhouette_{model_no}"
+        silhouettes[name] = _silhouette(columns, F.col(f"cluster_no_{model_no}"), found)
         summaries.append(
             {
-                "model_name": F.lit(models[model_no].model_name),
+                "model_name": F.lit(model.model_name),
                 "n_clusters": F.lit(len(found)),
-                "silhouette": F.avg(output),
+                "silhouette": F.avg(name),
             }
         )
-    return rated.agg(one_row_each(summaries))
+    assigned = score_side_by_side(points, models, layout, ["cluster_no"])
+    return assigned.withColumns(silhouettes).agg(one_row_each(summaries))
 
 
 def cluster_migration(
@@ -142,24 +143,24 @@ def farthest_places(points: DataFrame, model: ClusterModel, layout: Layout, n: i
     return ranked.select("cluster_no", "rank_no", *place, "distance", "n_points")
 
 
-def _with_silhouette(
-    points: DataFrame, columns: Sequence[str], cluster_no: str, clusters: Sequence[Row], output: str
-) -> DataFrame:
-    """Add each point's silhouette, given the size, mean and variance of the non-empty clusters."""
+def _silhouette(columns: Sequence[str], own: Column, clusters: Mapping[int, Row]) -> Column:
+    """A point's silhouette, given the size, mean and variance of each non-empty cluster."""
     if len(clusters) < 2:
-        return points.withColumn(output, F.lit(None).cast("double"))
-    gaps = squared_distances(columns, [c.mean for c in clusters], [c.variance for c in clusters])
-    position = F.array_position(constant_array(c.cluster_no for c in clusters), F.col(cluster_no))
-    own, ratio = F.col("_own"), F.col("_ratio")
-    # A point is not its own neighbour; alone in its cluster, it has no ratio and is rated 0.
-    neighbours = F.element_at(constant_array(1 - 1 / c.size for c in clusters), own)
-    to_own = F.try_divide(F.element_at(gaps, own), neighbours)
-    to_nearest_other = F.least(
-        F.array_min(F.slice(gaps, 1, own - 1)), F.array_min(F.slice(gaps, own + 1, len(clusters)))
+        return F.lit(None).cast("double")
+
+    def of_own_cluster(values: Iterable[float]) -> Column:
+        by_number = dict(zip(clusters, values, strict=True))
+        return constant_array(by_number.get(no, 0.0) for no in range(max(clusters) + 1))[own]
+
+    to_own = of_own_cluster(cluster.variance for cluster in clusters.values()) + sum(
+        (F.col(name) - of_own_cluster(cluster.mean[position] for cluster in clusters.values())) ** 2
+        for position, name in enumerate(columns)
     )
-    return (
-        points.withColumn("_own", position.cast("int"))
-        .withColumn("_ratio", F.try_divide(to_own, to_nearest_other))
-        .withColumn(output, F.zeroifnull((1 - ratio) / F.greatest(ratio, F.lit(1.0))))
-        .drop("_own", "_ratio")
+    # A point is not its own neighbour. Alone in its cluster it divides by zero, and is rated 0.
+    inner = F.try_divide(to_own, of_own_cluster(1 - 1 / row.size for row in clusters.values()))
+    to_others = (
+        F.when(own != number, squared_distance(columns, cluster.mean) + cluster.variance)
+        for number, cluster in clusters.items()
     )
+    outer = F.least(*to_others)
+    return F.zeroifnull(F.try_divide(outer - inner, F.greatest(inner, outer)))

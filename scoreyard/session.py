@@ -11,13 +11,16 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these; they only make jobs faster and printed times readable.
+# No result depends on these; they save time and space, and make printed times readable.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles longer methods, which the code for a large model can exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Most outputs have a few partitions, such as accepted and rejected: write them without a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Lets Spark remove its checkpoints of DataFrames that are no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording each Column's call site doubles the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -28,6 +28,8 @@ _LOG_SCHEMA = (
     "msg_id bigint, partition_no int, msg_offset bigint, sent_at timestamp, msg_key string,"
     " payload binary, headers map<string, string>, sent_day date, topic string"
 )
+# A long backlog is worked off in steps, so that a failure doesn't lose all progress.
+_BATCH_LIMIT = {"maxBytesPerTrigger": str(256 << 30)}
 # `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
 _MAX_ROWS_PER_TASK = 1 << 33
 
@@ -91,7 +93,8 @@ class FolderBroker:
 
     def subscribe(self, spark: SparkSession, topics: Topics, position: Any) -> DataFrame:
         """The topics as a stream from a `start_position`. Newer partitions are delivered whole."""
-        reader = spark.readStream.schema(_LOG_SCHEMA).options(**self.options)
+        limit = {} if "maxFilesPerTrigger" in self.options else _BATCH_LIMIT
+        reader = spark.readStream.schema(_LOG_SCHEMA).options(**{**limit, **self.options})
         messages = _messages_on(reader.parquet(self._stream_path(spark)), topics)
         if not position:
             return messages

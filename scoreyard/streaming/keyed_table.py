@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoreyard.operators.ordering import latest_per_key
@@ -14,6 +15,10 @@ from scoreyard.storage import files
 from scoreyard.storage.tables import write_new_version
 from scoreyard.storage.versions import latest_version
 
+MAX_BROADCAST_BYTES = 32 << 20
+
+# Changes up to this share of the oldest part are worth scanning that part twice for.
+_FEW_CHANGES = 0.1
 _MANIFEST = "_manifest.json"
 
 
@@ -43,7 +48,7 @@ class KeyedTable:
     max_parts: int = 32
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add the rows; each replaces the stored row of its key unless that takes precedence."""
+        """Add rows with distinct keys; each replaces a stored row unless that takes precedence."""
         manifest = self._manifest()
         parts = self._commit(_parts_of(manifest) if manifest else [], rows)
         if len(parts) > self.max_parts:
@@ -58,9 +63,22 @@ class KeyedTable:
         return self._resolve(_parts_of(manifest), StructType.fromJson(manifest["schema"]))
 
     def _resolve(self, parts: Sequence[_Part], schema: StructType) -> DataFrame:
-        folders = [f"{self.path}/{part.name}" for part in parts]
-        stored = self.spark.read.schema(schema).parquet(*folders)
-        return latest_per_key(stored, self.key, self.precedence)
+        """The winning rows. Under few changes, only the keys that they touch are shuffled."""
+
+        def scan(chosen: Sequence[_Part]) -> DataFrame:
+            folders = [f"{self.path}/{part.name}" for part in chosen]
+            return self.spark.read.schema(schema).parquet(*folders)
+
+        if len(parts) == 1:
+            return scan(parts)
+        changed_bytes = sum(part.n_bytes for part in parts[1:])
+        if changed_bytes > min(MAX_BROADCAST_BYTES, parts[0].n_bytes * _FEW_CHANGES):
+            return latest_per_key(scan(parts), self.key, self.precedence)
+        base, changes = scan(parts[:1]), scan(parts[1:])
+        same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
+        untouched = base.join(F.broadcast(changes), same_key, "left_anti")
+        contested = base.join(F.broadcast(changes), same_key, "left_semi").union(changes)
+        return untouched.union(latest_per_key(contested, self.key, self.precedence))
 
     def _commit(self, kept: Sequence[_Part], rows: DataFrame) -> list[_Part]:
         version = write_new_version(rows, self.path)

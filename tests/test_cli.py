@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import shlex
 
 import pytest
@@ -47,8 +48,10 @@ def results(spark, output):
 
 
 def printed_rows(text):
-    rows = [line.strip("|").split("|") for line in text.splitlines() if line.startswith("|")]
-    return [[cell.strip() for cell in row] for row in rows[1:]]
+    """The cells of the printed tables. Each table has three rules, and rows after the second."""
+    bodies = re.split(r"^\+[-+]+\n", text, flags=re.MULTILINE)[2::3]
+    lines = [line for body in bodies for line in body.splitlines()]
+    return [[cell.strip() for cell in line.strip("|").split("|")] for line in lines]
 
 
 @pytest.mark.parametrize("command", COMMANDS, ids=lambda command: command.name)
@@ -79,10 +82,12 @@ def test_trips_go_from_files_to_zoned_messages(spark, scoreyard, write, results,
     assert set(values(read_table(spark, f"{tmp_path}/zoned"), "distance")) == {0.0, None}
 
 
-def test_training_zones_lists_their_centres(scoreyard, write):
+def test_training_zones_lists_their_centres_and_fit(scoreyard, write):
     write("trips.csv", [",1,2,B"] * 10)
     shown = scoreyard("train zones --input @/trips.csv --model @/model --output @/training")
-    assert printed_rows(shown) == [["0", "1.0", "2.0"]]
+    centre, *fits = printed_rows(shown)
+    assert centre == ["0", "1.0", "2.0"]
+    assert {split: cost for split, _, cost in fits} == {"train": "0.0", "test": "0.0"}
 
 
 @pytest.mark.parametrize("kind", ["logistic", "network"])
@@ -112,7 +117,7 @@ def test_meter_models_are_trained_extended_challenged_and_backfilled(
 ):
     write("meters.csv", [f"01-05-24,1,2,{n % 4},{n % 4 + 1}" for n in range(60)])
     shown = scoreyard("train trees --input @/meters.csv --model @/model --output @/training")
-    assert len(printed_rows(shown)) == 5
+    assert sorted(row[0] for row in printed_rows(shown)) == ["01-05-24"] * 5 + ["test", "train"]
     scoreyard("load energy --input @/meters.csv --table @/history")
     scoreyard("retrain more-trees --history @/history --model @/model")
     verdict = scoreyard("retrain trees-if-better --history @/history --model @/model")

@@ -114,7 +114,13 @@ def test_a_lookup_filters_in_the_scan_and_never_sorts_the_table(session, tables,
     assert "Exchange" not in plan
 
 
-def test_a_filter_on_the_key_reaches_a_keyed_tables_files(session, tables, explain, tmp_path):
-    table = reviews.review_table(session, str(tmp_path))
+def test_a_keyed_table_shuffles_only_the_keys_that_few_changes_touch(
+    session, tables, explain, log, tmp_path
+):
+    table = reviews.review_table(session, f"{tmp_path}/reviews")
     reviews.store_reviews(load_table(session, tables, "reviews"), SENTIMENT, table)
+    assert "Exchange" not in explain(table.read())
+    log.send({"_id": "k"})
+    reviews.merge_messages(log.broker.read(session).coalesce(1), SENTIMENT, table)
+    assert re.search(r"Union\n.*BroadcastHashJoin .* LeftAnti", explain(table.read()))
     assert "EqualTo(review_key,k)" in explain(table.read().where("review_key = 'k'"))

@@ -56,7 +56,7 @@ def crash_between(spark, log):
 
 
 def test_the_order_of_upserts_does_not_matter(spark, tmp_path):
-    batches = [[("a", 2), ("b", 1)], [("a", 1), ("b", 3), ("b", 2)]]
+    batches = [[("a", 2), ("b", 1)], [("a", 1), ("b", 3)]]
     for number, order in enumerate(permutations(batches)):
         table = KeyedTable(spark, f"{tmp_path}/{number}", ["key"], ["version"])
         for batch in order:

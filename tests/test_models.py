@@ -166,6 +166,7 @@ def test_a_save_replaces_one_slot_and_never_a_store(spark, tmp_path):
     with pytest.raises(ModelError, match="holds a trees model"):
         save_model(spark, ZONES, f"{tmp_path}/trees")
     assert load_model(spark, f"{tmp_path}/zones") == newer
+    assert load_model(spark, f"{tmp_path}/zones/v000001") == ZONES
     assert load_model(spark, f"{tmp_path}/trees") == STUMP
 
 

@@ -112,6 +112,10 @@ def test_more_zones_cost_less(run, sql):
     assert costs[4] < 0.03
 
 
+def test_no_trips_have_no_zones_to_compare(spark, empty_tables):
+    assert trips.choose_trip_cluster_count(spark, empty_tables).isEmpty()
+
+
 def test_radii_are_within_their_rank_error(run, sql):
     zones = sql(trips_sql.TRIPS_WITH_ZONE).groupby("cluster_no").distance
     radii = run(trips.cluster_radius_percentiles)
