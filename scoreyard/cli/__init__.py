@@ -6,6 +6,8 @@ import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from scoreyard.cli import batch, lookups, streams
 from scoreyard.models import ModelError
 from scoreyard.operators.preparation import SchemaMismatch
@@ -16,7 +18,14 @@ from scoreyard.training.examples import NoTrainingRows
 COMMANDS = (*batch.COMMANDS, *streams.COMMANDS, *lookups.COMMANDS)
 
 # Faults in what a job was given. Their message says it all, so they get no traceback.
-_INPUT_ERRORS = (CheckpointMismatch, FileNotFoundError, ModelError, NoTrainingRows, SchemaMismatch)
+_INPUT_ERRORS = (
+    AnalysisException,
+    CheckpointMismatch,
+    FileNotFoundError,
+    ModelError,
+    NoTrainingRows,
+    SchemaMismatch,
+)
 _INTERRUPTED = 130
 
 logger = logging.getLogger("scoreyard")

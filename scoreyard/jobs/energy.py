@@ -137,7 +137,8 @@ def score_days(
         "prediction",
         utc_day(F.col("sent_at")).alias("sent_day"),
     )
-    # Late messages would otherwise make every task write a small file for every day.
+    # Late messages would otherwise make every task write a small file for every day. Unlike
+    # `repartition`, a rebalance splits a day that is too large for one task.
     replace_partitions(scored.hint("rebalance", "sent_day"), table, "sent_day")
 
 

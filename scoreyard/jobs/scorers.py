@@ -40,7 +40,10 @@ def topic_scorer(kind: str, plain_arrays: bool = False) -> Scorer:
     vector = F.array if plain_arrays else json_vector
     if kind == "trips":
         zone = {"features": vector(F.col("lat"), F.col("lon")), "prediction": F.col("cluster_no")}
-        return Scorer(layout, (ClusterModel,), field_values(layout) | zone, start="earliest")
+        # The JSON has the pickup time to the millisecond only.
+        exact_time = {"pickup_micros": F.unix_micros("dt").cast("string")}
+        result = field_values(layout) | zone
+        return Scorer(layout, (ClusterModel,), result, start="earliest", headers=exact_time)
     if kind == "energy":
         fields = field_values(layout, without=["lat", "lon", "Energy_consomme"])
         forecast = {"prediction": F.col("prediction")}

@@ -61,9 +61,11 @@ def train_energy_trees(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def continue_energy_boosting(spark: SparkSession, tables: str) -> DataFrame:
-    """Add 20 trees to the released model and save it; returns the old and new predictions."""
-    readings, slot = with_row_id(_readings(spark, tables)), f"{new_run_folder(spark)}/model"
-    return jobs.update_use_model(readings, _trees(spark, tables), slot).drop("date_text", "row_id")
+    """Add 20 trees to the released model, and save that beside it; returns both predictions."""
+    store, model = f"{new_run_folder(spark)}/models", _trees(spark, tables)
+    save_model(spark, model, f"{store}/released")
+    scored = jobs.update_use_model(with_row_id(_readings(spark, tables)), model, f"{store}/updated")
+    return scored.drop("date_text", "row_id")
 
 
 def challenge_energy_trees(spark: SparkSession, tables: str) -> DataFrame:

@@ -64,13 +64,11 @@ def train_and_serve_trip_clusters(spark: SparkSession, tables: str) -> DataFrame
     slot, output = f"{run}/model", FolderBroker(f"{run}/output")
     lines, subscription = load_feed(spark, tables, "trips"), replay(tables, ["trips"], run)
     jobs.train_and_serve_zones(lines, slot, run, subscription, output, "zoned").awaitTermination()
-    consumed = as_consumed(
-        output.read(spark, ["zoned"]),
-        "dt string, lat double, lon double, base string, prediction int",
-    )
+    zoned = output.read(spark, ["zoned"])
+    dt = F.timestamp_micros(F.col("headers.pickup_micros").cast("bigint")).alias("dt")
     centre = load_model(spark, slot, ClusterModel).centre_columns("prediction")
-    return consumed.withColumn("dt", F.col("dt").cast("timestamp")).select(
-        "msg_id", "dt", "lat", "lon", "base", "prediction", *centre, "value"
+    return as_consumed(zoned, "lat double, lon double, base string, prediction int").select(
+        "msg_id", dt, "lat", "lon", "base", "prediction", *centre, "value"
     )
 
 

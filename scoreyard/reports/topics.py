@@ -30,7 +30,7 @@ def field_usage(messages: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame
 
 
 def offset_progress(
-    messages: DataFrame, late_after: timedelta = timedelta(hours=1), block_bits: int = 20
+    messages: DataFrame, late_after: timedelta = timedelta(hours=1), block_bits: int = 16
 ) -> DataFrame:
     """Per `topic` and `partition_no`: its offsets, the gaps in them, and its late messages.
 

@@ -6,8 +6,6 @@ keys are ignored. A field that is absent or unfit for its type is null and leave
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,26 +15,24 @@ from scoreyard.functions.times import to_instant
 from scoreyard.layouts import Field, Layout
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_flagged"}
-# Spark also takes these strings for infinity, but they are as unfit for a number as any other.
-_LAX_INFINITY = r'(?:[+-]INF|\+Infinity)"'
+# How the JSON text of a value starts if it fits a number field.
+_FITS_NUMBER = r'^(?:-?[\dNI]|"(?:NaN|-?Infinity)")'
 
 
 def parse_json(rows: DataFrame, layout: Layout, column: str = "payload") -> DataFrame:
     """Add `readable` and the layout's columns, read from a column of text or of UTF-8 bytes.
 
-    Spark flags an unfit field and a broken text alike. Only flagged texts are read a second time,
-    with their numbers as text, which fits any value and so tells the two apart.
+    Spark flags an unfit field and a broken text alike, and takes strings such as "+INF" for
+    numbers. Only texts in such doubt are read again, with their numbers as variants, which fit any
+    value and keep its type.
     """
     text = F.col(column).cast("string")
-    is_lax = text.contains('INF"') | text.contains('"+Infinity')
-    made_strict = F.when(is_lax, F.regexp_replace(text, _LAX_INFINITY, '"'))
-    as_text = dict.fromkeys(layout.columns, "string")
-    typed = as_text | {field.name: "double" for field in layout.fields if field.type == "double"}
+    in_doubt = F.isnotnull("_record._flagged") | text.contains('INF"') | text.contains('"+Inf')
     columns = {"readable": F.isnotnull("_record")}
     columns |= {field.column: _value(field) for field in layout.fields}
     return (
-        rows.withColumn("_record", _from_json(text, typed))
-        .withColumn("_reread", _from_json(F.coalesce(made_strict, "_record._flagged"), as_text))
+        rows.withColumn("_record", _from_json(text, layout, numbers_as="double"))
+        .withColumn("_reread", _from_json(F.when(in_doubt, text), layout, numbers_as="variant"))
         .withColumn("_record", F.when(F.isnull("_reread._flagged"), F.col("_record")))
         .select("*", evaluated_once(columns))
         .drop("_record", "_reread")
@@ -49,8 +45,11 @@ def json_keys(payload: Column) -> Column:
     return F.array_distinct(F.map_keys(entries))
 
 
-def _from_json(text: Column, types: Mapping[str, str]) -> Column:
-    fields = [f"{quoted(name)} {spark_type}" for name, spark_type in types.items()]
+def _from_json(text: Column, layout: Layout, numbers_as: str) -> Column:
+    fields = [
+        f"{quoted(field.name)} {numbers_as if field.type == 'double' else 'string'}"
+        for field in layout.fields
+    ]
     return F.from_json(text, ", ".join([*fields, "_flagged string"]), _OPTIONS)
 
 
@@ -62,7 +61,6 @@ def _value(field: Field) -> Column:
         return to_instant(value)
     if field.type == "double":
         # Of a repeated key Spark keeps the last value that fits, but the very last one counts.
-        # Read as text, a bare NaN or Infinity comes in quotes.
-        last = F.btrim(f"_reread.{quoted(field.name)}", F.lit('"')).try_cast("double")
-        return F.when(F.isnull("_reread") | (value == last), value)
+        last = F.to_json(f"_reread.{quoted(field.name)}")
+        return F.when(F.isnull("_reread") | last.rlike(_FITS_NUMBER), value)
     raise ValueError(f"JSON field {field.name} has the unsupported type {field.type}")

@@ -8,7 +8,7 @@ same functions work on a stream and on a stored log.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +34,9 @@ class Scorer:
     """What a topic's messages look like, which models suit them, and what is published.
 
     `result` gives the column for each key of the published JSON, over the layout's columns and the
-    model's outputs. `start` is where a first run begins unless told otherwise. A `confidential`
-    scorer passes on no message keys, and its dead letters say only where the original lies.
+    model's outputs, and `headers` any texts to send along with it. `start` is where a first run
+    begins unless told otherwise. A `confidential` scorer passes on no message keys, and its dead
+    letters say only where the original lies.
     """
 
     layout: Layout
@@ -43,6 +44,7 @@ class Scorer:
     result: Mapping[str, Column]
     start: Start = "latest"
     confidential: bool = False
+    headers: Mapping[str, Column] = field(default_factory=dict)
 
 
 def field_values(layout: Layout, without: Sequence[str] = ()) -> dict[str, Column]:
@@ -94,7 +96,7 @@ def result_messages(
         *_POSITION,
         key.alias("msg_key"),
         F.when(is_accepted(), result).otherwise(original).alias("payload"),
-        _outcome_headers(model_name=F.lit(model.model_name)),
+        _outcome_headers(model_name=F.lit(model.model_name), **scorer.headers),
         F.when(is_accepted(), topic).otherwise(topic + REJECTED_SUFFIX).alias("topic"),
     )
 

@@ -29,6 +29,7 @@ _CSV_LINES = {
         '"2024-05-01 00:00:00","33.4"," -41.7 "," a,""b"" "',
         "2024-02-30 00:00:00,1e2,+.5,B",
         "2024-05-01T23:59:59.5-03:30,NaN,-Infinity,B,surplus",
+        "1500-03-01 00:00:00.000001,1,2,B",
         "2024-05-01,1d,0x10",
         "#no comment,1.,1e,\\",
     ],
@@ -40,13 +41,14 @@ _CSV_LINES = {
     ],
 }
 _MESSAGES = [
-    ("trips", _BEFORE_EPOCH, {"dt": "1969-12-31 23:59:59.9", "lat": 0, "lon": 0, "base": 7}),
+    ("trips", _BEFORE_EPOCH, {"dt": "1969-12-31 23:59:59.9999", "lat": 0, "lon": 0, "base": 7}),
     ("trips", _MIDNIGHT, {"dt": "soon", "lat": 33.4, "lon": -41.7}),
     ("trips", _MIDNIGHT, {"lat": "33.4", "LON": 1, "extra": {"lat": 1}}),
     ("energy", _MIDNIGHT, {"lat": 1e7, "lon": 1e-4, "Energy_restante": 0, "Energy_consomme": nan}),
     ("energy", _LAST_INSTANT, {"lat": 32, "lon": -40.25, "Energy_restante": 5}),
     ("energy", _LAST_INSTANT, {"lat": 32, "lon": -40.25, "Energy_restante": 6}),
     ("energy", _LAST_INSTANT, {"lat": 32, "lon": -40.25, "Energy_restante": "Infinity"}),
+    *(("energy", _MIDNIGHT, {"lat": zero, "lon": 0, "Energy_restante": 1}) for zero in (0.0, -0.0)),
     ("screenings", _MIDNIGHT, _PATIENT | {"ville": "  ÉCRIN\t", "lat": 31.5, "lon": None}),
     ("screenings", _MIDNIGHT, _PATIENT | {"thickness": -300}),
     ("consults", _MIDNIGHT, _PATIENT | {"user": {"id": [1]}, "lat": "north", "lon": True}),
@@ -71,6 +73,7 @@ ODD_ROWS = {
     "trips": [
         (None, None, None, None),
         (_BEFORE_EPOCH, 0.0, 0.0, ""),
+        (datetime(1500, 3, 1, tzinfo=UTC), -0.0, 0.0, " "),
         (_MIDNIGHT, nan, inf, "～"),
         (_MIDNIGHT, 33.4, -inf, "\U0001f695"),
         *[(_LAST_INSTANT, 33.4, -41.7, 'line\nbreak "quoted"')] * 20_000,
@@ -84,6 +87,7 @@ ODD_ROWS = {
     "energy_readings": [
         *((day, 1.0, 2.0, 0.0, 3.0) for day in ("29-02-24", "29/02/24", "29-02-23", "31-12-99")),
         *((day, 1.0, 2.0, 0.0, 3.0) for day in ("01-02/24", "1-02-24", "01-02-24\n", None)),
+        *(("01-02-24", zero, 2.0, 1.0, 3.0) for zero in (0.0, -0.0)),
         ("01-02-24", 1.0, 2.0, -inf, 3.0),
         ("01-02-24", 1.0, 2.0, 4.0, nan),
     ],

@@ -98,7 +98,12 @@ def test_served_trips_get_the_nearest_of_four_new_zones(run, sql):
     zoned = matched(run(trips.train_and_serve_trip_clusters), messages, "msg_id")
     assert set(zoned.prediction) == {0, 1, 2, 3}
     assert unexplained_share(zoned) < 0.5
-    assert zoned["dt"].astype("int64").equals(zoned["dt_input"].astype("int64"))
+
+
+def test_served_trips_keep_their_fields_exactly(spark, odd_tables):
+    expected = run_sql(odd_tables, inputs_sql.TRIP_MESSAGES).drop_columns("topic")
+    served = trips.train_and_serve_trip_clusters(spark, odd_tables)
+    assert_same_rows(served.select(*expected.column_names).toArrow(), expected)
 
 
 def test_more_zones_cost_less(run, sql):
