@@ -42,6 +42,9 @@ def running_totals(
     be unique in a group. The rows are cut into ranges of similar size, each range is summed on its
     own, and only one subtotal per range passes through the window that spans the whole group.
     """
+    if not group:
+        one_group = rows.withColumn("_group", F.lit(0))
+        return running_totals(one_group, ["_group"], order, amounts).drop("_group")
     # Spark draws the ranges' bounds at random, so both uses of them must read the same draw.
     ranged = pinned(
         rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import fmean
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreyard.functions.numbers import softplus
@@ -42,6 +43,7 @@ def cross_validate(
 
     A row's fold is its whole-number `group` modulo `n_folds`, so a group is never on both sides.
     Rows without a group are left out, and so is a fold whose other rows hold only one class.
+    Of penalties with the same mean loss, the largest is best.
     """
     examples = rows.where(F.isnotnull(group)).withColumns(
         {"label": F.col(label), "fold": F.pmod(group, n_folds).cast("int")}
@@ -61,14 +63,17 @@ def cross_validate(
         for penalty in penalties
     )
     loss = softplus((1 - 2 * F.col("label")) * F.col("margin"))
-    # Both windows see one row per penalty and fold.
-    best_first = Window.orderBy("mean_loss", F.desc("penalty"))
-    return (
+    losses = sorted(
         examples.select("fold", "label", per_penalty)
         .where(F.isnotnull("margin"))
         .groupBy("penalty", "fold")
         .agg(F.count("*").alias("n_test"), F.avg(loss).alias("log_loss"))
-        .withColumn("mean_loss", F.avg("log_loss").over(Window.partitionBy("penalty")))
-        .withColumn("is_best", F.rank().over(best_first) == 1)
-        .drop("mean_loss")
+        .collect()
     )
+
+    def mean_loss(penalty: float) -> float:
+        return fmean(row.log_loss for row in losses if row.penalty == penalty)
+
+    best = min((row.penalty for row in reversed(losses)), key=mean_loss, default=None)
+    schema = "penalty double, fold int, n_test bigint, log_loss double, is_best boolean"
+    return small_table(rows.sparkSession, [(*row, row.penalty == best) for row in losses], schema)
