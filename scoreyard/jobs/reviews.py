@@ -22,7 +22,7 @@ from scoreyard.streaming.brokers import Broker
 from scoreyard.streaming.keyed_table import KeyedTable
 from scoreyard.streaming.serving import REJECTED_SUFFIX
 from scoreyard.streaming.subscriptions import Subscription
-from scoreyard.training.classifiers import fit_word_model
+from scoreyard.training.words import fit_word_model
 
 FAVOURABLE_STARS = 4
 TRAIN_SHARE = 0.7

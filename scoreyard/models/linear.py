@@ -49,7 +49,7 @@ class LinearModel(_WeightedModel):
 
 @dataclass(frozen=True)
 class WordModel(_WeightedModel):
-    """Logistic regression whose features are words, and whose inputs are their counts in a text.
+    """A logistic model whose features are words, and whose inputs are their counts in a text.
 
     Words are the longest runs of ASCII letters, in lower case.
     """

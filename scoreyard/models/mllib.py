@@ -46,7 +46,7 @@ def from_mllib(fitted: MLlibModel, name: str, features: Sequence[str]) -> Model:
     if isinstance(fitted, KMeansModel) and fitted.getDistanceMeasure() == "euclidean":
         return ClusterModel(name, features, [centre.tolist() for centre in fitted.clusterCenters()])
     if isinstance(fitted, LogisticRegressionModel):
-        return LinearModel(name, features, *logistic_parameters(fitted))
+        return LinearModel(name, features, *_logistic_parameters(fitted))
     if isinstance(fitted, MultilayerPerceptronClassificationModel):
         return NetworkModel(name, features, fitted.getLayers(), fitted.weights.toArray().tolist())
     if isinstance(fitted, GBTRegressionModel) and fitted.numFeatures == len(features):
@@ -57,7 +57,7 @@ def from_mllib(fitted: MLlibModel, name: str, features: Sequence[str]) -> Model:
     raise ModelError(f"can't convert {fitted} to a model over {list(features)}")
 
 
-def logistic_parameters(fitted: LogisticRegressionModel) -> tuple[list[float], float]:
+def _logistic_parameters(fitted: LogisticRegressionModel) -> tuple[list[float], float]:
     """The weights and the intercept of a binary logistic regression."""
     intercept = fitted.intercept
     if abs(intercept) == float("inf"):

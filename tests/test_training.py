@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
@@ -15,10 +18,11 @@ from scoreyard.operators.shaping import small_table
 from scoreyard.sources.warehouse import SCHEMAS
 from scoreyard.storage.tables import read_table
 from scoreyard.training.boosting import Boosting, extend_boosted_trees, fit_boosted_trees
-from scoreyard.training.classifiers import fit_logistic, fit_network, fit_word_model
+from scoreyard.training.classifiers import fit_logistic, fit_network
 from scoreyard.training.clusters import fit_kmeans, fit_kmeans_for_each, refine_centres
 from scoreyard.training.examples import NoTrainingRows
 from scoreyard.training.tuning import cross_validate, penalty_path
+from scoreyard.training.words import fit_word_model
 from tests.samples import tuples, values
 
 XY = numeric_layout("x", "y")
@@ -184,6 +188,21 @@ def test_a_word_model_carries_over_to_unseen_texts(spark):
     assert values(model.score(unseen, REVIEW), "prediction") == [1.0, 0.0]
 
 
+def test_a_word_model_scores_like_mllibs_naive_bayes_on_the_commonest_words(spark):
+    texts = [("a a a b", 1.0), ("A, c rare", 1.0), ("b b c", 0.0), ("", 0.0)]
+    rows = small_table(spark, [(None, *text) for text in texts], TEXTS).coalesce(1)
+    split = RegexTokenizer(inputCol="review_text", outputCol="words", pattern="[^a-z]")
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=3)
+    counted = counter.fit(split.transform(rows)).transform(split.transform(rows))
+    expected = values(NaiveBayes().fit(counted).transform(counted), vector_to_array("probability"))
+
+    model = fit_word_model(rows, REVIEW, "label", "m", vocabulary_size=3)
+
+    assert model.features == ["a", "b", "c"]
+    probabilities = values(model.score(rows, REVIEW), "probability")
+    assert probabilities == pytest.approx([favourable for _, favourable in expected])
+
+
 def test_texts_without_words_give_the_commoner_label(spark):
     rows = small_table(spark, [("", None, 1.0), ("5/5", "!", 1.0), (None, None, 0.0)], TEXTS)
     model = fit_word_model(rows, REVIEW, "label", "m")
