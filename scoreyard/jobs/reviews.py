@@ -56,9 +56,13 @@ def train_sentiment(lines: DataFrame, slot: str, output: str) -> DataFrame:
 
 
 def publish_lines(lines: DataFrame, broker: Broker, topic: str) -> None:
-    """Publish every line as one message, byte for byte."""
-    messages = lines.select(F.col("line_id").alias("msg_id"), F.col("line_text").alias("payload"))
-    broker.publish(messages.withColumn("topic", F.lit(topic)))
+    """Publish every line as one message, byte for byte, with its `line_id` in a header."""
+    messages = lines.select(
+        F.lit(topic).alias("topic"),
+        F.col("line_text").alias("payload"),
+        F.create_map(F.lit("line_id"), F.col("line_id").cast("string")).alias("headers"),
+    )
+    broker.publish(messages)
 
 
 def review_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -72,7 +76,7 @@ def rejected_reviews(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def store_reviews(reviews: DataFrame, model: WordModel, table: KeyedTable) -> None:
-    """Score stored reviews into the table, as versions that any message supersedes."""
+    """Score stored reviews, one per key, into the table as versions that any message supersedes."""
     unsent = reviews.select(
         *REVIEW.columns.values(),
         F.lit(None).cast("timestamp").alias("sent_at"),

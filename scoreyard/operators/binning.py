@@ -11,8 +11,8 @@ from scoreyard.functions.formulas import constant_array
 from scoreyard.functions.numbers import is_finite
 from scoreyard.functions.rows import item_at, stacked
 
-# A boundary's rank is off by at most a bin's rows divided by this.
-_ACCURACY_PER_BIN = 32
+# A boundary's rank is off by at most the row count divided by this.
+_ACCURACY = 1000
 
 
 def quantile_bins(rows: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:
@@ -26,7 +26,7 @@ def quantile_bins(rows: DataFrame, columns: Sequence[str], n_bins: int) -> DataF
         rows.select(stacked(columns))
         .where(is_finite("value"))
         .groupBy("feature_no")
-        .agg(F.percentile_approx(value, shares, n_bins * _ACCURACY_PER_BIN).alias("boundaries"))
+        .agg(F.percentile_approx(value, shares, _ACCURACY).alias("boundaries"))
         .select("feature_no", F.posexplode("boundaries").alias("position", "boundary"))
         .select(
             item_at(columns, "feature_no").alias("feature"),

@@ -30,7 +30,9 @@ def publish_review_lines(spark: SparkSession, tables: str) -> DataFrame:
     broker = FolderBroker(f"{new_run_folder(spark)}/log")
     jobs.publish_lines(load_table(spark, tables, "review_lines"), broker, "reviews")
     return broker.read(spark).select(
-        F.col("msg_id").alias("line_id"), "topic", F.col("payload").cast("string").alias("value")
+        F.col("headers.line_id").cast("bigint").alias("line_id"),
+        "topic",
+        F.col("payload").cast("string").alias("value"),
     )
 
 

@@ -14,6 +14,7 @@ from typing import Any, Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from scoreyard.functions.rows import struct_of
 from scoreyard.operators.shaping import small_table
@@ -28,6 +29,7 @@ _LOG_SCHEMA = (
     "msg_id bigint, partition_no int, msg_offset bigint, sent_at timestamp, msg_key string,"
     " payload binary, headers map<string, string>, sent_day date, topic string"
 )
+_OUTGOING_SCHEMA = "msg_key string, payload binary, headers map<string, string>, topic string"
 # A long backlog is worked off in steps, so that a failure doesn't lose all progress.
 _BATCH_LIMIT = {"maxBytesPerTrigger": str(256 << 30)}
 # `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
@@ -54,26 +56,22 @@ class FolderBroker:
         return _messages_on(spark.read.schema(_LOG_SCHEMA).parquet(self.path), topics)
 
     def publish(self, messages: DataFrame) -> None:
-        """Append rows with a `topic` and `payload`, and optionally a `msg_key` and `msg_id`.
+        """Append rows with a `topic` and `payload`, and optionally a `msg_key` and `headers`.
 
         Each task fills a partition of its own, at offsets above all that are in the log.
         """
+        spark = messages.sparkSession
+        if files.exists(spark, f"{self.path}/_spark_metadata"):
+            raise FileExistsError(f"a stream writes to {self.path}, so readers would ignore others")
         row_in_task = F.monotonically_increasing_id() % _MAX_ROWS_PER_TASK
-        placed = messages.withColumns(
-            {
-                "partition_no": F.spark_partition_id(),
-                "msg_offset": row_in_task + self._next_offset(messages.sparkSession),
-            }
-        )
-        placed.select(
-            _given_or(placed, "msg_id", _position_id("partition_no", "msg_offset"), "bigint"),
-            "partition_no",
-            "msg_offset",
+        placed = _outgoing(messages).select(
+            F.spark_partition_id().alias("partition_no"),
+            (row_in_task + self._next_offset(spark)).alias("msg_offset"),
             F.current_timestamp().alias("sent_at"),
-            _given_or(placed, "msg_key", F.lit(None), "string"),
-            F.col("payload").cast("binary"),
-            "topic",
-        ).write.parquet(self.path, mode="append", partitionBy="topic")
+            "*",
+        )
+        identified = placed.select(_position_id("partition_no", "msg_offset").alias("msg_id"), "*")
+        identified.write.parquet(self.path, mode="append", partitionBy="topic")
 
     def start_position(self, spark: SparkSession, topics: Topics, start: Start) -> Any:
         """The first offset to deliver in each existing partition, as plain data."""
@@ -143,12 +141,8 @@ class KafkaBroker:
         return from_kafka(spark.read.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
-        """Send rows with a `topic` and `payload`, and optionally a `msg_key`."""
-        records = messages.select(
-            "topic",
-            _given_or(messages, "msg_key", F.lit(None), "string").alias("key"),
-            F.col("payload").cast("binary").alias("value"),
-        )
+        """Send rows with a `topic` and `payload`, and optionally a `msg_key` and `headers`."""
+        records = to_kafka(_outgoing(messages))
         records.write.format("kafka").options(**self.connection_options()).save()
 
     def start_position(self, spark: SparkSession, topics: Topics, start: Start) -> Any:
@@ -217,15 +211,19 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    """Messages as rows for the Kafka sink. A `source_id` header lets consumers spot a repeat."""
-    given = F.coalesce(F.map_entries("headers"), F.array())
-    source_id = struct_of({"key": F.lit("source_id"), "value": F.col("msg_id").cast("string")})
-    headers = F.concat(given, F.array(source_id)).cast("array<struct<key string, value binary>>")
+    """Messages as rows for the Kafka sink.
+
+    A `msg_id` becomes the header `source_id`, by which consumers can spot a repeat.
+    """
+    headers = F.coalesce(F.map_entries("headers"), F.array())
+    if "msg_id" in messages.columns:
+        source_id = struct_of({"key": F.lit("source_id"), "value": F.col("msg_id").cast("string")})
+        headers = F.concat(headers, F.array(source_id))
     return messages.select(
         "topic",
         F.col("msg_key").alias("key"),
         F.col("payload").alias("value"),
-        headers.alias("headers"),
+        headers.cast("array<struct<key string, value binary>>").alias("headers"),
     )
 
 
@@ -234,8 +232,10 @@ def _messages_on(log: DataFrame, topics: Topics) -> DataFrame:
     return messages if topics is None else messages.where(F.col("topic").isin(*topics))
 
 
-def _given_or(messages: DataFrame, name: str, default: Column, spark_type: str) -> Column:
-    return (F.col(name) if name in messages.columns else default).cast(spark_type).alias(name)
+def _outgoing(messages: DataFrame) -> DataFrame:
+    """What a sender provides, with nulls for the optional columns that it left out."""
+    encoded = messages.withColumn("payload", F.col("payload").cast("binary"))
+    return encoded.to(StructType.fromDDL(_OUTGOING_SCHEMA))
 
 
 def _position_id(partition: str, offset: str) -> Column:

@@ -19,23 +19,28 @@ MAX_BROADCAST_BYTES = 32 << 20
 
 # Changes up to this share of the oldest part are worth scanning that part twice for.
 _FEW_CHANGES = 0.1
-_MANIFEST = "_manifest.json"
+_MANIFEST_FILE = "_manifest.json"
 
 
-class _Part(NamedTuple):
-    """A version folder that holds some of the table's rows."""
+class ConcurrentWrite(RuntimeError):
+    """Another job changed a table during an upsert, which therefore didn't count."""
 
-    name: str
-    n_bytes: int
+
+class _Manifest(NamedTuple):
+    """A table's state: the version folders that hold its rows, oldest first, with their sizes."""
+
+    part_bytes: dict[str, int]
+    n_upserts: int
+    schema: dict
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Per `key`, the row that is highest by the `precedence` columns counts.
+    """Per `key`, the row that is highest by the `precedence` columns counts; on ties the newest.
 
-    An upsert adds a part, so it costs the size of the change and not of the table, and neither the
-    order of upserts nor a repeated one can alter the outcome. Reading resolves the keys. Beyond
-    `max_parts`, the smaller parts are folded into one.
+    An upsert adds a part, so it costs the size of the change and not of the table, and repeating
+    it alters nothing. Reading resolves the keys. Beyond `max_parts`, the smaller parts are folded
+    into one.
 
     A write counts once its manifest lists the parts, so readers see all of an upsert or none of it.
     There may be one writer at a time.
@@ -44,61 +49,68 @@ class KeyedTable:
     spark: SparkSession
     path: str
     key: Sequence[str]
-    precedence: Sequence[str]
+    precedence: Sequence[str] = ()
     max_parts: int = 32
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows with distinct keys; each replaces a stored row unless that takes precedence."""
-        manifest = self._manifest()
-        parts = self._commit(_parts_of(manifest) if manifest else [], rows)
-        if len(parts) > self.max_parts:
-            n_kept = _count_settled(parts)
-            self._commit(parts[:n_kept], self._resolve(parts[n_kept:], rows.schema))
+        before = self._manifest()
+        n_upserts = before.n_upserts + 1
+        numbered = rows.withColumn("_upsert_no", F.lit(n_upserts).cast("bigint"))
+        after = self._commit(before, numbered, n_upserts)
+        if len(after.part_bytes) > self.max_parts:
+            folded = _worth_folding(after.part_bytes)
+            self._commit(after, self._resolve(after, folded), n_upserts, replaced=folded)
 
     def read(self) -> DataFrame:
         """The current rows, as of this call. Filters on the key reach the Parquet scan."""
         manifest = self._manifest()
-        if manifest is None:
+        if not manifest.n_upserts:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self._resolve(_parts_of(manifest), StructType.fromJson(manifest["schema"]))
+        return self._resolve(manifest, list(manifest.part_bytes)).drop("_upsert_no")
 
-    def _resolve(self, parts: Sequence[_Part], schema: StructType) -> DataFrame:
+    def _resolve(self, manifest: _Manifest, parts: Sequence[str]) -> DataFrame:
         """The winning rows. Under few changes, only the keys that they touch are shuffled."""
 
-        def scan(chosen: Sequence[_Part]) -> DataFrame:
-            folders = [f"{self.path}/{part.name}" for part in chosen]
-            return self.spark.read.schema(schema).parquet(*folders)
+        def scan(names: Sequence[str]) -> DataFrame:
+            reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
+            return reader.parquet(*(f"{self.path}/{name}" for name in names))
 
         if len(parts) == 1:
             return scan(parts)
-        changed_bytes = sum(part.n_bytes for part in parts[1:])
-        if changed_bytes > min(MAX_BROADCAST_BYTES, parts[0].n_bytes * _FEW_CHANGES):
-            return latest_per_key(scan(parts), self.key, self.precedence)
+        precedence = [*self.precedence, "_upsert_no"]
+        base_bytes, *changed_bytes = (manifest.part_bytes[name] for name in parts)
+        if sum(changed_bytes) > min(MAX_BROADCAST_BYTES, base_bytes * _FEW_CHANGES):
+            return latest_per_key(scan(parts), self.key, precedence)
         base, changes = scan(parts[:1]), scan(parts[1:])
         same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
         untouched = base.join(F.broadcast(changes), same_key, "left_anti")
         contested = base.join(F.broadcast(changes), same_key, "left_semi").union(changes)
-        return untouched.union(latest_per_key(contested, self.key, self.precedence))
+        return untouched.union(latest_per_key(contested, self.key, precedence))
 
-    def _commit(self, kept: Sequence[_Part], rows: DataFrame) -> list[_Part]:
+    def _commit(
+        self, before: _Manifest, rows: DataFrame, n_upserts: int, replaced: Sequence[str] = ()
+    ) -> _Manifest:
         version = write_new_version(rows, self.path)
-        parts = [*kept, _Part(version.rpartition("/")[2], files.total_bytes(self.spark, version))]
-        manifest = {"parts": parts, "schema": rows.schema.jsonValue()}
-        files.write_json(self.spark, f"{version}/{_MANIFEST}", manifest)
-        return parts
-
-    def _manifest(self) -> dict | None:
-        version = latest_version(self.spark, self.path, _MANIFEST)
-        return files.read_json(self.spark, f"{version}/{_MANIFEST}") if version else None
-
-
-def _parts_of(manifest: dict) -> list[_Part]:
-    return [_Part(*part) for part in manifest["parts"]]
-
-
-def _count_settled(parts: Sequence[_Part]) -> int:
-    """How many of the oldest parts each outweigh all later ones, and so aren't worth rewriting."""
-    for position, part in enumerate(parts[:-2]):
-        if part.n_bytes <= sum(later.n_bytes for later in parts[position + 1 :]):
-            return position
-    return len(parts) - 2
+        if self._manifest() != before:
+            raise ConcurrentWrite(f"another job is writing to {self.path}")
+        kept = {name: size for name, size in before.part_bytes.items() if name not in replaced}
+        added = {version.rpartition("/")[2]: files.total_bytes(self.spark, version)}
+        after = _Manifest(kept | added, n_upserts, rows.schema.jsonValue())
+        files.write_json(self.spark, f"{version}/{_MANIFEST_FILE}", after._asdict())
+        return after
+
+    def _manifest(self) -> _Manifest:
+        version = latest_version(self.spark, self.path, _MANIFEST_FILE)
+        if version is None:
+            return _Manifest(part_bytes={}, n_upserts=0, schema={})
+        return _Manifest(**files.read_json(self.spark, f"{version}/{_MANIFEST_FILE}"))
+
+
+def _worth_folding(part_bytes: dict[str, int]) -> list[str]:
+    """Two or more of the newest parts. An old one that outweighs all later ones isn't rewritten."""
+    names, sizes = list(part_bytes), list(part_bytes.values())
+    for position, size in enumerate(sizes[:-2]):
+        if size <= sum(sizes[position + 1 :]):
+            return names[position:]
+    return names[-2:]

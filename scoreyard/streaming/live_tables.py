@@ -46,19 +46,15 @@ def keep_totals(
     There is no watermark, because a message counts however late it is. The state is one row per
     group, so it grows with the result and not with the messages.
     """
-    table = _totals_table(totals.sparkSession, path, key)
+    table = KeyedTable(totals.sparkSession, path, key)
     subscription.claim(table.spark, path)
 
-    def upsert(changed: DataFrame, batch_no: int) -> None:
-        table.upsert(changed.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
+    def upsert(changed: DataFrame, _batch_no: int) -> None:
+        table.upsert(changed)
 
     return subscription.run(totals.writeStream.outputMode("update").foreachBatch(upsert))
 
 
 def read_totals(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
     """The current rows of a table that `keep_totals` maintains."""
-    return _totals_table(spark, path, key).read().drop("batch_no")
-
-
-def _totals_table(spark: SparkSession, path: str, key: Sequence[str]) -> KeyedTable:
-    return KeyedTable(spark, path, key, ["batch_no"])
+    return KeyedTable(spark, path, key).read()

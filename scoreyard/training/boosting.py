@@ -30,6 +30,8 @@ from scoreyard.training.examples import NoTrainingRows, require_rows
 
 MAX_HISTOGRAM_CELLS = 1 << 18
 
+_QUANTILES_PER_BIN = 16
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -85,10 +87,20 @@ def _boundaries(
     rows: DataFrame, columns: Sequence[str], max_bins: int, model_name: str
 ) -> dict[str, list[float]]:
     """Each column's distinct bin boundaries, from one scan."""
-    cuts = quantile_bins(rows, columns, max_bins).collect()
+    cuts = sorted(quantile_bins(rows, columns, max_bins * _QUANTILES_PER_BIN).collect())
     if not cuts:
         raise NoTrainingRows(model_name)
-    return {name: sorted({cut.boundary for cut in cuts if cut.feature == name}) for name in columns}
+    return {
+        name: _thinned([cut.boundary for cut in cuts if cut.feature == name], max_bins)
+        for name in columns
+    }
+
+
+def _thinned(quantiles: list[float], max_bins: int) -> list[float]:
+    """The densest evenly spaced quantiles that fit, so that frequent values don't waste bins."""
+    strides = range(1, _QUANTILES_PER_BIN + 1)
+    choices = (sorted(set(quantiles[stride - 1 :: stride])) for stride in strides)
+    return next(boundaries for boundaries in choices if len(boundaries) < max_bins)
 
 
 def _histogram(rows: DataFrame, boundaries: dict[str, list[float]], target: Column) -> _Histogram:

@@ -15,11 +15,15 @@ from scoreyard.models import LinearModel, NetworkModel
 from scoreyard.models.mllib import from_mllib
 from scoreyard.operators.preparation import feature_vector
 from scoreyard.operators.shaping import spread
+from scoreyard.storage.scratch import pinned
 from scoreyard.training.examples import NoTrainingRows, require_rows
 
 # With fewer rows than this, starting a task takes longer than its pass through a network.
-_MIN_ROWS_PER_TASK = 10_000
-_ROWS_PER_BLOCK = 512
+_MIN_ROWS_PER_TASK = 5000
+# Large blocks are faster, but MLlib weighs a task's last, partly filled block like any other. Among
+# this many blocks, that can't sway the fit.
+_MIN_BLOCKS = 100
+_MAX_ROWS_PER_BLOCK = 512
 
 
 def fit_logistic(
@@ -73,13 +77,13 @@ def fit_network(
     if not n_rows:
         raise NoTrainingRows(name)
     standardised = [(F.col(c) - m) / s for c, m, s in zip(columns, means, spreads, strict=True)]
-    examples = spread(rows.select(label, *columns), max_tasks=n_rows // _MIN_ROWS_PER_TASK)
+    examples = pinned(spread(rows.select(label, *columns), n_rows // _MIN_ROWS_PER_TASK))
     estimator = MultilayerPerceptronClassifier(
         labelCol=label,
         layers=[len(columns), *hidden_layers, 2],
         maxIter=max_iterations,
         tol=tolerance,
-        blockSize=_ROWS_PER_BLOCK,
+        blockSize=min(n_rows // _MIN_BLOCKS + 1, _MAX_ROWS_PER_BLOCK),
         seed=seed,
     )
     fitted = estimator.fit(examples.select(label, feature_vector(standardised)))

@@ -58,6 +58,13 @@ def test_the_newest_position_applies_to_the_first_run_only(log, forward):
     assert forward(log.subscription(start="earliest")) == [3, 4]
 
 
+def test_nothing_else_can_be_published_to_a_streams_folder(spark, log, forward, output):
+    log.send({})
+    forward(log.subscription())
+    with pytest.raises(FileExistsError, match="a stream writes to"):
+        output.publish(log.broker.read(spark))
+
+
 def test_a_start_time_picks_an_offset_and_late_messages_follow_it(log, forward):
     for day in (0, 5, 1):
         log.send({}, day=day)

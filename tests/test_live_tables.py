@@ -15,8 +15,9 @@ from scoreyard.jobs import energy, patients, reviews, trips
 from scoreyard.layouts import TRIP
 from scoreyard.models.store import load_model, save_model
 from scoreyard.operators.shaping import small_table
+from scoreyard.storage.tables import write_new_version
 from scoreyard.streaming.deduplication import drop_resends
-from scoreyard.streaming.keyed_table import KeyedTable
+from scoreyard.streaming.keyed_table import ConcurrentWrite, KeyedTable
 from scoreyard.streaming.live_tables import read_outcome, read_totals
 from scoreyard.streaming.moving_centres import follow_stream, read_assignments
 from scoreyard.streaming.subscriptions import Subscription, stopping_together
@@ -64,6 +65,27 @@ def test_the_order_of_upserts_does_not_matter(spark, tmp_path):
         assert sorted(tuples(table.read())) == [("a", 2), ("b", 3)]
 
 
+def test_of_rows_with_equal_precedence_the_newest_counts(spark, path):
+    table = KeyedTable(spark, path, ["key"], max_parts=2)
+    for version in (3, 1, 4, 2):
+        table.upsert(small_table(spark, [(None, version)], VERSIONS))
+        assert tuples(table.read()) == [(None, version)]
+
+
+def test_an_upsert_fails_rather_than_undo_another_writers(spark, path, monkeypatch):
+    table = KeyedTable(spark, path, ["key"])
+
+    def overtaken_write(rows, folder):
+        monkeypatch.undo()
+        table.upsert(small_table(spark, [("other", 1)], VERSIONS))
+        return write_new_version(rows, folder)
+
+    monkeypatch.setattr("scoreyard.streaming.keyed_table.write_new_version", overtaken_write)
+    with pytest.raises(ConcurrentWrite):
+        table.upsert(small_table(spark, [("own", 1)], VERSIONS))
+    assert tuples(table.read()) == [("other", 1)]
+
+
 def test_folding_small_parts_leaves_a_large_one_and_open_readers_alone(spark, path):
     table = KeyedTable(spark, path, ["key"], ["version"], max_parts=3)
     table.upsert(small_table(spark, [(str(n), 0) for n in range(5000)], VERSIONS).coalesce(1))

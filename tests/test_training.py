@@ -164,6 +164,13 @@ def test_histogram_boosting_predicts_like_mllib(table_of, draw):
     assert predicted == pytest.approx(values(expected, "prediction"))
 
 
+def test_a_hot_value_leaves_the_rare_ones_their_own_bins(table_of):
+    points = np.repeat([[0, 0], [1, 0], [2, 0], [3, 0]], [297, 1, 1, 1], axis=0)
+    rows = table_of(points, points[:, 0])
+    model = fit_boosted_trees(rows, XY, "label", "m", Boosting(n_trees=1))
+    assert values(model.score(rows, XY), "prediction") == points[:, 0].tolist()
+
+
 def test_too_many_cells_for_a_histogram_go_to_mllib(table_of):
     rows, wide = table_of(CORNERS, [1, 2, 3, 4]), Boosting(n_trees=1, max_depth=2, max_bins=1000)
     assert not wide.fits_histogram(2)
