@@ -30,6 +30,7 @@ SEED = 5043
 
 _VERSION = ("sent_at", "msg_id")
 _LOG_POSITION = ("topic", "partition_no", "msg_offset")
+_REJECT_COLUMNS = (*_LOG_POSITION, *_VERSION, "payload", "reason")
 
 
 def with_label(reviews: DataFrame) -> DataFrame:
@@ -95,12 +96,12 @@ def serve_reviews(
 ) -> StreamingQuery:
     """Start scoring messages into `review_table`; those without a key go to `rejected_reviews`."""
 
-    def upsert(marked: DataFrame, _batch_no: int) -> None:
+    def upsert(marked: DataFrame, batch_no: int) -> None:
         with cached(marked):
             _upsert_latest(marked, model, review_table(spark, path))
-            rejected_reviews(spark, path).upsert(
-                marked.where(~is_accepted()).select(*_LOG_POSITION, *_VERSION, "payload", "reason")
-            )
+            rejects = marked.where(~is_accepted()).select(*_REJECT_COLUMNS)
+            if batch_no == 0 or not rejects.isEmpty():
+                rejected_reviews(spark, path).upsert(rejects)
 
     marked = mark_faults(parse_json(subscription.messages(spark), REVIEW), REVIEW, ["_id"])
     return subscription.run(with_outcome(marked, "payload").writeStream.foreachBatch(upsert))
