@@ -19,6 +19,7 @@ from scoreyard.models import ClusterModel
 from scoreyard.models.mllib import from_mllib
 from scoreyard.operators.array_sums import collect_sums
 from scoreyard.operators.preparation import feature_vector
+from scoreyard.storage.scratch import pinned
 from scoreyard.training.examples import NoTrainingRows, require_rows
 
 _CANDIDATE_DRAWS = 3
@@ -41,28 +42,31 @@ def fit_kmeans_for_each(
     seed: int,
     iterations: int = 5,
 ) -> list[ClusterModel]:
-    """Fit a clustering `<name>_k<count>` with up to each count of centres, in shared scans.
+    """Fit a clustering `<name>_k<count>` with up to each count of centres, in shared passes.
 
     MLlib would cache the points and scan them a dozen times for each count. Here candidates are
     drawn once, merged down to each count, and then all clusterings iterate together.
     """
-    candidates = _draw_candidates(points, layout, name, max(counts), seed)
-    (totals,) = _cluster_totals(points, [candidates], layout)
-    starts = [ClusterModel(f"{name}_k{k}", layout.features, _merged(totals, k)) for k in counts]
-    return refine_centres(points, starts, layout, iterations)
+    places = _distinct_places(points, layout)
+    candidates = _draw_candidates(places, layout, name, max(counts), seed)
+    (totals,) = _cluster_totals(places, [candidates], layout)
+    models = [ClusterModel(f"{name}_k{k}", layout.features, _merged(totals, k)) for k in counts]
+    for _ in range(iterations):
+        models = list(map(moved_to_means, models, _cluster_totals(places, models, layout)))
+    return models
 
 
 def refine_centres(
-    points: DataFrame, models: Sequence[ClusterModel], layout: Layout, iterations: int
-) -> list[ClusterModel]:
+    points: DataFrame, model: ClusterModel, layout: Layout, iterations: int
+) -> ClusterModel:
     """Move each centre to the mean of its points, `iterations` times; cluster numbers are kept.
 
-    MLlib's DataFrame API can't start from given centres. An iteration is one scan for all the
-    models, which must have the same features.
+    MLlib's DataFrame API can't start from given centres.
     """
+    places = _distinct_places(points, layout)
     for _ in range(iterations):
-        models = list(map(moved_to_means, models, _cluster_totals(points, models, layout)))
-    return list(models)
+        model = moved_to_means(model, *_cluster_totals(places, [model], layout))
+    return model
 
 
 def moved_to_means(model: ClusterModel, totals: np.ndarray) -> ClusterModel:
@@ -74,43 +78,53 @@ def moved_to_means(model: ClusterModel, totals: np.ndarray) -> ClusterModel:
     return replace(model, centres=centres)
 
 
+def _distinct_places(points: DataFrame, layout: Layout) -> DataFrame:
+    """Each distinct point with its `count`.
+
+    Coordinates have a fixed precision, so the larger the table, the less of it a pass has to read.
+    """
+    return pinned(points.groupBy(*layout.feature_columns).count())
+
+
 def _cluster_totals(
-    points: DataFrame, models: Sequence[ClusterModel], layout: Layout
+    places: DataFrame, models: Sequence[ClusterModel], layout: Layout
 ) -> list[np.ndarray]:
-    """The totals of each model, from one scan."""
+    """The totals of each model, from one pass. The models must have the same features."""
     inputs = models[0].inputs(layout)
     centre_sets = [model.centres for model in models]
     ends = np.cumsum([len(centres) for centres in centre_sets])
 
     def batch_totals(columns: list[np.ndarray]) -> np.ndarray:
-        totals = []
+        repeats, *coordinates = columns
+        weighted, totals = [repeats, *(repeats * values for values in coordinates)], []
         for centres in centre_sets:
-            nearest, least = np.zeros(len(columns[0]), "intp"), np.full(len(columns[0]), np.inf)
+            nearest, least = np.zeros(len(repeats), "intp"), np.full(len(repeats), np.inf)
             for number, centre in enumerate(centres):
-                distance = sum(map(np.square, map(np.subtract, columns, centre)))
+                distance = sum(map(np.square, map(np.subtract, coordinates, centre)))
                 np.putmask(nearest, distance < least, number)
                 np.minimum(least, distance, out=least)
-            totals.append([np.bincount(nearest, each, len(centres)) for each in [None, *columns]])
+            totals.append([np.bincount(nearest, each, len(centres)) for each in weighted])
         return np.hstack(totals).T
 
-    stacked = collect_sums(points.select(*inputs), batch_totals, (ends[-1], 1 + len(inputs)))
-    return np.split(stacked, ends[:-1])
+    shape = (ends[-1], 1 + len(inputs))
+    return np.split(collect_sums(places.select("count", *inputs), batch_totals, shape), ends[:-1])
 
 
 def _draw_candidates(
-    points: DataFrame, layout: Layout, name: str, per_draw: int, seed: int
+    places: DataFrame, layout: Layout, name: str, per_draw: int, seed: int
 ) -> ClusterModel:
     """Draw points in proportion to their squared distance from those drawn before.
 
     This is the oversampling of k-means|| (Bahmani et al., VLDB 2012). Taking the highest weights
-    divided by an exponential variate is a weighted draw that needs no total, and so only one scan.
+    divided by an exponential variate is a weighted draw that needs no total, and so only one pass.
     """
     drawn: dict[tuple[float, ...], None] = {}
-    weighted = points.withColumn("squared_distance", F.lit(1.0))
+    weighted = places.withColumn("squared_distance", F.lit(1.0))
     for draw_no in range(_CANDIDATE_DRAWS):
         if drawn:
-            weighted = ClusterModel(name, layout.features, list(drawn)).score(points, layout)
-        priority = F.try_divide("squared_distance", -F.log(F.rand(seed + draw_no)))
+            weighted = ClusterModel(name, layout.features, list(drawn)).score(places, layout)
+        cost = F.col("count") * F.col("squared_distance")
+        priority = F.try_divide(cost, -F.log(F.rand(seed + draw_no)))
         ranked = weighted.select(*layout.feature_columns, priority.alias("_priority"))
         drawn |= {row[:-1]: None for row in ranked.orderBy(F.desc("_priority")).take(per_draw)}
         if not drawn:

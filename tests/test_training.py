@@ -93,7 +93,7 @@ def test_refining_equals_lloyds_algorithm_and_keeps_an_empty_centre(table_of, dr
         nearest = np.square(points[:, None] - centres).sum(axis=2).argmin(axis=1)
         for number in set(nearest):
             centres[number] = points[nearest == number].mean(axis=0)
-    (refined,) = refine_centres(table_of(points), [start], XY, iterations=3)
+    refined = refine_centres(table_of(points), start, XY, iterations=3)
     assert np.array(refined.centres) == pytest.approx(centres)
 
 
