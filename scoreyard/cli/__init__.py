@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -36,8 +36,13 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser("scoreyard", description="Train models and serve them with Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for command in COMMANDS:
-        summary = command.run.__doc__
-        subparser = subparsers.add_parser(command.name, help=summary, description=summary)
+        subparser = subparsers.add_parser(
+            command.name,
+            help=command.run.__doc__,
+            description=command.run.__doc__,
+            epilog=command.epilog,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(run=command.run)
         for option in command.options:
             subparser.add_argument(option.flag, **option.settings)

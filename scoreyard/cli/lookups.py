@@ -98,10 +98,11 @@ def audit(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    kind(PLANS, "the plan"),
+    kind(PLANS, "one of the plans below", metavar="PLAN"),
     required("--tables", "folder with the stored tables and released models"),
     optional("--table", "folder to store the result in"),
     LIMIT,
+    epilog="\n".join(f"{name}\n    {plan.__doc__}" for name, plan in PLANS.items()),
 )
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a named plan over a folder of tables, and print or store its result."""

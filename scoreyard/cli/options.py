@@ -21,21 +21,22 @@ class Option(NamedTuple):
 
 
 class Command(NamedTuple):
-    """A subcommand. Its handler's docstring is its help text."""
+    """A subcommand. Its help is its handler's docstring, its options, and then the `epilog`."""
 
     name: str
     run: Handler
     options: Sequence[Option]
+    epilog: str
 
 
-def command(*options: Option) -> Callable[[Handler], Command]:
+def command(*options: Option, epilog: str = "") -> Callable[[Handler], Command]:
     """Make a handler the subcommand of the same name, with these options."""
-    return lambda run: Command(run.__name__.replace("_", "-"), run, options)
+    return lambda run: Command(run.__name__.replace("_", "-"), run, options, epilog)
 
 
-def kind(choices: Iterable[str], meaning: str) -> Option:
+def kind(choices: Iterable[str], meaning: str, **settings: Any) -> Option:
     """The first word after a command, which says what it works on."""
-    return Option("kind", {"choices": list(choices), "help": meaning})
+    return Option("kind", {"choices": list(choices), "help": meaning, **settings})
 
 
 def required(flag: str, meaning: str, **settings: Any) -> Option:
