@@ -14,6 +14,7 @@ from scoreyard.operators.shaping import small_table
 from scoreyard.reports import classifiers, clusters, features, regression, topics
 from tests.samples import JULY_FIRST, STUMP, ZONES, tuples, values
 
+IDENTITY = LinearModel("identity", ["x"], [1.0], 0.0)
 PLACES = "lat double, lon double"
 READINGS = "lat double, lon double, energy_restante double, used double"
 
@@ -27,9 +28,8 @@ def test_area_under_the_curve_counts_tied_pairs_half(spark, draw):
     margins = draw.integers(-3, 4, 120).astype(float)
     labels = margins + draw.normal(0, 2, 120) > 0
     rows = small_table(spark, np.c_[margins, labels].tolist(), "x double, label double")
-    model = LinearModel("identity", ["x"], [1.0], 0.0)
 
-    quality = classifiers.classifier_quality(rows, [model], numeric_layout("x"), "label").first()
+    quality = classifiers.classifier_quality(rows, [IDENTITY], numeric_layout("x"), "label").first()
 
     leads = np.subtract.outer(margins[labels], margins[~labels])
     assert quality.auc == pytest.approx(np.mean((np.sign(leads) + 1) / 2))
@@ -47,6 +47,22 @@ def test_a_probability_on_a_threshold_is_not_flagged(spark):
     ]
 
 
+def test_certainty_falls_in_the_highest_band(spark):
+    rows = small_table(spark, [(800, 1), (800, 0), (0, 0), (-800, 0)], "x double, label double")
+    bands = classifiers.calibration(rows, [IDENTITY], numeric_layout("x"), "label")
+    assert sorted(tuples(bands, "band", "positive_share")) == [(0, 0), (5, 0), (9, 0.5)]
+
+
+def test_of_equal_moves_the_lowest_cluster_is_the_successor(spark):
+    old = ClusterModel("old", ZONES.features, [[5.0, 5.0]])
+    rows = small_table(spark, [(9, 0), (9, 0), (0, 9), (0, 9), (0, 0)], PLACES)
+    assert sorted(tuples(clusters.cluster_migration(rows, old, ZONES, TRIP))) == [
+        (0, 0, 1, 0.2, False),
+        (0, 1, 2, 0.4, True),
+        (0, 2, 2, 0.4, False),
+    ]
+
+
 def test_the_silhouette_equals_that_from_all_pairs(spark, draw):
     points = np.r_[draw.uniform(-2, 2, (30, 2)), [[0, 9], [0, 9], [1, 5.5], [10, 0]]]
     sparse = ClusterModel("sparse", ZONES.features, [[99.0, 99.0], *ZONES.centres])

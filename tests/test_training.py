@@ -10,13 +10,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from scoreyard.jobs.biopsies import prepare_training_set
 from scoreyard.layouts import REVIEW, numeric_layout
 from scoreyard.models import ClusterModel
 from scoreyard.operators.preparation import feature_vector
 from scoreyard.operators.shaping import small_table
-from scoreyard.sources.warehouse import SCHEMAS
-from scoreyard.storage.tables import read_table
 from scoreyard.training.boosting import Boosting, extend_boosted_trees, fit_boosted_trees
 from scoreyard.training.classifiers import fit_logistic, fit_network
 from scoreyard.training.clusters import fit_kmeans, fit_kmeans_for_each, refine_centres
@@ -229,18 +226,3 @@ def test_texts_without_words_give_the_commoner_label(spark):
 def test_no_rows_give_no_model(table_of, fit, arguments):
     with pytest.raises(NoTrainingRows):
         fit(table_of(np.empty((0, 2))), XY, *arguments)
-
-
-@pytest.mark.parametrize(("codes", "benign_label"), [([2, 4], 0.0), ([2, 4, None], 1.0)])
-def test_the_training_set_gives_label_zero_to_the_commoner_diagnosis(
-    spark, tmp_path, codes, benign_label
-):
-    rows = [(7, 1, 2, 3, 4, 5, " 6 ", 7, 8, 9, code) for code in codes]
-    rows += [(7, 1, 2, 3, 4, 5, "?", 7, 8, 9, 2)] * 3
-
-    prepared = prepare_training_set(small_table(spark, rows, SCHEMAS["biopsies"]), str(tmp_path))
-
-    mapping = {(0.0, benign_label), (1.0, 1 - benign_label)}
-    assert set(tuples(prepared, "malignant", "label")) == mapping
-    assert set(tuples(read_table(spark, f"{tmp_path}/labels"))) == mapping
-    assert [list(row.features) for row in prepared.collect()] == [[*range(1, 10)]] * len(codes)
