@@ -189,7 +189,7 @@ def classifier_quality(scored: str, names: list[str], label: str = "malignant")
             count(*) FILTER (prediction = 0 AND truth = 0) AS true_neg,
             count(*) FILTER (prediction = 0 AND truth = 1) AS false_neg,
             avg((prediction = truth)::DOUBLE) AS accuracy,
-            avg(ln(1 + exp(if(truth = 1, -margin, margin)))) AS log_loss,
+            avg(ln(1 + exp(-abs(margin))) + if(prediction = truth, 0, abs(margin))) AS log_loss,
             sum(mid_rank * truth) AS rank_sum, sum(truth) AS p, sum(1 - truth) AS n
         FROM (SELECT unnest({names}) AS model_name) LEFT JOIN ranked USING (model_name)
         GROUP BY model_name

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -99,7 +100,8 @@ class FolderBroker:
         # `start_position` has checked that these are few enough to broadcast.
         starts = small_table(spark, position, "topic string, partition_no int, first_offset bigint")
         return (
-            messages.join(F.broadcast(starts), ["topic", "partition_no"], "left")
+            messages.where(_maybe_due(topics, position))
+            .join(F.broadcast(starts), ["topic", "partition_no"], "left")
             .where(F.isnull("first_offset") | (F.col("msg_offset") >= F.col("first_offset")))
             .select(*messages.columns)
         )
@@ -229,7 +231,20 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 
 def _messages_on(log: DataFrame, topics: Topics) -> DataFrame:
     messages = log.drop("sent_day")
-    return messages if topics is None else messages.where(F.col("topic").isin(*topics))
+    if topics is None:
+        # As a partition value, the empty text reads back as null.
+        return messages.fillna("", "topic")
+    return messages.where(F.col("topic").isin(*topics))
+
+
+def _maybe_due(topics: Topics, position: Any) -> Column:
+    """A looser test than each partition's first offset, by which Parquet can skip the backlog."""
+    if topics is None:
+        return F.lit(True)
+    known = {(topic, partition_no) for topic, partition_no, _ in position}
+    first_new = next(no for no in count() if any((topic, no) not in known for topic in topics))
+    maybe_new = (F.col("partition_no") < 0) | (F.col("partition_no") >= first_new)
+    return maybe_new | (F.col("msg_offset") >= min(offset for *_, offset in position))
 
 
 def _outgoing(messages: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ _MESSAGES = [
     ("reviews", _MIDNIGHT, {"_id": "", "overall": 3.5, "summary": "good GOOD good"}),
     ("reviews", _MIDNIGHT, {"_id": "", "overall": "5"}),
     ("reviews", _BEFORE_EPOCH, {"_id": "no-underscore", "overall": 4}),
-    ("unlisted", _MIDNIGHT, {"lat": None}),
+    *((topic, _MIDNIGHT, {"lat": None}) for topic in ("", "007", "a/b=c")),
 ]
 _UNREADABLE = [None, None, b"", b"\xff\xfe", b"[]", b'{"lat":1,"lon":2']
 _PAYLOADS = [

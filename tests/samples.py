@@ -87,11 +87,13 @@ class Log:
         self.n_sent = 0
         self.folder.mkdir()
 
-    def send(self, *payloads: dict | bytes | None, topic: str = "in", day: int = 0) -> None:
+    def send(
+        self, *payloads: dict | bytes | None, topic: str = "in", partition_no: int = 0, day: int = 0
+    ) -> None:
         """Append one file of messages, with `msg_id` and offset counting from 1."""
         envelope = {
             "topic": topic,
-            "partition_no": 0,
+            "partition_no": partition_no,
             "sent_at": JULY_FIRST + timedelta(days=day),
             "msg_key": "sender",
         }

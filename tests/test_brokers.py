@@ -58,6 +58,17 @@ def test_the_newest_position_applies_to_the_first_run_only(log, forward):
     assert forward(log.subscription(start="earliest")) == [3, 4]
 
 
+def test_a_partition_that_is_newer_than_the_subscription_is_delivered_whole(log, forward):
+    log.n_sent = 100
+    log.send({}, partition_no=0)
+    log.send({}, partition_no=2)
+    assert forward(log.subscription(start="latest")) == []
+    log.n_sent = 0
+    log.send({}, partition_no=1)
+    log.send({}, partition_no=3)
+    assert forward(log.subscription(start="latest")) == [1, 2]
+
+
 def test_nothing_else_can_be_published_to_a_streams_folder(spark, log, forward, output):
     log.send({})
     forward(log.subscription())
