@@ -24,7 +24,7 @@ from scoreyard.cli.options import (
 )
 from scoreyard.jobs import energy, patients, reviews, trips
 from scoreyard.layouts import TRIP
-from scoreyard.operators.lookup import find
+from scoreyard.operators.lookup import lowest_keys, matching
 from scoreyard.plans.catalogue import PLANS
 from scoreyard.reports.topics import delivery_audit
 from scoreyard.storage.tables import read_table, write_table
@@ -70,15 +70,15 @@ def peek(spark: SparkSession, args: Namespace) -> None:
     TABLE,
     pairs("--equal", "a column and the value that it must have"),
     pairs("--like", "a column and the SQL LIKE pattern that it must match"),
-    optional("--fields", "the columns to print", nargs="+"),
+    optional("--fields", "the columns to print", nargs="+", default=["*"]),
     optional("--limit", "number of reviews to print", type=int, default=5),
 )
 def find_reviews(spark: SparkSession, args: Namespace) -> None:
     """Print the first matching reviews of the review table, in key order."""
     table = reviews.review_table(spark, args.table).read()
-    equal, like = dict(args.equal), dict(args.like)
-    found = find(table, "review_key", equal=equal, like=like, fields=args.fields, limit=args.limit)
-    found.show(args.limit, _CELL_WIDTH)
+    matches = matching(table, dict(args.equal), dict(args.like))
+    found = lowest_keys(matches, "review_key", args.limit).orderBy("review_key")
+    found.select(*args.fields).show(args.limit, _CELL_WIDTH)
 
 
 @command(kind(_REVIEW_REPORTS, "how to group the reviews"), TABLE, LIMIT)

@@ -11,7 +11,7 @@ from scoreyard.jobs.records import split_usable_records
 from scoreyard.layouts import REVIEW
 from scoreyard.models import WordModel
 from scoreyard.models.store import save_model
-from scoreyard.operators.lookup import find
+from scoreyard.operators.lookup import lowest_keys
 from scoreyard.operators.ordering import latest_per_key
 from scoreyard.operators.quarantine import is_accepted, mark_faults, with_outcome
 from scoreyard.operators.shaping import spread
@@ -118,28 +118,20 @@ def with_origin(merged: DataFrame, stored: DataFrame) -> DataFrame:
     return merged.join(keys, "review_key", "left").withColumn("origin", origin).drop("was_stored")
 
 
-def five_star_reviews(scored: DataFrame, product: str, limit: int = 5) -> DataFrame:
-    """The first five-star reviews whose key contains the product code."""
-    code = product.translate({ord(special): f"\\{special}" for special in "\\%_"})
-    return find(
-        scored,
-        "review_key",
-        equal={"overall": 5.0},
-        like={"review_key": f"%{code}%"},
-        fields=["review_key", "prediction", "summary"],
-        limit=limit,
-    )
+def five_star_reviews(reviews: DataFrame, product: str) -> DataFrame:
+    """The five-star reviews whose key contains the product code."""
+    return reviews.where((F.col("overall") == 5) & F.col("review_key").contains(product))
 
 
-def true_negatives(scored: DataFrame, limit: int = 5) -> DataFrame:
-    """The first reviews that both the stars and the model call unfavourable."""
-    return find(
-        scored,
-        "review_key",
-        equal={"label": 0.0, "prediction": 0.0},
-        fields=["review_key", "summary", "review_text"],
-        limit=limit,
-    )
+def true_negatives(scored: DataFrame) -> DataFrame:
+    """The reviews that both the stars and the model call unfavourable."""
+    return scored.where((F.col("label") == 0) & (F.col("prediction") == 0))
+
+
+def first_scored(reviews: DataFrame, model: WordModel, limit: int) -> DataFrame:
+    """The first reviews in key order, scored. The order needs no scores, so no others get one."""
+    first = lowest_keys(reviews, "review_key", limit)
+    return score_reviews(first, model).orderBy("review_key").limit(limit)
 
 
 def sentiment_by_product(scored: DataFrame) -> DataFrame:

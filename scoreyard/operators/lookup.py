@@ -1,29 +1,28 @@
-"""Ad hoc look-ups in a scored table."""
+"""Ad hoc look-ups in a large table."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def find(
-    table: DataFrame,
-    order_by: str,
-    *,
-    equal: Mapping[str, Any] | None = None,
-    like: Mapping[str, str] | None = None,
-    fields: Sequence[str] | None = None,
-    limit: int = 5,
-) -> DataFrame:
-    """The first rows in key order that have all the `equal` values and match all `like` patterns.
+def matching(table: DataFrame, equal: Mapping[str, Any], like: Mapping[str, str]) -> DataFrame:
+    """The rows whose columns have all the `equal` values and match all the `like` patterns."""
+    for column, value in equal.items():
+        table = table.where(F.col(column) == value)
+    for column, pattern in like.items():
+        table = table.where(F.col(column).like(pattern))
+    return table
 
-    Each task keeps only its own first rows, so the table is never sorted.
+
+def lowest_keys(table: DataFrame, key: str, limit: int) -> DataFrame:
+    """The rows with the lowest values of a unique key, in no order, without sorting the table.
+
+    A first scan reads only the keys. The last one that makes the cut lets Parquet skip nearly all
+    of the other columns, however long their texts are.
     """
-    for column, value in (equal or {}).items():
-        table = table.where(table[column] == value)
-    for column, pattern in (like or {}).items():
-        table = table.where(table[column].like(pattern))
-    first = table.orderBy(order_by).limit(limit)
-    return first if fields is None else first.select(*fields)
+    last_key = table.select(key).orderBy(key).limit(limit).agg(F.max(key)).first()[0]
+    return table.where(F.col(key) <= last_key)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from scoreyard.jobs import reviews as jobs
 from scoreyard.layouts import REVIEW
 from scoreyard.models import WordModel
-from scoreyard.operators.lookup import find
 from scoreyard.plans.inputs import message_log, released_model, replay
 from scoreyard.reports.classifiers import classifier_quality
 from scoreyard.sources.warehouse import load_table
@@ -16,6 +15,7 @@ from scoreyard.storage.scratch import new_run_folder
 from scoreyard.streaming.brokers import FolderBroker
 
 FEATURED_PRODUCT = "PX7Q4K2Z"
+N_SHOWN = 5
 
 
 def train_review_sentiment(spark: SparkSession, tables: str) -> DataFrame:
@@ -57,19 +57,22 @@ def merge_review_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def preview_scored_reviews(spark: SparkSession, tables: str) -> DataFrame:
-    """The first five scored reviews in key order. The order needs no scores, so it comes first."""
-    first = find(load_table(spark, tables, "reviews"), "review_key")
-    return jobs.score_reviews(first, _sentiment(spark, tables)).drop("probability")
+    """The first five scored reviews in key order."""
+    reviews = load_table(spark, tables, "reviews")
+    return jobs.first_scored(reviews, _sentiment(spark, tables), N_SHOWN).drop("probability")
 
 
 def find_five_star_product_reviews(spark: SparkSession, tables: str) -> DataFrame:
     """The first five five-star reviews of the featured product, with their predicted sentiment."""
-    return jobs.five_star_reviews(_scored(spark, tables), FEATURED_PRODUCT)
+    matches = jobs.five_star_reviews(load_table(spark, tables, "reviews"), FEATURED_PRODUCT)
+    first = jobs.first_scored(matches, _sentiment(spark, tables), N_SHOWN)
+    return first.select("review_key", "prediction", "summary")
 
 
 def find_true_negative_reviews(spark: SparkSession, tables: str) -> DataFrame:
     """The first five reviews that both the stars and the model call unfavourable."""
-    return jobs.true_negatives(_scored(spark, tables))
+    first = jobs.true_negatives(_scored(spark, tables)).orderBy("review_key").limit(N_SHOWN)
+    return first.select("review_key", "summary", "review_text")
 
 
 def review_sentiment_by_product(spark: SparkSession, tables: str) -> DataFrame:

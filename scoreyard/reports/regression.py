@@ -15,10 +15,11 @@ from scoreyard.layouts import Layout
 from scoreyard.models import TreeModel
 from scoreyard.models.comparison import model_name_column, score_with_each
 from scoreyard.operators.array_sums import array_sums
+from scoreyard.operators.binning import quantile_bins
 from scoreyard.operators.shaping import with_every_number
 
 # How many equally likely values stand for a feature's distribution when it is shuffled.
-_N_DONOR_VALUES = 1000
+_N_DONOR_VALUES = 500
 
 
 def regression_quality(
@@ -84,13 +85,13 @@ def permutation_importance(
     replacement from the feature's quantiles, which has the same distribution and moves no rows.
     """
     columns, inputs, predict = layout.feature_columns, model.inputs(layout), model.predictor()
-    shares = constant_array((n + 0.5) / _N_DONOR_VALUES for n in range(_N_DONOR_VALUES))
-    quantiles = rows.agg(*(F.percentile_approx(column, shares) for column in columns)).first()
-    draw = (F.rand(seed) * _N_DONOR_VALUES).cast("int")
-    donors = {
-        f"_donor_{column}": F.get(constant_array(values or [0.0]), draw)
-        for column, values in zip(columns, quantiles, strict=True)
-    }
+    # Of twice as many bins, the odd boundaries lie in the middle of equal shares of the rows.
+    boundaries = quantile_bins(rows, columns, 2 * _N_DONOR_VALUES).collect()
+    midpoints = sorted(row for row in boundaries if row.boundary_no % 2)
+    draw, donors = (F.rand(seed) * _N_DONOR_VALUES).cast("int"), {}
+    for column in columns:
+        values = [row.boundary for row in midpoints if row.feature == column]
+        donors[f"_donor_{column}"] = constant_array(values)[draw] if values else F.col(column)
     predictions = {"_intact": predict(*inputs)} | {
         f"_without_{column}": predict(*(f"_donor_{c}" if c == column else c for c in inputs))
         for column in columns

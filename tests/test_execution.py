@@ -110,6 +110,7 @@ def test_top_bases_read_three_columns_and_are_cut_before_the_last_shuffle(sessio
 def test_a_lookup_filters_in_the_scan_and_never_sorts_the_table(session, tables, explain):
     plan = explain(find_five_star_product_reviews(session, tables), "formatted")
     assert "EqualTo(overall,5.0), StringContains(review_key,PX7Q4K2Z)" in plan
+    assert "LessThanOrEqual(review_key," in plan
     assert "TakeOrderedAndProject" in plan
     assert "Exchange" not in plan
 

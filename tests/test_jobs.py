@@ -104,7 +104,7 @@ def test_merging_twice_equals_merging_once(spark, log, tmp_path):
         ]
 
 
-def test_a_product_code_is_matched_literally(spark):
-    rows = [(key, 5, None, None) for key in ("A_1", "AB1", "a_1", "xA_1")]
-    scored = reviews.score_reviews(small_table(spark, rows, SCHEMAS["reviews"]), SENTIMENT)
-    assert values(reviews.five_star_reviews(scored, "A_"), "review_key") == ["A_1", "xA_1"]
+def test_a_product_code_is_matched_literally_and_its_reviews_come_in_key_order(spark):
+    rows = [(key, 5, None, None) for key in ("zA_1", "xA_1", "AB1", "a_1", "A_1")]
+    matches = reviews.five_star_reviews(small_table(spark, rows, SCHEMAS["reviews"]), "A_")
+    assert values(reviews.first_scored(matches, SENTIMENT, 2), "review_key") == ["A_1", "xA_1"]

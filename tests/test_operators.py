@@ -18,7 +18,7 @@ from scoreyard.operators import preparation
 from scoreyard.operators.array_sums import collect_sums
 from scoreyard.operators.binning import quantile_bins
 from scoreyard.operators.indexing import apply_index, commoner_class, frequency_index
-from scoreyard.operators.lookup import find
+from scoreyard.operators.lookup import lowest_keys, matching
 from scoreyard.operators.ordering import latest_per_key, running_totals, top_per_group
 from scoreyard.operators.quarantine import OnInvalid, mark_faults, quarantine_lines
 from scoreyard.operators.shaping import small_table, spread
@@ -179,5 +179,7 @@ def test_only_an_input_with_too_few_splits_is_spread(spark):
 def test_a_lookup_filters_before_it_limits(spark):
     rows = [("d_x", 5.0), ("a_y", 5.0), ("c_x", 5.0), ("b_x", 4.0), ("e_x", 5.0)]
     table = small_table(spark, rows, "key string, stars double")
-    found = find(table, "key", equal={"stars": 5}, like={"key": "%x"}, fields=["key"], limit=2)
-    assert tuples(found) == [("c_x",), ("d_x",)]
+    matches = matching(table, equal={"stars": 5}, like={"key": "%x"})
+    assert sorted(values(lowest_keys(matches, "key", 2), "key")) == ["c_x", "d_x"]
+    assert lowest_keys(matches, "key", 9).count() == 3
+    assert lowest_keys(matches.limit(0), "key", 2).isEmpty()
