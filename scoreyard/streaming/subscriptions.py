@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -108,8 +109,14 @@ def stopping_together() -> Iterator[list[StreamingQuery]]:
             query.stop()
 
 
-def await_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.2) -> None:
-    """Wait until all the queries have ended; raise the error of the first that fails."""
+def await_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.1) -> None:
+    """Wait until all the queries have ended; raise the error of the first that fails.
+
+    This sleeps in Python, because Ctrl-C during a call into the JVM breaks the connection to it.
+    """
     running = list(queries)
     while running:
-        running = [query for query in running if not query.awaitTermination(poll_seconds)]
+        time.sleep(poll_seconds)
+        for ended in [query for query in running if not query.isActive]:
+            ended.awaitTermination()
+            running.remove(ended)
