@@ -36,6 +36,13 @@ def pinned(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like `pinned`, as compressed Parquet: for large rows, whose readers need only some columns."""
+    path = f"{new_run_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that a block reads more than once. Spark recomputes what a lost executor held."""
