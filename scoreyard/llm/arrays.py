@@ -6,7 +6,7 @@ start, and end with the array's length.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,19 @@ def sequence_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return sliding(hashes, width, lambda first, second: mix(first) + second)
 
 
+def hash_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """A hash of each row of whole numbers, which are given by column."""
+    hashes = np.uint64(len(columns) << 56)
+    for column in columns:
+        hashes = mix(hashes + column.astype(np.uint64))
+    return hashes
+
+
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Numbers from 0 up, in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)), copy=False)
+
+
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """The bounds of consecutive segments with the given lengths."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

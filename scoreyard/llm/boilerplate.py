@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreyard.llm.frames import (
-    MAX_BROADCAST_BYTES,
-    count_below,
-    count_parts,
-    look_up,
-    row_with,
-    whole_row,
-)
+from scoreyard.llm.frames import count_below, fits_broadcast, look_up, row_with, whole_row
 from scoreyard.storage.scratch import pinned
 
 # In a shuffle, the pages of this many of the largest sites are split into parts of this size.
@@ -21,11 +14,7 @@ _PAGES_PER_SALT = 20_000
 
 
 def remove_boilerplate_lines(
-    docs: DataFrame,
-    host: Column | str = "source",
-    max_ratio: float = 0.01,
-    min_pages: int = 5,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    docs: DataFrame, host: Column | str = "source", max_ratio: float = 0.01, min_pages: int = 5
 ) -> DataFrame:
     """Drop each line that occurs on more than `max_ratio` of its host's pages.
 
@@ -45,7 +34,7 @@ def remove_boilerplate_lines(
         listed, key = F.col("boilerplate"), _line_key(line)
         return ~F.get(listed, count_below(listed, key)).eqNullSafe(key)
 
-    cleaned = _with_boilerplate(pages, by_site, max_broadcast_bytes).select(
+    cleaned = _with_boilerplate(pages, by_site).select(
         "row",
         F.array_size(_lines()).alias("n_lines"),
         F.filter(_lines(), is_content).alias("kept"),
@@ -85,9 +74,9 @@ def _boilerplate_by_site(pages: DataFrame, max_ratio: float, min_pages: int) ->
     )
 
 
-def _with_boilerplate(pages: DataFrame, by_site: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+def _with_boilerplate(pages: DataFrame, by_site: DataFrame) -> DataFrame:
     """Give each page its site's list: by broadcast, or by a shuffle that splits large sites."""
-    if count_parts(by_site, 8 * F.array_size("boilerplate") + 64, max_broadcast_bytes) == 1:
+    if fits_broadcast(by_site, 8 * F.array_size("boilerplate") + 64):
         return pages.join(F.broadcast(by_site), "site", "left")
     n_salts = F.ceil(F.col("n_pages") / _PAGES_PER_SALT).alias("n_salts")
     largest = F.broadcast(

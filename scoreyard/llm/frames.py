@@ -6,21 +6,24 @@ import math
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from scoreyard.llm.arrays import run_bounds
 
+T = TypeVar("T")
 Fields = Mapping[str, np.ndarray | pa.Array | list]
 
 MEGABYTE = 1 << 20
-MAX_BROADCAST_BYTES = 32 * MEGABYTE
+BROADCAST_LIMIT = "scoreyard.maxBroadcastBytes"
 
 # A key is hot from this many rows on. A key outside the hottest has under 0.01% of all rows.
 _HOT_KEY_ROWS = 200
@@ -56,6 +59,12 @@ def text_udf(
     return lambda name: of_texts(F.col(name).cast("string"))
 
 
+def shipped(spark: SparkSession, value: T) -> Callable[[], T]:
+    """Broadcast an object of bounded size with its class, and return how a task gets it."""
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: cloudpickle.loads(shared.value)
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add a struct's fields as columns, in place of any that have the same names.
 
@@ -76,16 +85,25 @@ def row_with(rows: DataFrame, *results: Column | str) -> DataFrame:
     return _spread_out(rows.select("row.*", F.struct(*results).alias(name)), name)
 
 
+def total(rows: DataFrame, amount: Column | str) -> int:
+    """The sum of a whole-number column; 0 without rows."""
+    return rows.agg(F.sum(amount)).first()[0] or 0
+
+
 def count_parts(rows: DataFrame, amount: Column, per_part: int) -> int:
     """How many parts the rows make if each is to hold about `per_part` of the amount."""
-    total = rows.agg(F.sum(amount)).first()[0] or 0
-    return max(1, math.ceil(total / per_part))
+    return max(1, math.ceil(total(rows, amount) / per_part))
+
+
+def fits_broadcast(rows: DataFrame, row_bytes: Column | int) -> bool:
+    """Measure stored rows against the limit in the setting `scoreyard.maxBroadcastBytes`."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(32 * MEGABYTE)))
+    return total(rows, F.lit(row_bytes)) <= limit
 
 
 def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
-    """Measure stored rows and mark them for broadcast if they fit; else a join shuffles them."""
-    fits = count_parts(rows, F.lit(row_bytes), MAX_BROADCAST_BYTES) == 1
-    return F.broadcast(rows) if fits else rows
+    """Mark stored rows for broadcast if they fit; otherwise a join shuffles them."""
+    return F.broadcast(rows) if fits_broadcast(rows, row_bytes) else rows
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
