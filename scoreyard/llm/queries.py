@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreyard.llm.boilerplate import remove_boilerplate_lines
+from scoreyard.llm.contamination import flag_contaminated
+from scoreyard.llm.language_model import score_texts
+from scoreyard.llm.language_model_training import fit_language_model
 from scoreyard.llm.main_text import extract_main_text
+from scoreyard.llm.minhash import Similarity
+from scoreyard.llm.near_duplicates import near_duplicate_components
 from scoreyard.llm.packing import count_groups, cut_into_pieces, place_pieces
+from scoreyard.llm.passages import remove_repeated_passages
+from scoreyard.llm.quality import judge_quality
+from scoreyard.llm.sharding import assign_shards, links_within_groups
 from scoreyard.llm.tokens import vocabulary_path
+from scoreyard.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from scoreyard.operators.shaping import spread
 from scoreyard.sources.warehouse import table_path
+from scoreyard.storage.scratch import stored
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -24,6 +34,47 @@ def main_text_of_pages(spark: SparkSession, tables: str) -> DataFrame:
     return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
 
 
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the passages of 35 words that recur, as a digest."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each document overlaps the benchmark, and with how many of its items."""
+    flagged = flag_contaminated(_documents(spark, tables), read_table(spark, tables, "benchmark"))
+    return flagged.select("doc_id", "contaminated", "n_items", "first_item_id")
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's repetition counts and tokeniser fertility, and whether it is kept."""
+    judged = judge_quality(_documents(spark, tables))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    leading = ("doc_id", *counts, "base_failed", "kept")
+    return judged.select(*leading, *judged.drop(*leading).columns)
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's toxicity score, its class at 0.3, and the verdict for its language."""
+    docs = _documents(spark, tables)
+    return score_toxicity(docs, toxicity_model(docs, tables)).select(
+        "doc_id",
+        _has_held_out_label().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
+def toxicity_model(docs: DataFrame, tables: str) -> ToxicityModel:
+    """A model of three quarters of the labels. The others are held out to test it."""
+    labels = read_table(docs.sparkSession, tables, "labels")
+    return fit_toxicity(docs, labels.where(~_has_held_out_label()))
+
+
 def documents_without_boilerplate(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the lines that are on more than 1% of its source's documents."""
     cleaned = remove_boilerplate_lines(read_table(spark, tables, "documents"), host="source")
@@ -43,5 +94,50 @@ def packing_index(docs: DataFrame) -> DataFrame:
     return place_pieces(pieces, count_groups(docs))
 
 
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's group of near duplicates, which share 80% of their 4-word shingles."""
+    return near_duplicate_components(_documents(spark, tables), Similarity(shingle_words=4))
+
+
+def document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's probability under a trigram model of nine tenths of the documents."""
+    docs, held_out = _documents(spark, tables), _fold(10) == 0
+    model = fit_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place in 40 shards of even bytes that keep equal texts together."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    sized = stored(
+        read_table(spark, tables, "documents").select(
+            "doc_id",
+            (F.octet_length(text).cast("long") + 16).alias("size"),
+            F.crc32(text).alias("text_crc32"),
+            F.lit("bytes").alias("law"),
+            F.unhex(F.md5(text)).alias("digest"),
+        )
+    )
+    placed = assign_shards(sized.drop("digest"), links_within_groups(sized, "digest"), n_shards=40)
+    return placed.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def _has_held_out_label() -> Column:
+    return _fold(4) == 2
+
+
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds
+
+
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return spread(read_table(spark, tables, "documents"))
