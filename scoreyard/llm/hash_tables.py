@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import PurePosixPath
-from urllib.parse import unquote, urlparse
+from urllib.parse import quote, urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ def shards_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class HashTable:
-    """A table's folder, as a URI, and its number of shards."""
+    """A table's folder, with its scheme, and its number of shards."""
 
     folder: str
     n_shards: int
@@ -47,7 +47,7 @@ class HashTable:
         10 ** 8. The file appears whole or not at all, so a task may be run again.
         """
         batch = _shard_batch(hashes, counts, np.dtype(kind))
-        file_system, folder = fs.FileSystem.from_uri(self.folder)
+        file_system, folder = fs.FileSystem.from_uri(quote(self.folder, safe=":/@"))
         file_system.create_dir(folder)
         draft = f"{folder}/draft-{uuid.uuid4().hex}"
         with file_system.open_output_stream(draft) as sink:
@@ -63,7 +63,7 @@ class HashTable:
     def mapped_shard(self, shard: int) -> MappedShard:
         """A shard, from a folder that the worker mounts or else from its executor's copy."""
         location = urlparse(self.folder)
-        path = PurePosixPath(unquote(location.path))
+        path = PurePosixPath(location.path)
         folder = path if location.scheme == "file" else SparkFiles.get(path.name)
         return MappedShard(f"{folder}/{shard}.arrow")
 

@@ -49,7 +49,7 @@ def fit_language_model(
     no rows gives the end and the unknown word a half each.
     """
     spark = docs.sparkSession
-    folder = files.as_uri(spark, folder or new_run_folder(spark))
+    folder = files.qualified(spark, folder or new_run_folder(spark))
     if files.list_names(spark, folder):
         raise FileExistsError(folder)
     # Spark ships folders to executors by their last name, which must differ between models.
