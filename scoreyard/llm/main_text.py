@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from scoreyard.llm.frames import Fields, text_udf, with_fields
 from scoreyard.llm.page_tree import HEADINGS, Block, parse_page
 
+# Elements that lay a page out, unlike paragraphs, headings and lists.
+_BOXES = frozenset("article center div main section table tbody td tr".split())
 # Density sums count this many times within an <article> or <main> element.
 _DECLARED_CONTENT_WEIGHT = 3.0
 # A further part of the article has at least this share of the best part's density sum.
@@ -98,10 +100,19 @@ def _density_sums(
         weight[block] = _DECLARED_CONTENT_WEIGHT if is_declared else weight[block.parent]
     for block in reversed(blocks):
         sums[block] = weight[block] * sum(density[child] for child in block.children)
-        best_within[block] = max([block, *map(best_within.get, block.children)], key=sums.get)
+        itself = [] if _only_arranges(block, density) else [block]
+        best_within[block] = max([*itself, *map(best_within.get, block.children)], key=sums.get)
     return sums, best_within
 
 
+def _only_arranges(block: Block, density: dict[Block, float]) -> bool:
+    """Whether the block has no text of its own, and one of its boxes outweighs all the others."""
+    filled = [child for child in block.children if density[child]]
+    densities = [density[child] for child in filled]
+    has_main_box = max(densities, default=0.0) > (1 - _MIN_PART_SHARE) * sum(densities)
+    return has_main_box and all(child.tag in _BOXES for child in filled)
+
+
 def _path_to_body(block: Block | None) -> Iterator[Block]:
     while block:
         yield block
