@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreyard.functions.formulas import constant_array
 from scoreyard.llm.frames import count_below, look_up, row_with, total, whole_row
 from scoreyard.operators.ordering import running_totals
 from scoreyard.operators.shaping import small_table
@@ -18,6 +19,7 @@ from scoreyard.storage.scratch import pinned
 
 # Sizes within this factor are dealt as equal. That makes at most 4,400 classes of 64-bit sizes.
 _SIZE_CLASS_STEP = 1.01
+_QUOTA_ATTEMPTS = 8
 
 
 def assign_shards(
@@ -40,11 +42,14 @@ def assign_shards(
 
     placed, n_idle = pinned(_deal(nodes, np.zeros(n_shards))), 0
     for step in range(max_steps):
-        moves = pinned(_admitted_moves(placed, edges, capacity - _loads(placed, n_shards), step))
-        n_idle = n_idle + 1 if moves.isEmpty() else 0
+        room = np.maximum(capacity - _loads(placed, n_shards), 0)
+        wishes = pinned(_wishes(placed, edges, room, step))
+        n_idle = n_idle + 1 if wishes.isEmpty() else 0
         if n_idle == 2:
             break
-        moved = placed.join(moves, "doc_id", "left")
+        if n_idle:
+            continue
+        moved = placed.join(_admitted(wishes, room).select("doc_id", "target"), "doc_id", "left")
         placed = pinned(moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"))
 
     linked = sized.join(placed.select("doc_id", "shard"), "doc_id")
@@ -76,8 +81,8 @@ def _both_directions(links: DataFrame) -> DataFrame:
     return edges.union(edges.select("other", "doc_id")).distinct()
 
 
-def _loads(placed: DataFrame, n_shards: int) -> np.ndarray:
-    by_shard = dict(placed.groupBy("shard").sum("size").collect())
+def _loads(rows: DataFrame, n_shards: int, shard_column: str = "shard") -> np.ndarray:
+    by_shard = dict(rows.groupBy(shard_column).sum("size").collect())
     return np.array([by_shard.get(shard, 0) for shard in range(n_shards)], float)
 
 
@@ -109,35 +114,59 @@ def _deal(rows: DataFrame, loads: np.ndarray) -> DataFrame:
     )
 
 
-def _admitted_moves(placed: DataFrame, edges: DataFrame, room: np.ndarray, step: int) -> DataFrame:
-    """The `target` of each document that gains neighbours by moving, and gets a place there.
+def _wishes(placed: DataFrame, edges: DataFrame, room: np.ndarray, step: int) -> DataFrame:
+    """The documents that would gain neighbours in a `target` shard, and the `cost` of that gain.
 
-    Each shard admits the highest gains per byte first, until its room is used up. In even steps a
-    document only moves to a shard with a neighbour of a lower id, and in odd steps to one without,
-    so two neighbours never trade places.
+    The cost is in bytes per link gained, times the neighbours' degree, so that a huge group doesn't
+    crowd out small ones. In even steps a document only moves to a shard with a neighbour of a lower
+    id, and in odd steps to one without, so two neighbours never trade places.
     """
-
-    def room_in(shard: str) -> Column:
-        return F.lit(room.tolist())[F.col(shard)]
-
-    neighbours = placed.select(F.col("doc_id").alias("other"), F.col("shard").alias("target"), "degree")
+    neighbours = placed.select("doc_id", "shard", "degree").toDF("other", "target", "other_degree")
     votes = (
-        look_up(edges, neighbours, "other", uses="degree")
+        look_up(edges, neighbours, "other", uses="other_degree")
         .groupBy("doc_id", "target")
-        .agg(F.count("*").alias("votes"), F.bool_or(F.col("other") < F.col("doc_id")).alias("has_lower"))
-    )
-    is_open = (F.col("has_lower") == (step % 2 == 0)) & (F.col("size") <= room_in("target"))
-    choice = F.struct("votes", F.xxhash64("target", F.lit(step)), "target")
-    wishes = (
-        votes.join(placed, "doc_id")
-        .groupBy("doc_id", "size")
         .agg(
-            F.max(F.when(is_open, choice)).alias("best"),
-            F.max(F.when(F.col("target") == F.col("shard"), F.col("votes"))).alias("votes_at_home"),
+            F.count("*").alias("votes"),
+            F.bool_or(F.col("other") < F.col("doc_id")).alias("has_lower"),
+            F.min("other_degree").alias("other_degree"),
         )
-        .withColumn("gain", F.col("best.votes") - F.zeroifnull("votes_at_home"))
-        .where(F.col("gain") > 0)
-        .select("doc_id", "size", "best.target", (F.col("size") / F.col("gain")).alias("cost"))
     )
-    queued = running_totals(pinned(wishes), ["target"], ["cost", "doc_id"], ["size"])
-    return queued.where(F.col("size_so_far") <= room_in("target")).select("doc_id", "target")
+    is_open = (F.col("has_lower") == (step % 2 == 0)) & (F.col("size") <= _of_target(room))
+    choice = F.struct("votes", F.xxhash64("target", F.lit(step)), "target", "other_degree")
+    at_home = F.zeroifnull(F.max(F.when(F.col("target") == F.col("shard"), F.col("votes"))))
+    gain = F.col("best.votes") - F.col("at_home")
+    cost = F.col("size") / gain * F.col("best.other_degree")
+    return (
+        votes.join(placed, "doc_id")
+        .groupBy("doc_id", "size", "shard")
+        .agg(F.max(F.when(is_open, choice)).alias("best"), at_home.alias("at_home"))
+        .where(gain > 0)
+        .select("doc_id", "size", "shard", "best.target", cost.alias("cost"))
+    )
+
+
+def _admitted(wishes: DataFrame, room: np.ndarray) -> DataFrame:
+    """The wishes that the quotas allow, cheapest first.
+
+    A shard's quota is its room plus the bytes that leave it. What leaves depends on the other
+    shards' quotas, so all are lowered in turn until the moves fit. The room alone always does.
+    """
+
+    def flows(moves: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        return _loads(moves, len(room), "target"), _loads(moves, len(room), "shard")
+
+    arriving, leaving = flows(wishes)
+    if (arriving <= room + leaving).all():
+        return wishes
+    queued = pinned(running_totals(wishes, ["target"], ["cost", "doc_id"], ["size"]))
+    for _ in range(_QUOTA_ATTEMPTS):
+        # Holding back half the room leaves slack for an outflow that turns out smaller.
+        moves = queued.where(F.col("size_so_far") <= _of_target(np.maximum(room, room / 2 + leaving)))
+        arriving, leaving = flows(moves)
+        if (arriving <= room + leaving).all():
+            return moves
+    return queued.where(F.col("size_so_far") <= _of_target(room))
+
+
+def _of_target(by_shard: np.ndarray) -> Column:
+    return constant_array(by_shard.tolist())[F.col("target")]
