@@ -11,6 +11,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,9 +61,9 @@ def text_udf(
 
 
 def shipped(spark: SparkSession, value: T) -> Callable[[], T]:
-    """Broadcast an object of bounded size with its class, and return how a task gets it."""
-    shared = spark.sparkContext.broadcast(cloudpickle.dumps(value))
-    return lambda: cloudpickle.loads(shared.value)
+    """Broadcast an object of bounded size, compressed and with its class; returns its loader."""
+    shared = spark.sparkContext.broadcast(zstandard.compress(cloudpickle.dumps(value)))
+    return lambda: cloudpickle.loads(zstandard.decompress(shared.value))
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
