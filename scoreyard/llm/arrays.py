@@ -69,7 +69,7 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
-def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     """The `count` positions from each start on, one range after the other."""
     bounds = bounds_of(counts)
     positions = np.repeat(starts - bounds[:-1], counts)

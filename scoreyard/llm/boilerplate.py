@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreyard.llm.frames import count_below, fits_broadcast, look_up, row_with, whole_row
+from scoreyard.llm.frames import count_below, look_up, row_with, whole_row
+from scoreyard.operators.joins import fits_broadcast
 from scoreyard.storage.scratch import pinned
 
 # In a shuffle, the pages of this many of the largest sites are split into parts of this size.

@@ -18,15 +18,9 @@ from pyspark.sql import functions as F
 from scoreyard.functions.rows import evaluated_once
 from scoreyard.llm.arrays import as_lists, odd_constants
 from scoreyard.llm.bloom import BloomFilter
-from scoreyard.llm.frames import (
-    broadcast_if_small,
-    fits_broadcast,
-    row_with,
-    shipped,
-    text_slices,
-    whole_row,
-)
+from scoreyard.llm.frames import row_with, shipped, text_slices, whole_row
 from scoreyard.llm.words import Words
+from scoreyard.operators.joins import broadcast_if_small, fits_broadcast
 from scoreyard.storage.scratch import pinned
 
 _SEEDS = "id long, text_key long, seed long, position long, n_words long, around array<long>"
@@ -148,7 +142,7 @@ def _seeds(
     beyond: int,
     load_sieve: Callable[[], BloomFilter | None] = lambda: None,
 ) -> DataFrame:
-    """From rows of an id and a text, the seeds that pass the sieve, with the words `around` them."""
+    """From ids and texts, the seeds that pass the sieve, with the word hashes `around` them."""
     offsets = np.arange(-seeds.reach, seeds.window)
 
     def of_slice(batch: pa.RecordBatch, sieve: BloomFilter | None) -> Iterator[pa.RecordBatch]:

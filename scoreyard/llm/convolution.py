@@ -85,7 +85,7 @@ class TextCnn:
         return sum(self.embeddings.take(rows, axis=0) for rows in encoded.rows)
 
     def responses(self, vectors: np.ndarray, n: int, encoded: Encoded) -> np.ndarray:
-        """Per filter of the `n`th width, its response to the window that starts at each position."""
+        """Per filter of the `n`th width, its response to the window from each position on."""
         responses = self.filters[n][0].T @ vectors.T + self.biases[n][:, None]
         for shift, weights in enumerate(self.filters[n][1:], start=1):
             responses[:, :-shift] += weights.T @ vectors[shift:].T

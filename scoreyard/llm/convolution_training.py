@@ -14,7 +14,7 @@ from scoreyard.llm.convolution import Encoded, TextCnn, sigmoid, word_features
 
 # Texts without the label that every feature is assumed to occur in, so that rare ones count little.
 _PRIOR_TEXTS = 1.0
-_CUE_ROUNDS = 30
+_CUE_ITERATIONS = 30
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,8 @@ def fit_text_cnn(texts: pa.Array, labels: np.ndarray, recipe: CnnRecipe = CnnRec
     for number, pace in zip(order, np.linspace(1.0, 0.1, len(order))):
         encoded, wanted = batches[number]
         is_seen = random.random(encoded.rows.shape, np.float32) >= recipe.dropout
-        dense, rows, by_row = gradients(model, Encoded(encoded.rows * is_seen, encoded.bounds), wanted)
+        thinned = Encoded(encoded.rows * is_seen, encoded.bounds)
+        dense, rows, by_row = gradients(model, thinned, wanted)
         adam.step(dense, pace * recipe.learning_rate)
         np.subtract.at(model.embeddings, rows, pace * recipe.embedding_rate * by_row)
         model.embeddings[0] = 0
@@ -145,7 +146,7 @@ def _cue_strengths(cues: np.ndarray, texts: np.ndarray, frequencies: np.ndarray)
     `cues` and `texts` pair each feature with the texts of label 1 that have it.
     """
     strengths = np.full(len(frequencies), 1e-3)
-    for _ in range(_CUE_ROUNDS):
+    for _ in range(_CUE_ITERATIONS):
         explained = -np.expm1(np.bincount(texts, np.log1p(-strengths[cues])))
         credit = np.bincount(cues, strengths[cues] / explained[texts], len(frequencies))
         strengths = credit / (frequencies + _PRIOR_TEXTS)
@@ -163,7 +164,8 @@ class _Adam:
     def step(self, slopes: list[np.ndarray], rate: float) -> None:
         self._n_steps += 1
         rate *= math.sqrt(1 - 0.999**self._n_steps) / (1 - 0.9**self._n_steps)
-        for values, mean, square, slope in zip(self._parameters, self._means, self._squares, slopes):
+        states = zip(self._parameters, self._means, self._squares, slopes, strict=True)
+        for values, mean, square, slope in states:
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)
             values -= rate * mean / (np.sqrt(square) + 1e-8)

@@ -39,7 +39,7 @@ class FertilityMeter:
     def __call__(self, texts: pa.Array) -> Fields:
         words = Words.of(texts)
         counts = base_counts(texts, words)
-        numbered = words.joined(np.arange(len(words)), np.arange(len(words) + 1)).dictionary_encode()
+        numbered = words.phrases(np.arange(len(words)), 1).dictionary_encode()
         distinct, numbers = numbered.dictionary.to_pylist(), numbered.indices.to_numpy()
 
         tokens = self._pieces.encode_words(distinct).concatenated(numbers, words.bounds)

@@ -24,7 +24,6 @@ T = TypeVar("T")
 Fields = Mapping[str, np.ndarray | pa.Array | list]
 
 MEGABYTE = 1 << 20
-BROADCAST_LIMIT = "scoreyard.maxBroadcastBytes"
 
 # A key is hot from this many rows on. A key outside the hottest has under 0.01% of all rows.
 _HOT_KEY_ROWS = 200
@@ -96,17 +95,6 @@ def count_parts(rows: DataFrame, amount: Column, per_part: int) -> int:
     return max(1, math.ceil(total(rows, amount) / per_part))
 
 
-def fits_broadcast(rows: DataFrame, row_bytes: Column | int) -> bool:
-    """Measure stored rows against the limit in the setting `scoreyard.maxBroadcastBytes`."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(32 * MEGABYTE)))
-    return total(rows, F.lit(row_bytes)) <= limit
-
-
-def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
-    """Mark stored rows for broadcast if they fit; otherwise a join shuffles them."""
-    return F.broadcast(rows) if fits_broadcast(rows, row_bytes) else rows
-
-
 def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
     """Inner join with a table of one narrow row per key, whose column `uses` counts its matches.
 

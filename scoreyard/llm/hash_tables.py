@@ -46,7 +46,7 @@ class HashTable:
         With 32 bits of each stored, an absent hash is taken for a present one less than once in
         10 ** 8. The file appears whole or not at all, so a task may be run again.
         """
-        batch = _shard_batch(hashes, counts, np.dtype(kind))
+        batch = _as_batch(hashes, counts, np.dtype(kind))
         file_system, folder = fs.FileSystem.from_uri(quote(self.folder, safe=":/@"))
         file_system.create_dir(folder)
         draft = f"{folder}/draft-{uuid.uuid4().hex}"
@@ -116,7 +116,7 @@ class MappedTable:
         return found.take(back, axis=1)
 
 
-def _shard_batch(hashes: np.ndarray, counts: Sequence[np.ndarray], kind: np.dtype) -> pa.RecordBatch:
+def _as_batch(hashes: np.ndarray, counts: Sequence[np.ndarray], kind: np.dtype) -> pa.RecordBatch:
     """One row whose columns are the shard's arrays."""
     n_bits = max(1, len(hashes).bit_length() - _BUCKET_BITS)
     buckets, remainders = _split(hashes, n_bits, kind)

@@ -59,8 +59,8 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`, without a shuffle.
 
-    Tokens are the words with A to Z in lower case, and then one end; a null or empty text is the end
-    alone. `score` is the text's log10 probability, and `base_score` that under smoothed word
+    Tokens are the words with A to Z in lower case, and then one end; a null or empty text is the
+    end alone. `score` is the text's log10 probability, and `base_score` that under smoothed word
     frequencies. All unknown words are one token, which has some probability in every context.
     """
     for table in (model.vocabulary, *model.ngrams):

@@ -125,7 +125,9 @@ def _write_ngrams(texts: DataFrame, vocabulary: HashTable, tables: list[HashTabl
         table.share_with_workers(texts.sparkSession)
 
 
-def _longest_ngrams(vocabulary: HashTable, table: HashTable, order: int, batches: Batches) -> Batches:
+def _longest_ngrams(
+    vocabulary: HashTable, table: HashTable, order: int, batches: Batches
+) -> Batches:
     mapped = MappedTable(vocabulary)
     for words in _words_in(batches):
         ids = narrowed(mapped.look_up(words.hashes())[0])

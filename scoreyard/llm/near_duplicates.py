@@ -23,18 +23,13 @@ from pyspark.sql import functions as F
 
 from scoreyard.llm.arrays import as_lists
 from scoreyard.llm.components import connected_components
-from scoreyard.llm.frames import (
-    Fields,
-    broadcast_if_small,
-    count_parts,
-    look_up,
-    text_udf,
-    whole_row,
-)
+from scoreyard.llm.frames import Fields, count_parts, look_up, text_udf, whole_row
 from scoreyard.llm.minhash import ShingleSets, Similarity, merge_posting_lists
+from scoreyard.operators.joins import broadcast_if_small
 from scoreyard.operators.ordering import latest_per_key
 from scoreyard.storage.scratch import pinned, stored
 
+_SKETCH = "n_shingles long, digest binary, signature array<long>"
 # A document weighs its shingles plus this, which bounds the documents in a block as well.
 _DOCUMENT_WEIGHT = 500
 BLOCK_WEIGHT = 500_000
@@ -50,9 +45,7 @@ def near_duplicate_components(
     threshold is linked. A document without words or without an id is linked with nothing, and is
     kept. Rows with the same id are taken to be one document. Other columns are left out.
     """
-    sketch = text_udf(
-        lambda: partial(_sketch, similarity), "n_shingles long, digest binary, signature array<long>"
-    )
+    sketch = text_udf(lambda: partial(_sketch, similarity), _SKETCH)
     sketches = stored(docs.select(F.col("doc_id").cast("long"), F.inline(F.array(sketch("text")))))
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     sets = stored(

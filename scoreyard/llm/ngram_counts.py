@@ -19,6 +19,9 @@ from scoreyard.llm.hash_tables import shards_of
 BLOCKS = "shard int, columns array<array<binary>>"
 _COLUMNS = pa.list_(pa.list_(pa.binary()))
 
+# Per column, its compressed byte planes.
+Block = list[list[bytes]]
+
 
 @dataclass(frozen=True)
 class NgramCounts:
@@ -62,7 +65,7 @@ class NgramCounts:
         return pa.record_batch({"shard": block_shards, "columns": pa.array(blocks, _COLUMNS)})
 
     @classmethod
-    def from_blocks(cls, blocks: list[list[list[bytes]]], n_words: int, n_counts: int) -> NgramCounts:
+    def from_blocks(cls, blocks: list[Block], n_words: int, n_counts: int) -> NgramCounts:
         """The n-grams of all the blocks, not yet merged."""
         parts = [[np.zeros(0, np.uint8)] for _ in range(n_words + n_counts)]
         decompress = zstandard.ZstdDecompressor().decompress
@@ -82,4 +85,5 @@ def _byte_planes(values: np.ndarray) -> list[np.ndarray]:
 
 def _from_byte_planes(planes: list[bytes]) -> np.ndarray:
     kind = np.min_scalar_type(256 ** len(planes) - 1)
-    return sum(np.frombuffer(plane, np.uint8).astype(kind) << 8 * n for n, plane in enumerate(planes))
+    widened = (np.frombuffer(plane, np.uint8).astype(kind) for plane in planes)
+    return sum(plane << 8 * place for place, plane in enumerate(widened))

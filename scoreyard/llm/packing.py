@@ -37,7 +37,7 @@ class Packing:
     group_bytes: int = 8 * MEGABYTE
 
     def piece_lengths(self, n_tokens: int) -> list[int]:
-        """Cut off pieces that fill their class's share of a sequence, until the rest nearly does."""
+        """Cut off pieces that fill their share of a sequence, until the rest nearly does."""
         n_full, rest = divmod(n_tokens, self.capacity)
         lengths = [self.capacity] * n_full
         while rest:
@@ -106,10 +106,9 @@ def place_pieces(pieces: DataFrame, n_groups: int, packing: Packing = Packing())
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: `sequence_id`, its unpadded `ids`, and its pieces' `offsets`."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    return placed.groupBy("sequence_id").agg(
-        F.aggregate(in_order["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-        in_order["offset"].alias("offsets"),
-    )
+    joined = F.aggregate(in_order["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more))
+    offsets = in_order["offset"].alias("offsets")
+    return placed.groupBy("sequence_id").agg(joined.alias("ids"), offsets)
 
 
 def fill_sequences(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -37,9 +37,10 @@ _ENDED_BY = {
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies dialog discussion footer gdpr header"
-    " masthead menu modal nav navbar navigation newsletter notice pagination popup promo related"
-    " replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    " comments complementary consent contentinfo cookie cookies dialog discussion footer gdpr"
+    " header masthead menu modal nav navbar navigation newsletter notice pagination popup promo"
+    " related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar"
+    " widget".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)

@@ -36,12 +36,13 @@ from scoreyard.llm.arrays import (
 from scoreyard.llm.frames import MEGABYTE, count_parts, row_with, text_slices, whole_row
 from scoreyard.llm.words import Words
 
-_RESULTS = "text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
+_RESULTS = "text string, n_words long, n_removed long, removed array<struct<start long, end long>>"
 # A candidate's row names at most this many shards, so one that is everywhere makes several rows.
 _SHARDS_PER_ROW = 1024
 _CANDIDATE_KEY = ["text_hash", "text_crc", "shard_range"]
 _WINDOWS = (
-    "high long, low int, position long, text_hash long, text_crc long, shard_range long, copies long"
+    "high long, low int, position long, text_hash long, text_crc long, shard_range long,"
+    " copies long"
 )
 
 
@@ -89,7 +90,7 @@ def locate_phrases(words: Words, phrases: list[bytes], width: int) -> np.ndarray
     for phrase in phrases:
         automaton.add_word(f" {phrase.decode('latin-1')} ")
     automaton.make_automaton()
-    all_words = words.phrases(np.array([0]), np.array([len(words)])).view(pa.binary())[0].as_py()
+    all_words = words.phrases(np.array([0]), len(words)).view(pa.binary())[0].as_py()
     matches = automaton.iter(f" {all_words.decode('latin-1')} ")
     first_bytes = np.fromiter((last + 1 - length for last, length in matches), np.int64)
     is_start[np.searchsorted(bounds_of(words.ends - words.starts + 1), first_bytes)] = True
@@ -190,9 +191,9 @@ def _cut_phrases(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             recurs[np.repeat(words.bounds[:-1], n_unique) + unique.flatten().to_numpy()] = False
             firsts, ends = true_runs(recurs)
             counts = (ends - firsts + window - 2) // window + 1
-            side_by_side = np.repeat(firsts, counts) + window * ranges(np.zeros_like(counts), counts)
+            side_by_side = np.repeat(firsts, counts) + window * ranges(0, counts)
             at = np.minimum(side_by_side, np.repeat(ends - 1, counts))
-            phrases = words.phrases(at, np.full(len(at), window)).view(pa.binary())
+            phrases = words.phrases(at, window).view(pa.binary())
             by_candidate = as_lists(phrases, np.searchsorted(at, words.bounds))
             yield pa.record_batch({"shards": batch["shards"][part], "phrases": by_candidate})
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from scoreyard.functions.rows import struct_of
 from scoreyard.llm.fertility import MEASURES, FertilityMeter
-from scoreyard.llm.frames import MEGABYTE, broadcast_if_small, text_udf
+from scoreyard.llm.frames import MEGABYTE, text_udf
 from scoreyard.llm.tokens import vocabulary_path
+from scoreyard.operators.joins import broadcast_if_small
 from scoreyard.storage.scratch import pinned, stored
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -56,7 +57,7 @@ def judge_quality(
     """One row per input row: `doc_id`, `lang`, the measures, `base_failed`, `outside` and `kept`.
 
     A document fails the base rules if it is too short or mostly repeats itself, as null and empty
-    texts do. `outside` names the measures that lie beyond their band; a value on the edge is within.
+    texts do. `outside` names the measures beyond their band; a value on the edge is within it.
     The bands are those of its language in its script, else those of its script, else fixed ones.
     They come from all documents that pass the base rules, repeated rows included. A null language
     has no bands of its own. Other columns are left out.

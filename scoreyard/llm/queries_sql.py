@@ -51,7 +51,8 @@ FROM texts LEFT JOIN repeats USING (doc_id)"""
 TEXTS_WITHOUT_BOILERPLATE = """
 WITH lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS trimmed FROM (
-        SELECT doc_id, source, n_pages, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+        SELECT doc_id, source, n_pages, unnest(parts) AS line,
+            generate_subscripts(parts, 1) AS place
         FROM (
             SELECT *, string_split(text, chr(10)) AS parts,
                 count(*) OVER (PARTITION BY source) AS n_pages
@@ -64,8 +65,8 @@ WITH lines AS (
     FROM lines
 )
 SELECT doc_id, source,
-    if(count(line) > 0, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), ''), NULL)
-        AS text,
+    CASE WHEN count(line) > 0
+        THEN coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), '') END AS text,
     count(line) AS n_lines, count(*) FILTER (goes) AS n_removed_lines
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id, source"""
 

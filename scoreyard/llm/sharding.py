@@ -34,7 +34,8 @@ def assign_shards(
 
     The rows are stored several times, so join wide columns such as the text afterwards.
     """
-    sized = pinned(rows.select(whole_row(), "doc_id", F.zeroifnull("size").cast("long").alias("size")))
+    size = F.zeroifnull("size").cast("long").alias("size")
+    sized = pinned(rows.select(whole_row(), "doc_id", size))
     edges = pinned(_both_directions(links))
     degrees = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
     nodes = pinned(sized.groupBy("doc_id").agg(F.sum("size").alias("size")).join(degrees, "doc_id"))
@@ -60,7 +61,7 @@ def assign_shards(
 
 
 def links_within_groups(rows: DataFrame, group: str) -> DataFrame:
-    """Link each document to the lowest id of its group, which is enough to hold a group together."""
+    """Link each document to the lowest id of its group, which is enough to hold it together."""
     members = rows.select("doc_id", F.col(group).alias("group"))
     hubs = members.groupBy("group").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n_rows"))
     shared = pinned(hubs.where(F.col("n_rows") > 1))
@@ -107,10 +108,11 @@ def _deal(rows: DataFrame, loads: np.ndarray) -> DataFrame:
         loads = loads + counts * (size / count)
         plan.append((size_class, counts.cumsum().tolist()))
     last_ranks = small_table(rows.sparkSession, plan, "size_class long, last_ranks array<long>")
+    shard = count_below(F.col("last_ranks"), F.col("rows_so_far")).alias("shard")
     return (
         running_totals(classed, ["size_class"], ["draw"], ["rows"])
         .join(F.broadcast(last_ranks), "size_class")
-        .select(*rows.columns, count_below(F.col("last_ranks"), F.col("rows_so_far")).alias("shard"))
+        .select(*rows.columns, shard)
     )
 
 
@@ -161,7 +163,8 @@ def _admitted(wishes: DataFrame, room: np.ndarray) -> DataFrame:
     queued = pinned(running_totals(wishes, ["target"], ["cost", "doc_id"], ["size"]))
     for _ in range(_QUOTA_ATTEMPTS):
         # Holding back half the room leaves slack for an outflow that turns out smaller.
-        moves = queued.where(F.col("size_so_far") <= _of_target(np.maximum(room, room / 2 + leaving)))
+        quotas = np.maximum(room, room / 2 + leaving)
+        moves = queued.where(F.col("size_so_far") <= _of_target(quotas))
         arriving, leaving = flows(moves)
         if (arriving <= room + leaving).all():
             return moves

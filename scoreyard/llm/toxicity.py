@@ -12,14 +12,8 @@ from pyspark.sql import functions as F
 
 from scoreyard.llm.convolution import TextCnn
 from scoreyard.llm.convolution_training import CnnRecipe, fit_text_cnn
-from scoreyard.llm.frames import (
-    MEGABYTE,
-    Fields,
-    broadcast_if_small,
-    shipped,
-    text_udf,
-    with_fields,
-)
+from scoreyard.llm.frames import MEGABYTE, Fields, shipped, text_udf, with_fields
+from scoreyard.operators.joins import broadcast_if_small
 from scoreyard.operators.shaping import small_table, spread
 from scoreyard.storage.scratch import pinned, stored
 
@@ -73,8 +67,8 @@ def fit_toxicity(
     )
     drawn = F.broadcast(_draw_sample(labelled, recipe))
     sample = labelled.join(drawn, "draw").select("draw", "text", "toxic").distinct().toArrow()
-    sample = sample.sort_by("draw")
-    network = fit_text_cnn(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), recipe.network)
+    _, examples, toxic = (column.combine_chunks() for column in sample.sort_by("draw").columns)
+    network = fit_text_cnn(examples, toxic.to_numpy(), recipe.network)
 
     unseen = _with_scores(spread(labelled).join(drawn, "draw", "anti"), network)
     thresholds = calibrate_thresholds(unseen, recipe.min_calibration)

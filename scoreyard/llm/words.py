@@ -100,6 +100,7 @@ class Words:
         data[places[1:][has_space] - 1] = ord(" ")
         return as_strings(data, places[bounds])
 
-    def phrases(self, firsts: np.ndarray, counts: np.ndarray) -> pa.StringArray:
+    def phrases(self, firsts: np.ndarray, counts: np.ndarray | int) -> pa.StringArray:
         """The `count` words from each first one on, joined by single spaces."""
+        counts = np.broadcast_to(counts, len(firsts))
         return self.joined(ranges(firsts, counts), bounds_of(counts))

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from scoreyard.llm.frames import BROADCAST_LIMIT
+from scoreyard.operators.joins import BROADCAST_LIMIT
 from scoreyard.operators.shaping import small_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"

@@ -31,7 +31,7 @@ def overlaps_by_sliding(docs, items, window=14, needed=11):
     for doc_id, doc in enumerate(docs):
         for item_id, item in enumerate(items):
             for start in range(-len(item), len(doc)):
-                equal = [0 <= start + n < len(doc) and doc[start + n] == w for n, w in enumerate(item)]
+                equal = [0 <= n < len(doc) and doc[n] == word for n, word in enumerate(item, start)]
                 most = max(sum(equal[n : n + window]) for n in range(len(equal)))
                 if most >= min(needed, len(item)):
                     found.add((doc_id, item_id, start, most))
@@ -79,7 +79,7 @@ def test_odd_rows_and_clashing_columns(spark, joins):
 def test_empty_tables(spark):
     some = [prose(0, 20)]
     assert flag_contaminated(documents(spark, []), benchmark_of(spark, some)).collect() == []
-    assert not flag_contaminated(documents(spark, some), benchmark_of(spark, [])).first().contaminated
+    assert flag_contaminated(documents(spark, some), benchmark_of(spark, [])).first().n_items == 0
 
 
 def test_the_sample_corpus_has_its_quoted_items_flagged(spark, tables):

@@ -72,10 +72,12 @@ def test_scores_equal_the_textbook_model(spark, order, shard_size):
     training = [*map(chain_text, range(150)), *ODD_TEXTS[:5]]
     texts = [*training[:10], *map(chain_text, range(200, 220)), "w1 unseen W2", *ODD_TEXTS]
     model = fit_language_model(documents(spark, training), order, shard_size=shard_size)
-    rows, textbook = by_id(score_texts(documents(spark, texts), model)), TextbookModel(training, order)
+    rows = by_id(score_texts(documents(spark, texts), model))
+    textbook = TextbookModel(training, order)
     assert [row.score for row in rows] == pytest.approx(list(map(textbook.score, texts)), rel=1e-12)
     for ngram in textbook.ngrams(texts[10])[:9]:
-        assert sum(textbook.probability(ngram[:-1], w) for w in textbook.vocabulary) == pytest.approx(1)
+        chances = [textbook.probability(ngram[:-1], word) for word in textbook.vocabulary]
+        assert sum(chances) == pytest.approx(1)
 
 
 def test_word_order_lowers_the_perplexity_of_unseen_texts(spark):
@@ -93,7 +95,8 @@ def test_discounts_follow_the_counts_of_counts():
 
 
 def test_a_saved_model_scores_odd_rows_without_a_shuffle(spark, tmp_path):
-    docs = documents(spark, ["a b " * 100_000, None]).withColumn("doc_id", F.nullif("doc_id", F.lit(1)))
+    docs = documents(spark, ["a b " * 100_000, None])
+    docs = docs.withColumn("doc_id", F.nullif("doc_id", F.lit(1)))
     docs = docs.union(docs).withColumns({"score": F.lit("old"), "word": F.lit("mine")})
     folder = str(tmp_path / "a model")
     model = fit_language_model(docs, folder=folder)

@@ -105,5 +105,6 @@ def test_the_sample_pages_give_their_article_elements(spark, tables):
         inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", "")
         return " ".join(words_of(html.unescape(re.sub("<[^>]*>", " ", inner))))
 
-    expected = {row.page_id: article(row.html) for row in read_table(spark, tables, "pages").collect()}
-    assert {row.page_id: row.text for row in main_text_of_pages(spark, tables).collect()} == expected
+    pages = read_table(spark, tables, "pages").collect()
+    found = dict(main_text_of_pages(spark, tables).select("page_id", "text").collect())
+    assert found == {page.page_id: article(page.html) for page in pages}

@@ -71,7 +71,8 @@ def test_a_class_fills_sequences_with_a_fixed_count_and_the_rest_is_shared():
 def test_cuts_keep_every_token_and_are_optional():
     for n_tokens in range(1, 5000):
         lengths = Packing().piece_lengths(n_tokens)
-        assert sum(lengths) == n_tokens and 0 < min(lengths) and len(lengths) <= n_tokens // 2048 + 4
+        assert sum(lengths) == n_tokens and min(lengths) > 0
+        assert len(lengths) <= n_tokens // 2048 + 4
     assert Packing(max_padding=1).piece_lengths(3100) == [2048, 1052]
 
 

@@ -55,7 +55,8 @@ def test_planted_passages_go_and_shorter_ones_stay(spark, shard_bytes):
         *ODD_TEXTS,
     ]
     rows = assert_as_counted(documents(spark, texts), 35, shard_bytes)
-    assert [row.n_removed for row in rows[:14]] == [60, 35, 35, 0, 0, 0, 80, 0, 36, 6000, 0, 0, 0, 40]
+    n_removed = [row.n_removed for row in rows[:14]]
+    assert n_removed == [60, 35, 35, 0, 0, 0, 80, 0, 36, 6000, 0, 0, 0, 40]
 
 
 @pytest.mark.parametrize(("width", "n_kinds"), [(2, 90), (5, 6), (13, 2)])
@@ -65,7 +66,8 @@ def test_dense_chance_repeats(spark, width, n_kinds):
 
 
 def test_a_passage_in_a_third_of_the_documents(spark):
-    texts = [prose(n, 3, 4) + prose(n if n % 3 else -1, 40) + prose(-n, 3, 4) for n in range(2, 900)]
+    middles = [prose(n if n % 3 else 0, 40) for n in range(900)]
+    texts = [prose(n, 3, 4) + middle + prose(900 + n, 3, 4) for n, middle in enumerate(middles)]
     assert_as_counted(documents(spark, texts), 35, shard_bytes=100)
 
 

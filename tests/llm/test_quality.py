@@ -22,7 +22,9 @@ ENGLISH = (
     "the of and to in that was for with from river morning window garden letter small bright slowly"
     " walked found carried opened children village market bread winter summer stone bridge road old"
 ).split()
-GREEK = "και το να της που με για από ποτάμι πρωί κήπος γράμμα μικρό αγορά ψωμί πέτρα δρόμος".split()
+GREEK = (
+    "και το να της που με για από ποτάμι πρωί κήπος γράμμα μικρό αγορά ψωμί πέτρα δρόμος"
+).split()
 
 
 def sentence(words, seed):

@@ -54,7 +54,8 @@ def test_communities_gather_within_the_quotas(spark):
 
 def test_a_group_larger_than_a_shard_is_split_and_the_others_are_not(spark):
     groups = [-1 if n % 3 == 0 else n // 6 if n < 900 else n for n in range(3000)]
-    docs = small_table(spark, [(n, 100, group) for n, group in enumerate(groups)], f"{SIZES}, kind long")
+    members = [(n, 100, group) for n, group in enumerate(groups)]
+    docs = small_table(spark, members, f"{SIZES}, kind long")
     rows = assign_shards(docs, links_within_groups(docs, "kind"), 10).collect()
     assert shard_sizes(rows).tolist() == [30_000] * 10
     assert split_groups(rows, "kind") == [-1]
@@ -64,7 +65,8 @@ def test_a_group_larger_than_a_shard_is_split_and_the_others_are_not(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     sizes = [(1, 10), (1, 10), (2, None), (None, 10), (None, 10), (3, 0), (4, 10**12)]
-    docs = small_table(spark, sizes, SIZES).withColumns({"shard": F.lit("old"), "rows": F.lit("mine")})
+    extra = {"shard": F.lit("old"), "rows": F.lit("mine")}
+    docs = small_table(spark, sizes, SIZES).withColumns(extra)
     links = small_table(spark, [(1, 2), (2, 1), (3, 3), (3, None), (3, 99)], LINKS)
     rows = assign_shards(docs, links, 3).collect()
     assert Counter(row[:3] for row in rows) == Counter((*row, "mine") for row in sizes)

@@ -46,9 +46,8 @@ def test_gradients_match_finite_differences():
     texts, labels = pa.array(["a b c d e", "", "b a", "f"]), np.array([1, 0, 0, 1])
     normal = np.random.default_rng(0).standard_normal
     filters = tuple(normal((width, 3, 2)) / 3 for width in (1, 3))
-    network = TextCnn(
-        np.zeros(256, np.uint64), normal((256, 3)), filters, (normal(2), normal(2)), normal(4), normal(1)
-    )
+    biases, owners = (normal(2), normal(2)), np.zeros(256, np.uint64)
+    network = TextCnn(owners, normal((256, 3)), filters, biases, normal(4), normal(1))
     features, bounds = word_features(texts)
     network.owners[network.buckets(features)] = features
 
@@ -66,7 +65,7 @@ def test_gradients_match_finite_differences():
 
 def test_wide_filters_learn_a_cue_that_lies_in_word_order():
     labels = np.arange(2400) % 3 == 0
-    texts = pa.array(with_cue(n, "sour grapes" if y else "grapes sour") for n, y in enumerate(labels))
+    texts = pa.array(map(with_cue, range(2400), np.where(labels, "sour grapes", "grapes sour")))
     network = fit_text_cnn(texts[:2000], labels[:2000].astype(int), SMALL.network)
     assert ((network.probabilities(texts[2000:]) > 0.5) == labels[2000:]).mean() > 0.95
 
@@ -103,7 +102,8 @@ def test_the_sample_keeps_its_bounds(labelled, bound):
 def test_odd_rows_and_clashing_columns(spark, model):
     docs = documents(spark, ["grumble", *ODD_TEXTS]).withColumn("score", F.lit("old"))
     docs = docs.union(docs.withColumns({"lang": F.lit(None), "doc_id": F.lit(None)}))
-    on_the_score = replace(model, by_language={"en": 1.1}, threshold=score_toxicity(docs, model).first().score)
+    exact = score_toxicity(docs, model).first().score
+    on_the_score = replace(model, by_language={"en": 1.1}, threshold=exact)
     scored = score_toxicity(docs, on_the_score)
     rows = by_id(scored)
     assert [(row.lang, row.text) for row in rows if row.rejected] == [(None, "grumble")]
@@ -113,7 +113,8 @@ def test_odd_rows_and_clashing_columns(spark, model):
 
 def test_empty_tables(spark, labelled):
     docs, labels = labelled
-    for model in (fit_toxicity(docs, labels.limit(0), SMALL), fit_toxicity(docs.limit(0), labels, SMALL)):
+    for inputs in [(docs, labels.limit(0)), (docs.limit(0), labels)]:
+        model = fit_toxicity(*inputs, SMALL)
         assert score_toxicity(docs, model).where("rejected").isEmpty()
         assert score_toxicity(docs.limit(0), model).collect() == []
 
