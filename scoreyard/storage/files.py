@@ -9,6 +9,7 @@ import json
 import uuid
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -50,13 +51,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    children = _hadoop(spark, "fs.FileUtil").stat2Paths(file_system.listStatus(location))
-    if not children:
-        return []
-    # Fetched as one text, "{path,path}", because each entry on its own takes several JVM calls.
-    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(children)
-    parent = children[0].getParent().toString().rstrip("/")
-    return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that isn't taken yet."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(target):
+        raise FileExistsError(new_path)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(location, target):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself has created during this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:
@@ -90,6 +101,24 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         raise OSError(f"could not create {path}")
 
 
+def write_hint(spark: SparkSession, path: str, number: int) -> None:
+    """Replace a number that readers can do without, which they have to while it is written."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(str(number).encode())
+    finally:
+        stream.close()
+
+
+def read_hint(spark: SparkSession, path: str) -> int | None:
+    """The number from `write_hint`, or None if it is missing or being replaced."""
+    try:
+        return read_json(spark, path) if exists(spark, path) else None
+    except (Py4JJavaError, ValueError):
+        return None
+
+
 def _hadoop(spark: SparkSession, class_name: str) -> Any:
     return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
 

@@ -37,10 +37,18 @@ def pinned(rows: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Like `pinned`, as compressed Parquet: for large rows, whose readers need only some columns."""
-    path = f"{new_run_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Like `pinned`, as compressed Parquet: for wide rows, whose readers need only some columns."""
+    return _store(rows, new_run_folder(rows.sparkSession))
+
+
+@contextmanager
+def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows that are `stored` until the block ends, for jobs that run indefinitely."""
+    folder = new_run_folder(rows.sparkSession)
+    try:
+        yield _store(rows, folder)
+    finally:
+        files.remove_own_folder(rows.sparkSession, folder)
 
 
 @contextmanager
@@ -51,3 +59,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -8,10 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreyard.storage import files
-from scoreyard.storage.versions import complete_versions, latest_version, next_version
+from scoreyard.storage.versions import (
+    complete_versions,
+    latest_version,
+    next_version,
+    version_number,
+)
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_INDEX_FILE = "_partitions.json"
+_VERSIONS_PER_INDEX = 32
+
 logger = logging.getLogger(__name__)
 
 
@@ -43,20 +51,30 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
 
     The other partitions are neither read nor rewritten. Read the table with `read_partitions`.
     """
-    return write_table(rows, path, [column])
+    spark, version = rows.sparkSession, write_new_version(rows, path, [column])
+    if version_number(version) % _VERSIONS_PER_INDEX == 0:
+        files.write_json(spark, f"{version}/{_INDEX_FILE}", _current_partitions(spark, path))
+    return spark.read.schema(rows.schema).parquet(version)
 
 
 def read_partitions(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Every partition that `replace_partitions` wrote, each from the last version that has it."""
-    versions = list(complete_versions(spark, path, SUCCESS_MARKER))
-    if not versions:
+    newest = latest_version(spark, path, SUCCESS_MARKER)
+    if newest is None:
         raise FileNotFoundError(f"no table has been written to {path}")
-    current = {
-        name: f"{version}/{name}"
-        for version in reversed(versions)
-        for name in files.list_names(spark, version)
-        if "=" in name
-    }
+    current = _current_partitions(spark, path)
+    folders = [f"{path}/{version}/{name}" for name, version in current.items()]
     # Without the second option, Spark takes each version folder for a table of its own.
     reader = spark.read.schema(schema).options(basePath=path, ignoreInvalidPartitionPaths=True)
-    return reader.parquet(*(current.values() or versions))
+    return reader.parquet(*(folders or [newest]))
+
+
+def _current_partitions(spark: SparkSession, path: str) -> dict[str, str]:
+    """The version that holds each partition: from the newest index, and the versions since."""
+    current: dict[str, str] = {}
+    for version in complete_versions(spark, path, SUCCESS_MARKER):
+        names = files.list_names(spark, version)
+        if _INDEX_FILE in names:
+            return files.read_json(spark, f"{version}/{_INDEX_FILE}") | current
+        current = {name: version.rpartition("/")[2] for name in names if "=" in name} | current
+    return current

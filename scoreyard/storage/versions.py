@@ -2,6 +2,9 @@
 
 Every write goes to a new `v000001`, `v000002`, ... and counts once its marker file is there. So a
 failed write changes nothing, and a running reader keeps the files it started with.
+
+A stream adds a version with every batch. So that nobody has to list them all, the file `_hint`
+names a recent one, from which the newest is found by counting up.
 """
 
 from __future__ import annotations
@@ -14,21 +17,32 @@ from pyspark.sql import SparkSession
 from scoreyard.storage import files
 
 _VERSION_NAME = re.compile(r"v\d{6,}")
+_HINT_FILE = "_hint"
+
+
+def version_number(path: str) -> int:
+    """The number of a version folder."""
+    return int(path.rpartition("/v")[2])
 
 
-def is_version_name(name: str) -> bool:
-    """Whether a folder with this name is a version folder."""
-    return _VERSION_NAME.fullmatch(name) is not None
+def foreign_names(spark: SparkSession, root: str) -> list[str]:
+    """The names that aren't versions, in a folder that is not yet known to hold versions."""
+    if files.exists(spark, f"{root}/{_HINT_FILE}"):
+        return []
+    return [name for name in files.list_names(spark, root) if not _VERSION_NAME.fullmatch(name)]
 
 
 def next_version(spark: SparkSession, root: str) -> str:
     """The path for the next write, beyond any that a failed write left behind."""
-    return _version_path(root, max(_version_numbers(spark, root), default=0) + 1)
+    highest = _highest_number(spark, root)
+    if highest:
+        files.write_hint(spark, f"{root}/{_HINT_FILE}", highest)
+    return _version_path(root, highest + 1)
 
 
 def complete_versions(spark: SparkSession, root: str, marker: str) -> Iterator[str]:
     """The paths of the versions that hold the marker file, newest first."""
-    for number in sorted(_version_numbers(spark, root), reverse=True):
+    for number in range(_highest_number(spark, root), 0, -1):
         path = _version_path(root, number)
         if files.exists(spark, f"{path}/{marker}"):
             yield path
@@ -39,8 +53,14 @@ def latest_version(spark: SparkSession, root: str, marker: str) -> str | None:
     return next(complete_versions(spark, root, marker), None)
 
 
-def _version_numbers(spark: SparkSession, root: str) -> list[int]:
-    return [int(name[1:]) for name in files.list_names(spark, root) if is_version_name(name)]
+def _highest_number(spark: SparkSession, root: str) -> int:
+    number = files.read_hint(spark, f"{root}/{_HINT_FILE}")
+    if number is None or not files.exists(spark, _version_path(root, number)):
+        names = filter(_VERSION_NAME.fullmatch, files.list_names(spark, root))
+        return max((int(name[1:]) for name in names), default=0)
+    while files.exists(spark, _version_path(root, number + 1)):
+        number += 1
+    return number
 
 
 def _version_path(root: str, number: int) -> str:
