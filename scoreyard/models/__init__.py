@@ -2,12 +2,13 @@
 
 from scoreyard.models.base import Model, ModelError
 from scoreyard.models.clusters import ClusterModel
-from scoreyard.models.linear import LinearModel, WordModel
+from scoreyard.models.linear import HashedWordModel, LinearModel, WordModel
 from scoreyard.models.network import NetworkModel
 from scoreyard.models.trees import TreeModel
 
 __all__ = [
     "ClusterModel",
+    "HashedWordModel",
     "LinearModel",
     "Model",
     "ModelError",

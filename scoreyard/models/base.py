@@ -57,8 +57,9 @@ class Model(ABC):
     @classmethod
     def from_record(cls, record: Mapping[str, Any]) -> Self:
         """The model that `to_record` or a row of a model table describes."""
+        names = {field.name for field in fields(cls)}
         try:
-            return cls(**{field.name: record[field.name] for field in fields(cls)})
+            return cls(**{name: value for name, value in record.items() if name in names})
         except (KeyError, TypeError) as error:
             raise ModelError(f"model {record.get('model_name')} is malformed: {error!r}") from error
 
@@ -71,11 +72,13 @@ class Model(ABC):
         self._require(all_finite, f"{what} must be finite numbers")
 
 
-def with_verdict(rows: DataFrame, margin: Column) -> DataFrame:
-    """Add a binary classifier's `margin`, and from it `probability` of class 1 and `prediction`."""
-    return rows.withColumn("margin", margin).withColumns(
-        {
-            "probability": sigmoid(F.col("margin")),
-            "prediction": (F.col("margin") > 0).cast("double"),
-        }
-    )
+def with_verdict(rows: DataFrame, margin: Column, threshold: float = 0.5) -> DataFrame:
+    """Add a binary classifier's `margin`, and from it `probability` of class 1 and `prediction`.
+
+    The prediction is 1.0 where the probability is above the threshold.
+    """
+    probability = sigmoid(F.col("margin"))
+    # Tiny margins all round to a probability of one half.
+    is_above = F.col("margin") > 0 if threshold == 0.5 else probability > threshold
+    outputs = {"probability": probability, "prediction": is_above.cast("double")}
+    return rows.withColumn("margin", margin).withColumns(outputs)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,19 +34,25 @@ class _WeightedModel(Model):
 
 @dataclass(frozen=True)
 class LinearModel(_WeightedModel):
-    """Logistic regression on unscaled numeric features."""
+    """Logistic regression on unscaled numeric features; class 1 is predicted above `threshold`."""
 
     kind = "linear"
 
+    threshold: float = 0.5
+
     def score(self, rows: DataFrame, layout: Layout) -> DataFrame:
         """Add `margin`, `probability`, `prediction` and the classes' scores `raw_0` and `raw_1`."""
-        scored = with_verdict(rows, self.margin(layout))
+        scored = with_verdict(rows, self.margin(layout), self.threshold)
         return scored.withColumns({"raw_0": -F.col("margin"), "raw_1": F.col("margin")})
 
     def margin(self, layout: Layout) -> Column:
         """The log odds of class 1."""
         return weighted_sum(self.inputs(layout), self.weights, self.intercept)
 
+    def _validate(self) -> None:
+        super()._validate()
+        self._require(0 <= self.threshold <= 1, "its threshold is not a probability")
+
 
 @dataclass(frozen=True)
 class WordModel(_WeightedModel):
@@ -62,25 +69,55 @@ class WordModel(_WeightedModel):
         Spark searches a constant map entry by entry, so its cost would grow with the vocabulary.
         Arrow looks up the words of a whole batch in a hash table.
         """
-        weight_of: dict[str, float] = {}
-        for word, weight in zip(self.features, self.weights, strict=True):
-            weight_of[word] = weight_of.get(word, 0.0) + weight
-        weight_of.pop("", None)
-        vocabulary = pa.array(list(weight_of), pa.string())
-        weights = np.array([*weight_of.values(), 0.0])
-        intercept = float(self.intercept)
+        weigh, intercept = self._weigher(), float(self.intercept)
 
         @F.arrow_udf(DoubleType())
         def word_margin(texts: pa.Array) -> pa.Array:
             letters = pc.replace_substring_regex(pc.ascii_lower(texts), "[^a-z ]+", " ")
             words = pc.ascii_split_whitespace(letters)
-            positions = pc.index_in(words.flatten(), vocabulary).fill_null(len(vocabulary))
             text_numbers = pc.list_parent_indices(words).to_numpy()
-            sums = np.bincount(text_numbers, weights[positions.to_numpy()], len(texts))
+            sums = np.bincount(text_numbers, weigh(words.flatten()), len(texts))
             return pa.array(sums + intercept)
 
         return with_verdict(rows, word_margin(whole_text(layout)))
 
+    def _weigher(self) -> Callable[[pa.Array], np.ndarray]:
+        """A function from words to their weights; 0 for unknown and empty ones."""
+        weight_of: dict[str, float] = {}
+        for word, weight in zip(self.features, self.weights, strict=True):
+            weight_of[word] = weight_of.get(word, 0.0) + weight
+        weight_of.pop("", None)
+        known = pa.array(list(weight_of), pa.string())
+        weights = np.array([*weight_of.values(), 0.0])
+        return lambda words: weights[pc.index_in(words, known).fill_null(len(known)).to_numpy()]
+
+
+@dataclass(frozen=True)
+class HashedWordModel(WordModel):
+    """A word model whose features are bucket numbers: a word's CRC-32 modulo `n_buckets`."""
+
+    kind = "hashed-words"
+    parameter_schema = f"{WordModel.parameter_schema}, n_buckets int"
+
+    n_buckets: int
+
+    def _weigher(self) -> Callable[[pa.Array], np.ndarray]:
+        buckets, weights = np.array(self.features, np.int32), np.array(self.weights)
+        n_buckets = self.n_buckets
+
+        def weigh(words: pa.Array) -> np.ndarray:
+            by_bucket, encoded = np.bincount(buckets, weights, n_buckets), words.dictionary_encode()
+            distinct = encoded.dictionary.cast(pa.binary()).to_pylist()
+            found = [by_bucket[zlib.crc32(word) % n_buckets] if word else 0.0 for word in distinct]
+            return np.array(found, float)[encoded.indices.to_numpy()]
+
+        return weigh
+
+    def _validate(self) -> None:
+        super()._validate()
+        are_buckets = all(name.isdecimal() and int(name) < self.n_buckets for name in self.features)
+        self._require(self.n_buckets > 0 and are_buckets, "a feature is not one of its buckets")
+
 
 def whole_text(layout: Layout) -> Column:
     """The layout's free-text fields as one text, in which a null field counts as empty."""

@@ -34,11 +34,16 @@ _TREE_NODE = re.compile(r"If \(feature (\d+) (\S+) (.+)\)|Predict: (\S+)")
 
 def load_mllib_model(spark: SparkSession, path: str, name: str, features: Sequence[str]) -> Model:
     """Read a folder written by an MLlib model's `save`. MLlib doesn't record the feature names."""
+    return from_mllib(open_mllib_model(spark, path), name, features)
+
+
+def open_mllib_model(spark: SparkSession, path: str) -> MLlibModel:
+    """The MLlib model in a folder, from the loader of the class that its metadata names."""
     class_name = spark.read.schema("class string").json(f"{path}/metadata").first()[0]
     model_type = _SAVED_TYPES.get(class_name.rpartition(".")[2])
     if model_type is None:
         raise ModelError(f"{path} holds an unsupported {class_name}")
-    return from_mllib(model_type.load(path), name, features)
+    return model_type.load(path)
 
 
 def from_mllib(fitted: MLlibModel, name: str, features: Sequence[str]) -> Model:
@@ -46,9 +51,10 @@ def from_mllib(fitted: MLlibModel, name: str, features: Sequence[str]) -> Model:
     if isinstance(fitted, KMeansModel) and fitted.getDistanceMeasure() == "euclidean":
         return ClusterModel(name, features, [centre.tolist() for centre in fitted.clusterCenters()])
     if isinstance(fitted, LogisticRegressionModel):
-        return LinearModel(name, features, *_logistic_parameters(fitted))
+        return LinearModel(name, features, *_logistic_parameters(fitted), _threshold(fitted))
     if isinstance(fitted, MultilayerPerceptronClassificationModel):
-        return NetworkModel(name, features, fitted.getLayers(), fitted.weights.toArray().tolist())
+        weights = fitted.weights.toArray().tolist()
+        return NetworkModel(name, features, fitted.getLayers(), weights, _threshold(fitted))
     if isinstance(fitted, GBTRegressionModel) and fitted.numFeatures == len(features):
         weights = fitted.treeWeights
         listing = _TREE_NODE.finditer(fitted.toDebugString)
@@ -65,6 +71,13 @@ def _logistic_parameters(fitted: LogisticRegressionModel) -> tuple[list[float],
     return fitted.coefficients.toArray().tolist(), intercept
 
 
+def _threshold(classifier: MLlibModel) -> float:
+    """With a threshold per class, MLlib picks the highest probability divided by its threshold."""
+    if classifier.isSet("thresholds"):
+        return classifier.getThresholds()[1] / sum(classifier.getThresholds())
+    return classifier.getThreshold() if classifier.hasParam("threshold") else 0.5
+
+
 def _subtree(listing: Iterator[re.Match], tree_no: int, numbers: Iterator[int]) -> list[dict]:
     """The next subtree of the pre-order listing, which is all that PySpark exposes of a tree."""
     feature, test, threshold, leaf_value = next(listing).groups()

@@ -20,7 +20,8 @@ class NetworkModel(Model):
     """Hidden layers apply a sigmoid, and the last layer gives the raw scores of class 0 and 1.
 
     `layers` counts the units of each layer, the inputs included. `weights` goes layer by layer:
-    each input unit's weights to all output units, then the output units' biases.
+    each input unit's weights to all output units, then the output units' biases. Class 1 is
+    predicted where its probability is above `threshold`.
     """
 
     kind = "network"
@@ -28,6 +29,7 @@ class NetworkModel(Model):
 
     layers: Sequence[int]
     weights: Sequence[float]
+    threshold: float = 0.5
 
     def score(self, rows: DataFrame, layout: Layout) -> DataFrame:
         """Add `raw_0`, `raw_1`, their difference `margin`, `probability` and `prediction`.
@@ -48,7 +50,7 @@ class NetworkModel(Model):
             return pa.StructArray.from_arrays(list(sums), ["raw_0", "raw_1"])
 
         scored = rows.withColumn("_raw", raw_scores(*self.inputs(layout))).select("*", "_raw.*")
-        return with_verdict(scored.drop("_raw"), F.col("raw_1") - F.col("raw_0"))
+        return with_verdict(scored.drop("_raw"), F.col("raw_1") - F.col("raw_0"), self.threshold)
 
     def layer_matrices(self) -> list[np.ndarray]:
         """Per layer, a row of weights for each input unit and a last row of biases."""
@@ -65,3 +67,4 @@ class NetworkModel(Model):
         expected = sum(self._layer_sizes())
         self._require(len(self.weights) == expected, f"its layers need {expected} weights")
         self._require_finite(self.weights, "weights")
+        self._require(0 <= self.threshold <= 1, "its threshold is not a probability")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from scoreyard.models import (
     ClusterModel,
+    HashedWordModel,
     LinearModel,
     Model,
     ModelError,
@@ -24,12 +25,10 @@ from scoreyard.models import (
     WordModel,
 )
 from scoreyard.storage import files
-from scoreyard.storage.versions import is_version_name, latest_version, next_version
+from scoreyard.storage.versions import foreign_names, latest_version, next_version
 
-KINDS: dict[str, type[Model]] = {
-    model_type.kind: model_type
-    for model_type in (ClusterModel, LinearModel, NetworkModel, TreeModel, WordModel)
-}
+_TYPES = (ClusterModel, LinearModel, NetworkModel, TreeModel, WordModel, HashedWordModel)
+KINDS: dict[str, type[Model]] = {model_type.kind: model_type for model_type in _TYPES}
 MAX_MODELS_PER_LOAD = 1000
 
 _MODEL_FILE = "model.json"
@@ -45,8 +44,7 @@ def save_model(spark: SparkSession, model: Model, slot: str, notes: dict | None
     Earlier versions stay, for rolling back. A folder that holds anything but versions of this kind
     of model, such as a whole store of slots, is refused.
     """
-    foreign = [name for name in files.list_names(spark, slot) if not is_version_name(name)]
-    if foreign:
+    if foreign := foreign_names(spark, slot):
         raise ModelError(f"{slot} holds other models or files, such as {foreign[0]}")
     current = _current_record(spark, slot)
     if current is not None and current["kind"] != model.kind:

@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 
 from scoreyard.functions.text import words
 from scoreyard.layouts import Layout
-from scoreyard.models import WordModel
+from scoreyard.models import HashedWordModel
 from scoreyard.models.linear import whole_text
 from scoreyard.training.examples import NoTrainingRows
 
 
 def fit_word_model(
-    rows: DataFrame, layout: Layout, label: str, name: str, vocabulary_size: int = 50_000
-) -> WordModel:
-    """Fit multinomial naive Bayes for a 0/1 label to the commonest words in the layout's texts.
+    rows: DataFrame, layout: Layout, label: str, name: str, n_buckets: int = 1 << 20
+) -> HashedWordModel:
+    """Fit multinomial naive Bayes for a 0/1 label to all words in the layout's texts.
 
-    A word's weight is the log of how much likelier it is under label 1, with add-one smoothing.
+    Words are hashed into `n_buckets`, so each of them counts and the model's size is still fixed. A
+    bucket's weight is the log of how much likelier it is under label 1, with add-one smoothing.
     That takes a single count of the words, where a logistic regression takes dozens of passes.
     """
     is_positive = F.col(label) == 1
@@ -28,15 +29,15 @@ def fit_word_model(
     texts = rows.agg(*by_label).first()
     if not any(texts):
         raise NoTrainingRows(name)
-    vocabulary = (
+    counts = (
         rows.select(label, F.explode(words(whole_text(layout))).alias("word"))
-        .groupBy("word")
+        .groupBy((F.crc32("word") % n_buckets).alias("bucket"))
         .agg(*by_label)
-        .orderBy(F.desc(F.col("ones") + F.col("zeros")), "word")
-        .limit(vocabulary_size)
         .toArrow()
+        .sort_by("bucket")
     )
-    ones, zeros = (vocabulary[column].to_numpy() + 1 for column in ("ones", "zeros"))
+    ones, zeros = (counts[column].to_numpy() + 1 for column in ("ones", "zeros"))
     weights = np.log(ones / ones.sum()) - np.log(zeros / zeros.sum())
     prior = math.log((texts.ones + 1) / (texts.zeros + 1))
-    return WordModel(name, vocabulary["word"].to_pylist(), weights.tolist(), prior)
+    buckets = counts["bucket"].cast("string").to_pylist()
+    return HashedWordModel(name, buckets, weights.tolist(), prior, n_buckets)

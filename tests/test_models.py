@@ -10,13 +10,15 @@ from itertools import count
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from scoreyard.layouts import ENERGY, REVIEW, TRIP, numeric_layout
 from scoreyard.models import ClusterModel, LinearModel, ModelError, NetworkModel, TreeModel
-from scoreyard.models.mllib import load_mllib_model
+from scoreyard.models.export import export_model
+from scoreyard.models.mllib import load_mllib_model, open_mllib_model
 from scoreyard.models.store import load_model, load_notes, read_model_table, save_model
 from scoreyard.operators.preparation import feature_vector
 from scoreyard.operators.shaping import small_table
@@ -132,6 +134,9 @@ def test_a_malformed_model_is_refused(model, damage):
         (KMeans, {"k": 3, "seed": 1}, "cluster_no"),
         (LogisticRegression, {"regParam": 0.1}, "probability"),
         (MultilayerPerceptronClassifier, {"layers": [2, 3, 4, 2], "seed": 1}, "probability"),
+        (LogisticRegression, {"regParam": 0.1, "threshold": 0.3}, "prediction"),
+        (LogisticRegression, {"regParam": 0.1, "thresholds": [0.2, 0.6]}, "prediction"),
+        (MultilayerPerceptronClassifier, {"layers": [2, 2], "thresholds": [4, 1]}, "prediction"),
         (GBTRegressor, {"maxDepth": 3, "seed": 1}, "prediction"),
     ],
 )
@@ -140,7 +145,10 @@ def test_a_model_saved_by_mllib_scores_as_it_did(spark, tmp_path, estimator_type
     rows = [(x, y, float(x * y + x > 0)) for x, y in draws]
     points = small_table(spark, rows, "x double, y double, label double").coalesce(1)
     vectors = points.select("label", feature_vector(["x", "y"]))
-    fitted = estimator_type(maxIter=3, **settings).fit(vectors)
+    estimator = estimator_type(maxIter=3)
+    for name, value in settings.items():
+        estimator.set(estimator.getParam(name), value)
+    fitted = estimator.fit(vectors)
     fitted.save(f"{tmp_path}/saved")
 
     model = load_mllib_model(spark, f"{tmp_path}/saved", "imported", ["x", "y"])
@@ -157,6 +165,33 @@ def test_a_saved_model_loads_back_equal(spark, tmp_path, model):
     assert load_notes(spark, str(tmp_path)) == {"rmse": 0.1}
 
 
+@pytest.mark.parametrize(
+    "model", [ZONES, LOGISTIC, STUMP, *(replace(m, threshold=0.375) for m in (LOGISTIC, NETWORK))]
+)
+def test_an_exported_model_predicts_the_same_in_mllib_and_imports_again(spark, tmp_path, model):
+    layout, path = numeric_layout(*model.features), f"{tmp_path}/export"
+    levels = [(F.col("id") - n).cast("double") for n in range(len(model.features))]
+    rows = spark.range(24, numPartitions=1).select(*levels).toDF(*model.features)
+    export_model(spark, model, path)
+    in_mllib = open_mllib_model(spark, path).transform(rows.select(feature_vector(model.features)))
+    output = "cluster_no" if model is ZONES else "prediction"
+    for own in (model, load_mllib_model(spark, path, "again", model.features)):
+        predicted = values(own.score(rows, layout), output)
+        assert len(set(predicted)) > 1 and values(in_mllib, "prediction") == predicted
+
+
+def test_an_export_replaces_only_an_earlier_export_and_keeps_that(spark, tmp_path):
+    path = f"{tmp_path}/store/model"
+    export_model(spark, STUMP, path)
+    export_model(spark, ZONES, path)
+    with pytest.raises(ModelError, match="other models"):
+        export_model(spark, ZONES, f"{tmp_path}/store")
+    with pytest.raises(ModelError, match="no counterpart"):
+        export_model(spark, SENTIMENT, path)
+    assert len(KMeansModel.load(path).clusterCenters()) == 3
+    assert open_mllib_model(spark, f"{path}.earlier/v000001").treeWeights == [0.5]
+
+
 def test_a_save_replaces_one_slot_and_never_a_store(spark, tmp_path):
     newer = replace(ZONES, model_name="newer")
     for slot, model in [("zones", ZONES), ("trees", STUMP), ("zones", newer)]:
