@@ -34,8 +34,8 @@ LABEL = "energy_consomme"
 # The recipe of the energy model: the split, the trees of a new model, and those of an update.
 TRAIN_SHARE = 0.8
 SEED = 100
-NEW_MODEL = Boosting(n_trees=90)
-UPDATE = Boosting(n_trees=20)
+NEW_MODEL = Boosting(n_trees=90, method="histogram")
+UPDATE = Boosting(n_trees=20, method="histogram")
 
 DAILY_ERRORS_KEY = ("sent_day",)
 

@@ -32,12 +32,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def spread(rows: DataFrame, max_tasks: int | None = None) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Ahead of costly work, share out a scan with so few splits that most cores would be idle.
 
     A large input has more splits than there are cores, and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = cores if max_tasks is None else min(cores, max_tasks)
-    is_underused = n_tasks > 1 and 2 * rows.rdd.getNumPartitions() <= n_tasks
-    return rows.repartition(n_tasks) if is_underused else rows
+    is_underused = cores > 1 and 2 * rows.rdd.getNumPartitions() <= cores
+    return rows.repartition(cores) if is_underused else rows

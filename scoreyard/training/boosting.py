@@ -1,18 +1,18 @@
-"""Gradient-boosted regression trees under squared loss.
+"""Gradient-boosted regression trees under squared loss, by the method that the caller picks.
 
-MLlib scans the rows once per level of every tree: 450 times for 90 trees of depth 5. But trees see
-only a row's bins, and under squared loss all rows in the same bins can be replaced by their count
-and mean label without changing any split or leaf. So where the features span few enough cells
-(32 bins of 3 features span 32,768, however many rows there are), Spark aggregates the rows into
-those cells once, and the trees are read off that histogram. Wider inputs go to MLlib.
+`mllib` takes any number of features, and scans the rows once per level of every tree: 450 times for
+90 trees of depth 5. `histogram` takes two scans. Trees see only a row's bins, and under squared
+loss all rows in the same bins can be replaced by their count and mean label without changing any
+split or leaf. So Spark aggregates the rows into cells of bins, and the trees are read off those.
+That suits up to four features of 32 bins, however many rows there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 import numpy as np
 from pyspark.ml.regression import GBTRegressor
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreyard.functions.formulas import bin_number
-from scoreyard.layouts import Layout
+from scoreyard.layouts import Layout, numeric_layout
 from scoreyard.models import TreeModel
 from scoreyard.models.mllib import from_mllib
 from scoreyard.operators.binning import quantile_bins
@@ -28,7 +28,7 @@ from scoreyard.operators.preparation import feature_vector
 from scoreyard.storage.scratch import shared_folder
 from scoreyard.training.examples import NoTrainingRows, require_rows
 
-MAX_HISTOGRAM_CELLS = 1 << 18
+MAX_HISTOGRAM_CELLS = 1 << 20
 
 _QUANTILES_PER_BIN = 16
 
@@ -41,10 +41,11 @@ class Boosting:
     max_depth: int = 5
     step: float = 0.1
     max_bins: int = 32
+    method: Literal["mllib", "histogram"] = "mllib"
 
-    def fits_histogram(self, n_features: int) -> bool:
-        """Whether the cells of this many features are few enough to bring into one process."""
-        return self.max_bins**n_features <= MAX_HISTOGRAM_CELLS
+    def __post_init__(self) -> None:
+        if self.method not in ("mllib", "histogram"):
+            raise ValueError(f"the method must be 'mllib' or 'histogram', not {self.method!r}")
 
 
 class _Histogram(NamedTuple):
@@ -60,7 +61,7 @@ def fit_boosted_trees(
     rows: DataFrame, layout: Layout, label: str, name: str, boosting: Boosting, seed: int = 0
 ) -> TreeModel:
     """Fit one tree to the label at full weight, and the others to the remaining error."""
-    if not boosting.fits_histogram(len(layout.features)):
+    if boosting.method == "mllib":
         return _fit_with_mllib(rows, layout, label, name, boosting, seed)
     boundaries = _boundaries(rows, layout.feature_columns, boosting.max_bins, name)
     histogram = _histogram(rows, boundaries, F.col(label))
@@ -73,8 +74,8 @@ def extend_boosted_trees(
     rows: DataFrame, model: TreeModel, layout: Layout, label: str, name: str, boosting: Boosting
 ) -> TreeModel:
     """Keep the model's trees and add more, fitted to its remaining error on the rows."""
-    if not boosting.fits_histogram(len(model.features)):
-        raise ValueError(f"extending a model needs at most {MAX_HISTOGRAM_CELLS} cells of bins")
+    if boosting.method == "mllib":
+        return _extend_with_mllib(rows, replace(model, model_name=name), layout, label, boosting)
     boundaries = _boundaries(rows, model.inputs(layout), boosting.max_bins, name)
     error = F.col(label) - F.col("prediction")
     histogram = _histogram(model.score(rows, layout), boundaries, error)
@@ -87,6 +88,8 @@ def _boundaries(
     rows: DataFrame, columns: Sequence[str], max_bins: int, model_name: str
 ) -> dict[str, list[float]]:
     """Each column's distinct bin boundaries, from one scan."""
+    if max_bins ** len(columns) > MAX_HISTOGRAM_CELLS:
+        raise ValueError(f"over {MAX_HISTOGRAM_CELLS} cells of bins need the method 'mllib'")
     cuts = sorted(quantile_bins(rows, columns, max_bins * _QUANTILES_PER_BIN).collect())
     if not cuts:
         raise NoTrainingRows(model_name)
@@ -169,3 +172,17 @@ def _fit_with_mllib(
     )
     examples = require_rows(rows, name).select(label, feature_vector(layout.feature_columns))
     return from_mllib(estimator.fit(examples), name, layout.features)
+
+
+def _extend_with_mllib(
+    rows: DataFrame, model: TreeModel, layout: Layout, label: str, boosting: Boosting
+) -> TreeModel:
+    """MLlib can't start from a model, so it fits one tree at a time to the loss's gradient."""
+    inputs, one_tree = numeric_layout(*model.inputs(layout)), replace(boosting, n_trees=1)
+    gradient = 2 * (F.col(label) - F.col("prediction"))
+    for tree_no in range(len(model.tree_weights), len(model.tree_weights) + boosting.n_trees):
+        targets = model.score(rows, layout).withColumn(label, gradient)
+        tree = _fit_with_mllib(targets, inputs, label, model.model_name, one_tree, seed=tree_no)
+        nodes = [*model.nodes, *(node | {"tree_no": tree_no} for node in tree.nodes)]
+        model = replace(model, tree_weights=[*model.tree_weights, boosting.step], nodes=nodes)
+    return model

@@ -15,16 +15,8 @@ from scoreyard.models import LinearModel, NetworkModel
 from scoreyard.models.mllib import from_mllib
 from scoreyard.operators.preparation import feature_vector
 from scoreyard.operators.shaping import spread
-from scoreyard.storage.scratch import pinned
 from scoreyard.training.examples import NoTrainingRows, require_rows
 
-# With fewer rows than this, starting a task takes longer than its pass through a network.
-_MIN_ROWS_PER_TASK = 5000
-# Large blocks are faster, but MLlib weighs a task's last, partly filled block like any other. Among
-# this many blocks, that can't sway the fit.
-_MIN_BLOCKS = 100
-_MAX_ROWS_PER_BLOCK = 512
-
 
 def fit_logistic(
     rows: DataFrame,
@@ -60,13 +52,12 @@ def fit_network(
     hidden_layers: Sequence[int],
     seed: int,
     max_iterations: int = 100,
-    tolerance: float = 1e-3,
+    tolerance: float = 1e-6,
 ) -> NetworkModel:
     """Fit a network with sigmoid hidden layers and a softmax output, by log loss.
 
     Each iteration is a pass over the rows, and standardised features need far fewer of them. The
-    fit ends early once twenty iterations together gain less than `tolerance` times the first loss.
-    The model returned takes the features unscaled.
+    model returned takes the features unscaled.
     """
     columns = layout.feature_columns
     n_rows, means, spreads = rows.agg(
@@ -77,13 +68,12 @@ def fit_network(
     if not n_rows:
         raise NoTrainingRows(name)
     standardised = [(F.col(c) - m) / s for c, m, s in zip(columns, means, spreads, strict=True)]
-    examples = pinned(spread(rows.select(label, *columns), n_rows // _MIN_ROWS_PER_TASK))
+    examples = spread(rows.select(label, *columns))
     estimator = MultilayerPerceptronClassifier(
         labelCol=label,
         layers=[len(columns), *hidden_layers, 2],
         maxIter=max_iterations,
         tol=tolerance,
-        blockSize=min(n_rows // _MIN_BLOCKS + 1, _MAX_ROWS_PER_BLOCK),
         seed=seed,
     )
     fitted = estimator.fit(examples.select(label, feature_vector(standardised)))

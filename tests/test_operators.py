@@ -172,7 +172,6 @@ def test_only_an_input_with_too_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     narrow, wide = spark.range(9, numPartitions=1), spark.range(9, numPartitions=cores)
     assert spread(narrow).rdd.getNumPartitions() == cores
-    assert spread(narrow, max_tasks=1) is narrow
     assert spread(wide) is wide
 
 

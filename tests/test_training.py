@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import NaiveBayes
@@ -11,7 +14,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from scoreyard.layouts import REVIEW, numeric_layout
-from scoreyard.models import ClusterModel
+from scoreyard.models import ClusterModel, WordModel
+from scoreyard.models.store import load_model, save_model
 from scoreyard.operators.preparation import feature_vector
 from scoreyard.operators.shaping import small_table
 from scoreyard.training.boosting import Boosting, extend_boosted_trees, fit_boosted_trees
@@ -21,9 +25,11 @@ from scoreyard.training.examples import NoTrainingRows
 from scoreyard.training.tuning import cross_validate, penalty_path
 from scoreyard.training.words import fit_word_model
 from tests.samples import tuples, values
+from tests.solvers import elastic_net
 
 XY = numeric_layout("x", "y")
 CORNERS = np.array([[0, 0], [0, 10], [10, 0], [10, 10]])
+METHODS = ["mllib", "histogram"]
 TEXTS = "summary string, review_text string, label double"
 
 
@@ -44,18 +50,6 @@ def table_of(spark):
     return build
 
 
-def elastic_net(points, labels, penalty, l1_share=0.8):
-    """The intercept and unscaled weights, by plain proximal gradient descent."""
-    means, spreads = points.mean(axis=0), points.std(axis=0, ddof=1)
-    inputs, weights, intercept = (points - means) / spreads, np.zeros(2), 0.0
-    for _ in range(5000):
-        misses = 1 / (1 + np.exp(-inputs @ weights - intercept)) - labels
-        intercept -= misses.mean()
-        weights -= inputs.T @ misses / len(labels) + penalty * (1 - l1_share) * weights
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - penalty * l1_share, 0)
-    return np.r_[intercept - weights / spreads @ means, weights / spreads]
-
-
 def graded_examples(draw, n_rows=300):
     points = draw.integers(1, 11, (n_rows, 2)).astype(float)
     return points, (points @ [1.0, 0.1] + draw.logistic(size=n_rows) > 7).astype(float)
@@ -155,7 +149,7 @@ def test_histogram_boosting_predicts_like_mllib(table_of, draw):
     vectors = rows.select("label", feature_vector(["x", "y"]))
     expected = GBTRegressor(maxIter=5, maxDepth=3, seed=1).fit(vectors).transform(vectors)
 
-    model = fit_boosted_trees(rows, XY, "label", "m", Boosting(n_trees=5, max_depth=3))
+    model = fit_boosted_trees(rows, XY, "label", "m", Boosting(5, max_depth=3, method="histogram"))
 
     predicted = values(model.score(rows, XY), "prediction")
     assert predicted == pytest.approx(values(expected, "prediction"))
@@ -164,21 +158,35 @@ def test_histogram_boosting_predicts_like_mllib(table_of, draw):
 def test_a_hot_value_leaves_the_rare_ones_their_own_bins(table_of):
     points = np.repeat([[0, 0], [1, 0], [2, 0], [3, 0]], [297, 1, 1, 1], axis=0)
     rows = table_of(points, points[:, 0])
-    model = fit_boosted_trees(rows, XY, "label", "m", Boosting(n_trees=1))
+    model = fit_boosted_trees(rows, XY, "label", "m", Boosting(n_trees=1, method="histogram"))
     assert values(model.score(rows, XY), "prediction") == points[:, 0].tolist()
 
 
-def test_too_many_cells_for_a_histogram_go_to_mllib(table_of):
-    rows, wide = table_of(CORNERS, [1, 2, 3, 4]), Boosting(n_trees=1, max_depth=2, max_bins=1000)
-    assert not wide.fits_histogram(2)
+@pytest.mark.parametrize("method", METHODS)
+def test_trees_are_fitted_to_four_features_and_extended(spark, method):
+    corners = [(*bits, float(np.dot(bits, [8, 4, 2, 1]))) for bits in product([0.0, 1.0], repeat=4)]
+    rows = small_table(spark, corners, "a double, b double, c double, d double, label double")
+    layout, one_tree = numeric_layout(*"abcd"), Boosting(n_trees=1, step=0.5, method=method)
+    model = fit_boosted_trees(rows.coalesce(1), layout, "label", "m", one_tree)
+    assert values(model.score(rows, layout), "prediction") == list(range(16))
+    tripled = rows.withColumn("label", 3 * F.col("label")).coalesce(1)
+    extended = extend_boosted_trees(tripled, model, layout, "label", "m", one_tree)
+    assert values(extended.score(rows, layout), "prediction") == list(range(0, 48, 3))
+
+
+def test_too_many_cells_for_a_histogram_are_refused_and_mllib_takes_them(table_of):
+    rows, wide = table_of(CORNERS, [1, 2, 3, 4]), Boosting(n_trees=1, max_depth=2, max_bins=2000)
+    with pytest.raises(ValueError, match="need the method 'mllib'"):
+        fit_boosted_trees(rows, XY, "label", "m", replace(wide, method="histogram"))
     model = fit_boosted_trees(rows, XY, "label", "m", wide)
     assert values(model.score(rows, XY), "prediction") == [1, 2, 3, 4]
 
 
-def test_added_trees_keep_the_old_ones_and_close_a_fifth_of_the_gap_each(table_of):
-    old = fit_boosted_trees(table_of(CORNERS, [1, 2, 3, 4]), XY, "label", "old", Boosting(1))
-    newer = table_of(CORNERS, [2, 2, 3, 0])
-    extended = extend_boosted_trees(newer, old, XY, "label", "new", Boosting(3))
+@pytest.mark.parametrize("method", METHODS)
+def test_added_trees_keep_the_old_ones_and_close_a_fifth_of_the_gap_each(table_of, method):
+    older, newer = table_of(CORNERS, [1, 2, 3, 4]), table_of(CORNERS, [2, 2, 3, 0])
+    old = fit_boosted_trees(older, XY, "label", "old", Boosting(1, method=method))
+    extended = extend_boosted_trees(newer, old, XY, "label", "new", Boosting(3, method=method))
     assert extended.nodes[: len(old.nodes)] == old.nodes
     assert extended.tree_weights == [1.0, 0.1, 0.1, 0.1]
     predicted, gap_left = values(extended.score(newer, XY), "prediction"), 0.8**3
@@ -192,21 +200,32 @@ def test_a_word_model_carries_over_to_unseen_texts(spark):
     assert values(model.score(unseen, REVIEW), "prediction") == [1.0, 0.0]
 
 
-def test_a_word_model_scores_like_mllibs_naive_bayes_on_the_commonest_words(spark):
+def test_a_word_model_scores_like_mllibs_naive_bayes(spark):
     texts = [("a a a b", 1.0), ("A, c rare", 1.0), ("b b c", 0.0), ("", 0.0)]
     rows = small_table(spark, [(None, *text) for text in texts], TEXTS).coalesce(1)
     split = RegexTokenizer(inputCol="review_text", outputCol="words", pattern="[^a-z]")
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=3)
+    counter = CountVectorizer(inputCol="words", outputCol="features")
     counted = counter.fit(split.transform(rows)).transform(split.transform(rows))
     expected = values(NaiveBayes().fit(counted).transform(counted), vector_to_array("probability"))
 
-    model = fit_word_model(rows, REVIEW, "label", "m", vocabulary_size=3)
+    model = fit_word_model(rows, REVIEW, "label", "m")
 
-    assert model.features == ["a", "b", "c"]
+    assert len(model.features) == 4
     probabilities = values(model.score(rows, REVIEW), "probability")
     assert probabilities == pytest.approx([favourable for _, favourable in expected])
 
 
+def test_a_rare_word_counts_among_very_many(spark, tmp_path):
+    common = " ".join(map("".join, product("abcdefghijklmnop", repeat=4)))
+    rows = [(None, common, 1.0), (None, common, 0.0), ("zestful", None, 1.0), (None, None, 0.0)]
+    fitted = fit_word_model(small_table(spark, rows, TEXTS), REVIEW, "label", "m")
+    save_model(spark, fitted, str(tmp_path))
+    model = load_model(spark, str(tmp_path), WordModel)
+    rare, without = values(model.score(small_table(spark, rows[2:], TEXTS), REVIEW), "margin")
+    assert len(model.features) > 50_000
+    assert rare - without == pytest.approx(np.log(2), abs=1e-4)
+
+
 def test_texts_without_words_give_the_commoner_label(spark):
     rows = small_table(spark, [("", None, 1.0), ("5/5", "!", 1.0), (None, None, 0.0)], TEXTS)
     model = fit_word_model(rows, REVIEW, "label", "m")
@@ -220,7 +239,7 @@ def test_texts_without_words_give_the_commoner_label(spark):
         (fit_kmeans_for_each, ("m", [2], 0)),
         (fit_logistic, ("label", "m", 0.1, 0.8, 5)),
         (fit_network, ("label", "m", [2], 0)),
-        (fit_boosted_trees, ("label", "m", Boosting(1))),
+        *((fit_boosted_trees, ("label", "m", Boosting(1, method=method))) for method in METHODS),
     ],
 )
 def test_no_rows_give_no_model(table_of, fit, arguments):
