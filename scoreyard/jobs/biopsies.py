@@ -23,7 +23,7 @@ from scoreyard.operators.preparation import (
 )
 from scoreyard.operators.splitting import split_at_random, train_test, training_rows
 from scoreyard.session import side_by_side
-from scoreyard.sources.csv_records import infer_layout, parse_csv
+from scoreyard.sources.csv_records import parse_by_header, parse_csv
 from scoreyard.storage.tables import write_table
 from scoreyard.training.classifiers import fit_logistic, fit_network
 
@@ -51,7 +51,7 @@ def load_by_header(lines: DataFrame, table: str) -> DataFrame:
 
     No cell is lost, so this suits a first look at the files of a new laboratory.
     """
-    return write_table(parse_csv(lines, infer_layout(lines), header=True).drop("line_text"), table)
+    return write_table(parse_by_header(lines).drop("line_text"), table)
 
 
 def diagnosed(biopsies: DataFrame) -> DataFrame:

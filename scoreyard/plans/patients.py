@@ -67,7 +67,7 @@ def retrain_and_serve_patients(spark: SparkSession, tables: str) -> DataFrame:
     run = new_run_folder(spark)
     kinds = {"screenings": "logistic", "consults": "network"}
     slots = {kind: f"{run}/models/{kind}" for kind in kinds.values()}
-    retrain_diagnosis(with_row_id(load_table(spark, tables, "biopsies")), slots)
+    retrain_diagnosis(with_row_id(load_table(spark, tables, "biopsies"), tables), slots)
     scorers = [replay_deployment(tables, topic, slots[kind], run) for topic, kind in kinds.items()]
     run_scorers(spark, scorers, stop_when_caught_up=True)
     return consumed_diagnoses(published_by(spark, scorers)).select(

@@ -1,16 +1,16 @@
 """Typed records from lines of CSV, by a declared layout or by the files' own headers.
 
-A cell that is empty, missing or unfit for its type is null and leaves the others intact; surplus
-cells are ignored. Blank lines aren't records.
+A cell that is empty, missing or unfit for its type is null and leaves the others intact. A
+declared layout ignores surplus cells. Blank lines aren't records.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreyard.functions.formulas import quoted
@@ -19,6 +19,8 @@ from scoreyard.functions.rows import evaluated_once, item_at
 from scoreyard.functions.text import csv_cells
 from scoreyard.functions.times import to_instant
 from scoreyard.layouts import Field, Layout
+from scoreyard.operators.joins import broadcast_if_small
+from scoreyard.storage.scratch import pinned
 
 MAX_INFERRED_COLUMNS = 10_000
 
@@ -44,14 +46,42 @@ def parse_csv(lines: DataFrame, layout: Layout, header: bool = False) -> DataFra
     records = _without_blanks(lines)
     if header:
         records = records.where(F.col("line_no") != 1)
+    split = records.withColumn("_cells", csv_cells(F.col("line_text")))
     cells = {field: F.get("_cells", position) for position, field in enumerate(layout.fields)}
-    values = {field.column: _CONVERTERS[field.type](cell) for field, cell in cells.items()}
-    unfit = [(cell != "") & F.isnull(quoted(field.column)) for field, cell in cells.items()]
+    return _with_values(split, cells, F.size("_cells") != len(cells)).drop("_cells")
+
+
+def parse_by_header(lines: DataFrame) -> DataFrame:
+    """Add a column for each name in any file's header, in the narrowest type that fits its cells.
+
+    Each file's cells go by its own header. Those beyond it, or in a file without one, are kept in
+    `surplus_cells`. A name that is missing or taken gets its column's number. Also adds
+    `malformed`: the line has another number of cells than its header.
+    """
+    same_name = Window.partitionBy("file_name", "column_name").orderBy("column_no")
+    identity = F.struct("column_name", F.row_number().over(same_name).alias("repeat_no"))
+    headers = pinned(_columns_by_file(lines).withColumn("column", F.to_json(identity)))
+    fields = _fields_of_headers(headers, taken=[*lines.columns, "surplus_cells", "malformed"])
+
+    position_of = F.map_from_entries(F.collect_list(F.struct("column", F.col("column_no") - 1)))
+    by_file = headers.groupBy("file_name").agg(
+        F.count("*").cast("int").alias("_width"),
+        F.transform(F.lit(list(fields)), lambda column: position_of[column]).alias("_positions"),
+    )
+    row_bytes = F.octet_length("file_name") + 4 * len(fields) + 64
+    split = (
+        _without_blanks(lines)
+        .where(F.col("line_no") != 1)
+        .join(broadcast_if_small(by_file, row_bytes), "file_name", "left")
+        .select(*lines.columns, "_width", "_positions")
+        .withColumn("_cells", csv_cells(F.col("line_text")))
+    )
+    width, n_cells = F.zeroifnull("_width"), F.size("_cells")
+    cells = {own: F.get("_cells", F.get("_positions", n)) for n, own in enumerate(fields.values())}
     return (
-        records.withColumn("_cells", csv_cells(F.col("line_text")))
-        .select("*", evaluated_once(values))
-        .withColumn("malformed", reduce(or_, unfit, F.size("_cells") != len(cells)))
-        .drop("_cells")
+        _with_values(split, cells, n_cells != width)
+        .withColumn("surplus_cells", F.when(n_cells > width, F.slice("_cells", width + 1, n_cells)))
+        .drop("_width", "_positions", "_cells")
     )
 
 
@@ -69,30 +99,31 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def infer_layout(lines: DataFrame) -> Layout:
-    """One layout that fits all the files, for `parse_csv`.
-
-    Columns go by position. Each is named by the first file, in name order, that names it; a name
-    that is missing or taken gets the column's number.
-    """
-    naming_file = F.when(F.isnotnull("column_name"), F.col("file_name"))
+def _fields_of_headers(headers: DataFrame, taken: Sequence[str]) -> dict[str, Field]:
+    """The field of each header `column`, in the order in which the files first name them."""
     columns = (
-        _columns_by_file(lines)
-        .groupBy("column_no")
-        .agg(F.min_by("column_name", naming_file), F.coalesce(F.max("type_no"), F.lit(_STRING)))
-        .orderBy("column_no")
+        headers.groupBy("column", "column_name")
+        .agg(F.min(F.struct("file_name", "column_no")).alias("first"), F.max("type_no"))
+        .orderBy("first")
         .take(MAX_INFERRED_COLUMNS + 1)
     )
     if not 0 < len(columns) <= MAX_INFERRED_COLUMNS:
         raise ValueError(f"the files need a header with 1 to {MAX_INFERRED_COLUMNS} cells")
-    taken = {name.lower() for name in [*lines.columns, "malformed"]}
-    fields = []
-    for column_no, name, type_no in columns:
-        while name is None or name.lower() in taken:
-            name = f"{name or 'column'}_{column_no}"
-        taken.add(name.lower())
-        fields.append(Field(name, _INFERRED_TYPES[type_no], name))
-    return Layout(tuple(fields))
+    names, fields = {name.lower() for name in taken}, {}
+    for column, name, first, type_no in columns:
+        while name is None or name.lower() in names:
+            name = f"{name or 'column'}_{first.column_no}"
+        names.add(name.lower())
+        fields[column] = Field(name, _INFERRED_TYPES[_STRING if type_no is None else type_no], name)
+    return fields
+
+
+def _with_values(rows: DataFrame, cells: Mapping[Field, Column], miscounted: Column) -> DataFrame:
+    """Add each field's value from its cell, and `malformed`."""
+    values = {field.column: _CONVERTERS[field.type](cell) for field, cell in cells.items()}
+    unfit = [(cell != "") & F.isnull(quoted(field.column)) for field, cell in cells.items()]
+    malformed = reduce(or_, unfit, miscounted).eqNullSafe(True)
+    return rows.select("*", evaluated_once(values)).withColumn("malformed", malformed)
 
 
 def _without_blanks(lines: DataFrame) -> DataFrame:

@@ -15,27 +15,30 @@ from scoreyard.functions.times import to_instant
 from scoreyard.layouts import Field, Layout
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_flagged"}
-# How the JSON text of a value starts if it fits a number field.
-_FITS_NUMBER = r'^(?:-?[\dNI]|"(?:NaN|-?Infinity)")'
+# The JSON text of a value that fits a number field.
+_FITS_NUMBER = r'^(?:-?\d[\d.eE+-]*|"?(?:NaN|-?Infinity)"?)\z'
 
 
 def parse_json(rows: DataFrame, layout: Layout, column: str = "payload") -> DataFrame:
     """Add `readable` and the layout's columns, read from a column of text or of UTF-8 bytes.
 
     Spark flags an unfit field and a broken text alike, and takes strings such as "+INF" for
-    numbers. Only texts in such doubt are read again, with their numbers as variants, which fit any
-    value and keep its type.
+    numbers. Only texts in such doubt are read again, with their numbers as variants, which keep a
+    value's type. A variant can't hold an object that repeats a key, so a text that is flagged again
+    is read with all its values as text, and is unreadable only if that fails too.
     """
     text = F.col(column).cast("string")
     in_doubt = F.isnotnull("_record._flagged") | text.contains('INF"') | text.contains('"+Inf')
+    fails_again = F.isnotnull("_reread._flagged")
     columns = {"readable": F.isnotnull("_record")}
     columns |= {field.column: _value(field) for field in layout.fields}
     return (
         rows.withColumn("_record", _from_json(text, layout, numbers_as="double"))
         .withColumn("_reread", _from_json(F.when(in_doubt, text), layout, numbers_as="variant"))
-        .withColumn("_record", F.when(F.isnull("_reread._flagged"), F.col("_record")))
+        .withColumn("_as_text", _from_json(F.when(fails_again, text), layout, numbers_as="string"))
+        .withColumn("_record", F.when(F.isnull("_as_text._flagged"), F.col("_record")))
         .select("*", evaluated_once(columns))
-        .drop("_record", "_reread")
+        .drop("_record", "_reread", "_as_text")
     )
 
 
@@ -61,6 +64,7 @@ def _value(field: Field) -> Column:
         return to_instant(value)
     if field.type == "double":
         # Of a repeated key Spark keeps the last value that fits, but the very last one counts.
-        last = F.to_json(f"_reread.{quoted(field.name)}")
+        name = quoted(field.name)
+        last = F.coalesce(f"_as_text.{name}", F.to_json(f"_reread.{name}"))
         return F.when(F.isnull("_reread") | last.rlike(_FITS_NUMBER), value)
     raise ValueError(f"JSON field {field.name} has the unsupported type {field.type}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreyard.operators.ordering import running_totals
-from scoreyard.storage.scratch import pinned
+from scoreyard.storage.scratch import pinned, stored
 
 # At 32 bytes a split this is about 32 MB, and at 128 MB a split it covers 128 TB of text.
 MAX_BROADCAST_SPLITS = 1_000_000
@@ -19,21 +19,25 @@ def read_lines(
 
     `line_no` counts from 1 in each file, and `line_id` from 1 through all files in name order.
 
-    Large files stay split over many tasks: a first scan counts the lines of each split, which
-    tells the second where each split's numbering starts. The text is not shuffled unless there
-    are too many splits to broadcast.
+    Large files stay split over many tasks. How they are split follows the cluster's size, so they
+    are scanned only once, into a copy in the shared folder. The lines of each split in that copy
+    tell where its numbering starts. The text is not shuffled unless there are too many splits to
+    broadcast.
     """
-    lines = spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("scan_no"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.xxhash64("_metadata.file_path").alias("file_hash"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+    lines = stored(
+        spark.read.text(path).select(
+            F.monotonically_increasing_id().alias("scan_no"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.xxhash64("_metadata.file_path").alias("file_hash"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("value").alias("line_text"),
+        )
     )
     splits = pinned(_numbering_by_split(lines))
     if splits.count() <= max_broadcast_splits:
         splits = F.broadcast(splits)
-    line_id = F.col("scan_no") + F.col("shift")
+    unnumbered = F.raise_error(F.format_string("a split of %s has no numbering", "file_name"))
+    line_id = F.col("scan_no") + F.coalesce("shift", unnumbered)
     return lines.join(splits, ["file_hash", "split_start"], "left").select(
         line_id.alias("line_id"),
         "file_name",

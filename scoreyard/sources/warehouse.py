@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreyard.storage import files
+
 SCHEMAS = {
     "trips": "dt timestamp, lat double, lon double, base string",
     "biopsies": (
@@ -17,7 +21,13 @@ SCHEMAS = {
     "reviews": "review_key string, overall double, summary string, review_text string",
     "csv_lines": "line_id bigint, feed string, file_name string, line_no bigint, line_text string",
     "review_lines": "line_id bigint, file_name string, line_no bigint, line_text string",
+    "result_messages": (
+        "result_id bigint, source_topic string, source_msg_id bigint, outcome string,"
+        " partition_no int, published_at timestamp, payload binary"
+    ),
 }
+# The punctuation that a URI's path holds as it is.
+_UNESCAPED_IN_PATHS = "/:@!$&'()*+,;="
 
 
 def table_path(folder: str, name: str) -> str:
@@ -30,13 +40,14 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def with_row_id(table: DataFrame) -> DataFrame:
-    """Add `row_id` to a Parquet table without a key: a hash of where each row is stored.
+def with_row_id(table: DataFrame, root: str = "/") -> DataFrame:
+    """Add `row_id` to a Parquet table without a key: a hash of where each row lies below `root`.
 
-    Unlike a counter, it is the same however the scan is split up or repeated.
+    Unlike a counter, it is the same however the scan is split up, and wherever `root` is moved.
     """
-    place = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
-    return table.withColumn("row_id", F.xxhash64(*place))
+    prefix = quote(files.qualified(table.sparkSession, root), safe=_UNESCAPED_IN_PATHS)
+    below_root = F.replace("_metadata.file_path", F.lit(prefix))
+    return table.withColumn("row_id", F.xxhash64(below_root, "_metadata.row_index"))
 
 
 def load_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:

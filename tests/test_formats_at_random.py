@@ -10,7 +10,7 @@ import random
 import pytest
 
 from scoreyard.layouts import ENERGY, TRIP
-from scoreyard.sources.csv_records import infer_layout, parse_csv
+from scoreyard.sources.csv_records import parse_by_header, parse_csv
 from scoreyard.sources.json_records import parse_json
 from scoreyard.sources.lines import read_lines
 from tests.compare import assert_same_rows
@@ -95,6 +95,5 @@ def test_ordinary_files_load_as_with_sparks_csv_reader(spark, tmp_path):
     assert_same_rows(own.select(*typed.columns).toArrow(), typed.toArrow())
 
     inferred = spark.read.csv(str(samples), header=True, inferSchema=True)
-    lines = read_lines(spark, str(samples))
-    own = parse_csv(lines, infer_layout(lines), header=True)
+    own = parse_by_header(read_lines(spark, str(samples)))
     assert_same_rows(own.select(*inferred.columns).toArrow(), inferred.toArrow())

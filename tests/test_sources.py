@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import math
+import shutil
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -11,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreyard.layouts import BIOPSY, TRIP
-from scoreyard.operators.shaping import small_table
-from scoreyard.sources.csv_records import infer_column_types, infer_layout, parse_csv
+from scoreyard.operators.shaping import small_table, union_all
+from scoreyard.sources.csv_records import infer_column_types, parse_by_header, parse_csv
 from scoreyard.sources.json_records import json_keys, parse_json
 from scoreyard.sources.lines import read_lines
 from scoreyard.sources.warehouse import load_table, with_row_id
@@ -39,6 +40,17 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, max_broadca
     ]
 
 
+def test_no_line_is_lost_when_the_cluster_changes_size(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join(map(str, range(1, 5001))))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "2")
+    lines = read_lines(session, str(tmp_path))
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "7")
+    numbered = sorted(tuples(lines, "line_id", "line_no", "line_text"))
+    assert numbered == [(n, n, str(n)) for n in range(1, 5001)]
+
+
 def test_an_unfit_cell_leaves_the_others_intact(spark):
     cases = {
         "2024-01-01 00:00:00,1.5,-2,B1": (NEW_YEAR, 1.5, -2.0, "B1", False),
@@ -81,19 +93,32 @@ def test_a_column_takes_the_widest_type_that_a_cell_needs(spark):
     ]
 
 
-def test_an_inferred_layout_fits_every_file_and_has_distinct_names(spark):
-    lines = numbered_lines(spark, ["x.y,X.Y,,line_id", "1,,a,2"]).union(
-        numbered_lines(spark, ["other,names", "1.5,3"], "b")
+def test_header_columns_fit_every_file_and_have_distinct_names(spark):
+    lines = numbered_lines(spark, ["x.y,X.Y,,line_id,x.y", "1,,a,2,b"]).union(
+        numbered_lines(spark, ["x.y,X.Y,other", "1.5,3,c"], "b")
     )
-    layout = infer_layout(lines)
-    records = parse_csv(lines, layout, header=True).drop(*lines.columns, "malformed")
-    assert records.columns == ["x.y", "X.Y_2", "column_3", "line_id_4"]
-    assert tuples(records) == [(1.0, None, "a", 2), (1.5, 3, None, None)]
+    records = parse_by_header(lines).orderBy("file_name")
+    records = records.drop(*lines.columns, "malformed", "surplus_cells")
+    assert records.columns == ["x.y", "X.Y_2", "column_3", "line_id_4", "x.y_5", "other"]
+    assert tuples(records) == [(1.0, None, "a", 2, "b", None), (1.5, 3, None, None, None, "c")]
+
+
+def test_cells_go_by_their_own_files_header_and_none_is_lost(spark):
+    files = {"a": ["id,size", "1,2", "3,4,resent,,5", "6"], "b": ["size,id", "8,7"], "c": ["", "9"]}
+    lines = union_all(numbered_lines(spark, texts, name) for name, texts in files.items())
+    records = parse_by_header(lines).orderBy("file_name", "line_no")
+    assert tuples(records, "id", "size", "surplus_cells", "malformed") == [
+        (1, 2, None, False),
+        (3, 4, ["resent", "", "5"], True),
+        (6, None, None, True),
+        (7, 8, None, False),
+        (None, None, ["9"], True),
+    ]
 
 
-def test_no_layout_is_inferred_without_a_header(spark):
+def test_no_columns_are_inferred_without_a_header(spark):
     with pytest.raises(ValueError, match="need a header"):
-        infer_layout(numbered_lines(spark, ["", "1,2"]))
+        parse_by_header(numbered_lines(spark, ["", "1,2"]))
 
 
 def test_an_unfit_field_leaves_the_others_intact(spark):
@@ -108,6 +133,8 @@ def test_an_unfit_field_leaves_the_others_intact(spark):
         '{"lat":1e999,"lon":""}': (None, math.inf, None, None),
         '{"LAT":1,"lon":2,"other":{"lat":3}}': (None, None, 2, None),
         '{"lat":1,"lat":2,"lon":3,"lon":"x"}': (None, 2, None, None),
+        '{"lat":1.5,"lon":{"a":1,"a":2}}': (None, 1.5, None, None),
+        '{"lon":3,"lon":[{"b":{"a":1,"a":2},"lat":9}],"lat":"-INF"}': NO_TRIP,
         '{"lat":1}{"lat":2} junk': (None, 1, None, None),
     }
     records = parse_json(numbered_lines(spark, list(cases)), TRIP, "line_text")
@@ -131,3 +158,14 @@ def test_keys_are_top_level_and_distinct(spark):
 def test_row_ids_tell_repeated_rows_apart(spark, odd_tables):
     ids = values(with_row_id(load_table(spark, odd_tables, "trips")), "row_id")
     assert len(set(ids)) == len(ids)
+
+
+def test_row_ids_differ_between_partitions_and_survive_a_move(spark, tmp_path):
+    rows = spark.range(400, numPartitions=1).select(F.lit(0), (F.col("id") % 40).alias("part"))
+    rows.write.parquet(f"{tmp_path}/here", partitionBy="part")
+    shutil.copytree(tmp_path / "here", tmp_path / "over there")
+    here, there = (
+        set(values(with_row_id(spark.read.parquet(root), root), "row_id"))
+        for root in (f"{tmp_path}/here", f"{tmp_path}/over there")
+    )
+    assert len(here) == 400 and here == there
