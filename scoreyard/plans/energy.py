@@ -64,7 +64,8 @@ def continue_energy_boosting(spark: SparkSession, tables: str) -> DataFrame:
     """Add 20 trees to the released model, and save that beside it; returns both predictions."""
     store, model = f"{new_run_folder(spark)}/models", _trees(spark, tables)
     save_model(spark, model, f"{store}/released")
-    scored = jobs.update_use_model(with_row_id(_readings(spark, tables)), model, f"{store}/updated")
+    readings = with_row_id(_readings(spark, tables), tables)
+    scored = jobs.update_use_model(readings, model, f"{store}/updated")
     return scored.drop("date_text", "row_id")
 
 
@@ -72,7 +73,7 @@ def challenge_energy_trees(spark: SparkSession, tables: str) -> DataFrame:
     """Retrain the trees, and replace the released ones only if held-out readings favour it."""
     slot = f"{new_run_folder(spark)}/model"
     save_model(spark, _trees(spark, tables), slot)
-    return jobs.challenge_use_model(with_row_id(_readings(spark, tables)), slot)
+    return jobs.challenge_use_model(with_row_id(_readings(spark, tables), tables), slot)
 
 
 def score_energy_trees(spark: SparkSession, tables: str) -> DataFrame:
@@ -142,7 +143,7 @@ def energy_error_by_round(spark: SparkSession, tables: str) -> DataFrame:
 def energy_feature_importance(spark: SparkSession, tables: str) -> DataFrame:
     """How much the released model relies on each feature, by its error with that one shuffled."""
     rows, model = jobs.labelled(_readings(spark, tables)), _trees(spark, tables)
-    return regression.permutation_importance(rows, model, ENERGY, jobs.LABEL, jobs.SEED)
+    return regression.permutation_importance(rows, model, ENERGY, jobs.LABEL)
 
 
 def _readings(spark: SparkSession, tables: str) -> DataFrame:

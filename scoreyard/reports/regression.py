@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreyard.functions.formulas import constant_array
+from scoreyard.functions.formulas import bin_number, constant_array
 from scoreyard.functions.numbers import root_mean_square
-from scoreyard.functions.rows import one_row_each
+from scoreyard.functions.rows import one_row_each, stacked
 from scoreyard.layouts import Layout
 from scoreyard.models import TreeModel
 from scoreyard.models.comparison import model_name_column, score_with_each
 from scoreyard.operators.array_sums import array_sums
-from scoreyard.operators.binning import quantile_bins
-from scoreyard.operators.shaping import with_every_number
+from scoreyard.operators.shaping import small_table, with_every_number
+from scoreyard.storage.scratch import pinned
 
-# How many equally likely values stand for a feature's distribution when it is shuffled.
-_N_DONOR_VALUES = 500
+# In place of a feature's number: none is shuffled.
+_INTACT = -1
 
 
 def regression_quality(
@@ -77,32 +78,56 @@ def error_by_tree_count(rows: DataFrame, model: TreeModel, layout: Layout, label
 
 
 def permutation_importance(
-    rows: DataFrame, model: TreeModel, layout: Layout, label: str, seed: int
+    rows: DataFrame, model: TreeModel, layout: Layout, label: str
 ) -> DataFrame:
     """Per `feature`: `n_rows`, the model's `rmse`, and `shuffled_rmse` with that feature shuffled.
 
-    Permuting a column would shuffle the whole table once per feature. Each row instead draws its
-    replacement from the feature's quantiles, which has the same distribution and moves no rows.
+    The latter is exact over all pairs of a row and a donor of the feature's value. The model can't
+    tell apart values between the same two of its thresholds, so one scan sums the rows into cells
+    of such intervals. Each cell is then scored with every interval, weighted by its share of rows.
     """
-    columns, inputs, predict = layout.feature_columns, model.inputs(layout), model.predictor()
-    # Of twice as many bins, the odd boundaries lie in the middle of equal shares of the rows.
-    boundaries = quantile_bins(rows, columns, 2 * _N_DONOR_VALUES).collect()
-    midpoints = sorted(row for row in boundaries if row.boundary_no % 2)
-    draw, donors = (F.rand(seed) * _N_DONOR_VALUES).cast("int"), {}
-    for column in columns:
-        values = [row.boundary for row in midpoints if row.feature == column]
-        donors[f"_donor_{column}"] = constant_array(values)[draw] if values else F.col(column)
-    predictions = {"_intact": predict(*inputs)} | {
-        f"_without_{column}": predict(*(f"_donor_{c}" if c == column else c for c in inputs))
-        for column in columns
-    }
-    per_feature = one_row_each(
-        {
-            "feature": F.lit(column),
-            "n_rows": F.count(label),
-            "rmse": root_mean_square(F.col("_intact") - F.col(label)),
-            "shuffled_rmse": root_mean_square(F.col(f"_without_{column}") - F.col(label)),
-        }
-        for column in columns
+    columns, inputs = layout.feature_columns, model.inputs(layout)
+    cells = pinned(_interval_cells(rows, model, layout, label))
+    intact = cells.where(F.col("shuffled") == _INTACT)
+    # The model's thresholds bound the number of these.
+    donors = intact.select(stacked(columns), "n").groupBy("feature_no", "value").sum("n")
+    paired = cells.join(
+        F.broadcast(donors.toDF("shuffled", "donated", "n_donors")), "shuffled", "left"
+    )
+    error = model.predictor()(*(F.coalesce(name, "donated") for name in inputs)) - F.col("mean")
+    n_pairs = F.col("n").cast("double") * F.coalesce("n_donors", F.lit(1))
+    rmse = F.sqrt(F.sum(n_pairs * (error * error + F.col("variance"))) / F.sum(n_pairs))
+    totals = paired.groupBy("shuffled").agg(F.sum("n"), rmse, F.min("donated") < F.max("donated"))
+    found = {shuffled: results for shuffled, *results in totals.collect()}
+
+    n_rows, intact_rmse, _ = found.pop(_INTACT, (0, None, None))
+    changed = {columns[number]: value for number, (_, value, varies) in found.items() if varies}
+    report = [(name, n_rows, intact_rmse, changed.get(name, intact_rmse)) for name in columns]
+    schema = "feature string, n_rows bigint, rmse double, shuffled_rmse double"
+    return small_table(rows.sparkSession, report, schema)
+
+
+def _interval_cells(rows: DataFrame, model: TreeModel, layout: Layout, label: str) -> DataFrame:
+    """The count `n` and the label's `mean` and `variance` by each feature's interval's upper end.
+
+    Gives the cells over all features, and again with each `shuffled` one left out as null.
+    """
+    columns, inputs = layout.feature_columns, model.inputs(layout)
+    splits = [node for node in model.nodes if node.get("left_no") is not None]
+
+    def upper_end(name: str) -> Column:
+        ends = sorted({node["threshold"] for node in splits if inputs[node["feature_no"]] == name})
+        return constant_array([*ends, math.inf])[bin_number(name, ends)].alias(name)
+
+    variants = one_row_each(
+        {"shuffled": F.lit(shuffled)}
+        | {name: F.when(F.lit(n != shuffled), F.col(name)) for n, name in enumerate(columns)}
+        for shuffled in (_INTACT, *range(len(columns)))
+    )
+    return (
+        rows.select(label, *map(upper_end, columns))
+        .select(label, variants)
+        .groupBy("shuffled", *columns)
+        .agg(F.count("*"), F.avg(label), F.var_pop(label))
+        .toDF("shuffled", *columns, "n", "mean", "variance")
     )
-    return rows.withColumns(donors).withColumns(predictions).agg(per_feature)

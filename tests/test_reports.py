@@ -7,6 +7,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from scoreyard.layouts import ENERGY, TRIP, numeric_layout
 from scoreyard.models import ClusterModel, LinearModel
@@ -121,7 +122,7 @@ def test_a_constant_label_has_no_r2(spark):
     assert values(regression.regression_quality(rows, [STUMP], ENERGY, "used"), "r2") == [None]
 
 
-def test_the_shuffled_error_is_close_to_that_over_all_pairs(spark, draw):
+def test_the_shuffled_error_is_that_over_all_pairs(spark, draw):
     credits = draw.exponential(8, 2000)
     predicted = np.where(credits <= 10, 2, 4)
     used = predicted + draw.normal(0, 0.1, 2000)
@@ -130,15 +131,27 @@ def test_the_shuffled_error_is_close_to_that_over_all_pairs(spark, draw):
     all_pairs = np.sqrt(np.mean(np.square(np.subtract.outer(predicted, used))))
 
     table = small_table(spark, rows, READINGS)
-    found = regression.permutation_importance(table, STUMP, ENERGY, "used", seed=1)
+    found = regression.permutation_importance(table, STUMP, ENERGY, "used")
 
     assert tuples(found) == [
         ("lat", 2000, pytest.approx(intact), pytest.approx(intact)),
         ("lon", 2000, pytest.approx(intact), pytest.approx(intact)),
-        ("energy_restante", 2000, pytest.approx(intact), pytest.approx(all_pairs, rel=0.05)),
+        ("energy_restante", 2000, pytest.approx(intact), pytest.approx(all_pairs)),
     ]
 
 
+@pytest.mark.parametrize("n_rows", [0, 400_000])
+def test_a_very_rare_value_is_donated_at_its_true_share(spark, n_rows):
+    is_rare, share = F.col("id") % 2500 == 0, 1 / 2500
+    credit, used = F.when(is_rare, 50.0).otherwise(1.0), F.when(is_rare, 4.0).otherwise(2.0)
+    site = F.lit(0.0)
+    table = spark.range(n_rows).select(site, site, credit, used)
+    table = table.toDF(*ENERGY.feature_columns, "used")
+    expected = (0.0, 2 * np.sqrt(2 * share * (1 - share))) if n_rows else (None, None)
+    found = regression.permutation_importance(table, STUMP, ENERGY, "used")
+    assert tuples(found)[2] == pytest.approx(("energy_restante", n_rows, *expected))
+
+
 @pytest.mark.parametrize("block_bits", [0, 4, 20])
 def test_late_messages_are_counted_across_blocks(spark, draw, block_bits):
     offsets = np.sort(draw.choice(400, 100, replace=False)).tolist()
