@@ -82,42 +82,42 @@ def store_reviews(reviews: DataFrame, model: WordModel, table: KeyedTable) -> No
         *REVIEW.columns.values(),
         F.lit(None).cast("timestamp").alias("sent_at"),
         F.lit(None).cast("bigint").alias("msg_id"),
+        F.lit("kept").alias("origin"),
     )
     table.upsert(score_reviews(unsent, model))
 
 
 def merge_messages(messages: DataFrame, model: WordModel, table: KeyedTable) -> None:
-    """Score the new and edited reviews among the messages into the table."""
-    _upsert_latest(parse_json(messages, REVIEW), model, table)
+    """Score the new and edited reviews among the messages into the table.
+
+    A row's `origin` says whether merges `kept` it as it was stored, `updated` it, or `inserted` its
+    key. That takes one look at the table's keys, so a stream leaves it null.
+    """
+    latest = _latest_versions(parse_json(messages, REVIEW), table)
+    if table.exists():
+        earlier = table.read(superseded=True).where(~F.col("origin").eqNullSafe("inserted"))
+        known = earlier.select("review_key").distinct().withColumn("origin", F.lit("updated"))
+        latest = latest.drop("origin").join(known, "review_key", "left")
+    table.upsert(score_reviews(latest.fillna("inserted", "origin"), model))
 
 
 def serve_reviews(
     spark: SparkSession, subscription: Subscription, model: WordModel, path: str
 ) -> StreamingQuery:
     """Start scoring messages into `review_table`; those without a key go to `rejected_reviews`."""
+    table, rejected = review_table(spark, path), rejected_reviews(spark, path)
 
     def upsert(marked: DataFrame, batch_no: int) -> None:
         with cached(marked):
-            _upsert_latest(marked, model, review_table(spark, path))
+            table.upsert(score_reviews(_latest_versions(marked, table), model))
             rejects = marked.where(~is_accepted()).select(*_REJECT_COLUMNS)
             if batch_no == 0 or not rejects.isEmpty():
-                rejected_reviews(spark, path).upsert(rejects)
+                rejected.upsert(rejects)
 
     marked = mark_faults(parse_json(subscription.messages(spark), REVIEW), REVIEW, ["_id"])
     return subscription.run(with_outcome(marked, "payload").writeStream.foreachBatch(upsert))
 
 
-def with_origin(merged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add to a table's rows whether messages `kept`, `updated` or `inserted` the stored reviews."""
-    keys = stored.select("review_key", F.lit(True).alias("was_stored"))
-    origin = (
-        F.when(F.isnull("msg_id"), "kept")
-        .when(F.col("was_stored"), "updated")
-        .otherwise("inserted")
-    )
-    return merged.join(keys, "review_key", "left").withColumn("origin", origin).drop("was_stored")
-
-
 def five_star_reviews(reviews: DataFrame, product: str) -> DataFrame:
     """The five-star reviews whose key contains the product code."""
     return reviews.where((F.col("overall") == 5) & F.col("review_key").contains(product))
@@ -125,7 +125,9 @@ def five_star_reviews(reviews: DataFrame, product: str) -> DataFrame:
 
 def true_negatives(scored: DataFrame) -> DataFrame:
     """The reviews that both the stars and the model call unfavourable."""
-    return scored.where((F.col("label") == 0) & (F.col("prediction") == 0))
+    # The label implies this, but Parquet can skip rows only by a test of the plain column.
+    few_stars = scored.where(F.col("overall") < FAVOURABLE_STARS)
+    return few_stars.where((F.col("label") == 0) & (F.col("prediction") == 0))
 
 
 def first_scored(reviews: DataFrame, model: WordModel, limit: int) -> DataFrame:
@@ -160,6 +162,7 @@ def _stars() -> Column:
     return F.when(is_finite("overall"), F.col("overall"))
 
 
-def _upsert_latest(parsed: DataFrame, model: WordModel, table: KeyedTable) -> None:
+def _latest_versions(parsed: DataFrame, table: KeyedTable) -> DataFrame:
     keyed = parsed.where(F.isnotnull("review_key")).select(*REVIEW.columns.values(), *_VERSION)
-    table.upsert(score_reviews(latest_per_key(keyed, table.key, table.precedence), model))
+    latest = latest_per_key(keyed, table.key, table.precedence)
+    return latest.withColumn("origin", F.lit(None).cast("string"))

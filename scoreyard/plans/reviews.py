@@ -52,8 +52,7 @@ def merge_review_messages(spark: SparkSession, tables: str) -> DataFrame:
     stored, model = load_table(spark, tables, "reviews"), _sentiment(spark, tables)
     jobs.store_reviews(stored, model, table)
     jobs.merge_messages(message_log(tables).read(spark, ["reviews"]), model, table)
-    merged = jobs.with_origin(table.read(), stored)
-    return merged.select("review_key", "origin", "overall", "summary", "prediction")
+    return table.read().select("review_key", "origin", "overall", "summary", "prediction")
 
 
 def preview_scored_reviews(spark: SparkSession, tables: str) -> DataFrame:

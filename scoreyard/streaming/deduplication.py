@@ -1,65 +1,85 @@
 """Dropping the copies of messages that at-least-once delivery leaves in a topic.
 
 Copies have the same topic, send time and payload, and may arrive any time apart. Streaming state
-would have to hold every message ever seen. Here the output log is the memory: it is partitioned by
-the day a message was sent, so a batch is checked only against the digests of its own days.
+would have to hold every message ever seen. Here a keyed table of digests is the memory. It stays in
+a few parts that are ordered by send time, so a batch reads only the digests of its own minutes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scoreyard.functions.times import utc_day
+from scoreyard.operators.joins import broadcast_if_small
 from scoreyard.operators.ordering import latest_per_key
+from scoreyard.operators.shaping import union_all
 from scoreyard.storage import files
 from scoreyard.storage.scratch import cached
+from scoreyard.streaming.keyed_table import KeyedTable
 from scoreyard.streaming.subscriptions import Subscription
 
-_FOLDERS = ["sent_day", "topic"]
-_COPY_KEY = ["topic", "sent_at", "digest"]
-_COPY_KEY_SCHEMA = "topic string, sent_at timestamp, digest binary"
+_COPY_KEY = ["sent_micros", "topic", "digest"]
+_COPY_KEY_SCHEMA = "sent_micros bigint, topic string, digest binary"
+_MINUTE = 60_000_000
+_MAX_RANGES = 64
 
 
 def drop_resends(spark: SparkSession, subscription: Subscription, log: str) -> StreamingQuery:
-    """Start appending one copy of each message to `log`, which `FolderBroker` can read on."""
+    """Start appending one copy of each message to `log`, which `FolderBroker` can read on.
+
+    Of copies that arrive together the lowest `msg_id` is kept. Each task drops its own copies
+    before the shuffle, so a flood of one message doesn't end up in one task.
+
+    A crash can leave a batch in the log but not in the digests. Only a run's first batch can be
+    such a replay, so that one is checked against the log as well.
+    """
+    digests = KeyedTable(spark, f"{log}/_digests", _COPY_KEY)
+    may_be_replay = files.exists(spark, log)
 
     def append(batch: DataFrame, _batch_no: int) -> None:
-        append_unseen(batch, log)
+        nonlocal may_be_replay
+        seen = [digests.read(superseded=True)] if digests.exists() else []
+        if may_be_replay:
+            seen.append(spark.read.schema(_COPY_KEY_SCHEMA).parquet(log).fillna("", "topic"))
+        first_copies = latest_per_key(_with_copy_key(batch), _COPY_KEY, [F.bitwise_not("msg_id")])
+        with cached(first_copies):
+            new = without_copies(first_copies, union_all(seen)) if seen else first_copies
+            new.write.parquet(log, mode="append", partitionBy="topic")
+            digests.upsert(first_copies.select(*_COPY_KEY))
+        may_be_replay = False
 
     return subscription.run(subscription.messages(spark).writeStream.foreachBatch(append))
 
 
-def append_unseen(messages: DataFrame, log: str) -> None:
-    """Append the messages that have no copy in the log yet; doing so twice adds nothing.
+def without_copies(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """The batch's messages whose `sent_micros`, `topic` and `digest` haven't been seen."""
+    keys = batch.select(*_COPY_KEY)
+    small_keys = broadcast_if_small(keys, F.octet_length("topic") + 80)
+    # Spark can't broadcast the left side of an anti join. With the semi join first, a small batch
+    # spares the stored digests a shuffle.
+    copies = seen.where(_is_near(keys)).join(small_keys, _COPY_KEY, "semi")
+    return batch.join(copies.hint("shuffle_hash"), _COPY_KEY, "anti")
 
-    Of copies that arrive together the lowest `msg_id` is kept. Each task drops its own copies
-    before the shuffle, so a flood of one message doesn't end up in one task.
-    """
+
+def _with_copy_key(messages: DataFrame) -> DataFrame:
     digest = F.coalesce(F.unhex(F.sha2("payload", 256)), F.lit(b""))
-    keyed = messages.withColumns({"digest": digest, "sent_day": utc_day(F.col("sent_at"))})
-    distinct = latest_per_key(keyed, _COPY_KEY, [F.bitwise_not("msg_id")])
-    stored_days = {name for name in files.list_names(messages.sparkSession, log) if "=" in name}
-    if not stored_days:
-        _append(distinct, log)
-        return
-    with cached(distinct):
-        _append(_without_stored(distinct, log, stored_days), log)
-
-
-def _without_stored(batch: DataFrame, log: str, stored_days: set[str]) -> DataFrame:
-    day_folder = F.concat(F.lit("sent_day="), F.col("sent_day").cast("string"))
-    days = stored_days.intersection(row[0] for row in batch.select(day_folder).distinct().collect())
-    if not days:
-        return batch
-    reader = batch.sparkSession.read.schema(_COPY_KEY_SCHEMA).option("basePath", log)
-    seen = reader.parquet(*(f"{log}/{day}" for day in days))
-    # Spark can't broadcast the left side of an anti join. With the semi join first, a batch below
-    # its broadcast threshold spares the stored digests a shuffle.
-    copies = seen.join(batch, _COPY_KEY, "left_semi")
-    return batch.join(copies, _COPY_KEY, "left_anti")
-
-
-def _append(messages: DataFrame, log: str) -> None:
-    messages.hint("rebalance", *_FOLDERS).write.parquet(log, mode="append", partitionBy=_FOLDERS)
+    return messages.withColumns({"digest": digest, "sent_micros": F.unix_micros("sent_at")})
+
+
+def _is_near(batch: DataFrame) -> Column:
+    """A test that Parquet can skip by: the batch's time range in each topic and minute.
+
+    A batch that spans more minutes than a filter should list is given longer ranges.
+    """
+    time, width = F.col("sent_micros"), _MINUTE
+    while width < 1 << 60:
+        spans = batch.groupBy("topic", F.floor(time / width)).agg(F.min(time), F.max(time))
+        if len(ranges := spans.take(_MAX_RANGES + 1)) <= _MAX_RANGES:
+            tests = ((F.col("topic") == topic) & time.between(*ends) for topic, _, *ends in ranges)
+            return reduce(or_, tests, F.lit(False))
+        width *= 60
+    return F.lit(True)

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import time
+from collections import deque
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
+from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scoreyard.operators.ordering import latest_per_key
+from scoreyard.operators.joins import fits_broadcast
 from scoreyard.storage import files
 from scoreyard.storage.tables import write_new_version
 from scoreyard.storage.versions import latest_version
 
-MAX_BROADCAST_BYTES = 32 << 20
-
-# Changes up to this share of the oldest part are worth scanning that part twice for.
-_FEW_CHANGES = 0.1
 _MANIFEST_FILE = "_manifest.json"
 
 
@@ -40,7 +39,8 @@ class KeyedTable:
 
     An upsert adds a part, so it costs the size of the change and not of the table, and repeating
     it alters nothing. Reading resolves the keys. Beyond `max_parts`, the smaller parts are folded
-    into one.
+    into one. Folded parts stay for open readers; those that this object wrote itself are removed
+    once they have been out of use for `retention`.
 
     A write counts once its manifest lists the parts, so readers see all of an upsert or none of it.
     There may be one writer at a time.
@@ -51,6 +51,9 @@ class KeyedTable:
     key: Sequence[str]
     precedence: Sequence[str] = ()
     max_parts: int = 32
+    retention: timedelta = timedelta(days=7)
+    _own_parts: dict[str, str] = field(default_factory=dict, init=False, repr=False)
+    _unused: deque[tuple[float, str]] = field(default_factory=deque, init=False, repr=False)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows with distinct keys; each replaces a stored row unless that takes precedence."""
@@ -60,33 +63,46 @@ class KeyedTable:
         after = self._commit(before, numbered, n_upserts)
         if len(after.part_bytes) > self.max_parts:
             folded = _worth_folding(after.part_bytes)
-            self._commit(after, self._resolve(after, folded), n_upserts, replaced=folded)
+            in_key_order = self._resolve(after, folded).orderBy(*self.key)
+            self._commit(after, in_key_order, n_upserts, replaced=folded)
+            self._retire(folded)
+
+    def exists(self) -> bool:
+        """Whether any upsert has been completed."""
+        return self._manifest().n_upserts > 0
 
-    def read(self) -> DataFrame:
-        """The current rows, as of this call. Filters on the key reach the Parquet scan."""
+    def read(self, superseded: bool = False) -> DataFrame:
+        """The current rows, as of this call. Filters and column choices reach the Parquet scan.
+
+        With `superseded`, older rows of a key may be among them, which spares resolving the keys.
+        """
         manifest = self._manifest()
         if not manifest.n_upserts:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self._resolve(manifest, list(manifest.part_bytes)).drop("_upsert_no")
+        rows_of = self._scan if superseded else self._resolve
+        return rows_of(manifest, list(manifest.part_bytes)).drop("_upsert_no")
 
-    def _resolve(self, manifest: _Manifest, parts: Sequence[str]) -> DataFrame:
-        """The winning rows. Under few changes, only the keys that they touch are shuffled."""
+    def _scan(self, manifest: _Manifest, parts: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
+        return reader.parquet(*(f"{self.path}/{name}" for name in parts))
 
-        def scan(names: Sequence[str]) -> DataFrame:
-            reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
-            return reader.parquet(*(f"{self.path}/{name}" for name in names))
+    def _resolve(self, manifest: _Manifest, parts: Sequence[str]) -> DataFrame:
+        """All rows but the superseded, which are found from the key and precedence columns alone.
 
+        There are no more of those than changes, so few changes mean that no whole row is shuffled.
+        """
         if len(parts) == 1:
-            return scan(parts)
-        precedence = [*self.precedence, "_upsert_no"]
-        base_bytes, *changed_bytes = (manifest.part_bytes[name] for name in parts)
-        if sum(changed_bytes) > min(MAX_BROADCAST_BYTES, base_bytes * _FEW_CHANGES):
-            return latest_per_key(scan(parts), self.key, precedence)
-        base, changes = scan(parts[:1]), scan(parts[1:])
-        same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
-        untouched = base.join(F.broadcast(changes), same_key, "left_anti")
-        contested = base.join(F.broadcast(changes), same_key, "left_semi").union(changes)
-        return untouched.union(latest_per_key(contested, self.key, precedence))
+            return self._scan(manifest, parts)
+        ranking = [*self.precedence, "_upsert_no"]
+        base = self._scan(manifest, parts[:1]).select(*self.key, *ranking)
+        changes = self._scan(manifest, parts[1:]).select(*self.key, *ranking)
+        key_bytes = F.octet_length(F.concat_ws("", *self.key)) + 16 * len(changes.columns)
+        strategy = "broadcast" if fits_broadcast(changes, key_bytes) else "shuffle_hash"
+        contested = _matching(base, changes.hint(strategy), self.key, "semi").union(changes)
+        place = F.row_number().over(Window.partitionBy(*self.key).orderBy(*map(F.desc, ranking)))
+        losers = contested.withColumn("_place", place).where(F.col("_place") > 1)
+        identity = [*self.key, "_upsert_no"]
+        return _matching(self._scan(manifest, parts), losers.hint(strategy), identity, "anti")
 
     def _commit(
         self, before: _Manifest, rows: DataFrame, n_upserts: int, replaced: Sequence[str] = ()
@@ -95,11 +111,19 @@ class KeyedTable:
         if self._manifest() != before:
             raise ConcurrentWrite(f"another job is writing to {self.path}")
         kept = {name: size for name, size in before.part_bytes.items() if name not in replaced}
-        added = {version.rpartition("/")[2]: files.total_bytes(self.spark, version)}
-        after = _Manifest(kept | added, n_upserts, rows.schema.jsonValue())
+        name, size = version.rpartition("/")[2], files.total_bytes(self.spark, version)
+        after = _Manifest(kept | {name: size}, n_upserts, rows.schema.jsonValue())
         files.write_json(self.spark, f"{version}/{_MANIFEST_FILE}", after._asdict())
+        self._own_parts[name] = version
         return after
 
+    def _retire(self, parts: Iterable[str]) -> None:
+        now = time.monotonic()
+        own = [self._own_parts.pop(name) for name in parts if name in self._own_parts]
+        self._unused.extend((now, folder) for folder in own)
+        while self._unused and self._unused[0][0] <= now - self.retention.total_seconds():
+            files.remove_own_folder(self.spark, self._unused.popleft()[1])
+
     def _manifest(self) -> _Manifest:
         version = latest_version(self.spark, self.path, _MANIFEST_FILE)
         if version is None:
@@ -107,6 +131,12 @@ class KeyedTable:
         return _Manifest(**files.read_json(self.spark, f"{version}/{_MANIFEST_FILE}"))
 
 
+def _matching(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null equals null."""
+    same = [F.col(f"row.{name}").eqNullSafe(F.col(f"other.{name}")) for name in columns]
+    return rows.alias("row").join(others.alias("other"), same, how)
+
+
 def _worth_folding(part_bytes: dict[str, int]) -> list[str]:
     """Two or more of the newest parts. An old one that outweighs all later ones isn't rewritten."""
     names, sizes = list(part_bytes), list(part_bytes.values())

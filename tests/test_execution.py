@@ -10,15 +10,16 @@ from scoreyard.jobs import reviews
 from scoreyard.jobs.scorers import topic_scorer
 from scoreyard.layouts import BIOPSY, TOPIC_LAYOUTS, TRIP
 from scoreyard.models import ClusterModel
+from scoreyard.operators.joins import BROADCAST_LIMIT
 from scoreyard.operators.quarantine import mark_faults, with_outcome
 from scoreyard.plans import biopsies, patients, trips
 from scoreyard.plans.inputs import message_log, released_model
-from scoreyard.plans.reviews import find_five_star_product_reviews
+from scoreyard.plans.reviews import find_five_star_product_reviews, find_true_negative_reviews
 from scoreyard.plans.topics import SERVED_MODELS
 from scoreyard.sources.csv_records import parse_csv
 from scoreyard.sources.warehouse import load_feed, load_table
 from scoreyard.streaming.serving import result_messages, usable_messages, validated_messages
-from tests.samples import SENTIMENT
+from tests.samples import SENTIMENT, values
 
 # HotSpot leaves longer methods to its interpreter, which is about ten times slower.
 MAX_COMPILED_METHOD_BYTES = 8000
@@ -123,5 +124,30 @@ def test_a_keyed_table_shuffles_only_the_keys_that_few_changes_touch(
     assert "Exchange" not in explain(table.read())
     log.send({"_id": "k"})
     reviews.merge_messages(log.broker.read(session).coalesce(1), SENTIMENT, table)
-    assert re.search(r"Union\n.*BroadcastHashJoin .* LeftAnti", explain(table.read()))
+    whole_rows, _, keys = explain(table.read()).partition("Exchange")
+    assert re.search(r"BroadcastHashJoin .* LeftAnti", whole_rows) and "review_text" not in keys
     assert "EqualTo(review_key,k)" in explain(table.read().where("review_key = 'k'"))
+
+
+def test_a_report_on_a_much_changed_table_reads_no_text_and_sorts_only_keys(
+    spark, tables, explain, tmp_path
+):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "1000")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = reviews.review_table(session, f"{tmp_path}/reviews")
+    reviews.store_reviews(load_table(session, tables, "reviews"), SENTIMENT, table)
+    reviews.merge_messages(message_log(tables).read(session, ["reviews"]), SENTIMENT, table)
+
+    report = explain(reviews.sentiment_by_stars(table.read()), "formatted")
+    assert "Broadcast" not in report and "summary" not in report and "review_text" not in report
+    (sorted_columns,) = re.findall(r"\) Sort.*\nInput \[(\d+)\]", report)
+    assert sorted_columns == "4"
+    assert "EqualTo(overall,5.0)" in explain(table.read().where("overall = 5"), "formatted")
+    keys = set(values(table.read(superseded=True), "review_key"))
+    assert sorted(values(table.read(), "review_key")) == sorted(keys)
+
+
+def test_true_negatives_are_filtered_by_their_stars_in_the_scan(session, tables, explain):
+    plan = explain(find_true_negative_reviews(session, tables), "formatted")
+    assert "LessThan(overall,4.0)" in plan

@@ -96,7 +96,7 @@ def test_merging_twice_equals_merging_once(spark, log, tmp_path):
     reviews.store_reviews(stored, SENTIMENT, table)
     for _ in range(2):
         reviews.merge_messages(log.broker.read(spark), SENTIMENT, table)
-        merged = reviews.with_origin(table.read(), stored).orderBy("review_key")
+        merged = table.read().orderBy("review_key")
         assert tuples(merged, "origin", "summary", "prediction") == [
             ("kept", "good", 1),
             ("updated", None, 0),

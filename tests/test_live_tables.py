@@ -5,18 +5,24 @@ All messages, the corrupted ones too, are made up for the tests.
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import timedelta
 from itertools import permutations
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from scoreyard.jobs import energy, patients, reviews, trips
 from scoreyard.layouts import TRIP
 from scoreyard.models.store import load_model, save_model
 from scoreyard.operators.shaping import small_table
+from scoreyard.storage import files
 from scoreyard.storage.tables import write_new_version
-from scoreyard.streaming.deduplication import drop_resends
+from scoreyard.storage.versions import next_version
+from scoreyard.streaming.deduplication import drop_resends, without_copies
 from scoreyard.streaming.keyed_table import ConcurrentWrite, KeyedTable
 from scoreyard.streaming.live_tables import read_outcome, read_totals
 from scoreyard.streaming.moving_centres import follow_stream, read_assignments
@@ -101,6 +107,31 @@ def test_folding_small_parts_leaves_a_large_one_and_open_readers_alone(spark, pa
     assert set(values(opened_early, "version")) == {0}
 
 
+def test_folded_parts_are_removed_after_their_retention_but_not_an_earlier_runs(spark, path):
+    KeyedTable(spark, path, ["key"]).upsert(small_table(spark, [("earlier", 0)], VERSIONS))
+    table = KeyedTable(spark, path, ["key"], max_parts=2, retention=timedelta(0))
+    for version in range(6):
+        table.upsert(small_table(spark, [("key", version)], VERSIONS))
+    assert sorted(tuples(table.read())) == [("earlier", 0), ("key", 5)]
+    folders = sorted(folder.name for folder in Path(path).glob("v*"))
+    assert folders[0] == "v000001" and len(folders) <= 3
+
+
+def test_an_upsert_lists_no_more_after_many_batches_than_after_few(spark, path, monkeypatch):
+    table, calls = KeyedTable(spark, path, ["key"]), {}
+    for name in ("list_names", "exists"):
+        monkeypatch.setattr(files, name, Mock(wraps=getattr(files, name)))
+    for n_versions in (50, 200):
+        while len(list(Path(path).glob("v*"))) < n_versions:
+            Path(next_version(spark, path)).mkdir(parents=True)
+        for _ in range(2):
+            files.list_names.reset_mock()
+            files.exists.reset_mock()
+            table.upsert(small_table(spark, [("key", n_versions)], VERSIONS))
+        calls[n_versions] = (files.list_names.call_count, files.exists.call_count)
+    assert calls[200] == calls[50] and calls[200][0] == 0
+
+
 def test_rows_without_a_manifest_are_not_part_of_the_table(spark, path):
     table = KeyedTable(spark, path, ["key"], ["version"])
     small_table(spark, [("half written", 9)], VERSIONS).write.parquet(f"{path}/v000001")
@@ -185,6 +216,34 @@ def test_copies_are_dropped_across_restarts_and_replays(spark, log, crash_betwee
     assert kept == [(1, b"a"), (3, None), (4, b""), (5, b"a"), (9, b"new")]
 
 
+def test_a_crash_before_the_digests_are_stored_repeats_nothing(spark, log, output, monkeypatch):
+    log.send(b"a", b"b")
+    monkeypatch.setattr(KeyedTable, "upsert", Mock(side_effect=OSError("crash")))
+    with pytest.raises(StreamingQueryException, match="crash"):
+        drop_resends(spark, log.subscription(), output.path).awaitTermination()
+    monkeypatch.undo()
+    log.send(b"c", day=400)
+    log.send(b"a")
+    file_by_file = replace(log.broker, options={"maxFilesPerTrigger": "1"})
+    subscription = replace(log.subscription(), broker=file_by_file)
+    drop_resends(spark, subscription, output.path).awaitTermination()
+    assert sorted(values(output.read(spark), "msg_id")) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("n_minutes", [1, 500])
+def test_a_batch_reads_only_the_digests_of_its_topics_and_times(spark, path, capsys, n_minutes):
+    def keys(minutes):
+        rows = [(60_000_000 * minute + 7, "t", b"digest") for minute in minutes]
+        return small_table(spark, rows, "sent_micros bigint, topic string, digest binary")
+
+    keys(range(1, 2000)).write.parquet(path)
+    new = without_copies(keys(range(n_minutes)), spark.read.parquet(path))
+    new.explain("formatted")
+    (pushed,) = re.findall("PushedFilters: .*", capsys.readouterr().out)
+    assert "EqualTo(topic,t)" in pushed and "GreaterThanOrEqual(sent_micros,7)" in pushed
+    assert values(new, "sent_micros") == [7]
+
+
 def test_a_waiting_job_reads_on_from_the_log_without_copies(spark, log, output, path, tmp_path):
     downstream = Subscription(output, ["in"], f"{tmp_path}/downstream")
     with stopping_together() as queries:
