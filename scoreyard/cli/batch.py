@@ -20,11 +20,15 @@ from scoreyard.cli.options import (
     command,
     kind,
     optional,
+    pairs,
     required,
 )
 from scoreyard.functions.numbers import root_mean_square
 from scoreyard.jobs import biopsies, energy, reviews, trips
+from scoreyard.jobs.results import repair_results
+from scoreyard.jobs.scorers import topic_scorer
 from scoreyard.models import ClusterModel, TreeModel, WordModel
+from scoreyard.models.export import export_model
 from scoreyard.models.mllib import load_mllib_model
 from scoreyard.models.store import KINDS, load_model, read_model_table, save_model
 from scoreyard.sources.lines import read_lines
@@ -82,7 +86,7 @@ def train(spark: SparkSession, args: Namespace) -> None:
 )
 def retrain(spark: SparkSession, args: Namespace) -> None:
     """Fit a model to a loaded history, and save it as its slot's next version."""
-    history, slot = with_row_id(read_table(spark, args.history)), args.model
+    history, slot = with_row_id(read_table(spark, args.history), args.history), args.model
     match args.kind:
         case "zones":
             trips.refresh_zones(history, load_model(spark, slot, ClusterModel), slot)
@@ -158,6 +162,31 @@ def import_release(spark: SparkSession, args: Namespace) -> None:
     save_model(spark, model, args.model)
 
 
+@command(MODEL, required("--to", "folder for the export; an earlier one moves to <folder>.earlier"))
+def export_mllib(spark: SparkSession, args: Namespace) -> None:
+    """Write a saved model as a folder that MLlib loads without this package."""
+    export_model(spark, load_model(spark, args.model), args.to)
+
+
+@command(
+    *BROKER,
+    pairs("--model", "an input topic and the slot of its model"),
+    pairs("--kind", "a topic and its kind of message, if that isn't the topic's name"),
+    required("--results", "table or Parquet of the scorers' stored output"),
+    TABLE,
+)
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild one result per message: keep the first published, and score what was lost."""
+    kinds = dict(args.kind)
+    scorers = {
+        topic: (topic_scorer(kinds.get(topic, topic)), load_model(spark, slot))
+        for topic, slot in args.model
+    }
+    messages = broker_of(args, args.broker).read(spark, list(scorers))
+    repaired = repair_results(messages, read_table(spark, args.results), scorers, args.table)
+    repaired.groupBy("topic", "status").count().orderBy("topic", "status").show()
+
+
 COMMANDS = (
     load,
     train,
@@ -168,4 +197,6 @@ COMMANDS = (
     merge_reviews,
     import_mllib,
     import_release,
+    export_mllib,
+    repair,
 )

@@ -36,6 +36,7 @@ _READERS = {
     "table": read_table,
     "zoned-trips": read_outcome,
     "rejected-trips": partial(read_outcome, outcome="rejected"),
+    "predictions": read_outcome,
     "followed-trips": partial(read_assignments, layout=TRIP),
     "hourly-counts": partial(read_totals, key=trips.HOURLY_COUNTS_KEY),
     "positive-rates": partial(read_totals, key=patients.POSITIVE_RATES_KEY),

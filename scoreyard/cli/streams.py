@@ -27,6 +27,7 @@ from scoreyard.cli.options import (
     required,
 )
 from scoreyard.jobs import energy, patients, reviews, trips
+from scoreyard.jobs.results import score_and_collect
 from scoreyard.jobs.scorers import SCORER_KINDS, Deployment, run_scorers, scored_layout
 from scoreyard.layouts import TRIP
 from scoreyard.models import ClusterModel, Model, TreeModel, WordModel
@@ -86,6 +87,7 @@ def _read_deployments(path: str) -> list[Deployment]:
     _ON_INVALID,
     optional("--withhold", "patient fields that no output may hold", nargs="+", default=()),
     optional("--plain-arrays", "publish vectors as plain JSON arrays", action="store_true"),
+    optional("--max-messages", "work off a backlog in batches of at most this size", type=int),
 )
 def serve(spark: SparkSession, args: Namespace) -> None:
     """Score a topic's messages with a saved model, and publish the results as JSON."""
@@ -104,6 +106,7 @@ def serve(spark: SparkSession, args: Namespace) -> None:
         withhold=args.withhold,
         plain_arrays=args.plain_arrays,
         broker_options=dict(args.broker_option),
+        max_messages=args.max_messages,
     )
     run_scorers(spark, [deployment], args.until_caught_up)
 
@@ -117,6 +120,17 @@ def serve_all(spark: SparkSession, args: Namespace) -> None:
     run_scorers(spark, args.config, args.until_caught_up)
 
 
+@command(
+    required("--config", "JSON list of scorers that publish on one broker", type=_read_deployments),
+    required("--checkpoint", "shared folder for the progress of the subscriber to their results"),
+    TABLE,
+    _UNTIL_CAUGHT_UP,
+)
+def serve_and_collect(spark: SparkSession, args: Namespace) -> None:
+    """Run several scorers, and decode all their results into one table of located predictions."""
+    score_and_collect(spark, args.config, args.table, args.checkpoint, args.until_caught_up)
+
+
 @command(
     INPUT,
     MODEL,
@@ -210,4 +224,14 @@ def _until_stopped(query: StreamingQuery) -> None:
         await_all(queries)
 
 
-COMMANDS = (serve, serve_all, train_and_serve, keep, follow_trips, alert, validate, drop_resends)
+COMMANDS = (
+    serve,
+    serve_all,
+    serve_and_collect,
+    train_and_serve,
+    keep,
+    follow_trips,
+    alert,
+    validate,
+    drop_resends,
+)

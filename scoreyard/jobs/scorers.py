@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,8 +14,9 @@ from scoreyard.layouts import TOPIC_LAYOUTS, Layout
 from scoreyard.models import ClusterModel, LinearModel, NetworkModel, TreeModel
 from scoreyard.models.store import load_model
 from scoreyard.operators.quarantine import OnInvalid
+from scoreyard.streaming.backlog import catch_up
 from scoreyard.streaming.brokers import open_broker, parse_start
-from scoreyard.streaming.serving import Scorer, field_values, serve
+from scoreyard.streaming.serving import Scorer, field_values, result_messages
 from scoreyard.streaming.subscriptions import Subscription, await_all, stopping_together
 
 PATIENT_KINDS = ("screenings", "consults")
@@ -68,7 +69,10 @@ def redacted_scorer(kind: str = "consults", withheld: Sequence[str] = PATIENT_ID
 
 @dataclass(frozen=True)
 class Deployment:
-    """One scorer with its topic, model slot, output and checkpoint, as a user configures it."""
+    """One scorer with its topic, model slot, output and checkpoint, as a user configures it.
+
+    With `max_messages`, no batch has more messages than that; see `catch_up`.
+    """
 
     kind: str
     broker: str
@@ -84,6 +88,7 @@ class Deployment:
     withhold: Sequence[str] = ()
     plain_arrays: bool = False
     broker_options: Mapping[str, str] = field(default_factory=dict)
+    max_messages: int | None = None
 
     def launch(self, spark: SparkSession, stop_when_caught_up: bool = False) -> StreamingQuery:
         """Load the model and start scoring."""
@@ -101,17 +106,27 @@ class Deployment:
         )
         model = load_model(spark, self.model)
         output = open_broker(self.output_broker, options=self.broker_options)
-        return serve(spark, subscription, scorer, model, output, self.output_topic, self.on_invalid)
+
+        def answer(messages: DataFrame) -> DataFrame:
+            return result_messages(messages, scorer, model, self.output_topic, self.on_invalid)
+
+        if self.max_messages is None:
+            return subscription.publish(answer(subscription.messages(spark)), output)
+        return catch_up(spark, subscription, answer, output, self.max_messages)
 
 
 def run_scorers(
-    spark: SparkSession, deployments: Sequence[Deployment], stop_when_caught_up: bool = False
+    spark: SparkSession,
+    deployments: Sequence[Deployment],
+    stop_when_caught_up: bool = False,
+    beside: Sequence[StreamingQuery] = (),
 ) -> None:
-    """Run the scorers side by side until all have ended. If one fails, stop the rest and raise."""
+    """Run the scorers `beside` any queries until all end. If one fails, stop the rest and raise."""
     checkpoints = {deployment.checkpoint.rstrip("/") for deployment in deployments}
     if len(checkpoints) < len(deployments):
         raise ValueError("each scorer needs a checkpoint of its own")
     with stopping_together() as queries:
+        queries.extend(beside)
         for deployment in deployments:
             queries.append(deployment.launch(spark, stop_when_caught_up))
         await_all(queries)

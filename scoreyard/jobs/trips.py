@@ -29,7 +29,14 @@ from scoreyard.sources.warehouse import SCHEMAS
 from scoreyard.storage.tables import write_table
 from scoreyard.streaming.brokers import Broker
 from scoreyard.streaming.live_tables import append_by_outcome, keep_totals
-from scoreyard.streaming.serving import as_messages, field_values, replies, serve, usable_messages
+from scoreyard.streaming.serving import (
+    Scorer,
+    as_messages,
+    field_values,
+    result_messages,
+    serve,
+    usable_messages,
+)
 from scoreyard.streaming.subscriptions import Subscription
 from scoreyard.training.clusters import fit_kmeans, fit_kmeans_for_each, refine_centres
 from scoreyard.training.examples import NoTrainingRows
@@ -160,15 +167,11 @@ def usual_radii(trips: DataFrame, model: ClusterModel, percent: int = 99) -> lis
 def unusual_pickup_alerts(
     messages: DataFrame, model: ClusterModel, radii: Sequence[float], topic: str
 ) -> DataFrame:
-    """An alert on `topic` for each trip message that lies beyond its zone's `usual_radii`."""
-    unusual = (
-        model.score(usable_messages(messages, TRIP), TRIP)
-        .withColumn("distance", F.sqrt("squared_distance"))
-        .withColumn("radius", constant_array(radii)[F.col("cluster_no")])
-        .where(F.col("distance") > F.col("radius"))
-    )
-    fit = {name: F.col(name) for name in ("cluster_no", "distance", "radius")}
-    return replies(unusual, field_values(TRIP) | fit, model, topic)
+    """An alert on `topic` for each trip beyond its zone's `usual_radii`, and the dead letters."""
+    distance, radius = F.sqrt("squared_distance"), constant_array(radii)[F.col("cluster_no")]
+    fit = {"cluster_no": F.col("cluster_no"), "distance": distance, "radius": radius}
+    scorer = Scorer(TRIP, (ClusterModel,), field_values(TRIP) | fit, only_if=distance > radius)
+    return result_messages(messages, scorer, model, topic)
 
 
 def weekly_demand(trips: DataFrame, model: ClusterModel) -> DataFrame:

@@ -66,11 +66,16 @@ def csv_lines(feed: str) -> str:
 def messages(*topics: str) -> str:
     """The messages of the topics, or of all, with the JSON `doc` they start with, if any."""
     chosen = f"topic IN {list(topics)}" if topics else "true"
+    return with_doc("topic_messages", chosen)
+
+
+def with_doc(table: str, chosen: str = "true") -> str:
+    """The chosen rows of a table, with the JSON `doc` that their payload starts with, if any."""
     return rf"""
     SELECT * EXCLUDE (head), if(json_valid(head), head, NULL)::JSON AS doc
     FROM (
         SELECT *, regexp_extract(try(decode(payload)), '^\s*{_JSON_OBJECT}') AS head
-        FROM topic_messages WHERE {chosen}
+        FROM {table} WHERE {chosen}
     )"""
 
 

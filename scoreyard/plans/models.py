@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreyard.jobs.biopsies import diagnosed
-from scoreyard.layouts import BIOPSY, ENERGY, TRIP, Layout
+from scoreyard.layouts import BIOPSY, ENERGY, TOPIC_LAYOUTS, TRIP, Layout
 from scoreyard.models import ClusterModel, LinearModel, NetworkModel, TreeModel
+from scoreyard.models.export import export_model
+from scoreyard.models.mllib import open_mllib_model
 from scoreyard.models.store import load_model, save_model
-from scoreyard.operators.preparation import finite_rows
+from scoreyard.operators.preparation import feature_vector, finite_rows
 from scoreyard.operators.shaping import union_all
-from scoreyard.plans.inputs import released_model, released_models
+from scoreyard.plans.inputs import message_log, released_model, released_models
+from scoreyard.session import side_by_side
 from scoreyard.sources.warehouse import load_table
 from scoreyard.storage.scratch import new_run_folder
+from scoreyard.streaming.serving import usable_messages
+
+EXPORTED_MODELS = {
+    "trips": (ClusterModel, "trips_k20"),
+    "energy": (TreeModel, "energy_trees"),
+    "screenings": (LinearModel, "biopsy_logistic"),
+    "consults": (NetworkModel, "biopsy_network"),
+}
 
 
 def model_store_round_trip(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,3 +62,27 @@ def model_store_round_trip(spark: SparkSession, tables: str) -> DataFrame:
             mean_score("trees", load_table(spark, tables, "energy_readings"), ENERGY, "prediction"),
         ]
     )
+
+
+def export_standard_models(spark: SparkSession, tables: str) -> DataFrame:
+    """Export a model of each kind for plain Spark, and score the topics with what MLlib loads."""
+    run = new_run_folder(spark)
+
+    def export_and_score(topic: str) -> DataFrame:
+        model, layout = released_model(spark, tables, *EXPORTED_MODELS[topic]), TOPIC_LAYOUTS[topic]
+        export_model(spark, model, f"{run}/{model.model_name}")
+        copy = open_mllib_model(spark, f"{run}/{model.model_name}")
+        usable = usable_messages(message_log(tables).read(spark, [topic]), layout.features_and())
+        scored = copy.transform(usable.select("*", feature_vector(model.inputs(layout))))
+        is_classifier = "probability" in scored.columns
+        probability = vector_to_array("probability")[1] if is_classifier else F.lit(None)
+        return scored.select(
+            "msg_id",
+            "topic",
+            F.lit(model.model_name).alias("model_name"),
+            F.col("prediction").cast("double"),
+            probability.cast("double").alias("probability"),
+        )
+
+    exports = [partial(export_and_score, topic) for topic in EXPORTED_MODELS]
+    return union_all(side_by_side(spark, exports))

@@ -1,15 +1,20 @@
-"""The exact result of the model store plan, in DuckDB SQL."""
+"""The exact results of the model store plans, in DuckDB SQL."""
 
 from scoreyard.plans.inputs_sql import (
     DIAGNOSED_BIOPSIES,
+    ENERGY_MESSAGES,
     LOCATED_TRIPS,
+    TRIP_MESSAGES,
     USABLE_READINGS,
     clustered,
     linear_scored,
     network_scored,
+    patient_messages,
     tree_scored,
 )
 
+_SCREENINGS, _CONSULTS = patient_messages("screenings"), patient_messages("consults")
+
 MEAN_SCORE_BY_SLOT = f"""
 SELECT 'clusters' AS slot, 'trips_k20' AS model_name, count(*) AS n_rows,
     avg(cluster_no) AS mean_score
@@ -20,3 +25,14 @@ UNION ALL SELECT 'network', 'biopsy_network', count(*), avg(probability)
 FROM ({network_scored(DIAGNOSED_BIOPSIES)})
 UNION ALL SELECT 'trees', 'energy_trees', count(*), avg(prediction)
 FROM ({tree_scored(USABLE_READINGS, "energy_trees")})"""
+
+SCORES_OF_EXPORTED_MODELS = " UNION ALL ".join(
+    f"""SELECT msg_id, topic, model_name, {prediction}::DOUBLE AS prediction,
+        {probability}::DOUBLE AS probability FROM ({scored})"""
+    for prediction, probability, scored in [
+        ("cluster_no", "NULL", clustered(TRIP_MESSAGES, "trips_k20")),
+        ("prediction", "NULL", tree_scored(ENERGY_MESSAGES, "energy_trees")),
+        ("prediction", "probability", linear_scored(_SCREENINGS, "biopsy_logistic")),
+        ("prediction", "probability", network_scored(_CONSULTS)),
+    ]
+)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreyard.jobs.results import repair_results
 from scoreyard.jobs.scorers import run_scorers, topic_scorer
 from scoreyard.layouts import ENERGY, TOPIC_LAYOUTS
 from scoreyard.models import ClusterModel, LinearModel, NetworkModel, TreeModel
@@ -21,6 +24,7 @@ from scoreyard.plans.inputs import (
 )
 from scoreyard.reports.topics import delivery_audit, field_usage, offset_progress
 from scoreyard.sources.json_records import parse_json
+from scoreyard.sources.warehouse import load_table
 from scoreyard.storage.scratch import new_run_folder
 from scoreyard.streaming.brokers import FolderBroker
 from scoreyard.streaming.deduplication import drop_resends
@@ -33,6 +37,7 @@ SERVED_MODELS = {
     "consults": (NetworkModel, "biopsy_network"),
 }
 NEW_SUBSCRIBER_START = datetime(2024, 7, 16, tzinfo=UTC)
+SMALLEST_BATCH = 100
 
 
 def audit_message_fields(spark: SparkSession, tables: str) -> DataFrame:
@@ -95,3 +100,35 @@ def audit_scorer_delivery(spark: SparkSession, tables: str) -> DataFrame:
     subscription, output = replay(tables, ["trips"], run), FolderBroker(f"{run}/output")
     serve(spark, subscription, topic_scorer("trips"), model, output, "zoned").awaitTermination()
     return delivery_audit(message_log(tables).read(spark, ["trips"]), output.read(spark))
+
+
+def repair_scorer_results(spark: SparkSession, tables: str) -> DataFrame:
+    """Rebuild one result per message from the scorers' stored output, scoring what it lacks."""
+    scorers = {
+        topic: (topic_scorer(topic), released_model(spark, tables, *model))
+        for topic, model in SERVED_MODELS.items()
+    }
+    messages = message_log(tables).read(spark, list(scorers))
+    results = load_table(spark, tables, "result_messages")
+    repaired = repair_results(messages, results, scorers, f"{new_run_folder(spark)}/results")
+    return repaired.select("msg_id", "topic", "status", "result_id", "prediction")
+
+
+def catch_up_topic_backlog(spark: SparkSession, tables: str) -> DataFrame:
+    """A new trip scorer works off its topic in ten batches; returns each trip's zone and batch."""
+    run, model = new_run_folder(spark), released_model(spark, tables, *SERVED_MODELS["trips"])
+    save_model(spark, model, f"{run}/model")
+    tenth = math.ceil(message_log(tables).read(spark, ["trips"]).count() / 10)
+    scorer = replay_deployment(tables, "trips", f"{run}/model", run)
+    limited = replace(scorer, max_messages=max(tenth, SMALLEST_BATCH))
+    run_scorers(spark, [limited], stop_when_caught_up=True)
+
+    result = F.from_json(F.col("payload").cast("string"), "prediction int")
+    published = FolderBroker(scorer.output_broker).read(spark)
+    return published.select(
+        "msg_id",
+        "partition_no",
+        "msg_offset",
+        F.when(F.col("topic") == scorer.output_topic, result["prediction"]).alias("cluster_no"),
+        F.col("headers.batch_no").cast("bigint").alias("batch_no"),
+    )

@@ -12,6 +12,7 @@ from scoreyard.plans.inputs_sql import (
     network_scored,
     patient_messages,
     tree_scored,
+    with_doc,
 )
 
 _FEATURES = {
@@ -89,3 +90,24 @@ SELECT topic, partition_no, count(*) AS n_received,
     n_received - n_answered AS n_rejected, 0::BIGINT AS n_missing, 0::BIGINT AS n_repeated,
     NULL::BIGINT AS first_missing
 FROM ({messages("trips")}) GROUP BY topic, partition_no"""
+
+REPAIRED_RESULTS = f"""
+WITH answers AS (
+    SELECT source_msg_id AS msg_id, source_topic AS topic, result_id,
+        {json_number("prediction")} AS published
+    FROM ({with_doc("result_messages")}) WHERE outcome = 'scored' AND {finite("published")}
+    QUALIFY row_number() OVER (PARTITION BY msg_id, topic ORDER BY published_at, result_id) = 1
+)
+SELECT msg_id, topic,
+    CASE WHEN result_id IS NOT NULL THEN 'kept' WHEN prediction IS NOT NULL THEN 'rescored'
+        ELSE 'rejected' END AS status,
+    result_id, coalesce(published, prediction) AS prediction
+FROM topic_messages LEFT JOIN answers USING (msg_id, topic)
+    LEFT JOIN ({PREDICTIONS_OF_ALL_TOPICS}) USING (msg_id, topic)
+WHERE topic IN {list(_FEATURES)}"""
+
+ZONES_OF_ALL_TRIP_MESSAGES = f"""
+SELECT msg_id, partition_no, msg_offset, cluster_no
+FROM topic_messages LEFT JOIN ({clustered(TRIP_MESSAGES, "trips_k4")}) USING (msg_id, topic)
+WHERE topic = 'trips'
+"""

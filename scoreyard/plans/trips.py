@@ -38,7 +38,7 @@ def index_trip_bases(spark: SparkSession, tables: str) -> DataFrame:
 
 def split_trips_random(spark: SparkSession, tables: str) -> DataFrame:
     """Store the trips as a random 70% for training and 30% for testing."""
-    trips = with_row_id(load_table(spark, tables, "trips"))
+    trips = with_row_id(load_table(spark, tables, "trips"), tables)
     split = split_at_random(trips, train_test(jobs.TRAIN_SHARE), jobs.SEED, row_key="row_id")
     return write_table(split.drop("row_id"), f"{new_run_folder(spark)}/trips", ["split"])
 
@@ -115,7 +115,7 @@ def flag_unusual_pickups(spark: SparkSession, tables: str) -> DataFrame:
     alerts = jobs.unusual_pickup_alerts(subscription.messages(spark), model, radii, "alerts")
     subscription.publish(alerts, output).awaitTermination()
     schema = "lat double, lon double, base string, cluster_no int, distance double, radius double"
-    return as_consumed(output.read(spark), schema).drop("headers", "value")
+    return as_consumed(output.read(spark, ["alerts"]), schema).drop("headers", "value")
 
 
 def trip_cluster_hourly_demand(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,7 +7,7 @@ Both present a message as `msg_id`, `partition_no`, `msg_offset`, `sent_at`, `ms
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from typing import Any, Literal
@@ -24,14 +24,15 @@ from scoreyard.storage import files
 KAFKA_PREFIX = "kafka://"
 MAX_PARTITIONS = 1 << 20
 
-# A log may be partitioned by topic, or by day and topic. Spark puts partition columns last, and a
-# stream that started on an empty folder fails if they turn up elsewhere than it expects.
+# A log may be partitioned by topic. Spark puts a partition column last, and a stream that started
+# on an empty folder fails if it turns up elsewhere than expected.
 _LOG_SCHEMA = (
     "msg_id bigint, partition_no int, msg_offset bigint, sent_at timestamp, msg_key string,"
-    " payload binary, headers map<string, string>, sent_day date, topic string"
+    " payload binary, headers map<string, string>, topic string"
 )
 _OUTGOING_SCHEMA = "msg_key string, payload binary, headers map<string, string>, topic string"
 # A long backlog is worked off in steps, so that a failure doesn't lose all progress.
+MAX_BATCH_MESSAGES = 100_000_000
 _BATCH_LIMIT = {"maxBytesPerTrigger": str(256 << 30)}
 # `monotonically_increasing_id` counts a task's rows in its lower 33 bits.
 _MAX_ROWS_PER_TASK = 1 << 33
@@ -44,7 +45,7 @@ Topics = Sequence[str] | None
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """A log kept as Parquet files. A stream writes to it exactly once, but needs it to itself.
+    """A log kept as Parquet files. Streams write to it exactly once.
 
     `options` go to Spark's file stream source as they are, such as `maxFilesPerTrigger`.
     """
@@ -62,8 +63,7 @@ class FolderBroker:
         Each task fills a partition of its own, at offsets above all that are in the log.
         """
         spark = messages.sparkSession
-        if files.exists(spark, f"{self.path}/_spark_metadata"):
-            raise FileExistsError(f"a stream writes to {self.path}, so readers would ignore others")
+        self.require_shareable(spark)
         row_in_task = F.monotonically_increasing_id() % _MAX_ROWS_PER_TASK
         placed = _outgoing(messages).select(
             F.spark_partition_id().alias("partition_no"),
@@ -74,6 +74,19 @@ class FolderBroker:
         identified = placed.select(_position_id("partition_no", "msg_offset").alias("msg_id"), "*")
         identified.write.parquet(self.path, mode="append", partitionBy="topic")
 
+    def require_shareable(self, spark: SparkSession) -> None:
+        """Refuse a folder whose readers wouldn't see files added to a topic's subfolder."""
+        names = files.list_names(spark, self.path)
+        if "_spark_metadata" in names:
+            raise FileExistsError(f"a stream writes to {self.path}, so readers would ignore others")
+        if not all(name.startswith(("topic=", "_", ".")) for name in names):
+            raise FileExistsError(f"{self.path} holds files that aren't in a topic's subfolder")
+
+    def in_offset_order(self, limit: int) -> FolderBroker:
+        """Files can hold any offsets, so all that are waiting have to be delivered together."""
+        options = {name: value for name, value in self.options.items() if "PerTrigger" not in name}
+        return replace(self, options=options | {"maxBytesPerTrigger": str(1 << 62)})
+
     def start_position(self, spark: SparkSession, topics: Topics, start: Start) -> Any:
         """The first offset to deliver in each existing partition, as plain data."""
         if start == "earliest" or not files.exists(spark, self.path):
@@ -144,8 +157,15 @@ class KafkaBroker:
 
     def publish(self, messages: DataFrame) -> None:
         """Send rows with a `topic` and `payload`, and optionally a `msg_key` and `headers`."""
-        records = to_kafka(_outgoing(messages))
-        records.write.format("kafka").options(**self.connection_options()).save()
+        self.send(_outgoing(messages))
+
+    def send(self, messages: DataFrame) -> None:
+        """Send whole messages."""
+        to_kafka(messages).write.format("kafka").options(**self.connection_options()).save()
+
+    def in_offset_order(self, limit: int) -> KafkaBroker:
+        """Kafka keeps that order by itself, so it can deliver about `limit` messages at a time."""
+        return replace(self, options={**self.options, "maxOffsetsPerTrigger": str(limit)})
 
     def start_position(self, spark: SparkSession, topics: Topics, start: Start) -> Any:
         """The connector's options for where a first run starts."""
@@ -158,7 +178,8 @@ class KafkaBroker:
 
     def subscribe(self, spark: SparkSession, topics: Topics, position: Any) -> DataFrame:
         """The topics as a stream from a `start_position`."""
-        options = self.subscription_options(topics, position)
+        limit = {"maxOffsetsPerTrigger": str(MAX_BATCH_MESSAGES)}
+        options = limit | self.subscription_options(topics, position)
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -229,8 +250,7 @@ def to_kafka(messages: DataFrame) -> DataFrame:
     )
 
 
-def _messages_on(log: DataFrame, topics: Topics) -> DataFrame:
-    messages = log.drop("sent_day")
+def _messages_on(messages: DataFrame, topics: Topics) -> DataFrame:
     if topics is None:
         # As a partition value, the empty text reads back as null.
         return messages.fillna("", "topic")

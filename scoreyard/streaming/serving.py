@@ -36,7 +36,7 @@ class Scorer:
     `result` gives the column for each key of the published JSON, over the layout's columns and the
     model's outputs, and `headers` any texts to send along with it. `start` is where a first run
     begins unless told otherwise. A `confidential` scorer passes on no message keys, and its dead
-    letters say only where the original lies.
+    letters say only where the original lies. Results that fail `only_if` are not published.
     """
 
     layout: Layout
@@ -45,6 +45,7 @@ class Scorer:
     start: Start = "latest"
     confidential: bool = False
     headers: Mapping[str, Column] = field(default_factory=dict)
+    only_if: Column | None = None
 
 
 def field_values(layout: Layout, without: Sequence[str] = ()) -> dict[str, Column]:
@@ -65,15 +66,14 @@ def usable_messages(messages: DataFrame, layout: Layout) -> DataFrame:
     return finite_rows(parse_json(messages, layout), layout.feature_columns)
 
 
-def replies(scored: DataFrame, result: Mapping[str, Column], model: Model, topic: str) -> DataFrame:
-    """For each scored message, a message on `topic` that holds the `result` as a JSON object."""
-    return scored.select(
-        *_POSITION,
-        "msg_key",
-        json_object(result).cast("binary").alias("payload"),
-        _headers(model_name=F.lit(model.model_name)).alias("headers"),
-        F.lit(topic).alias("topic"),
-    )
+def scored_messages(
+    messages: DataFrame, scorer: Scorer, model: Model, on_invalid: OnInvalid = OnInvalid.KEEP
+) -> DataFrame:
+    """The parsed messages with their faults and the model's outputs."""
+    if not isinstance(model, scorer.model_types):
+        raise ModelError(f"this scorer can't serve {model.model_name}, a {model.kind} model")
+    marked = mark_faults(parse_json(messages, scorer.layout), scorer.layout)
+    return model.score(_under_policy(marked, on_invalid), scorer.layout)
 
 
 def result_messages(
@@ -84,10 +84,9 @@ def result_messages(
     on_invalid: OnInvalid = OnInvalid.KEEP,
 ) -> DataFrame:
     """A result on `topic` per usable message; kept unusable ones go to `<topic>.rejected`."""
-    if not isinstance(model, scorer.model_types):
-        raise ModelError(f"this scorer can't serve {model.model_name}, a {model.kind} model")
-    marked = mark_faults(parse_json(messages, scorer.layout), scorer.layout)
-    scored = model.score(_under_policy(marked, on_invalid), scorer.layout)
+    scored = scored_messages(messages, scorer, model, on_invalid)
+    if scorer.only_if is not None:
+        scored = scored.where(~is_accepted() | scorer.only_if)
     key, original = F.col("msg_key"), F.col("payload")
     if scorer.confidential:
         key, original = F.lit(None).cast("string"), F.lit(None)

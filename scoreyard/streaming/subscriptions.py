@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scoreyard.storage import files
 from scoreyard.streaming.brokers import Broker, FolderBroker, Start, Topics
+from scoreyard.streaming.publishing import STAGING_FOLDER, BatchPublisher
 
 _SUBSCRIPTION_FILE = "subscription.json"
 _OWNER_FILE = "_owner.json"
@@ -61,11 +62,26 @@ class Subscription:
         return writer.option("checkpointLocation", self.checkpoint).start()
 
     def publish(self, messages: DataFrame, destination: Broker) -> StreamingQuery:
-        """Start sending a stream that derives from `messages` to the topics that its rows name."""
+        """Start sending a stream that derives from `messages` to the topics that its rows name.
+
+        A job may share the folder that it reads from, and one that others already share. Any other
+        folder it takes for itself, and writes with Spark's file sink, which moves no files.
+        """
+        spark = messages.sparkSession
         if isinstance(destination, FolderBroker):
-            self.claim(messages.sparkSession, destination.path)
+            if self._shares(spark, destination):
+                send = self.publisher(spark, destination)
+                return self.run(messages.writeStream.foreachBatch(send))
+            self.claim(spark, destination.path)
         return self.run(destination.stream_writer(messages))
 
+    def publisher(self, spark: SparkSession, destination: Broker) -> BatchPublisher:
+        """How this job sends batches to a broker that it needn't have to itself."""
+        if isinstance(destination, FolderBroker):
+            destination.require_shareable(spark)
+            files.make_folder(spark, f"{destination.path}/{STAGING_FOLDER}")
+        return BatchPublisher(destination, self.identity(spark))
+
     def claim(self, spark: SparkSession, folder: str) -> None:
         """Reserve an output folder that goes by batch numbers for this checkpoint.
 
@@ -79,6 +95,12 @@ class Subscription:
         elif _OWNER_FILE not in names or files.read_json(spark, f"{folder}/{_OWNER_FILE}") != owner:
             raise CheckpointMismatch(f"{folder} wasn't written under checkpoint {self.checkpoint}")
 
+    def _shares(self, spark: SparkSession, log: FolderBroker) -> bool:
+        is_read = isinstance(self.broker, FolderBroker) and (
+            files.qualified(spark, self.broker.path) == files.qualified(spark, log.path)
+        )
+        return is_read or files.exists(spark, f"{log.path}/{STAGING_FOLDER}")
+
     def _registration(self, spark: SparkSession) -> dict:
         """What the first run recorded in the checkpoint; this run records it if it is the first."""
         path = f"{self.checkpoint}/{_SUBSCRIPTION_FILE}"

@@ -63,6 +63,7 @@ _PAYLOADS = [
     *((topic, sent, json.dumps(fields).encode()) for topic, sent, fields in _MESSAGES * 2),
     *((topic, _MIDNIGHT, payload) for topic in ("trips", "consults") for payload in _UNREADABLE),
 ]
+_ANSWERS = [("scored", b'{"prediction":-1}'), ("Scored", b'{"prediction":2}'), ("scored", None)]
 _NUMBERED_LINES = [
     (feed, f"odd-{feed}.csv", line_no, text)
     for feed, texts in _CSV_LINES.items()
@@ -105,6 +106,10 @@ ODD_ROWS = {
         (_FIRST_ID + n, topic, 0, 2**40 + 3 * n, sent, None, payload)
         for n, (topic, sent, payload) in enumerate(_PAYLOADS)
     ],
+    "result_messages": [
+        (_FIRST_ID + n, "trips", _FIRST_ID + n % 4, outcome, 0, _BEFORE_EPOCH, payload)
+        for n, (outcome, payload) in enumerate(_ANSWERS * 5)
+    ],
 }
 
 

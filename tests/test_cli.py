@@ -7,7 +7,7 @@ import re
 import shlex
 
 import pytest
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 
 from scoreyard.cli import COMMANDS, build_parser, main
 from scoreyard.layouts import MEASURES
@@ -219,3 +219,25 @@ def test_training_without_usable_records_fails_and_keeps_the_saved_model(
     scoreyard("train zones --input @/trips.csv --model @/model --output @/training", status=1)
     assert "no usable rows" in caplog.text
     assert load_model(spark, f"{tmp_path}/model") == ZONES
+
+
+def test_results_are_collected_repaired_and_their_model_exported(
+    spark, scoreyard, write, tables, tmp_path
+):
+    save_model(spark, ZONES, f"{tmp_path}/model")
+    write("trips.json", ['{"lat":0,"lon":9}', '{"lat":9,"lon":0}', "junk"])
+    folders = {name: f"{tmp_path}/{name}" for name in ("broker", "model", "checkpoint")}
+    scorer = {"kind": "trips", "topic": "in", "output_topic": "out", "max_messages": 2}
+    write("all.json", [json.dumps([scorer | folders | {"output_broker": folders["broker"]}])])
+    scoreyard("publish lines --input @/trips.json --broker @/broker --topic in")
+    collector = "--checkpoint @/collecting --table @/t --until-caught-up"
+    scoreyard(f"serve-and-collect --config @/all.json {collector}")
+    collected = printed_rows(scoreyard("show predictions --table @/t"))
+    assert sorted(row[2] for row in collected) == ["1.0", "2.0"]
+
+    inputs = f"--model in=@/model --kind in=trips --results {tables}/result_messages.parquet"
+    summary = printed_rows(scoreyard(f"repair --broker @/broker {inputs} --table @/repaired"))
+    assert summary == [["in", "rejected", "1"], ["in", "rescored", "2"]]
+
+    scoreyard("export-mllib --model @/model --to @/export")
+    assert len(KMeansModel.load(f"{tmp_path}/export").clusterCenters()) == 3

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -18,10 +19,12 @@ from scoreyard.plans import (
     patients,
     patients_sql,
     reviews,
+    topics,
     trips,
     trips_sql,
 )
 from tests.compare import assert_same_rows, run_sql
+from tests.solvers import elastic_net, log_loss
 
 MEASURES = list(inputs_sql.MEASURE_FIELDS)
 PLACE, CENTRE = ["lat", "lon"], ["centre_lat", "centre_lon"]
@@ -139,10 +142,11 @@ def test_about_one_pickup_in_a_hundred_is_unusual(run, sql):
 def test_loading_by_header_loses_no_cell(spark, tables, sql):
     cells = sql(inputs_sql.csv_lines("biopsies")).query("line_no != 1").cells
     records = biopsies.load_biopsy_csv_by_header(spark, tables)
-    loaded = records.drop("line_id", "malformed").toArrow()
-    assert loaded.shape == (len(cells), 11)
-    for position, column in enumerate(loaded.columns):
-        assert column.null_count == cells.str[position].isna().sum()
+    *named, surplus = records.drop("line_id", "malformed").toArrow().columns
+    for position, column in enumerate(named):
+        assert len(column.drop_null()) == cells.str[position].count()
+    kept = [cell for row in surplus.drop_null().to_pylist() for cell in row if cell]
+    assert kept and sorted(kept) == sorted(cells.str[len(named) :].explode().dropna())
 
 
 @pytest.mark.parametrize("plan", [biopsies.train_biopsy_logistic, biopsies.train_biopsy_network])
@@ -157,6 +161,52 @@ def test_a_diagnosis_model_is_right_on_most_held_out_records(run, sql, plan):
     assert (test.prediction == test.label).mean() > floor
 
 
+def test_the_logistic_model_is_within_a_hundredth_of_its_minimum(run, sql):
+    usable = finite(sql(biopsies_sql.TYPED_BIOPSIES), MEASURES)
+    train, _ = parts(matched(run(biopsies.train_biopsy_logistic), usable, "line_id"), 0.7)
+    points, labels = train[MEASURES].to_numpy(), train.label.to_numpy()
+    log_odds = np.log(train.probability / (1 - train.probability))
+    fitted, misfit, *_ = np.linalg.lstsq(np.c_[np.ones(len(points)), points], log_odds)
+
+    def objective(coefficients):
+        scaled = coefficients[1:] * points.std(axis=0, ddof=1)
+        penalty = 0.24 * np.abs(scaled).sum() + 0.03 * np.square(scaled).sum()
+        return log_loss(points, labels, coefficients) + penalty
+
+    assert misfit < 1e-12
+    assert objective(fitted) <= 1.01 * objective(elastic_net(points, labels, 0.3))
+
+
+def test_the_penalty_path_is_at_each_minimum(run, sql):
+    rows, path = sql(inputs_sql.DIAGNOSED_BIOPSIES), run(biopsies.logistic_penalty_path)
+    points, labels = rows[MEASURES].to_numpy(), rows.malignant.to_numpy()
+    expected = [
+        [penalty, term, pytest.approx(value, abs=1e-5)]
+        for penalty in (0.3, 0.1, 0.03, 0.01)
+        for term, value in zip(["intercept", *MEASURES], elastic_net(points, labels, penalty))
+    ]
+    assert path.values.tolist() == expected
+
+
+def test_cross_validation_has_the_losses_of_independent_fits(run, sql):
+    rows = sql(f"FROM ({inputs_sql.DIAGNOSED_BIOPSIES}) WHERE sample_id IS NOT NULL")
+    points, labels = rows[MEASURES].to_numpy(), rows.malignant.to_numpy()
+    found, expected = run(biopsies.cross_validate_biopsy_logistic), []
+    for penalty, fold in product((0.01, 0.1, 0.3), range(3)):
+        held_out = rows.sample_id.to_numpy() % 3 == fold
+        fitted = elastic_net(points[~held_out], labels[~held_out], penalty)
+        loss = log_loss(points[held_out], labels[held_out], fitted)
+        expected.append([penalty, fold, held_out.sum(), pytest.approx(loss), penalty == 0.01])
+    assert found.values.tolist() == expected
+
+
+def test_a_backlog_is_worked_off_in_tenths_and_in_offset_order(run):
+    rows = run(topics.catch_up_topic_backlog).sort_values("msg_offset")
+    sizes = rows.batch_no.value_counts()
+    assert len(sizes) == 10 and sizes.max() == math.ceil(len(rows) / 10)
+    assert rows.groupby("partition_no").batch_no.is_monotonic_increasing.all()
+
+
 def test_retrained_models_tell_clear_cases_apart(run, sql):
     messages = sql(inputs_sql.patient_messages("screenings", "consults"))
     served = matched(run(patients.retrain_and_serve_patients), messages, "msg_id")
@@ -230,7 +280,12 @@ def test_importance_starts_from_the_models_exact_error(run, sql):
     assert importance.shuffled_rmse.max() > exact.rmse
 
 
-def test_sentiment_ranks_held_out_reviews(run):
-    _, test = parts(run(reviews.train_review_sentiment), 0.7)
+def test_sentiment_ranks_held_out_reviews(run, sql):
+    lines = inputs_sql.with_doc("(SELECT line_id, encode(line_text) AS payload FROM review_lines)")
+    stars = sql(f"SELECT line_id, {inputs_sql.json_number('overall')} AS overall FROM ({lines})")
+    rows = matched(run(reviews.train_review_sentiment), finite(stars, ["overall"]), "line_id")
+    assert (rows.label == (rows.overall >= 4)).all()
+    assert (rows.prediction == (rows.probability > 0.5)).all()
+    _, test = parts(rows, 0.7)
     favourable, other = (test.probability[test.label == label].to_numpy() for label in (1, 0))
     assert np.greater.outer(favourable, other).mean() > 0.75

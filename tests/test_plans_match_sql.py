@@ -73,7 +73,9 @@ WHOLE_RESULTS = {
     topics.drop_resent_messages: topics_sql.MESSAGES_WITHOUT_RESENDS,
     topics.serve_all_topics: topics_sql.PREDICTIONS_OF_ALL_TOPICS,
     topics.audit_scorer_delivery: topics_sql.COMPLETE_TRIP_DELIVERY,
+    topics.repair_scorer_results: topics_sql.REPAIRED_RESULTS,
     models.model_store_round_trip: models_sql.MEAN_SCORE_BY_SLOT,
+    models.export_standard_models: models_sql.SCORES_OF_EXPORTED_MODELS,
 }
 # These plans also return processing times or JSON text, which the SQL leaves out.
 SOME_COLUMNS = {
@@ -81,6 +83,7 @@ SOME_COLUMNS = {
     patients.serve_screenings_logistic: patients_sql.SCORED_SCREENINGS,
     patients.serve_consults_network: patients_sql.SCORED_CONSULTS,
     energy.serve_energy_trees: energy_sql.SCORED_MESSAGES,
+    topics.catch_up_topic_backlog: topics_sql.ZONES_OF_ALL_TRIP_MESSAGES,
 }
 
 

@@ -152,7 +152,8 @@ def test_alerts_are_for_pickups_beyond_their_zones_history(spark, log):
     log.send({"lat": 2, "lon": 0}, {"lat": 3, "lon": 0}, {"lat": 9, "lon": 0}, b"junk")
     radii = usual_radii(history, ZONES)
     alerts = unusual_pickup_alerts(log.broker.read(spark), ZONES, radii, "alerts")
-    assert list(map(json.loads, values(alerts, "payload"))) == [
+    assert values(alerts.where("topic = 'alerts.rejected'"), "payload") == [b"junk"]
+    assert list(map(json.loads, values(alerts.where("topic = 'alerts'"), "payload"))) == [
         {"lat": 3, "lon": 0, "cluster_no": 0, "distance": 3, "radius": 2},
         {"lat": 9, "lon": 0, "cluster_no": 2, "distance": 1, "radius": 0},
     ]
