@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import dropwhile, pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,8 +13,8 @@ from scoreyard.llm.frames import Fields, text_udf, with_fields
 from scoreyard.llm.page_tree import HEADINGS, Block, parse_page
 
 # Elements that lay a page out, unlike paragraphs, headings and lists.
-_BOXES = frozenset("article center div main section table tbody td tr".split())
-# Density sums count this many times within an <article> or <main> element.
+_BOXES = frozenset("article body center div main section table tbody td tr".split())
+# Density sums count this many times within <article>, <main>, or the element with the title.
 _DECLARED_CONTENT_WEIGHT = 3.0
 # A further part of the article has at least this share of the best part's density sum.
 _MIN_PART_SHARE = 0.25
@@ -56,47 +57,56 @@ def composite_density(block: Block, page_link_share: float) -> float:
 
 
 def _article_parts(blocks: list[Block]) -> set[Block]:
-    """The subtree whose children's densities have the highest sum, and those that continue it.
+    """The box whose children's densities have the highest sum, and the blocks that continue it.
 
-    The lowest density on the path from that subtree to the body is the threshold. Every branch
-    beside the path that reaches it gives its own best subtree. Ties go to the outer, earlier block.
+    The lowest density on the path from that box to the body is the threshold that blocks beside the
+    path have to reach. Ties go to the outer, earlier block.
     """
     body = blocks[0]
     link_share = body.link_chars / max(body.chars, 1)
     density = {block: composite_density(block, link_share) for block in blocks}
     sums, best_within = _density_sums(blocks, density)
-    best = best_within[body]
-    if not sums[best]:
+    least_sum = _MIN_PART_SHARE * sums[best_within[body]]
+    if not least_sum:
         return set()
-    path = list(_path_to_body(best))
+    path = list(dropwhile(lambda block: block.tag not in _BOXES, _path_to_body(best_within[body])))
     if article := next((block for block in path if block.tag == "article"), None):
         return {article}
 
-    threshold = min(density[block] for block in path)
-    on_path, parts = set(path), {best}
-    for ancestor in path[1:]:
+    threshold, parts = min(density[block] for block in path), {path[0]}
+    for inner, outer in pairwise(path):
+        introduction = _from_title_to(inner)
         leads_into_part = False
-        for branch in reversed(ancestor.children):
-            part = best_within[branch]
-            if branch in on_path:
+        for branch in reversed(outer.children):
+            is_alike = branch.tag not in _BOXES or branch.css_class == inner.css_class
+            is_weighty = sums[best_within[branch]] >= least_sum
+            continues = branch in introduction or (is_alike and is_weighty)
+            if branch is inner:
                 leads_into_part = True
-            elif density[branch] >= threshold and sums[part] >= _MIN_PART_SHARE * sums[best]:
-                parts.add(part)
+            elif continues and density[branch] >= threshold:
+                parts.add(best_within[branch])
                 leads_into_part = True
-            elif leads_into_part and branch.tag in HEADINGS and density[branch]:
+            elif _is_heading(branch) and (leads_into_part or branch in introduction):
                 parts.add(branch)
             elif branch.chars:
                 leads_into_part = False
     return parts
 
 
+def _from_title_to(block: Block) -> set[Block]:
+    """The siblings from the page's title up to the block, if it has the title as a sibling."""
+    earlier = takewhile(lambda sibling: sibling is not block, block.parent.children)
+    return set(dropwhile(lambda sibling: sibling.tag != "h1", earlier))
+
+
 def _density_sums(
     blocks: list[Block], density: dict[Block, float]
 ) -> tuple[dict[Block, float], dict[Block, Block]]:
     """Each block's sum of its children's densities, and the block below it with the highest sum."""
     weight, sums, best_within = {None: 1.0}, {}, {}
     for block in blocks:
-        is_declared = block.tag in ("article", "main")
+        has_title = block.parent and any(child.tag == "h1" for child in block.children)
+        is_declared = has_title or block.tag in ("article", "main")
         weight[block] = _DECLARED_CONTENT_WEIGHT if is_declared else weight[block.parent]
     for block in reversed(blocks):
         sums[block] = weight[block] * sum(density[child] for child in block.children)
@@ -119,6 +129,10 @@ def _path_to_body(block: Block | None) -> Iterator[Block]:
         block = block.parent
 
 
+def _is_heading(block: Block) -> bool:
+    return block.tag in HEADINGS and block.link_chars < block.chars
+
+
 def _is_menu(block: Block) -> bool:
     return block.links >= _MENU_LINKS and block.link_chars >= _MENU_LINK_SHARE * block.chars
 

@@ -53,6 +53,7 @@ class Block:
     tag: str
     parent: Block | None
     is_furniture: bool = False
+    css_class: str | None = None
     text: str = ""
     children: list[Block] = field(default_factory=list)
     chars: int = 0
@@ -131,7 +132,7 @@ class _TreeBuilder(HTMLParser):
             while self._current.tag == "p" or self._current.tag in _ENDED_BY.get(tag, ()):
                 self._end_block()
             if tag not in _VOID:
-                self._current = Block(tag, self._current, is_furniture)
+                self._current = Block(tag, self._current, is_furniture, attributes.get("class"))
                 self.blocks.append(self._current)
                 self._open[tag] += 1
 

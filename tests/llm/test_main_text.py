@@ -39,6 +39,11 @@ LAYOUTS = {
     "form around the page": f'<form><div class="has-sidebar">{LINKS}<div><h1>Title</h1>{STORY}',
     "sections": f"{LINKS}<div><div><h1>Title</h1><p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1]}</div>"
     f"<div><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}</div></div>",
+    "meaningless names": f'<div class="x1">{REMARK}</div>{LINKS}'
+    f'<div class="x2"><h1>Title</h1>{STORY}</div>'
+    f'<div class="x3">{f"<div><a href=/u>Reader</a><p>{REMARK}</p></div>" * 9}</div>'
+    f'<div class="x4"><h3>About</h3><p>{REMARK}</p></div>',
+    "mostly a list": f"{LINKS}<div><p>Title<ul><li>{'<li>'.join(PARAGRAPHS)}</ul></div>",
     "line breaks": f"{LINKS}<div>Title<br>{'<br><br>'.join(PARAGRAPHS)}</div><div>Imprint</div>",
 }
 
@@ -49,6 +54,13 @@ def test_the_article_is_found_in_a_layout(layout):
     assert main_text(page) == f"Title {TEXT}"
 
 
+def test_a_lead_before_the_densest_box_belongs_to_it_and_a_box_of_another_kind_after_it_does_not():
+    boxes = [PARAGRAPHS[0], STORY * 3, PARAGRAPHS[2]]
+    named = "".join(f'<div class="x{n}">{content}</div>' for n, content in enumerate(boxes))
+    page = f"{LINKS}<div><h1>Title</h1>{named}</div>"
+    assert main_text(page) == " ".join(["Title", PARAGRAPHS[0], *PARAGRAPHS * 3])
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
