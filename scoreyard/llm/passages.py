@@ -5,8 +5,8 @@
 2. Confirm. The windows of the distinct candidates are counted. Those that recur form passages,
    which are cut into phrases of one window each.
 3. Locate. Each shard of the corpus compiles the phrases of the candidates that it nominated into an
-   automaton, and all its documents stream through that. A document meets one automaton of bounded
-   size, so the work grows in proportion to the corpus.
+   automaton, and all its documents stream through that. A document meets only its own shard's
+   phrases, so the work grows in proportion to the corpus.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ from scoreyard.llm.frames import MEGABYTE, count_parts, row_with, text_slices, w
 from scoreyard.llm.words import Words
 
 _RESULTS = "text string, n_words long, n_removed long, removed array<struct<start long, end long>>"
+# An automaton takes some 60 times the memory of its phrases, so a shard with more uses several.
+_AUTOMATON_BYTES = 2 * MEGABYTE
 # A candidate's row names at most this many shards, so one that is everywhere makes several rows.
 _SHARDS_PER_ROW = 1024
 _CANDIDATE_KEY = ["text_hash", "text_crc", "shard_range"]
@@ -56,8 +58,8 @@ def remove_repeated_passages(
 
     Words are compared exactly, whatever white space is between them. All occurrences go, the first
     one and overlapping ones in the same text too, so repeated rows remove each other. A text
-    shorter than the window keeps its words, and a null text becomes empty. An automaton takes
-    about 60 times the memory of the repeated text in its shard of `shard_bytes`.
+    shorter than the window keeps its words, and a null text becomes empty. A task holds a shard of
+    about `shard_bytes` of text at a time.
     """
     if window < 2:
         raise ValueError("a window has at least two words")
@@ -80,20 +82,19 @@ def remove_repeated_passages(
     return row_with(cleaned, *cleaned.columns[1:])
 
 
-def locate_phrases(words: Words, phrases: list[bytes], width: int) -> np.ndarray:
+def locate_phrases(words: Words, phrases: pa.BinaryArray, width: int) -> np.ndarray:
     """For each word, whether one of the phrases of `width` single-spaced words starts there."""
-    is_start = np.zeros(len(words), bool)
-    if not phrases:
-        return is_start
-    # Read as Latin-1, each byte is a character, so the automaton reports byte positions.
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for phrase in phrases:
-        automaton.add_word(f" {phrase.decode('latin-1')} ")
-    automaton.make_automaton()
+    # Read as Latin-1, each byte is a character, so an automaton reports byte positions.
     all_words = words.phrases(np.array([0]), len(words)).view(pa.binary())[0].as_py()
-    matches = automaton.iter(f" {all_words.decode('latin-1')} ")
-    first_bytes = np.fromiter((last + 1 - length for last, length in matches), np.int64)
-    is_start[np.searchsorted(bounds_of(words.ends - words.starts + 1), first_bytes)] = True
+    stream = f" {all_words.decode('latin-1')} "
+    word_starts, is_start = bounds_of(words.ends - words.starts + 1), np.zeros(len(words), bool)
+    for part in text_slices(phrases, _AUTOMATON_BYTES):
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for phrase in phrases[part].to_pylist():
+            automaton.add_word(f" {phrase.decode('latin-1')} ")
+        automaton.make_automaton()
+        matches = (last + 1 - length for last, length in automaton.iter(stream))
+        is_start[np.searchsorted(word_starts, np.fromiter(matches, np.int64))] = True
     return is_start & words.starts_window(width)
 
 
@@ -200,7 +201,7 @@ def _cut_phrases(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 def _remove_phrases(window: int, rows: pa.Table, found: pa.Table) -> pa.Table:
     words = _words_of(rows)
-    phrases = pc.list_flatten(found["phrases"]).unique().to_pylist()
+    phrases = pc.list_flatten(found["phrases"]).unique()
     is_removed = covered(locate_phrases(words, phrases, window), window)
     kept = np.flatnonzero(~is_removed)
     kept_bounds = np.searchsorted(kept, words.bounds)

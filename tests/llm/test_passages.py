@@ -71,9 +71,11 @@ def test_a_passage_in_a_third_of_the_documents(spark):
     assert_as_counted(documents(spark, texts), 35, shard_bytes=100)
 
 
-def test_the_automaton_matches_whole_words_within_one_text():
+@pytest.mark.parametrize("automaton_bytes", [1, 1000])
+def test_automata_match_whole_words_within_one_text(monkeypatch, automaton_bytes):
+    monkeypatch.setattr("scoreyard.llm.passages._AUTOMATON_BYTES", automaton_bytes)
     words = Words.of(pa.array(["xa b", "a\nb a", "b a bc", "é b"]))
-    found = locate_phrases(words, [b"a b", "é b".encode()], 2)
+    found = locate_phrases(words, pa.array(["a b", "é b"], pa.binary()), 2)
     assert found.nonzero()[0].tolist() == [2, 8]
 
 
