@@ -22,6 +22,8 @@ from scoreyard.operators.shaping import spread
 from scoreyard.sources.warehouse import table_path
 from scoreyard.storage.scratch import stored
 
+TOKENIZER = "byte_bpe_50k.json"
+
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """A table of the corpus."""
@@ -82,13 +84,9 @@ def documents_without_boilerplate(spark: SparkSession, tables: str) -> DataFrame
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Where each piece of every document lies in sequences of 2048 tokens."""
-    return packing_index(_documents(spark, tables))
-
-
-def packing_index(docs: DataFrame) -> DataFrame:
-    """Pack the documents, with a checksum in place of each piece's token ids."""
-    pieces = cut_into_pieces(docs, vocabulary_path("byte_bpe_50k.json")).select(
+    """Where each piece of every document lies in sequences of 2048 tokens, and its checksum."""
+    docs = _documents(spark, tables)
+    pieces = cut_into_pieces(docs, vocabulary_path(TOKENIZER)).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
     )
     return place_pieces(pieces, count_groups(docs))

@@ -88,4 +88,5 @@ def test_a_stage_takes_odd_rows_and_clashing_columns(spark, tables, name, stage)
 
 def test_the_pipeline_takes_an_empty_corpus(spark, tables, tmp_path):
     folder = write_corpus(tmp_path, tables, [], keep_documents=False)
-    assert corpus_pipeline.run(spark, folder).collect() == []
+    corpus_pipeline.main([folder, f"{folder}/sequences"])
+    assert spark.read.parquet(f"{folder}/sequences").collect() == []
