@@ -6,6 +6,9 @@ that holds `labels` and `benchmark`. All but the last return documents with the
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +16,12 @@ from scoreyard.llm.boilerplate import remove_boilerplate_lines
 from scoreyard.llm.contamination import flag_contaminated
 from scoreyard.llm.frames import whole_row
 from scoreyard.llm.near_duplicates import drop_near_duplicates
-from scoreyard.llm.queries import packing_index, read_table, toxicity_model
+from scoreyard.llm.packing import assemble_sequences, pack_documents
+from scoreyard.llm.queries import TOKENIZER, read_table, toxicity_model
+from scoreyard.llm.tokens import vocabulary_path
 from scoreyard.llm.toxicity import score_toxicity
 from scoreyard.operators.shaping import spread
+from scoreyard.session import build_session
 from scoreyard.storage.scratch import stored
 
 
@@ -47,8 +53,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a sequence of 2048. A document without text is one end token."""
-    return packing_index(docs)
+    """The pieces of sequences of 2048 tokens. A document without text is one end token."""
+    pieces = pack_documents(docs, vocabulary_path(TOKENIZER))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -66,3 +73,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, spread(docs), sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and write one row per training sequence."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args(arguments)
+    pieces = run(build_session("corpus pipeline"), args.tables)
+    assemble_sequences(pieces).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
