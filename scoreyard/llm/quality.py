@@ -15,6 +15,8 @@ from scoreyard.llm.tokens import vocabulary_path
 from scoreyard.operators.joins import broadcast_if_small
 from scoreyard.storage.scratch import pinned, stored
 
+Limit = Column | float | None
+
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_QUARTILE_RANGE = 1.349
 # The entropy of prose grows with its length up to about this many tokens.
@@ -23,7 +25,7 @@ _ENTROPY_HORIZON = 128
 
 @dataclass(frozen=True)
 class Band:
-    """A measure may stray from its group's median by `margin` at least.
+    """A measure may always stray from its group's median by `margin`, or by that share of it.
 
     `low` and `high` apply to documents whose group is too small to have a median. Where one is
     None, the measure has no limit on that side in any group.
@@ -37,15 +39,19 @@ class Band:
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A group's band reaches `deviations` robust standard deviations from its median."""
+    """A group's band reaches `deviations` robust standard deviations from its median.
+
+    The measures of short texts scatter more, so below `steady_words` the bands widen accordingly.
+    """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     deviations: float = 6.0
     min_group_size: int = 30
+    steady_words: int = 150
     bands: tuple[Band, ...] = (
-        Band("chars_per_token", margin=0.5, low=0.25, high=8.0),
-        Band("chars_per_multilingual_token", margin=0.5, low=0.25, high=8.0),
+        Band("chars_per_token", margin=0.15, low=0.25, high=8.0),
+        Band("chars_per_multilingual_token", margin=0.15, low=0.25, high=8.0),
         Band("byte_fallback_share", margin=0.1, low=None, high=0.9),
         Band("token_evenness", margin=0.15, low=0.5, high=None),
     )
@@ -69,9 +75,12 @@ def judge_quality(
         banded = banded.join(broadcast_if_small(bands, 512), group, "left")
     fixed = struct_of({band.measure: _limits(band.low, band.high) for band in rules.bands})
     limits = F.coalesce("by_language", "by_script", fixed)
+    steadiness = F.sqrt(F.least(F.col("n_words") / rules.steady_words, F.lit(1.0)))
 
     def name_if_outside(measure: str) -> Column:
-        value, band = F.col(measure), limits[measure]
+        band = limits[measure]
+        steadied = band["median"] + (F.col(measure) - band["median"]) * steadiness
+        value = F.coalesce(steadied, F.col(measure))
         return F.when((value < band["low"]) | (value > band["high"]), measure)
 
     outside = F.array_compact(F.array(*(name_if_outside(band.measure) for band in rules.bands)))
@@ -92,7 +101,7 @@ def measure_texts(docs: DataFrame, vocabularies: str | None = None) -> DataFrame
 
 
 def fit_bands(measured: DataFrame, group: list[str], rules: QualityRules) -> DataFrame:
-    """Each large enough group's `bands`: per measure, its `low` and `high` limit.
+    """Each large enough group's `bands`: per measure, its `low` and `high` limit and `median`.
 
     Quartiles are exact on values rounded to two decimals, so a task's state per group is a short
     histogram however many documents the group has.
@@ -100,12 +109,10 @@ def fit_bands(measured: DataFrame, group: list[str], rules: QualityRules) -> Dat
 
     def fitted(band: Band) -> Column:
         quartiles = F.percentile(F.rint(F.col(band.measure) * 100) / 100, [0.25, 0.5, 0.75])
-        deviation = (quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE
-        reach = F.greatest(rules.deviations * deviation, F.lit(band.margin))
-        return _limits(
-            None if band.low is None else quartiles[1] - reach,
-            None if band.high is None else quartiles[1] + reach,
-        )
+        median, deviation = quartiles[1], (quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE
+        reach = F.greatest(rules.deviations * deviation, band.margin * median, F.lit(band.margin))
+        low = None if band.low is None else median - reach
+        return _limits(low, None if band.high is None else median + reach, median)
 
     bands = struct_of({band.measure: fitted(band) for band in rules.bands})
     return (
@@ -123,5 +130,6 @@ def _fails(rules: QualityRules) -> Column:
     return (n_words < rules.min_words) | repeats_itself
 
 
-def _limits(low: Column | float | None, high: Column | float | None) -> Column:
-    return struct_of({"low": F.lit(low).cast("double"), "high": F.lit(high).cast("double")})
+def _limits(low: Limit, high: Limit, median: Limit = None) -> Column:
+    values = {"low": low, "high": high, "median": median}
+    return struct_of({name: F.lit(value).cast("double") for name, value in values.items()})
