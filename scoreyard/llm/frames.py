@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import TypeVar
 
@@ -28,6 +29,7 @@ MEGABYTE = 1 << 20
 # A key is hot from this many rows on. A key outside the hottest has under 0.01% of all rows.
 _HOT_KEY_ROWS = 200
 _MAX_HOT_KEYS = 10_000
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_slices(texts: pa.Array, n_bytes: int = MEGABYTE) -> Iterator[slice]:
@@ -117,6 +119,17 @@ def count_below(ascending: Column, value: Column) -> Column:
     return F.aggregate(F.sequence(top_bit, F.lit(0), F.lit(-1)), F.lit(0), advance)
 
 
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files at its end, not at a later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _unused_name() -> str:
     return f"result_{uuid.uuid4().hex}"
 

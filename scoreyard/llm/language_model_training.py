@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreyard.llm.arrays import narrowed
-from scoreyard.llm.frames import MEGABYTE, text_slices
+from scoreyard.llm.frames import MEGABYTE, dropping_shuffle_files, text_slices
 from scoreyard.llm.hash_tables import HashTable, MappedTable
 from scoreyard.llm.language_model import (
     N_RESERVED_IDS,
@@ -40,7 +40,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def fit_language_model(
-    docs: DataFrame, order: int = 3, folder: str | None = None, shard_size: int = 1_000_000
+    docs: DataFrame, order: int = 3, folder: str | None = None, shard_size: int = 2_000_000
 ) -> LanguageModel:
     """Learn from all texts, and save the model in a new `folder` that all executors share.
 
@@ -56,8 +56,7 @@ def fit_language_model(
     prefix = f"{folder}/{uuid.uuid4().hex}"
     texts = docs.select(F.col("text").cast("string"))
 
-    counted = texts.mapInArrow(_count_words, "word long, count long")
-    words = stored(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    words = _word_counts(texts)
     n_distinct, n_words = words.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
     vocabulary = HashTable(f"{prefix}-words", n_distinct // shard_size + 1)
     _write_vocabulary(words, vocabulary)
@@ -90,10 +89,17 @@ def estimate_discounts(*n_with_count: int) -> list[float]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _count_words(batches: Batches) -> Batches:
-    for words in _words_in(batches):
-        hashes, counts = np.unique(words.hashes(), return_counts=True)
-        yield pa.record_batch([hashes.view(np.int64), counts], schema=_WORD_COUNTS)
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """The hash of each `word` and its `count`, stored."""
+
+    def count(batches: Batches) -> Batches:
+        for words in _words_in(batches):
+            hashes, counts = np.unique(words.hashes(), return_counts=True)
+            yield pa.record_batch([hashes.view(np.int64), counts], schema=_WORD_COUNTS)
+
+    by_batch = texts.mapInArrow(count, "word long, count long")
+    with dropping_shuffle_files(texts.sparkSession):
+        return stored(by_batch.groupBy("word").agg(F.sum("count").alias("count")))
 
 
 def _write_vocabulary(words: DataFrame, table: HashTable) -> None:
@@ -120,7 +126,8 @@ def _write_ngrams(texts: DataFrame, vocabulary: HashTable, tables: list[HashTabl
     for n, table in reversed(list(enumerate(tables, start=1))):
         shards = blocks.repartitionById(table.n_shards, "shard")
         blocks = shards.mapInArrow(partial(_sum_shard, table, n, n == order), BLOCKS)
-    blocks.count()
+    with dropping_shuffle_files(texts.sparkSession):
+        blocks.count()
     for table in tables:
         table.share_with_workers(texts.sparkSession)
 
