@@ -58,7 +58,8 @@ def test_held_out_records_have_no_effect_on_the_saved_model(spark, tmp_path):
     def train(name, uses):
         lines = numbered_lines(spark, [f",1,2,{n % 5},{use}" for n, use in enumerate(uses)])
         slot = f"{tmp_path}/{name}/model"
-        scored = energy.train_use_model(lines, slot, f"{tmp_path}/{name}", Boosting(n_trees=2))
+        two_trees = replace(energy.NEW_MODEL, n_trees=2)
+        scored = energy.train_use_model(lines, slot, f"{tmp_path}/{name}", two_trees)
         return values(scored.orderBy("line_id"), "split"), load_model(spark, slot)
 
     splits, model = train("first", range(40))
