@@ -105,9 +105,10 @@ def merge_posting_lists(
     for doc in np.flatnonzero(segment_sums(n_earlier, key_bounds)):
         lists = slice(key_bounds[doc], key_bounds[doc + 1])
         others = np.flatnonzero(np.bincount(posted[ranges(list_starts[lists], n_earlier[lists])]))
-        others = others[components[others] != components[doc]]
+        others = others[(components[others] != components[doc]) & comparer.may_match(doc, others)]
         matches = np.count_nonzero(signatures[others] == signatures[doc], axis=1)
         others = others[np.argsort(-matches)][: np.count_nonzero(matches >= min_matches)]
+        # The best candidate goes first, since joining its component usually settles most others.
         for batch in (others[:1], others[1:]):
             batch = batch[components[batch] != components[doc]]
             if len(batch) and len(linked := batch[comparer.are_similar(doc, batch)]):
@@ -123,11 +124,19 @@ class _SetComparer:
         self._bounds, self._sizes, self._percent = sets.bounds, sets.sizes, percent
         self._shingles = pa.array(sets.values).dictionary_encode().indices.to_numpy()
         self._is_marked = np.zeros(len(self._shingles), bool)
+        self._n_common = segment_sums(np.bincount(self._shingles)[self._shingles] > 1, sets.bounds)
+
+    def may_match(self, doc: int, others: np.ndarray) -> np.ndarray:
+        """Two sets can only share shingles that are in more than one set."""
+        return self._suffices(np.minimum(self._n_common[doc], self._n_common[others]), doc, others)
 
     def are_similar(self, doc: int, others: np.ndarray) -> np.ndarray:
+        """Whether each of the other sets reaches the threshold with this one."""
         own, sizes = self._shingles[self._bounds[doc] : self._bounds[doc + 1]], self._sizes[others]
         self._is_marked[own] = True
         is_shared = self._is_marked[self._shingles[ranges(self._bounds[others], sizes)]]
         self._is_marked[own] = False
-        shared = segment_sums(is_shared, bounds_of(sizes))
-        return 100 * shared >= self._percent * (len(own) + sizes - shared)
+        return self._suffices(segment_sums(is_shared, bounds_of(sizes)), doc, others)
+
+    def _suffices(self, shared: np.ndarray, doc: int, others: np.ndarray) -> np.ndarray:
+        return 100 * shared >= self._percent * (self._sizes[doc] + self._sizes[others] - shared)
