@@ -43,6 +43,8 @@ _FURNITURE_WORDS = frozenset(
     " widget".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# The standard parser raises an error on a character reference with thousands of digits.
+_BEYOND_UNICODE = re.compile(r"&#\d{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -64,10 +66,7 @@ class Block:
 
 def parse_page(html: str) -> list[Block]:
     """The page's blocks in page order, starting with its body, less the declared furniture."""
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    blocks = _without_furniture(builder.blocks)
+    blocks = _without_furniture(_TreeBuilder().read(html))
     for block in reversed(blocks[1:]):
         parent = block.parent
         parent.chars += block.chars
@@ -104,8 +103,8 @@ class _TreeBuilder(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        self.blocks = [Block("body", None)]
-        self._current = self.blocks[0]
+        self._blocks = [Block("body", None)]
+        self._current = self._blocks[0]
         self._open: Counter[str] = Counter()
         self._muted_by, self._muted_depth = "", 0
         self._link_block: Block | None = None  # where the open link started, if there is one
@@ -113,6 +112,12 @@ class _TreeBuilder(HTMLParser):
         self._link_text: list[str] = []
         self._tags = self._links = 0
 
+    def read(self, html: str) -> list[Block]:
+        """All blocks of a page. The space ends its last text, but not a tag that is cut off."""
+        self.feed(_BEYOND_UNICODE.sub("\N{REPLACEMENT CHARACTER}", html) + " ")
+        self._end_text()
+        return self._blocks
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._stays_muted(tag, depth_change=1) or tag in _PAGE:
             return
@@ -133,7 +138,7 @@ class _TreeBuilder(HTMLParser):
                 self._end_block()
             if tag not in _VOID:
                 self._current = Block(tag, self._current, is_furniture, attributes.get("class"))
-                self.blocks.append(self._current)
+                self._blocks.append(self._current)
                 self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -158,10 +163,6 @@ class _TreeBuilder(HTMLParser):
         """Read `<![...>` as a comment, where the standard parser would raise an error."""
         return self.parse_bogus_comment(i)
 
-    def close(self) -> None:
-        super().close()
-        self._end_text()
-
     def _stays_muted(self, tag: str, depth_change: int) -> bool:
         """Whether the tag belongs to a skipped element. A block's tag ends a skipped inline one."""
         if not self._muted_depth:
@@ -187,7 +188,7 @@ class _TreeBuilder(HTMLParser):
     def _end_text(self) -> None:
         if self._text and (text := _one_line(self._text)):
             counts = {"link_chars": len(_one_line(self._link_text)), "links": self._links}
-            self.blocks.append(
+            self._blocks.append(
                 Block("", self._current, text=text, chars=len(text), tags=self._tags, **counts)
             )
         else:

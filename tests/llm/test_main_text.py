@@ -67,7 +67,10 @@ def test_a_lead_before_the_densest_box_belongs_to_it_and_a_box_of_another_kind_a
         ("<p>a &amp; b &lt;c&gt; &#233;&#x1F642; &amp;lt;</p>", "a & b <c> é🙂 &lt;"),
         ("<p> in<b>side</b>\n\ta <a href=x>link</a>&nbsp;here </p>", "inside a link here"),
         ("<div>before<p>within</p>after<hr>last</div>", "before within after last"),
-        ("no markup", "no markup"),
+        ("no markup & more", "no markup & more"),
+        ('<p>cut off</p><a href="/x', "cut off"),
+        pytest.param("<p>text" + "<a href=x " * 50_000, "text", id="endless tag"),
+        pytest.param(f"<p>&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}", id="endless reference"),
         ("<p>a<!-- <p>b</p> -->c<![odd]>", "ac"),
         (f"<nav>{LINKS}</nav><footer>Imprint</footer>", ""),
         (LINKS, ""),
