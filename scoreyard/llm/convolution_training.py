@@ -5,17 +5,29 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from scoreyard.llm.arrays import mix, owners
+from scoreyard.llm.arrays import mix, owners, run_bounds
 from scoreyard.llm.convolution import Encoded, TextCnn, sigmoid, word_features
 
 # Texts without the label that every feature is assumed to occur in, so that rare ones count little.
 _PRIOR_TEXTS = 1.0
 _CUE_ITERATIONS = 30
 
+# Batches of texts with their labels.
+Parts = list[tuple[pa.Array, np.ndarray]]
+
+
+class _Pairs(NamedTuple):
+    """The numbers of a feature and of a text that has it, and how often it does."""
+
+    feature: np.ndarray
+    text: np.ndarray
+    uses: np.ndarray
+
 
 @dataclass(frozen=True)
 class CnnRecipe:
@@ -109,28 +121,14 @@ def _random_model(recipe: CnnRecipe, random: np.random.Generator) -> TextCnn:
     )
 
 
-def _start_from_cues(
-    model: TextCnn, parts: list[tuple[pa.Array, np.ndarray]], random: np.random.Generator
-) -> None:
+def _start_from_cues(model: TextCnn, parts: Parts, random: np.random.Generator) -> None:
     """Give buckets to the features of two or more texts, with their strength as first dimension.
 
     Max pooling passes a gradient to one window per filter, so from a random start the network would
     memorise long texts before it found the rare word that matters in each.
     """
-    seen, positive, text_numbers, n_texts = [], [], [], 0
-    for texts, labels in parts:
-        features, bounds = word_features(texts)
-        text = np.tile(owners(bounds), len(features))
-        _, once = np.unique(features.ravel() + mix(text.view(np.uint64)), return_index=True)
-        seen.append(features.ravel()[once])
-        is_positive = labels[text[once]] == 1
-        positive.append(seen[-1][is_positive])
-        text_numbers.append(n_texts + text[once][is_positive])
-        n_texts += len(texts)
-    features, frequencies = np.unique(np.concatenate(seen), return_counts=True)
-    cues = np.searchsorted(features, np.concatenate(positive))
-    strengths = _cue_strengths(cues, np.concatenate(text_numbers), frequencies)
-
+    features, frequencies, pairs = _count_features(parts)
+    strengths = _cue_strengths(pairs, frequencies)
     ranked = np.lexsort((-frequencies, -strengths.round(2)))
     ranked = ranked[frequencies[ranked] > 1]
     buckets, first = np.unique(model.buckets(features[ranked]), return_index=True)
@@ -140,16 +138,34 @@ def _start_from_cues(
     model.filters[0][0, 0, 0], model.weights[0] = 3.0, 3.0
 
 
-def _cue_strengths(cues: np.ndarray, texts: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-    """The chance that each feature alone causes label 1: a noisy-or model, fitted by EM.
+def _count_features(parts: Parts) -> tuple[np.ndarray, np.ndarray, _Pairs]:
+    """The sorted features, how many texts have each, and their pairs with the texts of label 1."""
+    seen, positive, n_texts = [], [], 0
+    for texts, labels in parts:
+        features, bounds = word_features(texts)
+        text = np.tile(owners(bounds), len(features))
+        pair_keys = features.ravel() + mix(text.view(np.uint64))
+        _, once, uses = np.unique(pair_keys, return_index=True, return_counts=True)
+        seen.append(features.ravel()[once])
+        has_label = labels[text[once]] == 1
+        positive.append((seen[-1][has_label], n_texts + text[once][has_label], uses[has_label]))
+        n_texts += len(texts)
+    seen = np.concatenate(seen)
+    seen.sort()
+    runs = run_bounds(seen)
+    features, (cues, *others) = seen[runs[:-1]], map(np.concatenate, zip(*positive))
+    return features, np.diff(runs), _Pairs(np.searchsorted(features, cues), *others)
+
 
-    `cues` and `texts` pair each feature with the texts of label 1 that have it.
-    """
+def _cue_strengths(pairs: _Pairs, frequencies: np.ndarray) -> np.ndarray:
+    """The chance that one use of each feature causes label 1: a noisy-or model, fitted by EM."""
     strengths = np.full(len(frequencies), 1e-3)
     for _ in range(_CUE_ITERATIONS):
-        explained = -np.expm1(np.bincount(texts, np.log1p(-strengths[cues])))
-        credit = np.bincount(cues, strengths[cues] / explained[texts], len(frequencies))
-        strengths = credit / (frequencies + _PRIOR_TEXTS)
+        log_failures = pairs.uses * np.log1p(-strengths[pairs.feature])
+        explained = -np.expm1(np.bincount(pairs.text, log_failures))
+        credit = -np.expm1(log_failures) / explained[pairs.text]
+        strengths = np.bincount(pairs.feature, credit, len(frequencies))
+        strengths = strengths / (frequencies + _PRIOR_TEXTS)
     return strengths
 
 
