@@ -46,7 +46,9 @@ class CnnRecipe:
     seed: int = 0
 
 
-def fit_text_cnn(texts: pa.Array, labels: np.ndarray, recipe: CnnRecipe = CnnRecipe()) -> TextCnn:
+def fit_text_cnn(
+    texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, recipe: CnnRecipe = CnnRecipe()
+) -> TextCnn:
     """Minimise the log loss on texts in random order, with labels 0 and 1.
 
     Without texts of both labels, the model scores every text as the one label that there is, or 0.

@@ -36,7 +36,9 @@ def text_slices(texts: pa.Array, n_bytes: int = MEGABYTE) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about `n_bytes`, which bounds a task's memory."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     cuts = run_bounds((np.cumsum(sizes) - sizes) // n_bytes)
-    return (slice(start, end) for start, end in pairwise(cuts.tolist()))
+    yield from (slice(start, end) for start, end in pairwise(cuts.tolist()))
+    # Workers outlive their tasks, and Arrow would hold on to what the slices needed.
+    pa.default_memory_pool().release_unused()
 
 
 def text_udf(
@@ -64,7 +66,7 @@ def text_udf(
 def shipped(spark: SparkSession, value: T) -> Callable[[], T]:
     """Broadcast an object of bounded size, compressed and with its class; returns its loader."""
     shared = spark.sparkContext.broadcast(zstandard.compress(cloudpickle.dumps(value)))
-    return lambda: cloudpickle.loads(zstandard.decompress(shared.value))
+    return lambda: cloudpickle.load(zstandard.ZstdDecompressor().stream_reader(shared.value))
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:

@@ -18,7 +18,7 @@ import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer, pre_tokenizers
 
-from scoreyard.llm.arrays import as_strings, bounds_of, ranges
+from scoreyard.llm.arrays import as_lists, as_strings, bounds_of
 from scoreyard.llm.words import is_among, utf8_bytes
 
 # How byte-level BPE vocabularies split a text before merging.
@@ -49,8 +49,8 @@ class Tokens:
 
     def concatenated(self, chosen: np.ndarray, bounds: np.ndarray) -> Tokens:
         """For each segment of the chosen string numbers, those strings' tokens in order."""
-        counts = np.diff(self.bounds)[chosen]
-        return Tokens(self.ids[ranges(self.bounds[chosen], counts)], bounds_of(counts)[bounds])
+        lists = as_lists(self.ids, self.bounds).take(chosen)
+        return Tokens(lists.values.to_numpy(), lists.offsets.to_numpy()[bounds].astype(np.int64))
 
 
 class ByteLevelTokenizer:
@@ -92,7 +92,8 @@ class ByteLevelTokenizer:
         starts_call[::_CHUNKS_PER_CALL] = True
         runs = as_strings(data, np.append(starts[starts_call], len(data))).to_pylist()
         encode = self._tokenizer.encode_batch_fast
-        ids = Tokens.of([encode([run], add_special_tokens=False)[0].ids for run in runs]).ids
+        id_lists = (encode([run], add_special_tokens=False)[0].ids for run in runs)
+        ids = np.fromiter(chain.from_iterable(id_lists), np.uint32)
         return Tokens(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
 

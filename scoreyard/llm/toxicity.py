@@ -66,9 +66,8 @@ def fit_toxicity(
         )
     )
     drawn = F.broadcast(_draw_sample(labelled, recipe))
-    sample = labelled.join(drawn, "draw").select("draw", "text", "toxic").distinct().toArrow()
-    _, examples, toxic = (column.combine_chunks() for column in sample.sort_by("draw").columns)
-    network = fit_text_cnn(examples, toxic.to_numpy(), recipe.network)
+    network = _fit_network(labelled.join(drawn, "draw"), recipe.network)
+    pa.default_memory_pool().release_unused()
 
     unseen = _with_scores(spread(labelled).join(drawn, "draw", "anti"), network)
     thresholds = calibrate_thresholds(unseen, recipe.min_calibration)
@@ -140,6 +139,11 @@ def _draw_sample(labelled: DataFrame, recipe: ToxicityRecipe) -> DataFrame:
     return small_table(labelled.sparkSession, fitting, "draw long")
 
 
+def _fit_network(sample: DataFrame, recipe: CnnRecipe) -> TextCnn:
+    examples = sample.select("draw", "text", "toxic").distinct().orderBy("draw").toArrow()
+    return fit_text_cnn(examples["text"], examples["toxic"].to_numpy(), recipe)
+
+
 def _with_scores(docs: DataFrame, network: TextCnn) -> DataFrame:
     """The network's size is fixed by its recipe: 40 MB by default, mostly zeros."""
     load = shipped(docs.sparkSession, network)

@@ -23,6 +23,8 @@ _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 def utf8_bytes(texts: pa.Array, ending: str = "") -> tuple[bytes, np.ndarray]:
     """The bytes of all texts, each followed by `ending`, and their bounds. Null is empty."""
     ended = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), ending, "")
+    if isinstance(ended, pa.ChunkedArray):
+        ended = ended.combine_chunks()
     bounds = bounds_of(pc.binary_length(ended).to_numpy())
     return (ended.buffers()[2][: bounds[-1]].to_pybytes() if bounds[-1] else b""), bounds
 
