@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreyard.llm.frames import look_up
-from scoreyard.storage.scratch import pinned
+from scoreyard.llm.frames import compacted, look_up
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,12 +16,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     pairs = links.toDF("one", "other").where(F.col("one") != F.col("other"))
     ordered = (F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
-    edges = pinned(pairs.select(*ordered).distinct())
+    edges = compacted(pairs.select(*ordered).distinct())
     while True:
-        nodes = pinned(_nodes(edges))
+        nodes = compacted(_nodes(edges))
         if nodes.where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
             return edges.toDF("doc_id", "component_id")
-        edges = pinned(_small_star(pinned(_large_star(edges, nodes))))
+        edges = compacted(_small_star(compacted(_large_star(edges, nodes))))
 
 
 def _nodes(edges: DataFrame) -> DataFrame:

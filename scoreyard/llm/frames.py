@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from scoreyard.llm.arrays import run_bounds
+from scoreyard.storage.scratch import pinned
 
 T = TypeVar("T")
 Fields = Mapping[str, np.ndarray | pa.Array | list]
@@ -99,6 +100,16 @@ def count_parts(rows: DataFrame, amount: Column, per_part: int) -> int:
     return max(1, math.ceil(total(rows, amount) / per_part))
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """Pin narrow rows in even parts, fewer than a shuffle of texts needs but one per core at least.
+
+    An iterative job would otherwise write a tiny file per shuffle partition in every step.
+    """
+    spark = rows.sparkSession
+    for_texts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return pinned(rows.repartition(max(spark.sparkContext.defaultParallelism, for_texts // 16)))
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
     """Inner join with a table of one narrow row per key, whose column `uses` counts its matches.
 

@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from scoreyard.llm.arrays import as_lists
 from scoreyard.llm.components import connected_components
-from scoreyard.llm.frames import Fields, count_parts, look_up, text_udf, whole_row
+from scoreyard.llm.frames import Fields, compacted, count_parts, look_up, text_udf, whole_row
 from scoreyard.llm.minhash import ShingleSets, Similarity, merge_posting_lists
 from scoreyard.operators.joins import broadcast_if_small
 from scoreyard.operators.ordering import latest_per_key
-from scoreyard.storage.scratch import pinned, stored
+from scoreyard.storage.scratch import stored
 
 _SKETCH = "n_shingles long, digest binary, signature array<long>"
 # A document weighs its shingles plus this, which bounds the documents in a block as well.
@@ -57,15 +57,15 @@ def near_duplicate_components(
             *(F.any_value(name).alias(name) for name in ("n_shingles", "signature")),
         )
     )
-    members = _with_texts(pinned(_deal_into_cells(_prefixes(sets, similarity), block_weight)), docs)
-    components = _link_cells(members, similarity, block_weight)
+    members = compacted(_deal_into_cells(_prefixes(sets, similarity), block_weight))
+    components = _link_cells(_with_texts(members, docs), similarity, block_weight)
 
     by_digest = sets.join(components, "doc_id", "left").select(
         "digest", "copies", F.coalesce("component_id", "doc_id").alias("component_id")
     )
     rows = sketches.drop("signature")
     return (
-        look_up(rows.where(can_link), pinned(by_digest), "digest", uses="copies")
+        look_up(rows.where(can_link), compacted(by_digest), "digest", uses="copies")
         .select("doc_id", "n_shingles", "component_id")
         .union(rows.where(~can_link).select("doc_id", "n_shingles", "doc_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -74,7 +74,7 @@ def near_duplicate_components(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The kept documents with all their columns. Of rows that repeat an id, one stays."""
-    doubled = pinned(
+    doubled = compacted(
         near_duplicate_components(docs, similarity)
         .groupBy("doc_id")
         .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
@@ -104,12 +104,12 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     Keys that nobody shares are the rarest. They use up places in the prefix, but need no list.
     """
     postings = sets.select("doc_id", "n_shingles", F.explode("signature").alias("key"))
-    shared = pinned(
+    shared = compacted(
         postings.groupBy("key").agg(F.count("*").alias("n_posted")).where(F.col("n_posted") > 1)
     )
     rarest_first = F.sort_array(F.collect_list(F.struct("n_posted", "key")))["key"]
     n_shared = F.array_size("keys")
-    return pinned(
+    return compacted(
         look_up(postings, shared, "key", uses="n_posted")
         .groupBy("doc_id", "n_shingles")
         .agg(rarest_first.alias("keys"))
@@ -150,7 +150,7 @@ def _with_texts(members: DataFrame, docs: DataFrame) -> DataFrame:
 def _link_cells(members: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
     """The components over all cells: `doc_id` and `component_id`."""
     n_blocks = F.ceil(F.sum("weight") / block_weight).alias("n_blocks")
-    cells = pinned(members.groupBy("cell").agg(n_blocks, F.count("*").alias("n_members")))
+    cells = compacted(members.groupBy("cell").agg(n_blocks, F.count("*").alias("n_members")))
     sized = look_up(members, cells, "cell", uses="n_members")
     around_hub = sized.withColumns(
         {"component_id": F.col("doc_id"), "block": _one_of("n_blocks"), "n_open": F.lit(1)}
@@ -181,7 +181,8 @@ def _set_largest_component_apart(members: DataFrame, block_weight: int) -> DataF
     )
     is_open, n_open = F.col("component_id") != F.col("largest"), F.col("n_open")
     block = F.when(is_open, _one_of("n_open")).otherwise(n_open + _one_of("n_settled"))
-    return look_up(members, pinned(cells.where(n_open > 0)), "cell", uses="n_members").withColumns(
+    unsettled = compacted(cells.where(n_open > 0))
+    return look_up(members, unsettled, "cell", uses="n_members").withColumns(
         {"block": block, "n_blocks": n_open + F.col("n_settled")}
     )
 
