@@ -79,7 +79,7 @@ def parse_page(html: str) -> list[Block]:
 
 
 def _without_furniture(blocks: list[Block]) -> list[Block]:
-    """An element that holds the title and most of the text wraps the page, whatever its name."""
+    """With the title in it, an article or an element with most of the text stays under any name."""
     chars, titled = Counter(), set()
     for block in reversed(blocks[1:]):
         chars[block.parent] += chars[block] + block.chars
@@ -87,8 +87,8 @@ def _without_furniture(blocks: list[Block]) -> list[Block]:
             titled.add(block.parent)
     kept = {blocks[0]: None}
     for block in blocks[1:]:
-        wraps_page = block in titled and 2 * chars[block] > chars[blocks[0]]
-        if block.parent in kept and (not block.is_furniture or wraps_page):
+        is_central = block.tag in ("article", "main") or 2 * chars[block] > chars[blocks[0]]
+        if block.parent in kept and (not block.is_furniture or (block in titled and is_central)):
             kept[block] = None
     return list(kept)
 
@@ -182,8 +182,10 @@ class _TreeBuilder(HTMLParser):
             if not (self._open["pre"] and tag in _INLINE):
                 names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
                 marks |= {word.lower() for word in _NAME_WORD.findall(names)} & _FURNITURE_WORDS
-        # An article's own header holds its title.
-        return bool(marks - {"header"} if self._open["article"] else marks)
+        if not self._open["article"]:
+            return bool(marks)
+        # Within an article, a header holds its title, and another article is a comment or a teaser.
+        return tag == "article" or bool(marks - {"header"})
 
     def _end_text(self) -> None:
         if self._text and (text := _one_line(self._text)):

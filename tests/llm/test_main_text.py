@@ -43,6 +43,8 @@ LAYOUTS = {
     f'<div class="x2"><h1>Title</h1>{STORY}</div>'
     f'<div class="x3">{f"<div><a href=/u>Reader</a><p>{REMARK}</p></div>" * 9}</div>'
     f'<div class="x4"><h3>About</h3><p>{REMARK}</p></div>',
+    "nested articles": f'<article class="has-comments"><h1>Title</h1>{STORY}'
+    f"<article><p>{REMARK}</p></article></article><aside>{REMARK * 9}</aside>",
     "mostly a list": f"{LINKS}<div><p>Title<ul><li>{'<li>'.join(PARAGRAPHS)}</ul></div>",
     "line breaks": f"{LINKS}<div>Title<br>{'<br><br>'.join(PARAGRAPHS)}</div><div>Imprint</div>",
 }
