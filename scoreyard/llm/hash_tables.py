@@ -47,7 +47,9 @@ class HashTable:
         10 ** 8. The file appears whole or not at all, so a task may be run again.
         """
         batch = _as_batch(hashes, counts, np.dtype(kind))
-        file_system, folder = fs.FileSystem.from_uri(quote(self.folder, safe=":/@"))
+        # Arrow knows Hadoop's s3a by its plain name.
+        uri = quote(self.folder.replace("s3a://", "s3://", 1), safe=":/@")
+        file_system, folder = fs.FileSystem.from_uri(uri)
         file_system.create_dir(folder)
         draft = f"{folder}/draft-{uuid.uuid4().hex}"
         with file_system.open_output_stream(draft) as sink:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -131,6 +133,16 @@ def test_a_table_finds_its_hashes_and_no_others(tmp_path):
     assert len(list(tmp_path.iterdir())) == 3
 
 
+def test_a_table_in_a_remote_store_is_mapped_from_sparks_copy(spark, tmp_path):
+    docs = documents(spark, list(map(chain_text, range(5))))
+    model = fit_language_model(docs, order=1, folder=f"{tmp_path}/model")
+    mount = ("fs.viewfs.mounttable.remote.link./models", (tmp_path / "model").as_uri())
+    spark._jsc.hadoopConfiguration().set(*mount)
+    remote = HashTable(f"viewfs://remote/models/{Path(model.ngrams[0].folder).name}", 1)
+    scored = score_texts(docs, replace(model, ngrams=[remote]))
+    assert by_id(scored) == by_id(score_texts(docs, model))
+
+
 def test_blocks_keep_large_ids_and_counts():
     draw = np.random.default_rng(0)
     columns = [draw.integers(0, 1 << bits, 5000, np.uint64) for bits in (39, 3, 50, 1)]
