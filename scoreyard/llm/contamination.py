@@ -68,7 +68,10 @@ def flag_contaminated(
 ) -> DataFrame:
     """Add `contaminated`, the number `n_items` of items found, and the lowest as `first_item_id`.
 
-    See `benchmark_overlaps` for what counts. An empty benchmark flags nothing.
+    See `benchmark_overlaps` for what counts. Texts of any length are searched whole, and null and
+    empty ones are clean. Every row gets its own verdict, also if it is repeated or its id is null.
+    An empty benchmark flags nothing, and no rows give no rows. Other columns pass through, but for
+    any named like the results.
     """
     found = pinned(
         benchmark_overlaps(docs, benchmark, seeds)

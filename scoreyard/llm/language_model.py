@@ -62,6 +62,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Tokens are the words with A to Z in lower case, and then one end; a null or empty text is the
     end alone. `score` is the text's log10 probability, and `base_score` that under smoothed word
     frequencies. All unknown words are one token, which has some probability in every context.
+
+    Texts of any length are scored whole. Repeated rows score alike, ids play no part, and no rows
+    give no rows. Other columns pass through, but for any named like the results.
     """
     for table in (model.vocabulary, *model.ngrams):
         table.share_with_workers(docs.sparkSession)

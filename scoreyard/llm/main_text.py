@@ -26,7 +26,9 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add each page's article as `text`, and its length in code points as `n_chars`.
 
     The text is empty for a null page and for one without an article. Broken markup is read as far
-    as it goes, at any length and depth. Pages are independent, so nothing is shuffled.
+    as it goes, at any length and depth. Of equally dense parts the earlier one leads. Pages are
+    independent, so nothing is shuffled, repeated rows stay, and no rows give no rows. Other columns
+    pass through, null or not, but for any named like the results.
     """
     extract = text_udf(lambda: _extract_batch, "text string, n_chars long")
     return with_fields(pages, extract(html))

@@ -43,7 +43,8 @@ def near_duplicate_components(
     `component_id` is the lowest id that links between near duplicates reach, and that document is
     the one `kept`. Words are split at white space, with A to Z in lower case. A pair at exactly the
     threshold is linked. A document without words or without an id is linked with nothing, and is
-    kept. Rows with the same id are taken to be one document. Other columns are left out.
+    kept. Rows with the same id are taken to be one document. Texts of any length are compared
+    whole, and no rows give no rows. Other columns are left out, so their names can't clash.
     """
     sketch = text_udf(lambda: partial(_sketch, similarity), _SKETCH)
     sketches = stored(docs.select(F.col("doc_id").cast("long"), F.inline(F.array(sketch("text")))))

@@ -49,7 +49,12 @@ class Packing:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Packing()) -> DataFrame:
-    """One row per piece, with the columns of `cut_into_pieces` and of `place_pieces`."""
+    """One row per piece, with the columns of `cut_into_pieces` and of `place_pieces`.
+
+    A null or empty text is the end id alone, and a long one fills as many sequences as it needs.
+    Every row is packed, also if it is repeated or its id is null, and no rows give no rows. Pieces
+    of one class are placed in the order of their ids. Other columns are left out.
+    """
     pieces = cut_into_pieces(docs, tokenizer_path, packing)
     return place_pieces(pieces, count_groups(docs, packing), packing)
 
@@ -64,8 +69,7 @@ def cut_into_pieces(
 ) -> DataFrame:
     """Tokenise and cut the documents: `doc_id`, `start`, `length`, `doc_tokens` and `ids`.
 
-    `ids` holds little-endian 32-bit integers. A null or empty text has the end id alone. Every row
-    is packed, also if it is repeated or its id is null. Other columns are left out.
+    `ids` holds little-endian 32-bit integers. `start` counts the document's ids before the piece.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -58,8 +58,9 @@ def remove_repeated_passages(
 
     Words are compared exactly, whatever white space is between them. All occurrences go, the first
     one and overlapping ones in the same text too, so repeated rows remove each other. A text
-    shorter than the window keeps its words, and a null text becomes empty. A task holds a shard of
-    about `shard_bytes` of text at a time.
+    shorter than the window keeps its words, and a null text becomes empty. Ids may be null, and no
+    rows give no rows. Other columns pass through, but for any named like the results. A task holds
+    a shard of about `shard_bytes` at a time, or one longer text whole.
     """
     if window < 2:
         raise ValueError("a window has at least two words")

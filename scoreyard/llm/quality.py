@@ -66,7 +66,8 @@ def judge_quality(
     texts do. `outside` names the measures beyond their band; a value on the edge is within it.
     The bands are those of its language in its script, else those of its script, else fixed ones.
     They come from all documents that pass the base rules, repeated rows included. A null language
-    has no bands of its own. Other columns are left out.
+    has no bands of its own. Texts of any length are measured whole, ids may be null, and no rows
+    give no rows. Other columns are left out, so their names can't clash.
     """
     measured = stored(measure_texts(docs, vocabularies).withColumn("base_failed", _fails(rules)))
     banded = measured

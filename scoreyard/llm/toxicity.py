@@ -79,7 +79,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score` from the whole text alone, the language's `threshold`, and `rejected`.
 
     A score equal to the threshold is rejected. Null and empty texts get a score like any other, and
-    a null or unknown `lang` gets the overall threshold. Nothing is shuffled.
+    a null or unknown `lang` gets the overall threshold. No text is too long, repeated rows score
+    alike, and no rows give no rows. Other columns pass through, but for any named like the results.
+    Nothing is shuffled.
     """
     pairs = [F.lit(item) for pair in model.by_language.items() for item in pair]
     by_language = F.create_map(*pairs).cast("map<string, double>")
