@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables
-that holds `labels` and `benchmark`. All but the last return documents with the same columns.
+that holds `labels` and `benchmark`. All but the last return documents with the same columns, extra
+ones of any name included. Any column may be null, texts of any length are processed whole, and no
+documents give no rows. Repeated rows stay until the near duplicates go. The operators say how they
+settle ties.
 """
 
 from __future__ import annotations
