@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreyard.functions.formulas import constant_array
-from scoreyard.llm.frames import count_below, look_up, row_with, total, whole_row
+from scoreyard.llm.frames import compacted, count_below, look_up, row_with, total, whole_row
 from scoreyard.operators.ordering import running_totals
 from scoreyard.operators.shaping import small_table
-from scoreyard.storage.scratch import pinned
 
 # Sizes within this factor are dealt as equal. That makes at most 4,400 classes of 64-bit sizes.
 _SIZE_CLASS_STEP = 1.01
@@ -35,28 +34,18 @@ def assign_shards(
     The rows are stored several times, so join wide columns such as the text afterwards.
     """
     size = F.zeroifnull("size").cast("long").alias("size")
-    sized = pinned(rows.select(whole_row(), "doc_id", size))
-    edges = pinned(_both_directions(links))
+    sized = compacted(rows.select(whole_row(), "doc_id", size))
+    edges = compacted(_both_directions(links))
     degrees = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
-    nodes = pinned(sized.groupBy("doc_id").agg(F.sum("size").alias("size")).join(degrees, "doc_id"))
+    sizes = sized.groupBy("doc_id").agg(F.sum("size").alias("size"))
+    nodes = compacted(sizes.join(degrees, "doc_id"))
     capacity = max(total(sized, "size"), (1 + tolerance) * total(nodes, "size")) / n_shards
 
-    placed, n_idle = pinned(_deal(nodes, np.zeros(n_shards))), 0
-    for step in range(max_steps):
-        room = np.maximum(capacity - _loads(placed, n_shards), 0)
-        wishes = pinned(_wishes(placed, edges, room, step))
-        n_idle = n_idle + 1 if wishes.isEmpty() else 0
-        if n_idle == 2:
-            break
-        if n_idle:
-            continue
-        moved = placed.join(_admitted(wishes, room).select("doc_id", "target"), "doc_id", "left")
-        placed = pinned(moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"))
-
+    placed, loads = _propagate(nodes, edges, np.full(n_shards, capacity), max_steps)
     linked = sized.join(placed.select("doc_id", "shard"), "doc_id")
-    unlinked = _deal(pinned(sized.join(placed, "doc_id", "anti")), _loads(placed, n_shards))
+    unlinked = _deal(compacted(sized.join(placed, "doc_id", "anti")), loads)
     everything = linked.unionByName(unlinked).withColumn("rows", F.lit(1))
-    numbered = running_totals(pinned(everything), ["shard"], ["doc_id", "size"], ["rows"])
+    numbered = running_totals(compacted(everything), ["shard"], ["doc_id", "size"], ["rows"])
     return row_with(numbered, "shard", (F.col("rows_so_far") - 1).alias("slot"))
 
 
@@ -64,7 +53,7 @@ def links_within_groups(rows: DataFrame, group: str) -> DataFrame:
     """Link each document to the lowest id of its group, which is enough to hold it together."""
     members = rows.select("doc_id", F.col(group).alias("group"))
     hubs = members.groupBy("group").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n_rows"))
-    shared = pinned(hubs.where(F.col("n_rows") > 1))
+    shared = compacted(hubs.where(F.col("n_rows") > 1))
     return look_up(members, shared, "group", uses="n_rows").select("doc_id", "hub")
 
 
@@ -82,9 +71,36 @@ def _both_directions(links: DataFrame) -> DataFrame:
     return edges.union(edges.select("other", "doc_id")).distinct()
 
 
-def _loads(rows: DataFrame, n_shards: int, shard_column: str = "shard") -> np.ndarray:
-    by_shard = dict(rows.groupBy(shard_column).sum("size").collect())
-    return np.array([by_shard.get(shard, 0) for shard in range(n_shards)], float)
+def _propagate(
+    nodes: DataFrame, edges: DataFrame, capacities: np.ndarray, max_steps: int
+) -> tuple[DataFrame, np.ndarray]:
+    """The linked documents with their `shard`, and the shards' loads.
+
+    Moves to a shard with a neighbour of a lower id take turns with moves to a shard without one, so
+    two neighbours never trade places.
+    """
+    placed = compacted(_deal(nodes, np.zeros(len(capacities))))
+    (loads,) = _bytes_by(placed, ["shard"], len(capacities))
+    for step in range(max_steps):
+        room = np.maximum(capacities - loads, 0)
+        wishes = compacted(_wishes(placed, edges, room, step))
+        turn = wishes.agg(F.min("has_lower") if step % 2 else F.max("has_lower")).first()[0]
+        if turn is None:
+            break
+        moves = _admitted(wishes.where(F.col("has_lower") == turn), room)
+        moved = placed.join(moves.select("doc_id", "target"), "doc_id", "left")
+        placed = compacted(moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"))
+        (loads,) = _bytes_by(placed, ["shard"], len(capacities))
+    return placed, loads
+
+
+def _bytes_by(rows: DataFrame, shard_columns: list[str], n_shards: int) -> np.ndarray:
+    """For each of the columns, the sum of the sizes in each shard."""
+    stacked = rows.select(F.posexplode(F.array(*shard_columns)), "size")
+    sums = np.zeros((len(shard_columns), n_shards))
+    for column, shard, size in stacked.groupBy("pos", "col").sum("size").collect():
+        sums[column, shard] = size
+    return sums
 
 
 def _deal(rows: DataFrame, loads: np.ndarray) -> DataFrame:
@@ -120,8 +136,7 @@ def _wishes(placed: DataFrame, edges: DataFrame, room: np.ndarray, step: int) ->
     """The documents that would gain neighbours in a `target` shard, and the `cost` of that gain.
 
     The cost is in bytes per link gained, times the neighbours' degree, so that a huge group doesn't
-    crowd out small ones. In even steps a document only moves to a shard with a neighbour of a lower
-    id, and in odd steps to one without, so two neighbours never trade places.
+    crowd out small ones. A document names its best target that `has_lower` ids, and its best other.
     """
     neighbours = placed.select("doc_id", "shard", "degree").toDF("other", "target", "other_degree")
     votes = (
@@ -133,17 +148,19 @@ def _wishes(placed: DataFrame, edges: DataFrame, room: np.ndarray, step: int) ->
             F.min("other_degree").alias("other_degree"),
         )
     )
-    is_open = (F.col("has_lower") == (step % 2 == 0)) & (F.col("size") <= _of_target(room))
-    choice = F.struct("votes", F.xxhash64("target", F.lit(step)), "target", "other_degree")
+    choice = F.struct("votes", F.xxhash64("target", F.lit(step)), *votes.drop("votes").columns)
+    fits, has_lower = F.col("size") <= _of_target(room), F.col("has_lower")
+    best = F.array(*(F.max(F.when(fits & kind, choice)) for kind in (has_lower, ~has_lower)))
     at_home = F.zeroifnull(F.max(F.when(F.col("target") == F.col("shard"), F.col("votes"))))
     gain = F.col("best.votes") - F.col("at_home")
     cost = F.col("size") / gain * F.col("best.other_degree")
     return (
         votes.join(placed, "doc_id")
         .groupBy("doc_id", "size", "shard")
-        .agg(F.max(F.when(is_open, choice)).alias("best"), at_home.alias("at_home"))
+        .agg(best.alias("best"), at_home.alias("at_home"))
+        .withColumn("best", F.explode("best"))
         .where(gain > 0)
-        .select("doc_id", "size", "shard", "best.target", cost.alias("cost"))
+        .select("doc_id", "size", "shard", "best.target", "best.has_lower", cost.alias("cost"))
     )
 
 
@@ -153,19 +170,15 @@ def _admitted(wishes: DataFrame, room: np.ndarray) -> DataFrame:
     A shard's quota is its room plus the bytes that leave it. What leaves depends on the other
     shards' quotas, so all are lowered in turn until the moves fit. The room alone always does.
     """
-
-    def flows(moves: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        return _loads(moves, len(room), "target"), _loads(moves, len(room), "shard")
-
-    arriving, leaving = flows(wishes)
+    arriving, leaving = _bytes_by(wishes, ["target", "shard"], len(room))
     if (arriving <= room + leaving).all():
         return wishes
-    queued = pinned(running_totals(wishes, ["target"], ["cost", "doc_id"], ["size"]))
+    queued = compacted(running_totals(wishes, ["target"], ["cost", "doc_id"], ["size"]))
     for _ in range(_QUOTA_ATTEMPTS):
         # Holding back half the room leaves slack for an outflow that turns out smaller.
         quotas = np.maximum(room, room / 2 + leaving)
         moves = queued.where(F.col("size_so_far") <= _of_target(quotas))
-        arriving, leaving = flows(moves)
+        arriving, leaving = _bytes_by(moves, ["target", "shard"], len(room))
         if (arriving <= room + leaving).all():
             return moves
     return queued.where(F.col("size_so_far") <= _of_target(room))
