@@ -29,7 +29,7 @@ from scoreyard.llm.language_model import (
 from scoreyard.llm.ngram_counts import BLOCKS, NgramCounts
 from scoreyard.llm.words import Words
 from scoreyard.storage import files
-from scoreyard.storage.scratch import new_run_folder, stored
+from scoreyard.storage.scratch import new_run_folder, stored_for_now
 
 # For counts of 1, 2, and 3 or more, where there is too little data to estimate the discounts.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
@@ -56,10 +56,10 @@ def fit_language_model(
     prefix = f"{folder}/{uuid.uuid4().hex}"
     texts = docs.select(F.col("text").cast("string"))
 
-    words = _word_counts(texts)
-    n_distinct, n_words = words.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-    vocabulary = HashTable(f"{prefix}-words", n_distinct // shard_size + 1)
-    _write_vocabulary(words, vocabulary)
+    with dropping_shuffle_files(spark), stored_for_now(_word_counts(texts)) as words:
+        n_distinct, n_words = words.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+        vocabulary = HashTable(f"{prefix}-words", n_distinct // shard_size + 1)
+        _write_vocabulary(words, vocabulary)
 
     n_texts = texts.count()
     n_shards = (n_words + n_texts) // shard_size + 1
@@ -90,7 +90,7 @@ def estimate_discounts(*n_with_count: int) -> list[float]:
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
-    """The hash of each `word` and its `count`, stored."""
+    """The hash of each `word` and its `count`."""
 
     def count(batches: Batches) -> Batches:
         for words in _words_in(batches):
@@ -98,8 +98,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
             yield pa.record_batch([hashes.view(np.int64), counts], schema=_WORD_COUNTS)
 
     by_batch = texts.mapInArrow(count, "word long, count long")
-    with dropping_shuffle_files(texts.sparkSession):
-        return stored(by_batch.groupBy("word").agg(F.sum("count").alias("count")))
+    return by_batch.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def _write_vocabulary(words: DataFrame, table: HashTable) -> None:
