@@ -29,9 +29,11 @@ def assign_shards(
     `links` has two columns of ids. Links to null, to unknown ids or to the same id are ignored, and
     a repeated link counts once. A move never fills a shard beyond the mean size, or where nearly
     all documents are linked, beyond `tolerance` above it; a larger group is split. A null size
-    counts as 0. Repeated rows each get a slot, and ties are settled by hashes of the ids.
+    counts as 0. Repeated rows each get a slot, and ties are settled by hashes of the ids. A row
+    without an id has no links, and no rows give no rows.
 
-    The rows are stored several times, so join wide columns such as the text afterwards.
+    Other columns pass through, but for any named like the two results. The rows are stored several
+    times, so leave the text to `write_shards`.
     """
     size = F.zeroifnull("size").cast("long").alias("size")
     sized = compacted(rows.select(whole_row(), "doc_id", size))
@@ -49,6 +51,15 @@ def assign_shards(
     return row_with(numbered, "shard", (F.col("rows_so_far") - 1).alias("slot"))
 
 
+def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> None:
+    """Write documents with distinct ids to a new folder, by `placed` shard and in slot order.
+
+    A large shard is written by several tasks, whose files continue each other in name order.
+    """
+    whole = docs.drop("shard", "slot").join(placed.select("doc_id", "shard", "slot"), "doc_id")
+    whole.orderBy("shard", "slot").write.parquet(path, partitionBy="shard")
+
+
 def links_within_groups(rows: DataFrame, group: str) -> DataFrame:
     """Link each document to the lowest id of its group, which is enough to hold it together."""
     members = rows.select("doc_id", F.col(group).alias("group"))

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from scoreyard.llm.queries import document_shards
-from scoreyard.llm.sharding import assign_shards, level_counts, links_within_groups
+from scoreyard.llm.queries import document_shards, read_table
+from scoreyard.llm.sharding import assign_shards, level_counts, links_within_groups, write_shards
 from scoreyard.operators.shaping import small_table
 
 SIZES, LINKS = "doc_id long, size long", "one long, other long"
@@ -75,8 +77,13 @@ def test_odd_rows_and_clashing_columns(spark):
     assert assign_shards(docs.limit(0), links.limit(0), 3).collect() == []
 
 
-def test_the_sample_corpus(spark, tables):
-    rows = document_shards(spark, tables).collect()
+def test_the_sample_corpus_is_written_as_even_shards(spark, tables, tmp_path):
+    placed = document_shards(spark, tables)
+    write_shards(read_table(spark, tables, "documents"), placed, f"{tmp_path}/shards")
+    rows, written = placed.collect(), pq.read_table(f"{tmp_path}/shards/shard=7")
+    in_order = sorted((row for row in rows if row.shard == 7), key=lambda row: row.slot)
+    checksums = [zlib.crc32(text.encode()) for text in written["text"].to_pylist()]
+    assert checksums == [row.text_crc32 for row in in_order]
     sizes = shard_sizes(rows)
     assert len(sizes) == 40 and sizes.max() < 1.01 * sizes.min()
     assert len(split_groups(rows, "text_crc32")) <= 1
