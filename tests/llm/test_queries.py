@@ -42,6 +42,22 @@ def test_the_fixed_columns_match(spark, tables, tmp_path, query):
     assert_same_rows(query(spark, folder).select(*expected.column_names).toArrow(), expected)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        *SQL_COLUMNS,
+        queries.benchmark_contamination,
+        queries.document_toxicity,
+        queries.packed_documents,
+        queries.document_shards,
+    ],
+)
+@pytest.mark.parametrize("texts", [[], [None]], ids=["no rows", "one null text"])
+def test_a_query_takes_a_corpus_without_words(spark, tables, tmp_path, query, texts):
+    folder = write_corpus(tmp_path, tables, texts, keep_documents=False)
+    assert len(query(spark, folder).collect()) == len(texts)
+
+
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tables, tmp_path):
     item = words_of(pq.read_table(f"{tables}/benchmark.parquet")["text"][0].as_py())
     # Made up for the test: an insult, near copies, an edited quote, and pages with one menu.
