@@ -11,7 +11,7 @@ import regex
 from scoreyard.llm.arrays import owners, run_bounds, segment_sums
 from scoreyard.llm.frames import Fields
 from scoreyard.llm.repetition import BASE_COUNTS, base_counts
-from scoreyard.llm.tokens import PieceVocabulary, RankVocabulary, Tokens
+from scoreyard.llm.tokens import PieceVocabulary, RankVocabulary, TokenCache, Tokens
 from scoreyard.llm.words import Words
 
 MEASURES = (
@@ -33,19 +33,21 @@ class FertilityMeter:
     """
 
     def __init__(self, piece_model: str, rank_file: str) -> None:
-        self._pieces, self._ranks = PieceVocabulary(piece_model), RankVocabulary(rank_file)
+        pieces, ranks = PieceVocabulary(piece_model), RankVocabulary(rank_file)
+        self._pieces_of, self._is_byte = TokenCache(pieces.encode_words), pieces.is_byte
+        self._ranks_of = TokenCache(ranks.encode_words)
         self._script_of = _script_numbers()
 
     def __call__(self, texts: pa.Array) -> Fields:
         words = Words.of(texts)
         counts = base_counts(texts, words)
         numbered = words.phrases(np.arange(len(words)), 1).dictionary_encode()
-        distinct, numbers = numbered.dictionary.to_pylist(), numbered.indices.to_numpy()
+        distinct, numbers = numbered.dictionary, numbered.indices.to_numpy()
 
-        tokens = self._pieces.encode_words(distinct).concatenated(numbers, words.bounds)
+        tokens = self._pieces_of(distinct).concatenated(numbers, words.bounds)
         n_tokens = np.diff(tokens.bounds)
-        n_bytes = segment_sums(self._pieces.is_byte[tokens.ids], tokens.bounds)
-        ranks_per_word = np.diff(self._ranks.encode_words(distinct).bounds)
+        n_bytes = segment_sums(self._is_byte[tokens.ids], tokens.bounds)
+        ranks_per_word = np.diff(self._ranks_of(distinct).bounds)
         n_ranks = segment_sums(ranks_per_word[numbers], words.bounds)
         return {
             **counts,

@@ -75,7 +75,7 @@ def cut_into_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = ByteLevelTokenizer(tokenizer_path)
         for batch in batches:
-            for part in text_slices(batch["text"], 8 * MEGABYTE):
+            for part in text_slices(batch["text"], 2 * MEGABYTE):
                 yield _pieces(batch[part], tokenizer, packing)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -1,19 +1,22 @@
 """Tokenising batches of texts with public vocabularies.
 
-Most words of a batch are repeats. Each distinct one goes through the tokenizer once, and the texts'
-token ids are gathered from those results.
+Most words are repeats. A task sends each distinct one through the tokenizer once, and gathers the
+texts' token ids from those results.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer, pre_tokenizers
@@ -27,6 +30,7 @@ BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 # Control characters, the space, and the first UTF-8 bytes of all other Unicode white space.
 _MAY_START_WHITE_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _CHUNKS_PER_CALL = 256
+_CACHE_BYTES = 32 << 20
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -53,6 +57,29 @@ class Tokens:
         return Tokens(lists.values.to_numpy(), lists.offsets.to_numpy()[bounds].astype(np.int64))
 
 
+class TokenCache:
+    """Remembers what a function gave for distinct strings, and starts afresh when it is full."""
+
+    def __init__(self, encode: Callable[[pa.Array], Tokens]) -> None:
+        self._encode = encode
+        self._known, self._lists = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def __call__(self, strings: pa.Array) -> Tokens:
+        if self._known.nbytes + self._lists.nbytes > _CACHE_BYTES:
+            self._known, self._lists = self._known[:0], self._lists[:0]
+        # The few given strings make the hash table, and the many known ones probe it.
+        given = pc.index_in(self._known, strings).fill_null(-1).to_numpy()
+        places = np.full(len(strings), -1)
+        places[given[given >= 0]] = np.flatnonzero(given >= 0)
+        new = strings.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        fresh = self._encode(new)
+        self._known = pa.concat_arrays([self._known, new])
+        self._lists = pa.concat_arrays([self._lists, as_lists(fresh.ids, fresh.bounds)])
+        found = self._lists.take(places)
+        return Tokens(found.values.to_numpy(), found.offsets.to_numpy())
+
+
 class ByteLevelTokenizer:
     """The ids that a byte-level BPE file of the `tokenizers` library gives to whole texts.
 
@@ -60,16 +87,17 @@ class ByteLevelTokenizer:
     """
 
     def __init__(self, path: str) -> None:
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        splitter = self._tokenizer.pre_tokenizer
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True
+        splitter = tokenizer.pre_tokenizer
         is_plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-        if not is_plain or splitter.add_prefix_space or self._tokenizer.normalizer is not None:
+        if not is_plain or splitter.add_prefix_space or tokenizer.normalizer is not None:
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        vocabulary = self._tokenizer.get_vocab()
+        vocabulary = tokenizer.get_vocab()
         # Such a vocabulary spells each byte as one character.
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._cache = TokenCache(partial(_encode_chunks, tokenizer, token_bytes))
 
     def encode(self, texts: pa.Array) -> Tokens:
         """Cut the texts before each space that starts a word; no token spans such a place."""
@@ -79,23 +107,10 @@ class ByteLevelTokenizer:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = as_strings(data, cuts).dictionary_encode()
-        return self._encode_chunks(chunks.dictionary).concatenated(
+        return self._cache(chunks.dictionary).concatenated(
             chunks.indices.to_numpy(), np.searchsorted(cuts, text_bounds)
         )
 
-    def _encode_chunks(self, chunks: pa.Array) -> Tokens:
-        """A call costs more than a word does, so chunks that start a word are sent in runs."""
-        data, bounds = utf8_bytes(chunks)
-        padded, starts = data + b" ", bounds[:-1]
-        starts_call = ~is_among(padded, b" ")[starts]
-        starts_call |= is_among(padded, _MAY_START_WHITE_SPACE)[starts + 1]
-        starts_call[::_CHUNKS_PER_CALL] = True
-        runs = as_strings(data, np.append(starts[starts_call], len(data))).to_pylist()
-        encode = self._tokenizer.encode_batch_fast
-        id_lists = (encode([run], add_special_tokens=False)[0].ids for run in runs)
-        ids = np.fromiter(chain.from_iterable(id_lists), np.uint32)
-        return Tokens(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
-
 
 class PieceVocabulary:
     """A SentencePiece model, which spells characters that it lacks as single bytes."""
@@ -104,9 +119,9 @@ class PieceVocabulary:
         self._model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.is_byte = np.array(self._model.is_byte(list(range(len(self._model)))))
 
-    def encode_words(self, words: list[str]) -> Tokens:
+    def encode_words(self, words: pa.Array) -> Tokens:
         """The tokens of each word."""
-        return Tokens.of(self._model.encode(words, num_threads=1))
+        return Tokens.of(self._model.encode(words.to_pylist(), num_threads=1))
 
 
 class RankVocabulary:
@@ -119,7 +134,21 @@ class RankVocabulary:
             Path(path).stem, pat_str=BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
 
-    def encode_words(self, words: list[str]) -> Tokens:
+    def encode_words(self, words: pa.Array) -> Tokens:
         """The tokens of each word, as it is spelled after a space."""
         encode = self._encoding.encode_ordinary
-        return Tokens.of([encode(" " + word) for word in words])
+        return Tokens.of([encode(" " + word) for word in words.to_pylist()])
+
+
+def _encode_chunks(tokenizer: Tokenizer, token_bytes: np.ndarray, chunks: pa.Array) -> Tokens:
+    """A call costs more than a word does, so chunks that start a word are sent in runs."""
+    data, bounds = utf8_bytes(chunks)
+    padded, starts = data + b" ", bounds[:-1]
+    starts_call = ~is_among(padded, b" ")[starts]
+    starts_call |= is_among(padded, _MAY_START_WHITE_SPACE)[starts + 1]
+    starts_call[::_CHUNKS_PER_CALL] = True
+    runs = as_strings(data, np.append(starts[starts_call], len(data))).to_pylist()
+    encode = tokenizer.encode_batch_fast
+    id_lists = (encode([run], add_special_tokens=False)[0].ids for run in runs)
+    ids = np.fromiter(chain.from_iterable(id_lists), np.uint32)
+    return Tokens(ids, np.searchsorted(bounds_of(token_bytes[ids]), bounds))

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from scoreyard.llm.packing import Packing, assemble_sequences, fill_sequences, pack_documents
 from scoreyard.llm.queries import packed_documents, read_table
-from scoreyard.llm.tokens import ByteLevelTokenizer, vocabulary_path
+from scoreyard.llm.tokens import ByteLevelTokenizer, TokenCache, Tokens, vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 PIECES_OF_TEXT = [*" \n\t\r  　\x85\x1c'sé字7.«", "  ", "'ll", "word", "<|endoftext|>"]
@@ -56,6 +56,22 @@ def test_tokenising_by_distinct_words_changes_no_id(tokenizer, ids_of, texts):
         assert tokens.ids[tokens.bounds[n] : tokens.bounds[n + 1]].tolist() == ids_of(text)[:-1]
 
 
+@pytest.mark.parametrize(("cache_bytes", "encoded"), [(0, "ab c c ab def"), (1000, "ab c def")])
+def test_a_cache_encodes_each_string_once_until_it_is_full(monkeypatch, cache_bytes, encoded):
+    monkeypatch.setattr("scoreyard.llm.tokens._CACHE_BYTES", cache_bytes)
+    calls = []
+
+    def as_bytes(strings):
+        calls.extend(strings.to_pylist())
+        return Tokens.of([list(string.encode()) for string in strings.to_pylist()])
+
+    cache = TokenCache(as_bytes)
+    cache(pa.array(["ab", "c"]))
+    tokens = cache(pa.array(["c", "ab", "def"]))
+    assert (bytes(tokens.ids.tolist()), tokens.bounds.tolist()) == (b"cabdef", [0, 1, 3, 6])
+    assert calls == encoded.split()
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         ByteLevelTokenizer(vocabulary_path("word_bpe_49k.json"))
