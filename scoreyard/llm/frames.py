@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import math
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import pairwise
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -64,10 +65,23 @@ def text_udf(
     return lambda name: of_texts(F.col(name).cast("string"))
 
 
+def to_bytes(value: Any) -> bytes:
+    """An object with its class, compressed."""
+    buffer = io.BytesIO()
+    with zstandard.ZstdCompressor().stream_writer(buffer, closefd=False) as stream:
+        cloudpickle.dump(value, stream)
+    return buffer.getvalue()
+
+
+def from_bytes(data: bytes) -> Any:
+    """The object that this application gave to `to_bytes`."""
+    return cloudpickle.load(zstandard.ZstdDecompressor().stream_reader(data))
+
+
 def shipped(spark: SparkSession, value: T) -> Callable[[], T]:
-    """Broadcast an object of bounded size, compressed and with its class; returns its loader."""
-    shared = spark.sparkContext.broadcast(zstandard.compress(cloudpickle.dumps(value)))
-    return lambda: cloudpickle.load(zstandard.ZstdDecompressor().stream_reader(shared.value))
+    """Broadcast an object of bounded size, and return the function by which a task loads it."""
+    shared = spark.sparkContext.broadcast(to_bytes(value))
+    return lambda: from_bytes(shared.value)
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from scoreyard.llm.convolution import TextCnn
 from scoreyard.llm.convolution_training import CnnRecipe, fit_text_cnn
-from scoreyard.llm.frames import MEGABYTE, Fields, shipped, text_udf, with_fields
+from scoreyard.llm.frames import (
+    MEGABYTE,
+    Fields,
+    from_bytes,
+    shipped,
+    text_udf,
+    to_bytes,
+    with_fields,
+)
 from scoreyard.operators.joins import broadcast_if_small
 from scoreyard.operators.shaping import small_table, spread
 from scoreyard.storage.scratch import pinned, stored
@@ -21,6 +29,7 @@ DEFAULT_THRESHOLD = 0.5
 # Thresholds are chosen in steps of 1 / _STEPS.
 _STEPS = 50
 _MAX_LANGUAGES = 10_000
+_EXAMPLES = pa.schema({"text": pa.string(), "toxic": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -67,7 +76,6 @@ def fit_toxicity(
     )
     drawn = F.broadcast(_draw_sample(labelled, recipe))
     network = _fit_network(labelled.join(drawn, "draw"), recipe.network)
-    pa.default_memory_pool().release_unused()
 
     unseen = _with_scores(spread(labelled).join(drawn, "draw", "anti"), network)
     thresholds = calibrate_thresholds(unseen, recipe.min_calibration)
@@ -142,8 +150,20 @@ def _draw_sample(labelled: DataFrame, recipe: ToxicityRecipe) -> DataFrame:
 
 
 def _fit_network(sample: DataFrame, recipe: CnnRecipe) -> TextCnn:
-    examples = sample.select("draw", "text", "toxic").distinct().orderBy("draw").toArrow()
-    return fit_text_cnn(examples["text"], examples["toxic"].to_numpy(), recipe)
+    """One task trains on the bounded sample, so no text comes to the application's own process."""
+
+    def fit(examples: pa.Table) -> TextCnn:
+        return fit_text_cnn(examples["text"], examples["toxic"].to_numpy(), recipe)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = pa.Table.from_batches((batch.cast(_EXAMPLES) for batch in batches), _EXAMPLES)
+        yield pa.record_batch({"arrays": [to_bytes(vars(fit(examples)))]})
+
+    distinct = sample.select("draw", *_EXAMPLES.names).distinct()
+    in_random_order = distinct.repartition(1).sortWithinPartitions("draw").drop("draw")
+    trained = in_random_order.mapInArrow(train, "arrays binary").collect()
+    # Spark starts no task for a sample that it knows to be empty.
+    return TextCnn(**from_bytes(trained[0].arrays)) if trained else fit(_EXAMPLES.empty_table())
 
 
 def _with_scores(docs: DataFrame, network: TextCnn) -> DataFrame:
