@@ -25,15 +25,18 @@ def remove_boilerplate_lines(
     Lines end at line feeds, and are compared without the white space around them. A line counts
     once per page, and must be on `min_pages` pages as well, so small sites keep their content. A
     line at exactly the ratio stays, and so do blank lines. Every row is a page, repeated or not,
-    and pages without a host form one site. A null text stays null and has no lines.
+    and pages without a host form one site. A null text stays null and has no lines, an empty one
+    stays empty, and no text is too long. Ids may be null, and no rows give no rows. Other columns
+    pass through, but for any named like the results.
     """
     site = F.xxhash64(F.col(host) if isinstance(host, str) else host).alias("site")
     pages = docs.select(whole_row(), site)
     by_site = pinned(_boilerplate_by_site(pages, max_ratio, min_pages))
 
     def is_content(line: Column) -> Column:
-        listed, key = F.col("boilerplate"), _line_key(line)
-        return ~F.get(listed, count_below(listed, key)).eqNullSafe(key)
+        # As a lambda's variable, the key is computed once and not in each step of the search.
+        listed, own = F.col("boilerplate"), F.array(_line_key(line))
+        return ~F.exists(own, lambda key: F.get(listed, count_below(listed, key)).eqNullSafe(key))
 
     cleaned = _with_boilerplate(pages, by_site).select(
         "row",
