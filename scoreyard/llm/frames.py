@@ -50,8 +50,9 @@ def text_slices(texts: pa.Array, n_bytes: int = MEGABYTE) -> Iterator[slice]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     cuts = run_bounds((np.cumsum(sizes) - sizes) // n_bytes)
     yield from (slice(start, end) for start, end in pairwise(cuts.tolist()))
-    # Workers outlive their tasks, and Arrow would hold on to what the slices needed.
+    # Workers outlive their tasks, and their allocators would hold on to what the slices needed.
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_udf(
