@@ -132,11 +132,13 @@ def _join_on_seed(hits: DataFrame, items: DataFrame) -> DataFrame:
 
 def _most_equal_words(seeds: SpacedSeeds) -> Column:
     """The equal words of a hit and its item, in the best window that holds the seed."""
-    hit, item = F.col("hit.around"), F.col("item.around")
-    places = range(seeds.reach + seeds.window)
-    equal = sum(F.shiftleft((hit[n] == item[n]).cast("long"), n) for n in places)
-    windows = (((1 << seeds.window) - 1) << start for start in range(seeds.reach + 1))
-    return F.array_max(F.array(*(F.bit_count(equal.bitwiseAND(window)) for window in windows)))
+    windows = F.lit([((1 << seeds.window) - 1) << start for start in range(seeds.reach + 1)])
+    return F.aggregate(
+        F.zip_with("hit.around", "item.around", lambda one, other: (one == other).cast("long")),
+        F.lit(0).cast("long"),
+        lambda bits, is_equal: F.shiftleft(bits, 1).bitwiseOR(is_equal),
+        lambda bits: F.array_max(F.transform(windows, lambda w: F.bit_count(bits.bitwiseAND(w)))),
+    )
 
 
 def _seeds(
