@@ -31,20 +31,9 @@ MEGABYTE = 1 << 20
 # A key is hot from this many rows on. A key outside the hottest has under 0.01% of all rows.
 _HOT_KEY_ROWS = 200
 _MAX_HOT_KEYS = 10_000
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Have Spark hand Python a few megabytes at a time, unless the session says otherwise.
-
-    Batches of 10,000 texts need buffers outside the JVM's heap that add up to hundreds of
-    megabytes. No result depends on this setting.
-    """
-    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, 2 * MEGABYTE)
-
-
 def text_slices(texts: pa.Array, n_bytes: int = MEGABYTE) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about `n_bytes`, which bounds a task's memory."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
