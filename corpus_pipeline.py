@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from scoreyard.llm.boilerplate import remove_boilerplate_lines
 from scoreyard.llm.contamination import flag_contaminated
-from scoreyard.llm.frames import limit_arrow_batches, whole_row
+from scoreyard.llm.frames import whole_row
+from scoreyard.llm.memory import limit_native_memory
 from scoreyard.llm.near_duplicates import drop_near_duplicates
 from scoreyard.llm.packing import assemble_sequences, pack_documents
 from scoreyard.llm.queries import TOKENIZER, read_table, toxicity_model
@@ -30,7 +31,7 @@ from scoreyard.storage.scratch import stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that reach their language's threshold. Without labels, all stay."""
-    limit_arrow_batches(spark)
+    limit_native_memory(spark)
     model = toxicity_model(docs, sf_dir)
     scored = score_toxicity(docs.select(whole_row(), "text", "lang"), model)
     return scored.where(~F.col("rejected")).select("row.*")
@@ -46,13 +47,13 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id among near duplicates, once. Documents without words all stay."""
-    limit_arrow_batches(spark)
+    limit_native_memory(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that overlap the benchmark. Those without words never do."""
-    limit_arrow_batches(spark)
+    limit_native_memory(spark)
     benchmark = read_table(spark, sf_dir, "benchmark")
     flagged = flag_contaminated(docs.select(whole_row(), "doc_id", "text"), benchmark)
     return flagged.where(~F.col("contaminated")).select("row.*")
@@ -60,7 +61,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of sequences of 2048 tokens. A document without text is one end token."""
-    limit_arrow_batches(spark)
+    limit_native_memory(spark)
     pieces = pack_documents(docs, vocabulary_path(TOKENIZER))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
